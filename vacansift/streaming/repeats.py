@@ -1,0 +1,26 @@
+"""Recognise pages that an earlier batch has already delivered."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+
+from vacansift.operators.relational import aggregate
+
+
+def without_known(batch: DataFrame, known: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows of a cached `batch`, which has one row per key, whose keys are not in a far larger table.
+
+    The table is first reduced to the batch's keys. Spark broadcasts those if they are small enough,
+    and then the table is only scanned, not shuffled.
+    """
+    hits = known.select(*keys).join(batch.select(*keys), list(keys), "left_semi")
+    return batch.join(hits.distinct(), list(keys), "left_anti")
+
+
+def captured_alongside(known: DataFrame, batch: DataFrame) -> DataFrame:
+    """The rows of `known` from the capture days of `batch`, the only ones that it can repeat.
+
+    The filter on `capture_day` reaches the scan, so a batch reads days rather than all history.
+    """
+    days = aggregate(batch, [], days="collect_set(capture_day)").first().days
+    return known.where(known["capture_day"].isin(days))
