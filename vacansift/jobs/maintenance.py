@@ -37,6 +37,13 @@ def export_store(spark: SparkSession, *, store: str, export: str, tidy_links: bo
     return export_documents(PostingStore(spark, store).read(), export, tidy_links=tidy_links)
 
 
+def consolidate_store(spark: SparkSession, *, store: str) -> list[str]:
+    """Fold the store's recent upserts into one folder. Returns the folders that are no longer needed."""
+    table = PostingStore(spark, store).table
+    table.compact()
+    return table.superseded_folders()
+
+
 def compact_documents(spark: SparkSession, *, documents: str, compacted: str, removed: str) -> None:
     """Keep the latest document of each link, with its number of `copies`, and set the others aside."""
     dump = _read_dump(spark, documents)

@@ -4,9 +4,11 @@ A selector is a CSS path of descendant steps, each a tag name, classes, or both,
 'ul.list-unstyled li.date'. Class names match whole and case-sensitively.
 """
 
+import json
 import re
 from collections.abc import Mapping
 from dataclasses import dataclass
+from typing import Self
 
 _NAME = re.compile(r"[\w-]+")
 _STEP = re.compile(rf"({_NAME.pattern})?((?:\.{_NAME.pattern})*)")
@@ -78,6 +80,17 @@ class Layout:
     container: str
     fields: Mapping[str, Field]
 
+    @classmethod
+    def from_json(cls, text: str) -> Self:
+        """Read `{"container": "div.job", "fields": {"href": ["attribute", "a", "href"], …}}`.
+
+        Each field names one of the functions above, followed by its arguments.
+        """
+        makers = {make.__name__: make for make in (first_text, all_text, joined_text, nested_text, attribute)}
+        spec = json.loads(text)
+        fields = {name: makers[take](*arguments) for name, (take, *arguments) in spec["fields"].items()}
+        return cls(spec["container"], fields)
+
 
 # The markup of a job card on a result page.
 JOB_CARD = Layout(

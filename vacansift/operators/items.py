@@ -13,6 +13,13 @@ from vacansift.operators.relational import derive, derive_once
 from vacansift.schemas import OPTIONAL_FIELDS, POSTING_FIELDS
 
 
+def items_from_lines(lines: DataFrame) -> DataFrame:
+    """The text lines of a queue written by `queue_items` as items. Each line is its own payload."""
+    origin = "page_id bigint, card_pos int, crawl_id bigint, site_id bigint, captured_at timestamp"
+    parsed = derive_once(lines, origin=f"from_json(value, '{origin}', map('mode', 'FAILFAST'))")
+    return parsed.selectExpr("origin.*", "value AS payload")
+
+
 def check_items(items: DataFrame, profiles: DataFrame) -> DataFrame:
     """Parse every payload into the nine fields and list its `errors`, null for an accepted item.
 
@@ -34,14 +41,14 @@ def check_items(items: DataFrame, profiles: DataFrame) -> DataFrame:
     return derive_once(dated, errors=errors).drop("_envelope")
 
 
-def item_updates(checked: DataFrame) -> DataFrame:
+def item_updates(checked: DataFrame, delivery: str = "items") -> DataFrame:
     """The accepted items, normalised, as updates that set only the fields present in their payload."""
     normalized = derive(
         checked.where("errors IS NULL"),
         job_link=resolve_link("job_link", "site.base"),
         title=clean_title("title", "site.unwanted_text"),
         date="posted_on",
-        seq=seq("items"),
+        seq=seq(delivery),
     )
     # The keys are listed only to tell an explicit null from an absent field.
     present = {
@@ -54,7 +61,5 @@ def item_updates(checked: DataFrame) -> DataFrame:
 
 def rejected_items(checked: DataFrame) -> DataFrame:
     """The rejected items with their reasons and their original payload."""
-    stage = "IF(errors = 'bad_json', 'extract', 'validate') AS stage"
-    return checked.where("errors IS NOT NULL").selectExpr(
-        "item_id", "crawl_id", "site_id", "captured_at", stage, "errors", "payload"
-    )
+    rejected = checked.where("errors IS NOT NULL").drop("landed_at", "site", "posted_on", *POSTING_FIELDS)
+    return derive(rejected, stage="IF(errors = 'bad_json', 'extract', 'validate')")

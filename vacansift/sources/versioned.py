@@ -16,6 +16,9 @@ from pyspark.sql.types import StructType
 from vacansift.operators.relational import derive
 from vacansift.sources.files import Folder
 
+# Matches the subfolders of all writes, for a stream that follows a table which is only appended to.
+DATA_FOLDERS = "v*"
+
 _OPTIONS = {
     "parquet": {},
     "json": {"ignoreNullFields": "false", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"},

@@ -7,13 +7,13 @@ from vacansift.functions.dates import utc_day
 from vacansift.layouts import JOB_CARD, Layout
 from vacansift.operators.cards import accepted_cards, check_pages, for_several_sinks, rejected_cards
 from vacansift.operators.extraction import extract_cards
-from vacansift.operators.items import check_items, item_updates, rejected_items
+from vacansift.operators.items import check_items, item_updates, items_from_lines, rejected_items
 from vacansift.operators.relational import cached, derive
 from vacansift.schemas import CARD_KEY, TABLES
 from vacansift.sources.rejects import Rejects
 from vacansift.sources.store import PostingStore
 from vacansift.sources.tables import read_input
-from vacansift.sources.versioned import Table
+from vacansift.sources.versioned import DATA_FOLDERS, Table
 from vacansift.streaming.repeats import captured_alongside, without_known
 from vacansift.streaming.runner import StreamRun
 
@@ -41,18 +41,32 @@ def pages_to_store(
 
 
 def items_to_store(
-    spark: SparkSession, run: StreamRun, *, queue: str, profiles: str, store: str, quarantine: str
+    spark: SparkSession,
+    run: StreamRun,
+    *,
+    queue: str,
+    profiles: str,
+    store: str,
+    quarantine: str,
+    json_lines: bool = False,
 ) -> StreamingQuery:
-    """Set the fields of arriving queued records in the store, and quarantine those that are invalid."""
+    """Set the fields of arriving queued records in the store, and quarantine those that are invalid.
+
+    The queue is a folder of `queued_items` files or, with `json_lines`, what `queue_items` writes.
+    """
     postings, rejected = PostingStore(spark, store), Rejects(spark, quarantine)
+    if json_lines:
+        items, delivery = items_from_lines(run.reader(spark).text(f"{queue}/{DATA_FOLDERS}")), "pages"
+    else:
+        items, delivery = run.read(spark, queue, "queued_items"), "items"
 
     def write_batch(batch: DataFrame, label: str) -> None:
         with cached(batch) as checked:
             rejected.add(rejected_items(checked), label)
-            postings.upsert_partial(item_updates(checked), label)
+            postings.upsert_partial(item_updates(checked, delivery), label)
 
     sites = read_input(spark, profiles, "site_profiles")
-    return run.start(check_items(run.read(spark, queue, "queued_items"), sites), write_batch)
+    return run.start(check_items(items, sites), write_batch)
 
 
 def cards_table(spark: SparkSession, path: str) -> Table:

@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from vacansift.schemas import TABLES
 from vacansift.sources.files import Folder
@@ -25,11 +25,14 @@ class StreamRun:
     files_per_batch: int = 1000
     interval: str | None = None
 
+    def reader(self, spark: SparkSession) -> DataStreamReader:
+        """A reader of arriving files at this pace."""
+        # By default Spark skips a file that is a week older than the newest one, as copied files can be.
+        return spark.readStream.options(maxFilesPerTrigger=self.files_per_batch, maxFileAge="36500d")
+
     def read(self, spark: SparkSession, path: str, table: str) -> DataFrame:
         """The Parquet files arriving in a folder, as a stream with the declared schema of `table`."""
-        reader = spark.readStream.schema(TABLES[table]).option("maxFilesPerTrigger", self.files_per_batch)
-        # By default Spark skips a file that is a week older than the newest one, as copied files can be.
-        return reader.option("maxFileAge", "36500d").parquet(path)
+        return self.reader(spark).schema(TABLES[table]).parquet(path)
 
     def start(
         self, stream: DataFrame, write_batch: Callable[[DataFrame, str], None], output_mode: str = "append"
