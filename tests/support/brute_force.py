@@ -136,3 +136,13 @@ def greedy_cover(sets: dict[str, set], picks: int) -> Iterator[tuple[str, int]]:
         if loss:
             yield name, -loss
             covered |= sets[name]
+
+
+def store_after_items(data_dir: str) -> list[dict]:
+    """The stored postings after the accepted items were applied to them one by one."""
+    store = {row["job_link"]: row for row in run_duckdb(data_dir, duckdb_sql("compact_store"))}
+    for item in accepted_items(data_dir):
+        stored = store.setdefault(item["job_link"], item)
+        if item["captured_at"] >= stored["captured_at"]:
+            stored |= item
+    return list(store.values())

@@ -1,6 +1,6 @@
 """Structured Streaming jobs. Each starts a query and returns it.
 
-Pages can land days late and must still count, so no job uses a watermark. What a job has to
-remember lives in its output tables, where each batch is written at most once. A stream can
-therefore be stopped at any moment and restarted from its checkpoint.
+Pages can land days late and must still count, so no job uses a watermark. Whatever a job has to
+remember per card or link lives in tables, where each batch counts once, rather than in stream state
+that could never be evicted. A stream can be stopped at any moment and restarted from its checkpoint.
 """

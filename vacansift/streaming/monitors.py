@@ -42,7 +42,9 @@ def hourly_outcomes(spark: SparkSession, run: StreamRun, *, cards: str, profiles
         "invalid",
         "(broken + invalid) / (saved + broken + invalid) AS reject_share",
     )
-    return run.start(updated, outcomes_table(spark, counts).append, "update")
+    table = outcomes_table(spark, counts)
+    # A replayed batch must run again to rebuild the state. Its rows are totals, so that is harmless.
+    return run.start(updated, lambda totals, _: table.append(totals), "update")
 
 
 def signals_table(spark: SparkSession, path: str) -> Table:
