@@ -32,6 +32,7 @@ def test_tag_soup_agrees_with_the_standard_parser(spark):
         *['<li class="a">', "<li class = 'b\ta' class=c>", "<li class=ab>", "</li>", "</LI >", "<b>", "</b>", "</p>"],
         *["<a>", '<a title="a > b" href="/p?a=1&amp;b=2">', "<a href>", "</a>", "<br>", "<img src=x/>", "<i/>"],
         *["text", " ", "\n", "&eacute;&#x24;", "<!-- <li class='a'> -->", "<script>'</div><li>'</script>"],
+        *["<!-- <div class=job> -->", "<style><div class=job></style>", "<p title='<div class=job>'>"],
         max_size=40,
     )
     pages = [f'<div class="job"><ul>{html}' for html in draw(soup, 1500)]
@@ -58,6 +59,12 @@ def test_text_nodes(spark, inside, texts):
     assert extract(spark, [f'<div class="job"><li>{inside}'])[0]["all"] == texts
 
 
+def test_a_repeated_record_is_read_according_to_where_it_stands(spark):
+    record = '<div class="job"><li>a</p>b</li></div>'
+    found = extract(spark, [record * 2, f"<p>{record}{record}", f"<!--{record}-->{record}"] * 20)
+    assert [row["all"] for row in found] == [["a", "b"], ["a", "b"], ["a"], ["a", "b"], ["a", "b"]] * 20
+
+
 def test_query_parameters_are_not_taken_for_entities(spark):
     (record,) = extract(spark, ['<div class="job"><a href="/p?a=1&copy=2&region=3&amp;b=&#x24;">'])
     assert record["href"] == "/p?a=1&copy=2&region=3&b=$"

@@ -1,7 +1,6 @@
 """Answers from small summaries: distinct links, delays, flooding links and known links."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from vacansift.functions.dates import micros_between, utc_day, week_start
 from vacansift.operators.bloom import blocks_for, build_filter, probe_filter
@@ -59,8 +58,8 @@ def frequent_links(cards: DataFrame, one_in: int = 1000) -> DataFrame:
     """
     links = cards.where("href IS NOT NULL").select("href")
     suspects = links.selectExpr("xxhash64(href) AS key").freqItems(["key"], 0.5 / one_in).first()[0]
-    pooled = links.select(F.when(F.xxhash64("href").isin(suspects), F.col("href")).alias("href"))
-    counts = aggregate(pooled, ["href"], cards="count(*)")
+    is_suspect = f"xxhash64(href) IN ({', '.join(map(str, suspects)) or 'NULL'})"
+    counts = aggregate(derive(links, href=f"IF({is_suspect}, href, NULL)"), ["href"], cards="count(*)")
     counted = counts.withColumn("total", counts.selectExpr("sum(cards)").scalar())
     return counted.where(f"IF(cards * {one_in:d} >= total, href IS NOT NULL, false)")
 
