@@ -1,10 +1,9 @@
 import os
-from contextlib import contextmanager
 
 import pytest
 
 from tests.support.awkward import write_awkward_tables
-from vacansift.session import BROADCAST_BYTES, ROWS_PER_TASK, build_session
+from vacansift.session import BROADCAST_BYTES, ROWS_PER_TASK, build_session, configured
 
 # Makes small inputs take the paths of large ones: no broadcasts, salted keys and many slices.
 AS_IF_LARGE = {
@@ -30,20 +29,9 @@ def spark(tmp_path_factory):
     return session
 
 
-@contextmanager
-def _configured(spark, settings):
-    for key, value in settings.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key in settings:
-            spark.conf.unset(key)
-
-
 @pytest.fixture
 def as_if_large(spark):
-    with _configured(spark, AS_IF_LARGE):
+    with configured(spark, AS_IF_LARGE):
         yield
 
 

@@ -7,7 +7,7 @@ from html.parser import HTMLParser
 from itertools import combinations
 from urllib.parse import urljoin
 
-from tests.support.tables import arrow_table, read_rows, run_duckdb
+from tests.support.tables import arrow_table, assert_same_rows, read_rows, run_duckdb
 from vacansift.layouts import JOB_CARD, Field, Layout
 from vacansift.plans.sql import duckdb_sql
 from vacansift.schemas import POSTING_FIELDS
@@ -128,6 +128,12 @@ def pick(rows: list[dict], *columns: str) -> list[dict]:
     return [{name: row.get(name) for name in columns} for row in rows]
 
 
+def assert_has_rows(result, expected: list[dict]) -> None:
+    """Compare a DataFrame with rows that may have further columns, or lack those that are null."""
+    assert expected, "the comparison needs rows to mean anything"
+    assert_same_rows(result, pick(expected, *result.columns))
+
+
 def greedy_cover(sets: dict[str, set], picks: int) -> Iterator[tuple[str, int]]:
     """The name and gain of each greedy pick."""
     covered = set()

@@ -4,18 +4,13 @@ from collections import Counter, defaultdict
 from itertools import groupby
 
 from tests.support import brute_force
-from tests.support.brute_force import pick, sql_on_pages
-from tests.support.tables import assert_same_rows, read_rows, run_duckdb
+from tests.support.brute_force import assert_has_rows, sql_on_pages
+from tests.support.tables import read_rows, run_duckdb
 from vacansift.layouts import JOB_CARD, Layout, nested_text
 from vacansift.plans import loads, monitoring, postings, stages
 from vacansift.plans.sql import duckdb_sql
 
 
-def assert_has_rows(result, expected):
-    assert expected, "the comparison needs rows to mean anything"
-    assert_same_rows(result, pick(expected, *result.columns))
-
-
 def test_extract_cards(spark, data_dir):
     assert_has_rows(stages.extract_cards(spark, data_dir), brute_force.page_cards(data_dir))
 

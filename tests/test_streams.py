@@ -10,7 +10,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.support import brute_force
-from tests.support.brute_force import pick, sql_on_pages
+from tests.support.brute_force import assert_has_rows, pick, sql_on_pages
 from tests.support.tables import PROFILE, assert_same_rows, at, card, page, read_rows, rows_of, run_duckdb, write_table
 from vacansift.jobs.ingest import queue_items
 from vacansift.plans import loads
@@ -61,11 +61,6 @@ def stated(awkward_dir):
     return lambda name: run_duckdb(awkward_dir, duckdb_sql(name))
 
 
-def assert_has_rows(result, expected):
-    assert expected, "the comparison needs rows to mean anything"
-    assert_same_rows(result, pick(expected, *result.columns))
-
-
 def test_pages_to_store(spark, awkward_dir, feed):
     tables = {"store": starting_store(spark, awkward_dir)} | outputs(spark, "rejects")
     feed(partial(ingest.pages_to_store, **inputs(awkward_dir, "profiles"), **tables), pages="result_pages")
@@ -99,7 +94,7 @@ def test_queueing_and_then_writing_equals_the_main_job(spark, awkward_dir, tmp_p
 def test_pages_to_cards(spark, awkward_dir, feed):
     tables = outputs(spark, "cards")
     feed(partial(ingest.pages_to_cards, **tables), pages="result_pages")
-    cards = ingest.cards_table(spark, tables["cards"]).read().drop("capture_day")
+    cards = ingest.cards_table(spark, tables["cards"]).read()
     assert_has_rows(cards, brute_force.page_cards(awkward_dir))
 
 

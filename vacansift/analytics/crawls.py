@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from vacansift.functions.dates import MICROS_PER_DAY, micros_between
 from vacansift.operators.cards import OUTCOME
 from vacansift.operators.cover import greedy_cover
 from vacansift.operators.joins import lookup
@@ -76,6 +77,10 @@ def crawl_completeness(runs: DataFrame, pages: DataFrame, cards: DataFrame) -> D
     )
 
 
+def _crawl_links(sightings: DataFrame) -> DataFrame:
+    return sightings.select("crawl_id", "job_link").distinct()
+
+
 def crawl_diffs(sightings: DataFrame, runs: DataFrame) -> DataFrame:
     """The links that each full crawl added, kept and removed against the previous one of its search."""
     full = runs.where(IS_FULL_CRAWL).select(*SEARCH, "started_at", "crawl_id")
@@ -84,7 +89,7 @@ def crawl_diffs(sightings: DataFrame, runs: DataFrame) -> DataFrame:
 
     # A crawl's links count in its own comparison and in that of its successor.
     successors = pairs.selectExpr("previous_crawl_id AS crawl_id", "crawl_id AS next_crawl_id")
-    roles = lookup(sightings.select("crawl_id", "job_link"), successors, ["crawl_id"], "left").selectExpr(
+    roles = lookup(_crawl_links(sightings), successors, ["crawl_id"], "left").selectExpr(
         "job_link", "stack(2, crawl_id, true, next_crawl_id, false) AS (crawl_id, own)"
     )
     links = aggregate(roles, ["crawl_id", "job_link"], now="bool_or(own)", earlier="bool_or(NOT own)")
@@ -100,7 +105,7 @@ def crawl_diffs(sightings: DataFrame, runs: DataFrame) -> DataFrame:
 
 def covering_searches(sightings: DataFrame, runs: DataFrame, searches_per_site: int = 10) -> DataFrame:
     """Per site, greedily choose the start URLs that together reach the most postings."""
-    located = lookup(sightings.select("crawl_id", "job_link"), runs.select("crawl_id", *SEARCH), ["crawl_id"])
+    located = lookup(_crawl_links(sightings), runs.select("crawl_id", *SEARCH), ["crawl_id"])
     members = located.selectExpr("site_id AS group_id", "start_url AS name", "job_link AS element")
     members = materialize(members.distinct())
     sizes = aggregate(members, ["group_id", "name"], links="count(*)")
@@ -112,3 +117,23 @@ def covering_searches(sightings: DataFrame, runs: DataFrame, searches_per_site:
         "gain AS new_links",
         "sum(gain) OVER (PARTITION BY group_id ORDER BY pick) AS covered",
     )
+
+
+def recrawl_intervals(diffs: DataFrame, runs: DataFrame, tolerated_share: float = 0.1) -> DataFrame:
+    """Per search, how fast its list turns over, and the days after which `tolerated_share` of it is new.
+
+    `diffs` are the rows of `crawl_diffs`. Postings are taken to be replaced at a steady rate, so the
+    share that two crawls have in common falls exponentially with the time between them. Half a link
+    is added to both counts, which keeps the rate finite and positive for the shortest lists.
+    """
+    starts = runs.selectExpr("crawl_id AS previous_crawl_id", "started_at AS previous_start")
+    pairs = diffs.join(runs, "crawl_id").join(starts, "previous_crawl_id")
+    timed = derive(pairs, gap_days=f"{micros_between('previous_start', 'started_at')} / {MICROS_PER_DAY}")
+    searches = aggregate(
+        timed.where("gap_days > 0 AND added + kept > 0"),
+        SEARCH,
+        comparisons="count(*)",
+        current_days="avg(gap_days)",
+        new_share="(sum(added) + 0.5D) / (sum(added + kept) + 1)",
+    )
+    return derive(searches, advised_days=f"current_days * ln(1 - {tolerated_share}D) / ln(1 - new_share)")

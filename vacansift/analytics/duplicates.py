@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame
 from vacansift.analytics.market import current_postings
 from vacansift.functions.links import canonical_link
 from vacansift.functions.places import UNSPECIFIED
+from vacansift.functions.syntax import struct_of
 from vacansift.functions.text import fold, words
 from vacansift.operators.components import connected_components, star_edges
 from vacansift.operators.joins import lookup
@@ -39,6 +40,35 @@ def canonical_postings(documents: DataFrame) -> DataFrame:
     return merged.selectExpr("canonical_link", *columns, "documents", "links")
 
 
+def volatile_link_parameters(documents: DataFrame, min_extra_links: int = 5) -> DataFrame:
+    """Per host, which link parameters change while the posting stays the same, as session ids do.
+
+    Links that differ in nothing but one parameter's value form a family. `extra_links` counts the
+    links beyond each family's first, and `extra_postings` the further wordings behind them. If most
+    extra links bring no new wording, the parameter is `volatile` and only bloats the store.
+    """
+    postings = current_postings(documents, *_WORDING).selectExpr(
+        "substring_index(job_link, '#', 1) AS address", f"{struct_of(map(fold, _WORDING))} AS wording"
+    )
+    named = derive(postings, parameter=r"explode(array_distinct(regexp_extract_all(address, r'[?&;]([\w.-]+)=')))")
+    blanked = derive(
+        named,
+        host="lower(regexp_extract(address, '^[A-Za-z]+://([^/?;]*)'))",
+        rest=r"regexp_replace(address, concat(r'([?&;]\Q', parameter, r'\E=)[^?&;]*'), '$1')",
+    )
+    families = aggregate(
+        blanked, ["host", "parameter", "rest"], variants="count(DISTINCT address)", wordings="count(DISTINCT wording)"
+    )
+    parameters = aggregate(
+        families,
+        ["host", "parameter"],
+        links="sum(variants)",
+        extra_links="sum(variants - 1)",
+        extra_postings="sum(least(wordings, variants) - 1)",
+    )
+    return derive(parameters, volatile=f"extra_links >= {min_extra_links:d} AND 2 * extra_postings < extra_links")
+
+
 def exact_reposts(documents: DataFrame) -> DataFrame:
     """The postings that repeat an earlier one's title, employer and place under a new link."""
     postings = _folded(current_postings(documents, *_WORDING, "date", "source").drop("captured_at"))

@@ -16,7 +16,7 @@ from vacansift.operators.joins import lookup
 from vacansift.operators.ordered import collapse_runs, scan_groups
 from vacansift.operators.relational import aggregate, derive, latest_by_key
 from vacansift.schemas import CARD_ORDER, CONTENT_FIELDS
-from vacansift.sources.scratch import scratch_table
+from vacansift.sources.scratch import materialize, scratch_table
 
 
 def _distinct_contents(sightings: DataFrame) -> DataFrame:
@@ -82,7 +82,7 @@ def posting_lifetimes(sightings: DataFrame, runs: DataFrame) -> DataFrame:
         latest=f"max({struct_of([*CARD_ORDER, 'site_id'])})",
     )
     per_search = aggregate(
-        lookup(per_crawl, crawls, ["crawl_id"]),
+        lookup(materialize(per_crawl), crawls, ["crawl_id"]),
         ["job_link", *SEARCH],
         first_seen="min(first_seen)",
         latest="max(latest)",

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from vacansift.jobs import archive, ingest, maintenance, weekly
 from vacansift.layouts import Layout
 from vacansift.plans import named_queries
-from vacansift.session import build_session
+from vacansift.session import OUTPUT_DIR, build_session
 from vacansift.streaming import ingest as stream_ingest
 from vacansift.streaming import monitors, postings
 from vacansift.streaming.runner import StreamRun
@@ -23,6 +23,7 @@ JOBS = (
     ingest.ingest_pages,
     ingest.ingest_cards,
     ingest.ingest_html_folder,
+    ingest.split_cards,
     ingest.record_rejects,
     ingest.queue_items,
     ingest.merge_cards,
@@ -92,12 +93,15 @@ def _parser() -> argparse.ArgumentParser:
         command.add_argument("--interval", help="keep running, e.g. every '1 minute'; else drain and stop")
     queries = commands_of("query", "run a named query on a data folder")
     for query in named_queries().values():
-        _add_command(queries, query).add_argument("--data-dir", metavar="PATH", required=True)
+        command = _add_command(queries, query)
+        command.add_argument("--data-dir", metavar="PATH", required=True)
+        command.add_argument("--keep", metavar="PATH", help="a new folder for the tables and models that it writes")
     return parser
 
 
-def run(spark: SparkSession, function: Callable, output: str | None = None, **options) -> None:
+def run(spark: SparkSession, function: Callable, output: str | None = None, keep: str | None = None, **options) -> None:
     """Run one parsed command and print or write its result."""
+    spark.conf.set(OUTPUT_DIR, keep or "")
     if function in STREAMS:
         pace = StreamRun(options.pop("checkpoint"), options.pop("files_per_batch"), options.pop("interval"))
         function(spark, pace, **options).awaitTermination()

@@ -1 +1 @@
-"""Batch jobs. Each takes the locations of its inputs and outputs and is safe to run again."""
+"""Batch jobs. Each takes the locations of its inputs and outputs; running one again does no harm."""

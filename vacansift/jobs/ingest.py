@@ -16,7 +16,7 @@ from vacansift.operators.cards import (
 from vacansift.operators.items import check_items, item_updates, rejected_items
 from vacansift.operators.merge import DELIVERIES, whole_updates
 from vacansift.operators.relational import aggregate, cached, derive, latest_by_key
-from vacansift.schemas import CARD_KEY, CARD_ORDER, VALUE_FIELDS
+from vacansift.schemas import CARD_KEY, CARD_ORDER, RAW_FIELDS, VALUE_FIELDS
 from vacansift.sources.pages import read_html_folder
 from vacansift.sources.rejects import Rejects
 from vacansift.sources.store import PostingStore
@@ -74,6 +74,22 @@ def ingest_cards(spark: SparkSession, *, cards: str, profiles: str, postings: st
         Table(spark, postings).replace(latest_by_key(sightings, ["job_link"], CARD_ORDER, sightings="count(*)"))
 
 
+def split_cards(spark: SparkSession, *, cards: str, profiles: str, split: str) -> DataFrame:
+    """Sort raw cards, in one pass, into the subfolders `verdict=accepted` and `verdict=rejected`.
+
+    `split` must not exist yet. Returns the cards of both subfolders, with `stage` and `errors`.
+    """
+    raw = read_input(spark, cards, "raw_cards")
+    judged = check_cards(raw, read_input(spark, profiles, "site_profiles")).selectExpr(
+        *(f"raw.{name}" if name in RAW_FIELDS else name for name in raw.columns),
+        "stage",
+        "errors",
+        "IF(stage IS NULL, 'accepted', 'rejected') AS verdict",
+    )
+    judged.write.partitionBy("verdict").parquet(split)
+    return spark.read.schema(judged.schema).parquet(split)
+
+
 def ingest_html_folder(
     spark: SparkSession, *, folder: str, profiles: str, postings: str, rejects: str, layout: Layout = JOB_CARD
 ) -> None:

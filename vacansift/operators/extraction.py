@@ -13,7 +13,7 @@ from vacansift.layouts import JOB_CARD, Layout, selector_steps
 from vacansift.operators.markup import CLOSE, OPEN, class_tokens, read_attributes, read_tag, tokens
 
 _PAGES_PER_BATCH = 256
-_REMEMBERED_CHARACTERS = 16 << 20
+_REMEMBERED_CHARACTERS = 4 << 20
 
 
 class _RecordReader:
@@ -32,6 +32,7 @@ class _RecordReader:
             first_bits.append(1 << len(self.steps))
             self.steps += selector_steps(selector)
             last_bits.append(1 << (len(self.steps) - 1))
+        self.step_names = {name for name, _ in self.steps}
         self.page_start, self.record_start = first_bits[0], sum(first_bits[1:])
         self.container_bit, self.inner_bits = last_bits[0], ~sum(last_bits)
         self.fields = dict(zip(last_bits[1:], layout.fields.values(), strict=True))
@@ -89,16 +90,17 @@ class _RecordReader:
     def _describe(self, markup: str) -> tuple:
         """A tag's kind and name, the steps that it matches, and its wanted attribute values."""
         kind, name, rest = read_tag(markup)
-        attributes = read_attributes(rest)
-        classes = set(class_tokens(attributes))
-        matched = sum(
-            1 << position
-            for position, (step_name, step_classes) in enumerate(self.steps)
-            if kind != CLOSE and step_name in (name, "") and step_classes <= classes
-        )
-        values = [(bit, attributes[key]) for bit, key in self.attribute_of.items() if key in attributes]
-        self.known_tags[markup] = kind, name, matched, values
-        return self.known_tags[markup]
+        matched, values = 0, ()
+        if kind != CLOSE and (name in self.step_names or "" in self.step_names):
+            attributes = read_attributes(rest)
+            classes = class_tokens(attributes)
+            for position, (step_name, step_classes) in enumerate(self.steps):
+                if step_name in (name, "") and step_classes.issubset(classes):
+                    matched |= 1 << position
+            for bit, key in self.attribute_of.items():
+                if key in attributes:
+                    values += ((bit, attributes[key]),)
+        return self.known_tags.setdefault(markup, (kind, name, matched, values))
 
     def _enter(self, scopes: tuple, matched: int, values: list, records: list) -> tuple:
         """The scopes inside an element, each as (found values, available steps, fields taking its text)."""

@@ -10,7 +10,8 @@ from vacansift.session import broadcast_bytes, rows_per_task
 
 # Only so many of the heaviest keys are salted; every other key holds under 0.01% of the rows.
 _SALTED_KEYS = 10_000
-_SMALLEST_FILE_SPLIT = 4 << 20
+_TWO_FILE_SPLITS = 8 << 20
+_SPREAD_TASKS = 32
 
 
 def size_in_bytes(frame: DataFrame) -> int:
@@ -19,9 +20,10 @@ def size_in_bytes(frame: DataFrame) -> int:
 
 
 def spread(frame: DataFrame, key: str) -> DataFrame:
-    """Share a scan too small for one split per core among all cores; leave larger scans alone."""
-    cores = frame.sparkSession.sparkContext.defaultParallelism
-    return frame.repartition(cores, key) if size_in_bytes(frame) < cores * _SMALLEST_FILE_SPLIT else frame
+    """Share an input so small that Spark would give it to one or two tasks; leave larger ones alone."""
+    if size_in_bytes(frame) > _TWO_FILE_SPLITS:
+        return frame
+    return frame.repartition(min(frame.sparkSession.sparkContext.defaultParallelism, _SPREAD_TASKS), key)
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:

@@ -62,7 +62,7 @@ def combine_updates(updates: DataFrame, tiebreak: str = "0") -> DataFrame:
     for name in OPTIONAL_FIELDS:
         set_at = f"IF(field_seq IS NULL, seq, field_seq.{name})"
         winners[f"_{name}"] = f"max(struct({set_at} AS seq, {tiebreak}, {name} AS value))"
-    foreign = {name: f"any_value(`{name}`, true)" for name in foreign_columns(updates)}
+    foreign = {name: f"max_by(`{name}`, IF(`{name}` IS NULL, NULL, {tiebreak}))" for name in foreign_columns(updates)}
 
     is_whole = " AND ".join(f"_{name}.seq <=> _latest.seq" for name in OPTIONAL_FIELDS)
     columns = {

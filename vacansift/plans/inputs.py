@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from vacansift.jobs.maintenance import import_store
 from vacansift.operators.cards import accepted_cards, check_cards
+from vacansift.session import output_dir
 from vacansift.sources.scratch import scratch_folder
 from vacansift.sources.tables import load, table_path
 from vacansift.sources.versioned import Table
@@ -23,11 +24,16 @@ def inputs(data_dir: str, *roles: str) -> dict[str, str]:
 
 
 def outputs(spark: SparkSession, *roles: str) -> dict[str, str]:
-    """New locations in the shared scratch folder, one per name."""
-    folder = scratch_folder(spark, "query")
+    """Locations to write to, one per name: in the session's output folder if it has one, else in scratch."""
+    folder = output_dir(spark) or scratch_folder(spark, "query")
     return {role: f"{folder}/{role}" for role in roles}
 
 
+def output(spark: SparkSession, role: str) -> str:
+    """A single location to write to."""
+    return outputs(spark, role)[role]
+
+
 def checked_cards(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw cards, cleaned and judged."""
     return check_cards(load(spark, data_dir, "raw_cards"), load(spark, data_dir, "site_profiles"))
@@ -45,13 +51,13 @@ def documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def starting_store(spark: SparkSession, data_dir: str) -> str:
     """The location of a new posting store that holds the data folder's stored postings."""
-    location = outputs(spark, "store")
-    import_store(spark, **inputs(data_dir, "documents"), **location)
-    return location["store"]
+    store = output(spark, "store")
+    import_store(spark, **inputs(data_dir, "documents"), store=store)
+    return store
 
 
 def written(rows: DataFrame, name: str) -> DataFrame:
     """Write a result to a new table and read it back."""
-    table = Table(rows.sparkSession, outputs(rows.sparkSession, name)[name])
+    table = Table(rows.sparkSession, output(rows.sparkSession, name))
     table.replace(rows)
     return table.read()

@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from vacansift.analytics.logs import parse_log
 from vacansift.models import forecast, log_templates, occupations, pairs, pay, selectors, title_families
-from vacansift.plans.inputs import documents
-from vacansift.sources.scratch import scratch_folder
+from vacansift.plans.inputs import documents, output
 from vacansift.sources.tables import load
 
 PAY_TEST_FROM = date(2024, 5, 13)
@@ -16,30 +15,30 @@ FORECAST_FROM = date(2024, 5, 20)
 
 def classify_occupations(spark: SparkSession, data_dir: str) -> DataFrame:
     """An occupation group for every stored posting, learned from the hand-labelled ones."""
-    labels, folder = load(spark, data_dir, "occupation_labels"), scratch_folder(spark, "occupations")
+    labels, folder = load(spark, data_dir, "occupation_labels"), output(spark, "occupations")
     return occupations.classify_occupations(documents(spark, data_dir), labels, folder).predictions
 
 
 def estimate_pay(spark: SparkSession, data_dir: str) -> DataFrame:
     """An estimate of yearly pay for every posting, learned from those priced before `PAY_TEST_FROM`."""
-    return pay.estimate_pay(documents(spark, data_dir), PAY_TEST_FROM, scratch_folder(spark, "pay")).predictions
+    return pay.estimate_pay(documents(spark, data_dir), PAY_TEST_FROM, output(spark, "pay")).predictions
 
 
 def match_posting_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each judged pair of postings is one vacancy, learned from the pairs not held out."""
-    labels, folder = load(spark, data_dir, "pair_labels"), scratch_folder(spark, "pairs")
+    labels, folder = load(spark, data_dir, "pair_labels"), output(spark, "pairs")
     return pairs.match_posting_pairs(documents(spark, data_dir), labels, folder).predictions
 
 
 def forecast_daily_postings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each source's expected and actual new postings per day, for two weeks from `FORECAST_FROM`."""
-    folder = scratch_folder(spark, "forecast")
+    folder = output(spark, "forecast")
     return forecast.forecast_daily_postings(documents(spark, data_dir), FORECAST_FROM, folder).predictions
 
 
 def cluster_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The family, out of at most a hundred, of every distinct job title."""
-    return title_families.cluster_titles(documents(spark, data_dir), scratch_folder(spark, "title-families"))
+    return title_families.cluster_titles(documents(spark, data_dir), output(spark, "title-families"))
 
 
 def repair_selectors(spark: SparkSession, data_dir: str) -> DataFrame:

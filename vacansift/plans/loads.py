@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from vacansift.analytics.market import current_postings
 from vacansift.jobs import ingest, maintenance, weekly
-from vacansift.plans.inputs import documents, inputs, outputs, starting_store
+from vacansift.plans.inputs import documents, inputs, output, outputs, starting_store
 from vacansift.schemas import RAW_FIELDS, VALUE_FIELDS
 from vacansift.sources import documents as exports
 from vacansift.sources.rejects import Rejects
@@ -91,6 +91,6 @@ def reapply_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def export_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored postings as exported in nine-field JSON documents."""
-    export = outputs(spark, "export")["export"]
+    export = output(spark, "export")
     exports.export_documents(current_postings(documents(spark, data_dir), *VALUE_FIELDS), export)
     return exports.read_documents(spark, export).selectExpr("job_link", *VALUE_FIELDS, "null_fields")

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from vacansift.analytics import crawls, logs, quality, sketches
-from vacansift.plans.inputs import checked_cards, documents, outputs, sightings, written
+from vacansift.plans.inputs import checked_cards, documents, output, sightings, written
 from vacansift.sources.tables import load
 
 
@@ -28,6 +28,11 @@ def crawl_diffs(spark: SparkSession, data_dir: str) -> DataFrame:
     return crawls.crawl_diffs(sightings(spark, data_dir), load(spark, data_dir, "crawl_runs"))
 
 
+def recrawl_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each search should be crawled, given how fast its postings turn over."""
+    return crawls.recrawl_intervals(crawl_diffs(spark, data_dir), load(spark, data_dir, "crawl_runs"))
+
+
 def covering_searches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten start URLs of each site that together reach the most postings."""
     return crawls.covering_searches(sightings(spark, data_dir), load(spark, data_dir, "crawl_runs"))
@@ -100,6 +105,6 @@ def frequent_links(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def known_link_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether a compact summary of the stored links may know each sighted link."""
-    summary = outputs(spark, "summary")["summary"]
+    summary = output(spark, "summary")
     sketches.write_link_filter(documents(spark, data_dir), summary)
     return sketches.check_known_links(sightings(spark, data_dir), summary)

@@ -54,6 +54,11 @@ def canonical_postings(spark: SparkSession, data_dir: str) -> DataFrame:
     return duplicates.canonical_postings(stored)
 
 
+def volatile_link_parameters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The link parameters of each host that make one posting pile up under many keys."""
+    return duplicates.volatile_link_parameters(documents(spark, data_dir))
+
+
 def exact_reposts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The postings that repeat an earlier one under a new link."""
     return duplicates.exact_reposts(documents(spark, data_dir))

@@ -6,14 +6,15 @@ from vacansift.functions.dates import parse_long_date
 from vacansift.functions.links import link_fault, reserialize_link
 from vacansift.functions.places import has_no_parts, join_location
 from vacansift.functions.text import clean_title, collapse
+from vacansift.jobs.ingest import split_cards
 from vacansift.layouts import Layout, all_text, attribute, first_text
 from vacansift.operators import cards, extraction
 from vacansift.operators.items import check_items, rejected_items
 from vacansift.operators.relational import aggregate, derive, derive_once
-from vacansift.plans.inputs import checked_cards, outputs, sightings
+from vacansift.plans.inputs import inputs, output, outputs, sightings
 from vacansift.schemas import CARD_KEY, RAW_FIELDS, VALUE_FIELDS
 from vacansift.sources.rejects import Rejects
-from vacansift.sources.tables import load, read_input, table_path
+from vacansift.sources.tables import load
 
 ARTICLE_PAGE = Layout(
     container="body",
@@ -108,16 +109,15 @@ def broken_cards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def validate_cards(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every card's verdict, with the stage at which it failed and all its error codes."""
-    raw = read_input(spark, table_path(data_dir, "raw_cards"), "raw_cards")
-    checked = cards.check_cards(raw, load(spark, data_dir, "site_profiles"))
-    return checked.selectExpr(*CARD_KEY, "stage IS NULL AS accepted", "stage", "errors")
+    """Every card's verdict with all its error codes. Accepted and rejected cards are written apart."""
+    judged = split_cards(spark, **inputs(data_dir, "cards", "profiles"), **outputs(spark, "split"))
+    return judged.selectExpr(*CARD_KEY, "verdict = 'accepted' AS accepted", "stage", "errors")
 
 
 def validate_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every distinct queued item's verdict. The rejected ones are written with their payload."""
     items, profiles = load(spark, data_dir, "queued_items"), load(spark, data_dir, "site_profiles")
-    rejects = Rejects(spark, outputs(spark, "rejects")["rejects"])
+    rejects = Rejects(spark, output(spark, "rejects"))
     rejects.replace(rejected_items(check_items(items, profiles)))
     judged = cards.attach_profiles(items, profiles).select("item_id").distinct()
     return judged.join(rejects.read(), "item_id", "left").selectExpr("item_id", "errors IS NULL AS accepted", "errors")

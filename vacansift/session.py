@@ -1,11 +1,13 @@
-"""Session defaults, and the Spark settings that size this library's work."""
+"""Session defaults, and this library's own Spark settings."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
 BROADCAST_BYTES = "spark.vacansift.broadcastBytes"
 ROWS_PER_TASK = "spark.vacansift.rowsPerTask"
+OUTPUT_DIR = "spark.vacansift.outputDir"
 
 _DEFAULTS = {
     "spark.ui.enabled": "false",
@@ -23,6 +25,22 @@ def build_session(app_name: str = "vacansift", settings: Mapping[str, str] | Non
     return SparkSession.builder.appName(app_name).config(map={**_DEFAULTS, **(settings or {})}).getOrCreate()
 
 
+@contextmanager
+def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply settings for the length of a block. A stream started in the block keeps them."""
+    earlier = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in earlier.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
 def broadcast_bytes(spark: SparkSession) -> int:
     """The size on disk up to which a lookup table is broadcast."""
     return int(spark.conf.get(BROADCAST_BYTES, str(8 << 20)))
@@ -31,3 +49,8 @@ def broadcast_bytes(spark: SparkSession) -> int:
 def rows_per_task(spark: SparkSession) -> int:
     """The number of rows above which one key's rows are split over several tasks."""
     return int(spark.conf.get(ROWS_PER_TASK, "500000"))
+
+
+def output_dir(spark: SparkSession) -> str | None:
+    """The folder in which a named query keeps the tables and models that it writes, if any."""
+    return spark.conf.get(OUTPUT_DIR, None) or None

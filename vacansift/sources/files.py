@@ -9,24 +9,16 @@ class Folder:
     """A folder, addressed through Hadoop's file system layer. Nothing in it is ever replaced."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._path = path
+        self.path = path
         self._hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
         self._files = self._hadoop_path(path).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
     def _child(self, name: str):
-        return self._hadoop_path(self._path, name)
+        return self._hadoop_path(self.path, name)
 
     def exists(self) -> bool:
         """Whether the folder is there."""
-        return self._files.exists(self._hadoop_path(self._path))
-
-    def create_temporary(self, prefix: str) -> str:
-        """Make a new subfolder that is removed when the application ends, and return its path."""
-        name = f"{prefix}-{uuid4().hex}"
-        path = self._child(name)
-        self._files.mkdirs(path)
-        self._files.deleteOnExit(path)
-        return f"{self._path.rstrip('/')}/{name}"
+        return self._files.exists(self._hadoop_path(self.path))
 
     def read_text(self, name: str) -> str | None:
         """The content of a file, or None if there is none."""
@@ -48,8 +40,23 @@ class Folder:
         finally:
             stream.close()
         if self._files.exists(path) or not self._files.rename(draft, path):
-            raise FileExistsError(f"another writer has created {self._path}/{name}")
+            raise FileExistsError(f"another writer has created {self.path}/{name}")
 
     def size_of(self, name: str) -> int:
         """The bytes below a subfolder."""
         return self._files.getContentSummary(self._child(name)).getLength()
+
+
+class TemporaryFolder(Folder):
+    """A new subfolder with a random name, which is removed at the latest when the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str):
+        super().__init__(spark, f"{parent.rstrip('/')}/{prefix}-{uuid4().hex}")
+        self._created = self._hadoop_path(self.path)
+        self._files.mkdirs(self._created)
+        self._files.deleteOnExit(self._created)
+
+    def remove(self) -> None:
+        """Remove the folder now."""
+        self._files.cancelDeleteOnExit(self._created)
+        self._files.delete(self._created, True)

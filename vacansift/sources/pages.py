@@ -2,12 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from vacansift.operators.joins import size_in_bytes
 from vacansift.operators.relational import derive_once
 from vacansift.schemas import TABLES
 
 # The path of a saved page below its folder. The time is in microseconds since 1970, UTC.
 HTML_FILE_PATH = "concat('site-', site_id, '/page-', page_id, '_at-', unix_micros(captured_at), '.html')"
 _HTML_FILE_PATTERN = r"/site-(-?\d+)/(?:[^/]+/)*page-(-?\d+)_at-(-?\d+)\.html\z"
+_HTML_BYTES_PER_TASK = 32 << 20
 
 _NEVER_NULL = ("page_id", "crawl_id", "site_id", "step_no", "captured_at", "landed_at", "url")
 
@@ -32,10 +34,12 @@ def read_html_folder(spark: SparkSession, path: str) -> DataFrame:
         f"try_cast(regexp_extract(_metadata.file_path, r'.*{_HTML_FILE_PATTERN}', {group}) AS bigint)"
         for group in (1, 2, 3)
     )
-    return files.selectExpr(
+    pages = files.selectExpr(
         "_metadata.file_path AS file",
         f"{site_id} AS site_id",
         f"{page_id} AS page_id",
         f"timestamp_micros({micros}) AS captured_at",
         "value AS html",
     )
+    # Spark would start a task for every few dozen of these small files.
+    return pages.coalesce(max(spark.sparkContext.defaultParallelism, size_in_bytes(files) // _HTML_BYTES_PER_TASK))

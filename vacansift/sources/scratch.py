@@ -3,10 +3,12 @@
 import atexit
 import shutil
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from vacansift.sources.files import Folder
+from vacansift.sources.files import TemporaryFolder
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -25,7 +27,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, name: str) -> str:
     """A new, empty folder inside the shared one, which lasts as long as the application."""
-    return Folder(spark, shared_folder(spark)).create_temporary(name)
+    return TemporaryFolder(spark, shared_folder(spark), name).path
 
 
 def materialize(frame: DataFrame) -> DataFrame:
@@ -36,6 +38,19 @@ def materialize(frame: DataFrame) -> DataFrame:
 
 def scratch_table(frame: DataFrame, partition_by: str | None = None) -> DataFrame:
     """Like `materialize`, but as Parquet: later reads are pruned, and joins know its true size."""
-    path = f"{scratch_folder(frame.sparkSession, 'table')}/rows"
-    frame.write.parquet(path, partitionBy=partition_by)
-    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+    return _through_parquet(frame, scratch_folder(frame.sparkSession, "table"), partition_by)
+
+
+@contextmanager
+def temporary_table(frame: DataFrame) -> Iterator[DataFrame]:
+    """A `scratch_table` that is removed after the block, as a long-running stream needs."""
+    folder = TemporaryFolder(frame.sparkSession, shared_folder(frame.sparkSession), "batch")
+    try:
+        yield _through_parquet(frame, folder.path)
+    finally:
+        folder.remove()
+
+
+def _through_parquet(frame: DataFrame, folder: str, partition_by: str | None = None) -> DataFrame:
+    frame.write.parquet(f"{folder}/rows", partitionBy=partition_by)
+    return frame.sparkSession.read.schema(frame.schema).parquet(f"{folder}/rows")

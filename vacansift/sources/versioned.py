@@ -99,9 +99,12 @@ class Table:
         live = set(self.live_folders())
         return [path for commit in self._commits if (path := f"{self.path}/{commit.folder}") not in live]
 
-    def read(self, before: str | None = None) -> DataFrame:
-        """The current rows, or those just `before` the write with that label, if it has happened."""
-        live = self._live(before)
+    def read(self, before: str | None = None, only: Callable[[Commit], bool] | None = None) -> DataFrame:
+        """The current rows, or those just `before` the write with that label, if it has happened.
+
+        `only` skips the writes whose notes show that they hold nothing of interest.
+        """
+        live = list(filter(only, self._live(before)))
         if not live:
             if self._schema is None:
                 raise FileNotFoundError(f"no table has been written to {self.path}")

@@ -3,18 +3,18 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from vacansift.functions.dates import utc_day
 from vacansift.layouts import JOB_CARD, Layout
 from vacansift.operators.cards import accepted_cards, check_pages, for_several_sinks, rejected_cards
 from vacansift.operators.extraction import extract_cards
 from vacansift.operators.items import check_items, item_updates, items_from_lines, rejected_items
-from vacansift.operators.relational import cached, derive
-from vacansift.schemas import CARD_KEY, TABLES
+from vacansift.operators.relational import cached
+from vacansift.schemas import TABLES
 from vacansift.sources.rejects import Rejects
+from vacansift.sources.scratch import temporary_table
 from vacansift.sources.store import PostingStore
 from vacansift.sources.tables import read_input
 from vacansift.sources.versioned import DATA_FOLDERS, Table
-from vacansift.streaming.repeats import captured_alongside, without_known
+from vacansift.streaming.repeats import unseen_cards
 from vacansift.streaming.runner import StreamRun
 
 
@@ -71,7 +71,7 @@ def items_to_store(
 
 def cards_table(spark: SparkSession, path: str) -> Table:
     """The table that `pages_to_cards` appends to. It has the columns of `raw_cards`."""
-    return Table(spark, path, f"{TABLES['raw_cards']}, capture_day date")
+    return Table(spark, path, TABLES["raw_cards"])
 
 
 def pages_to_cards(
@@ -81,8 +81,8 @@ def pages_to_cards(
     table = cards_table(spark, cards)
 
     def write_batch(batch: DataFrame, label: str) -> None:
-        with cached(batch.distinct()) as arrived:
-            table.append(without_known(arrived, captured_alongside(table.read(), arrived), CARD_KEY), label)
+        with temporary_table(batch.distinct()) as arrived:
+            fresh, notes = unseen_cards(arrived, table, label)
+            table.append(fresh, label, notes)
 
-    arriving = run.read(spark, pages, "result_pages").drop("url")
-    return run.start(derive(extract_cards(arriving, layout), capture_day=utc_day("captured_at")), write_batch)
+    return run.start(extract_cards(run.read(spark, pages, "result_pages").drop("url"), layout), write_batch)

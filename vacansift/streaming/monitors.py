@@ -6,7 +6,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from vacansift.operators.cards import check_cards
 from vacansift.operators.joins import lookup
-from vacansift.operators.relational import aggregate, cached, derive, latest_by_key
+from vacansift.operators.relational import aggregate, derive, latest_by_key
+from vacansift.session import configured
+from vacansift.sources.scratch import temporary_table
 from vacansift.sources.tables import read_input
 from vacansift.sources.versioned import Table
 from vacansift.streaming.runner import StreamRun
@@ -14,6 +16,9 @@ from vacansift.streaming.runner import StreamRun
 _OUTCOMES = (
     "site_id bigint, hour_start timestamp, saved bigint, broken bigint, invalid bigint, reject_share double"
 )
+# Every partition of a stream's state writes files in every batch, and the hourly state is tiny.
+_STATE_PARTITIONS = 4
+
 _SIGNALS = "crawl_id bigint, site_id bigint, steps_taken int"
 
 
@@ -43,8 +48,9 @@ def hourly_outcomes(spark: SparkSession, run: StreamRun, *, cards: str, profiles
         "(broken + invalid) / (saved + broken + invalid) AS reject_share",
     )
     table = outcomes_table(spark, counts)
-    # A replayed batch must run again to rebuild the state. Its rows are totals, so that is harmless.
-    return run.start(updated, lambda totals, _: table.append(totals), "update")
+    with configured(spark, {"spark.sql.shuffle.partitions": str(_STATE_PARTITIONS)}):
+        # A replayed batch must run again to rebuild the state. Its rows are totals, so that is harmless.
+        return run.start(updated, lambda totals, _: table.append(totals), "update")
 
 
 def signals_table(spark: SparkSession, path: str) -> Table:
@@ -65,7 +71,7 @@ def completed_crawls(
 
     def write_batch(batch: DataFrame, label: str) -> None:
         arrived = pending.read(before=label).unionByName(batch).distinct()
-        with cached(_without_crawls(arrived, signalled.read(before=label))) as events:
+        with temporary_table(_without_crawls(arrived, signalled.read(before=label))) as events:
             steps = events.where("step_no IS NOT NULL").select("crawl_id", "step_no")
             records = events.where("step_no IS NULL").drop("step_no")
             due = lookup(steps, records, ["crawl_id"]).where("step_no <= steps_taken")

@@ -5,14 +5,15 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from vacansift.functions.dates import MICROS_PER_DAY, micros_between, utc_day
+from vacansift.functions.dates import MICROS_PER_DAY, micros_between
 from vacansift.functions.syntax import changed_fields, struct_of
 from vacansift.operators.cards import accepted_cards, check_cards
-from vacansift.operators.relational import aggregate, cached, derive, latest_by_key
+from vacansift.operators.relational import aggregate, derive, latest_by_key
 from vacansift.schemas import CARD_KEY, CARD_ORDER, CONTENT_FIELDS, DOCUMENT_ORDER
+from vacansift.sources.scratch import temporary_table
 from vacansift.sources.tables import read_input
 from vacansift.sources.versioned import Table
-from vacansift.streaming.repeats import captured_alongside, without_known
+from vacansift.streaming.repeats import unseen_cards, without_known
 from vacansift.streaming.runner import StreamRun
 
 SPELL_GAP_DAYS = 10
@@ -40,7 +41,7 @@ def new_links(
     def write_batch(batch: DataFrame, label: str) -> None:
         first = aggregate(batch, ["job_link"], card=f"min_by({struct_of(details)}, {struct_of(CARD_ORDER)})")
         known = stored.unionByName(announced.read().select("job_link"))
-        with cached(first.selectExpr("job_link", "card.*")) as links:
+        with temporary_table(first.selectExpr("job_link", "card.*")) as links:
             announced.append(without_known(links, known, ["job_link"]), label)
 
     return run.start(_sightings(spark, run, cards, profiles).select("job_link", *details), write_batch)
@@ -73,7 +74,7 @@ def store_changes(
     stored = stored.selectExpr("job_link", *DOCUMENT_ORDER, f"{content} AS old")
 
     def write_batch(batch: DataFrame, label: str) -> None:
-        with cached(latest_by_key(batch, ["job_link"], CARD_ORDER)) as seen:
+        with temporary_table(latest_by_key(batch, ["job_link"], CARD_ORDER)) as seen:
             current = latest_by_key(stored.join(seen, "job_link", "left_semi"), ["job_link"], DOCUMENT_ORDER)
             pairs = seen.join(current.withColumnRenamed("captured_at", "stored_at"), "job_link")
             compared = pairs.where("captured_at >= stored_at").selectExpr(
@@ -129,16 +130,16 @@ def listing_spells(
     counted, so that a card delivered again is not.
     """
     table = spells_table(spark, spells, gap_days)
-    ledger = Table(spark, counted, "page_id bigint, card_pos int, capture_day date")
+    ledger = Table(spark, counted, "page_id bigint, card_pos int")
 
     def write_batch(batch: DataFrame, label: str) -> None:
-        with cached(batch.distinct()) as arrived:
-            fresh = without_known(arrived, captured_alongside(ledger.read(before=label), arrived), CARD_KEY)
+        with temporary_table(batch.distinct()) as arrived:
+            fresh, notes = unseen_cards(arrived, ledger, label)
             instants = fresh.selectExpr(
                 "job_link", "captured_at AS first_seen", "captured_at AS last_seen", "1L AS sightings"
             )
             table.append(merge_spells(instants, gap_days), label)
-            ledger.append(arrived.select(*CARD_KEY, "capture_day"), label)
+            ledger.append(arrived.select(*CARD_KEY), label, notes)
 
     sightings = _sightings(spark, run, cards, profiles).select(*CARD_KEY, "job_link", "captured_at")
-    return run.start(derive(sightings, capture_day=utc_day("captured_at")), write_batch)
+    return run.start(sightings, write_batch)

@@ -1,14 +1,17 @@
-"""Recognise pages that an earlier batch has already delivered."""
+"""Recognise what an earlier batch has already delivered."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from vacansift.functions.dates import utc_day
 from vacansift.operators.relational import aggregate
+from vacansift.schemas import CARD_KEY
+from vacansift.sources.versioned import Table
 
 
 def without_known(batch: DataFrame, known: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows of a cached `batch`, which has one row per key, whose keys are not in a far larger table.
+    """The rows of a written `batch`, which has one row per key, whose keys are not in a far larger table.
 
     The table is first reduced to the batch's keys. Spark broadcasts those if they are small enough,
     and then the table is only scanned, not shuffled.
@@ -17,10 +20,12 @@ def without_known(batch: DataFrame, known: DataFrame, keys: Sequence[str]) -> Da
     return batch.join(hits.distinct(), list(keys), "left_anti")
 
 
-def captured_alongside(known: DataFrame, batch: DataFrame) -> DataFrame:
-    """The rows of `known` from the capture days of `batch`, the only ones that it can repeat.
+def unseen_cards(batch: DataFrame, seen: Table, label: str) -> tuple[DataFrame, dict]:
+    """The cards of a distinct batch that earlier batches did not add to `seen`, and the batch's notes.
 
-    The filter on `capture_day` reaches the scan, so a batch reads days rather than all history.
+    Pass the notes on when appending to `seen`. They list the batch's capture days. Copies of a card
+    share their capture time, so a later batch opens only the writes of its own days, not all history.
     """
-    days = aggregate(batch, [], days="collect_set(capture_day)").first().days
-    return known.where(known["capture_day"].isin(days))
+    days = set(aggregate(batch, [], days=f"collect_set(string({utc_day('captured_at')}))").first().days)
+    earlier = seen.read(before=label, only=lambda commit: not days.isdisjoint(commit.notes.get("days", days)))
+    return without_known(batch, earlier, CARD_KEY), {"days": sorted(days)}
