@@ -11,6 +11,7 @@ from pathlib import Path
 from random import Random
 
 from tests.support.tables import BASE_URL, PROFILE, at, card_markup, write_table
+from vacansift.schemas import REQUIRED_FIELDS
 
 TITLES = [
     "line cook", "Line  Cook", "senior line cook", "\n\tfarm\xa0worker ", "Pâtissier", "truck driver – night shift",
@@ -55,7 +56,7 @@ ODD_MARKUP = [
 def _profiles() -> list[dict]:
     return [
         PROFILE,
-        PROFILE | {"site_id": 2, "base_url": "http://b.example:81/en/list.html;v=1?page=2#end", "unwanted_text": "$1.*"},
+        PROFILE | {"site_id": 2, "base_url": "http://b.example:81/en/list;v=1?page=2#end", "unwanted_text": "$1.*"},
         PROFILE | {"site_id": 3, "source": "Third", "base_url": "https://c.example/a//b/", "unwanted_text": ""},
     ]
 
@@ -129,7 +130,7 @@ def _payload(random: Random) -> str | None:
     fields = [(name, raw[name]) for name in ("title", "date", "business", "salary")]
     fields += [("location", "Laval"), ("job_link", link)]
     fields += [(name, random.choice(["one", "two", None])) for name in ("logo", "source", "country")]
-    fields = [field for field in fields if random.random() < (0.98 if field[0] in raw or "l" in field[0] else 0.6)]
+    fields = [field for field in fields if random.random() < (0.98 if field[0] in REQUIRED_FIELDS else 0.6)]
     if random.random() < 0.3:
         name = random.choice(["date", "date", "salary", "title", "Title", "extra"])
         fields.append((name, random.choice([5, 0.5, False, [], {"title": "x"}, None, "June 2, 2024"])))
@@ -143,7 +144,8 @@ def _log(random: Random) -> list[dict]:
     for crawl_id, records in [(1, 120), (2, 1), *((crawl_id, 20) for crawl_id in range(3, 15))]:
         lines = ["text before the first record"]
         for _ in range(records):
-            header = f"{at(hours=random.randrange(-3, 99)):%Y-%m-%d %H:%M:%S} [a [b] {random.choice(['INFO', 'ERROR'])}: "
+            logged_at = at(hours=random.randrange(-3, 99))
+            header = f"{logged_at:%Y-%m-%d %H:%M:%S} [a [b] {random.choice(['INFO', 'ERROR'])}: "
             link = f" 'job_link': '{BASE_URL}/p/{random.randrange(400)}',"
             lines += random.choice(
                 [
@@ -168,6 +170,7 @@ def _documents(random: Random) -> list[dict]:
     for doc_id in random.sample(range(-9, 5_000), 900):
         raw = _raw_values(random)
         origin = random.choice([BASE_URL] * 12 + ["HTTPS://Jobs.Example.org", "", "https://[x"])
+        link = f"{origin}/p/{random.randrange(50, 999)}{random.choice(endings)}"
         documents.append(
             {
                 "doc_id": doc_id,
@@ -175,7 +178,7 @@ def _documents(random: Random) -> list[dict]:
                 "date": random.choice(days * 3 + [None, date(1, 1, 1), date(9999, 12, 31)]),
                 "location": raw["location_parts"] and " ".join(filter(None, raw["location_parts"])) or None,
                 "salary": random.choice([raw["salary"], f"${random.randrange(1500, 2500) / 100} hourly"]),
-                "job_link": random.choice([f"{origin}/p/{random.randrange(50, 999)}{random.choice(endings)}"] * 99 + [""]),
+                "job_link": random.choice([link] * 99 + [""]),
                 "logo": random.choice([PROFILE["logo"], "old.gif", None]),
                 "source": random.choice(["Example jobs"] * 3 + ["Third", "Third", "THIRD", None]),
                 "country": random.choice(["Canada", "Canada", "", None]),

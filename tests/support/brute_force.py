@@ -50,6 +50,10 @@ def _ends_in(chain: list[dict], selector: str) -> bool:
     return fits(chain[-1], last) and all(any(fits(element, step) for element in ancestors) for step in outer)
 
 
+def _is_inside(chain: list[dict], outer: list[dict]) -> bool:
+    return len(chain) >= len(outer) and chain[len(outer) - 1] is outer[-1]
+
+
 def _field_value(field: Field, elements: list, texts: list):
     if field.attribute:
         matches = (chain[-1]["attributes"] for chain in elements if _ends_in(chain, field.selector))
@@ -69,8 +73,8 @@ def records(html: str | None, layout: Layout) -> Iterator[dict]:
     outline = _Outline(html or "")
     for container in (chain for chain in outline.elements if _ends_in(chain, layout.container)):
         depth = len(container) - 1
-        inside = [chain[depth:] for chain in outline.elements if chain[depth:] and chain[depth] is container[-1]]
-        texts = [(chain[depth:], text) for chain, text in outline.texts if chain[depth:] and chain[depth] is container[-1]]
+        inside = [chain[depth:] for chain in outline.elements if _is_inside(chain, container)]
+        texts = [(chain[depth:], text) for chain, text in outline.texts if _is_inside(chain, container)]
         yield {name: _field_value(field, inside, texts) for name, field in layout.fields.items()}
 
 

@@ -45,9 +45,9 @@ def test_crawl_to_store_reports_its_counts_and_can_be_rerun(spark, tmp_path, pro
     growing = [card(href=f"/p/{n}") for n in range(6)]
     pages = [page(n, *growing[: 2 * n]) for n in (1, 2, 3)]
     pages += [page(4, card(date=None), card(title=" [promo] ")), page(5, html=None)]
-    job = {"pages": write_table(tmp_path, "result_pages", pages), "profiles": profiles} | places(tmp_path, "store", "rejects")
+    delivered, job = write_table(tmp_path, "result_pages", pages), places(tmp_path, "store", "rejects")
 
-    counts = [ingest.crawl_to_store(spark, **job) for _ in range(2)]
+    counts = [ingest.crawl_to_store(spark, pages=delivered, profiles=profiles, **job) for _ in range(2)]
 
     assert counts == [{"saved": 12, "broken": 1, "invalid": 1, "bad_page": 1}] * 2
     assert PostingStore(spark, job["store"]).read().count() == 6
@@ -185,7 +185,10 @@ def test_compaction_keeps_the_removed_rows_and_is_stable(spark, tmp_path):
 
 
 def test_reapplying_profiles_leaves_other_rows_and_columns_alone(spark, tmp_path, profiles):
-    dump = [document(n, title="[promo] cook", source=source, review_note="x") for n, source in enumerate(["Example jobs", None])]
+    dump = [
+        document(1, title="[promo] cook", source="Example jobs", review_note="checked"),
+        document(2, title="[promo] cook", source=None),
+    ]
     path = write_table(tmp_path, "stored_postings", dump)
 
     maintenance.reapply_profiles(spark, documents=path, profiles=profiles, updated=f"{tmp_path}/updated")

@@ -1,6 +1,7 @@
 import sys
 import unicodedata
 from ipaddress import IPv6Address
+from itertools import product
 from urllib.parse import urljoin, urlparse, urlunparse
 
 from hypothesis import strategies as st
@@ -18,14 +19,14 @@ TAILS = ["", "", "", "a;", "?", "#", "?x=/../y", "#f?", "?#f", "a;?#", "?x#"]
 def test_resolving_agrees_with_urljoin(spark):
     starts = ["", "", "", "", " \n", "//b.example", "//b.example/", "HTTPS:", "HTTP://B.example/", "mailto:", "http"]
     hrefs = draw(joined(starts, PATHS, TAILS), 2500)
-    pairs = [(base, href) for base in BASES for href in hrefs if "..//" not in href.replace("\t", "").replace("/./", "/")]
-    # Python lets '..' remove the root itself, which shows only before an empty segment.
-    pairs = [(base, href) for base, href in pairs if "../" not in href or "//" not in href.replace("\t", "")]
+    # Unlike RFC 3986, Python lets '..' remove the root itself, which shows only before an empty segment.
+    hrefs = [href for href in hrefs if "../" not in href or "//" not in href.replace("\t", "")]
+    pairs = list(product(BASES, hrefs))
 
     resolved = evaluate(spark, RESOLVE, base=[base for base, _ in pairs], href=[href for _, href in pairs])
 
-    expected = [href if href.startswith("http") else urljoin(base, href) for base, href in pairs]
-    assert [(pair, found, wanted) for pair, found, wanted in zip(pairs, resolved, expected, strict=True) if found != wanted] == []
+    expected = {(base, href): href if href.startswith("http") else urljoin(base, href) for base, href in pairs}
+    assert dict(zip(pairs, resolved, strict=True)) == expected
 
 
 def test_resolving_gives_the_examples_of_rfc_3986(spark):
@@ -106,9 +107,9 @@ def test_reserializing_agrees_with_urlunparse(spark):
 
 def test_canonical_links(spark):
     canonical = {
-        "HTTPS://A.example/P;JSessionID=X1;v=2/q;jsessionid=?b=1&utm_x&&source=s&a=2#f": "https://a.example/P;v=2/q?b=1&a=2",
+        "HTTP://A.test/P;JSessionID=X1;v=2/q;jsessionid=?b=1&utm_x&&source=s&a=2#f": "http://a.test/P;v=2/q?b=1&a=2",
         "https://a.example/p?source&utm_source=x": "https://a.example/p",
-        "https://a.example/p?Source=1&sources=2&x=?;jsessionid=3": "https://a.example/p?Source=1&sources=2&x=?;jsessionid=3",
+        "http://a.test/p?Source=1&sources=2&x=?;jsessionid=3": "http://a.test/p?Source=1&sources=2&x=?;jsessionid=3",
         "/Relative/P#a?b": "/Relative/P",
         "": "",
     }

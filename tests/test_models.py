@@ -30,9 +30,10 @@ class TestOccupations:
         assert accuracy >= 0.9
         assert json.loads((tmp_path / "metrics.json").read_text())["accuracy"] == pytest.approx(accuracy)
 
-        respelled = [document(1, title="truck driver", business=None), document(2, title=" TRUCK\n driver", business="")]
-        first, second = occupations.predict(load_model(str(tmp_path)), frame(spark, "stored_postings", respelled)).collect()
-        assert first[1:] == second[1:] == ("transport", pytest.approx(1, abs=0.2))
+        respelled = [document(1, title="line cook", business=None), document(2, title=" LINE\n cook", business="")]
+        saved = load_model(str(tmp_path))
+        first, second = occupations.predict(saved, frame(spark, "stored_postings", respelled)).collect()
+        assert first[1:] == second[1:] == ("food", pytest.approx(1, abs=0.2))
 
     def test_few_labels_still_beat_the_commonest_one(self, spark, small_dir):
         labels = read_rows(small_dir, "occupation_labels")
@@ -78,14 +79,16 @@ class TestPay:
 class TestPairs:
     def test_held_out_accuracy_is_untouched_by_sides_and_held_out_labels(self, spark, sample_dir, tmp_path):
         stored, labels = documents(spark, sample_dir), load(spark, sample_dir, "pair_labels")
-        altered = derive(labels, left_doc_id="right_doc_id", right_doc_id="left_doc_id", same_vacancy="same_vacancy != held_out")
+        swapped = derive(labels, left_doc_id="right_doc_id", right_doc_id="left_doc_id")
+        falsified = derive(swapped, same_vacancy="IF(held_out, NOT same_vacancy, same_vacancy)")
 
         result = pairs.match_posting_pairs(stored, labels, f"{tmp_path}/plain")
+        altered = pairs.match_posting_pairs(stored, falsified, f"{tmp_path}/altered")
 
         predicted = {row.pair_id: row.predicted for row in result.predictions.collect()}
-        assert mean(predicted[row["pair_id"]] == row["same_vacancy"] for row in rows_of(labels) if row["held_out"]) >= 0.88
+        assert mean(predicted[row.pair_id] == row.same_vacancy for row in labels.where("held_out").collect()) >= 0.88
         assert min(result.metrics["precision"], result.metrics["recall"]) >= 0.85
-        assert_same_rows(pairs.match_posting_pairs(stored, altered, f"{tmp_path}/altered").predictions, result.predictions)
+        assert_same_rows(altered.predictions, result.predictions)
 
     @pytest.mark.parametrize(("held_out", "same", "score"), [(True, False, 1), (False, False, 0), (False, True, 1)])
     def test_scores_with_no_or_one_training_pair(self, spark, tmp_path, held_out, same, score):
@@ -114,8 +117,9 @@ class TestForecast:
         dated += [("dormant", date(1999, 1, 1))] * 100 + [("small", days[0])] * 99 + [(None, days[0])] * 100
         stored = [document(n, source=source, date=day) for n, (source, day) in enumerate(dated)]
 
-        rows = forecast.forecast_daily_postings(frame(spark, "stored_postings", stored), start, str(tmp_path))[0].collect()
+        result = forecast.forecast_daily_postings(frame(spark, "stored_postings", stored), start, str(tmp_path))
 
+        rows = result.predictions.collect()
         assert Counter(row.source for row in rows) == {"steady": 14, "dormant": 14}
         assert all(abs(row.forecast - 10 * (row.source == "steady" and row.day.weekday() < 5)) < 0.5 for row in rows)
 
@@ -143,7 +147,8 @@ class TestTitleFamilies:
         def grams(title):
             return {f" {title} "[start : start + 3] for start in range(len(title))}
 
-        titles = Counter(" ".join((row["title"] or "").split()).lower() for row in read_rows(data_dir, "stored_postings"))
+        stored = read_rows(data_dir, "stored_postings")
+        titles = Counter(" ".join((row["title"] or "").split()).lower() for row in stored)
         del titles[""]
 
         rows = learning.cluster_titles(spark, data_dir).collect()
@@ -166,7 +171,8 @@ class TestTitleFamilies:
 
         assigned = title_families.assign_families(new_titles, str(tmp_path)).collect()
 
-        assert {row.title: row.family for row in assigned} == {"senior welder": "welder", "cook": "line cook", "?": "line cook"}
+        families = {row.title: row.family for row in assigned}
+        assert families == {"senior welder": "welder", "cook": "line cook", "?": "line cook"}
 
 
 def test_proposed_selectors_read_a_changed_layout(spark):
@@ -177,10 +183,13 @@ def test_proposed_selectors_read_a_changed_layout(spark):
             <p class="place">Town {n}<br>(QC)</p><p class="pay"> <b>Pay</b> ${n} hourly</p></div></section>"""
 
     values = [{"title": f"trade {n}", "business": f"Firm {n}", "salary": f"${n} hourly"} for n in range(12)]
-    old_cards = [card(href=f"/p/{n}", date="June 3, 2024", location_parts=[f"Town {n} (QC)"], **values[n]) for n in range(12)]
+    old_cards = [
+        card(href=f"/p/{n}", date="June 3, 2024", location_parts=[f"Town {n} (QC)"], **values[n]) for n in range(12)
+    ]
     new_html = f"<nav><a href='/'>Home</a></nav><main>{''.join(map(redesigned, range(20)))}</main>"
     new_page = page(2, html=new_html, captured_at=at(days=20))
-    pages = frame(spark, "result_pages", [page(1, *old_cards), new_page, page(3, *old_cards, site_id=2), page(4, html=None)])
+    unchanged_site = page(3, *old_cards, site_id=2)
+    pages = frame(spark, "result_pages", [page(1, *old_cards), new_page, unchanged_site, page(4, html=None)])
     profiles = frame(spark, "site_profiles", [PROFILE, PROFILE | {"site_id": 2}])
     stored = frame(spark, "stored_postings", [document(n, location=f"Town {n} (QC)", **values[n]) for n in range(12)])
 

@@ -104,7 +104,8 @@ def test_new_links(spark, awkward_dir, feed, stated):
 
     announced = postings.announcements_table(spark, tables["announcements"]).read()
     sightings = pick(stated("normalize_postings"), *announced.columns)
-    assert_has_rows(announced.select("job_link"), [row for row in stated("merge_postings") if row["action"] == "inserted"])
+    unstored = [row for row in stated("merge_postings") if row["action"] == "inserted"]
+    assert_has_rows(announced.select("job_link"), unstored)
     assert all(row in sightings for row in rows_of(announced))
 
 

@@ -21,6 +21,7 @@ def run_report(checked: DataFrame) -> DataFrame:
     cards = checked.selectExpr(*CARD_KEY, "crawl_id", f"{OUTCOME} AS outcome", "errors").distinct()
     coded = cards.selectExpr("crawl_id", "outcome", "explode(split(concat_ws(',', 'all', errors), ',')) AS code")
     counts = aggregate(coded, ["crawl_id", "outcome", "code"], cards="count(*)")
+    # By now a crawl has one row per outcome and code, however many cards it had.
     return derive(counts, share="cards / sum(IF(code = 'all', cards, 0)) OVER (PARTITION BY crawl_id)")
 
 

@@ -119,6 +119,7 @@ def vacancy_clusters(documents: DataFrame, max_gap_days: int = 30) -> DataFrame:
     )
     worded = keyed.where("wording IS NOT NULL")
     days = aggregate(worded, ["wording", "date"], a="min(doc_id)")
+    # The window sees one row per calendar day of a wording, however many documents share it.
     steps = derive(days, before="lag(struct(date, a)) OVER (PARTITION BY wording ORDER BY date)")
     edges = (
         steps.where(f"datediff(date, before.date) <= {max_gap_days:d}")
@@ -150,4 +151,5 @@ def employer_clusters(documents: DataFrame, min_typo_length: int = 8) -> DataFra
     employers = aggregate(
         members, ["component"], employer="min_by(business, struct(-documents, business))", spellings="count(*)"
     )
-    return lookup(members, scratch_table(employers), ["component"]).select("business", "employer", "documents", "spellings")
+    named = lookup(members, scratch_table(employers), ["component"])
+    return named.select("business", "employer", "documents", "spellings")

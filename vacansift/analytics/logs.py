@@ -5,9 +5,7 @@ from pyspark.sql import DataFrame
 from vacansift.functions.dates import MICROS_PER_HOUR, micros_between
 from vacansift.operators.relational import aggregate, derive, derive_once
 
-_HEADER = (
-    r"^((?!0000)\d{4}-\d\d-\d\d \d\d:\d\d:\d\d) \[([^\]]+)\] (DEBUG|INFO|WARNING|ERROR|CRITICAL): "
-)
+_HEADER = r"^((?!0000)\d{4}-\d\d-\d\d \d\d:\d\d:\d\d) \[([^\]]+)\] (DEBUG|INFO|WARNING|ERROR|CRITICAL): "
 _LINES_PER_BLOCK = 4096
 
 # How the crawlers' messages begin, by outcome. A record counts under the first prefix that it has.
@@ -47,11 +45,17 @@ def parse_log(lines: DataFrame) -> DataFrame:
     owned = derive(blocks, head=f"max(head) OVER ({in_block})", closes=f"lead(true) OVER ({in_block}) IS NULL")
     joined = r"listagg(line, '\n') WITHIN GROUP (ORDER BY line_no)"
     fragments = aggregate(
-        owned, ["crawl_id", "block", "head"], line=joined, lines="count(*)", line_no="min(line_no)", closes="max(closes)"
+        owned,
+        ["crawl_id", "block", "head"],
+        line=joined,
+        lines="count(*)",
+        line_no="min(line_no)",
+        closes="bool_or(closes)",
     )
     lanes = derive(fragments, lane="IF(head IS NULL OR closes, NULL, block)")
     adopted = derive(lanes, head="max(head) OVER (PARTITION BY crawl_id, lane ORDER BY line_no)")
-    records = aggregate(adopted.where("head IS NOT NULL"), ["crawl_id", "lane", "head"], text=joined, lines="sum(lines)")
+    headed = adopted.where("head IS NOT NULL")
+    records = aggregate(headed, ["crawl_id", "lane", "head"], text=joined, lines="sum(lines)")
     return records.selectExpr(
         "crawl_id",
         "head AS line_no",

@@ -50,7 +50,8 @@ def pay_outliers(documents: DataFrame, factor: int = 3, min_priced: int = 3) ->
     direction = f"""CASE WHEN annual > title_median * {factor:d} THEN 'high'
         WHEN annual < title_median / {factor:d} THEN 'low' END"""
     compared = lookup(priced, scratch_table(medians.select("title", "title_median")), ["title"])
-    return compared.selectExpr(*priced.columns, "title_median", f"{direction} AS direction").where("direction IS NOT NULL")
+    judged = compared.selectExpr(*priced.columns, "title_median", f"{direction} AS direction")
+    return judged.where("direction IS NOT NULL")
 
 
 def posting_counts_rollup(documents: DataFrame) -> DataFrame:

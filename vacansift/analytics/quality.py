@@ -118,6 +118,7 @@ def discover_boilerplate(
     )
     phrases = titles.selectExpr("site_id", f"explode(array_distinct(concat({runs}))) AS phrase")
     counts = aggregate(phrases, ["site_id", "phrase"], titles="count(*)")
+    # The window sees one row per site, however common the phrase is.
     counts = derive(counts, elsewhere="sum(titles) OVER (PARTITION BY phrase) - titles")
     sized = lookup(counts.where(f"titles >= {min_titles:d}"), sites, ["site_id"]).withColumn("all_titles", all_titles)
     shares = derive(

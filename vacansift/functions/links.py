@@ -27,9 +27,7 @@ def _ip_literal() -> str:
 
 
 _NOT_IN_AUTHORITY = rf"/?#\[\]{DISGUISED_DELIMITERS}"
-_BRACKETED_AUTHORITY = (
-    rf"(?:[^{_NOT_IN_AUTHORITY}]*@)?\[(?:{_ip_literal()})\](?::[^{_NOT_IN_AUTHORITY}@]*+)?"
-)
+_BRACKETED_AUTHORITY = rf"(?:[^{_NOT_IN_AUTHORITY}]*@)?\[(?:{_ip_literal()})\](?::[^{_NOT_IN_AUTHORITY}@]*+)?"
 _MALFORMED_AUTHORITY = rf"^(?:{_SCHEME})?//(?!(?:[^{_NOT_IN_AUTHORITY}]*+|{_BRACKETED_AUTHORITY})(?:[/?#]|\z))"
 
 # The usual forms, which need no taking apart: an ordinary web host, and a relative link without

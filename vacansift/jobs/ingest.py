@@ -108,9 +108,7 @@ def ingest_html_folder(
         Table(spark, postings).replace(latest)
 
 
-def record_rejects(
-    spark: SparkSession, *, pages: str, profiles: str, rejects: str, layout: Layout = JOB_CARD
-) -> None:
+def record_rejects(spark: SparkSession, *, pages: str, profiles: str, rejects: str, layout: Layout = JOB_CARD) -> None:
     """Record the rejects of whole crawls. A retried crawl replaces its own and leaves the others."""
     crawls = read_input(spark, pages, "result_pages", verify=False)
     Rejects(spark, rejects).replace_crawls(rejected_cards(_checked_pages(spark, pages, profiles, layout)), crawls)

@@ -54,9 +54,7 @@ def _judge_candidates(candidates: DataFrame, stored: DataFrame) -> DataFrame:
     )
 
 
-def refresh_weekly(
-    spark: SparkSession, *, cards: str, profiles: str, store: str, until: date | None = None
-) -> None:
+def refresh_weekly(spark: SparkSession, *, cards: str, profiles: str, store: str, until: date | None = None) -> None:
     """Apply the weeks of cards that the store has not loaded yet, oldest first.
 
     A load and its counts are one atomic write, so after a stop the job resumes with the first

@@ -30,7 +30,7 @@ def _daily_counts(documents: DataFrame, start: date, days: int, min_history: int
         aggregate(dated, ["source", "ahead"], postings="count(*)"),
         ["source"],
         history="sum(IF(ahead < 0, postings, 0))",
-        counts=f"map_from_entries(collect_list(struct(ahead, postings)) FILTER (WHERE ahead BETWEEN {first} AND {last}))",
+        counts=f"map_from_entries(collect_list(IF(ahead BETWEEN {first} AND {last}, (ahead, postings), NULL)))",
     )
     calendar = derive(sources.where(f"history >= {min_history:d}"), ahead=f"explode(sequence({first}, {last}))")
     return calendar.selectExpr(
@@ -88,5 +88,7 @@ def forecast_daily_postings(
             "baseline",
         )
     )
-    metrics = report(forecasts, folder, error="avg(abs(forecast - actual))", baseline_error="avg(abs(baseline - actual))")
+    metrics = report(
+        forecasts, folder, error="avg(abs(forecast - actual))", baseline_error="avg(abs(baseline - actual))"
+    )
     return Evaluated(forecasts.drop("baseline"), metrics)

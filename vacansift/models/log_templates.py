@@ -81,7 +81,9 @@ def _absorb_cut_off(templates: DataFrame, min_ratio: int) -> DataFrame:
     wholes = scratch_table(aggregate(beginnings, ["key"], whole="max(struct(lines, template))"))
     matched = lookup(derive(templates, key=f"xxhash64({origin}, template)"), wholes, ["key"], "left")
     is_cut_off = f"coalesce(whole.lines >= {min_ratio:d} * lines, false)"
-    regrouped = derive(matched, template=f"IF({is_cut_off}, whole.template, template)", cut_off=f"IF({is_cut_off}, lines, 0)")
+    regrouped = derive(
+        matched, template=f"IF({is_cut_off}, whole.template, template)", cut_off=f"IF({is_cut_off}, lines, 0)"
+    )
     return aggregate(regrouped, [*_ORIGIN, "template"], cut_off="sum(cut_off)", **_TOTALS)
 
 

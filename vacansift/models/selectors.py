@@ -11,13 +11,14 @@ from pyspark.sql import DataFrame
 from vacansift.functions.dates import parse_lenient_date, utc_day
 from vacansift.functions.links import canonical_link, resolve_link
 from vacansift.functions.places import UNSPECIFIED
+from vacansift.functions.syntax import code_list
 from vacansift.functions.text import clean_title, collapse
 from vacansift.layouts import JOB_CARD, Layout
 from vacansift.operators.blocks import extract_blocks
 from vacansift.operators.cards import attach_profiles
 from vacansift.operators.extraction import extract_cards
 from vacansift.operators.joins import lookup
-from vacansift.operators.relational import aggregate, derive, derive_once, latest_by_key
+from vacansift.operators.relational import aggregate, derive, latest_by_key
 from vacansift.schemas import DOCUMENT_ORDER
 from vacansift.sources.scratch import materialize
 
@@ -44,51 +45,44 @@ def _known_postings(documents: DataFrame) -> DataFrame:
     return latest_by_key(keyed, ["link"], DOCUMENT_ORDER).select("link", "known")
 
 
-def _recognize(cards: DataFrame, profiles: DataFrame, known: DataFrame) -> DataFrame:
-    """The distinct `cards` whose `href` leads to a stored posting, with its values in `known`."""
-    resolved = derive(attach_profiles(cards.distinct(), profiles), link=resolve_link("href", "site.base"))
-    linked = derive_once(resolved, link=canonical_link("link"), phrase="site.unwanted_text").drop("site", "href")
-    return lookup(materialize(linked), known, ["link"])
+def _readings(pages: DataFrame, layout: Layout) -> DataFrame:
+    """Every link of every card, with all the ways to read that card.
 
+    The readings of the current layout have the `take` 'current' and their field as `selector`.
+    """
+    dated = pages.selectExpr("site_id", f"{utc_day('captured_at')} AS day", "html")
+    links = extract_blocks(dated).selectExpr("site_id", "day", "readings", "inline(links)")
+    discovered = derive(links, readings="array_append(readings, struct(selector, 'attribute' AS take, '' AS text))")
+    fields = ", ".join(
+        f"struct('{name}' AS selector, 'current' AS take, concat_ws(' ', {name}) AS text)" for name in _TEXT_FIELDS
+    )
+    current = extract_cards(dated, layout).selectExpr("site_id", "day", "href", f"array({fields}) AS readings")
+    return current.unionByName(discovered.drop("selector")).distinct()
 
-def _candidate_cards(pages: DataFrame, layout: Layout) -> DataFrame:
-    """Each way to read each card. The current layout's readings have the `take` 'current'."""
-    def reading(selector: str, take: str, text: str) -> str:
-        return f"struct({selector} AS selector, '{take}' AS take, {collapse(text)} AS text)"
 
-    first = reading("found.selector", "first_text", "found.nodes[0]")
-    joined = reading("found.selector", "joined_text", "array_join(found.nodes, ' ')")
-    discovered = extract_blocks(pages).selectExpr("*", "inline(links)").selectExpr(
-        "site_id",
-        "day",
-        "href",
-        """array_append(
-            transform(containers, step -> struct('container' AS field, step AS selector, 'element' AS take)),
-            struct('href' AS field, selector, 'attribute' AS take)) AS anchors""",
-        f"flatten(transform(texts, found -> array({first}, {joined}))) AS readings",
-    )
-    anchors = (f"struct('{name}' AS field, '{name}' AS selector, 'current' AS take)" for name in ("container", "href"))
-    readings = (reading(f"'{name}'", "current", f"concat_ws(' ', {name})") for name in _TEXT_FIELDS)
-    current = extract_cards(pages, layout).selectExpr(
-        "site_id", "day", "href", f"array({', '.join(anchors)}) AS anchors", f"array({', '.join(readings)}) AS readings"
-    )
-    return discovered.unionByName(current)
+def _recognize(cards: DataFrame, profiles: DataFrame, known: DataFrame) -> DataFrame:
+    """The `cards` whose `href` leads to a stored posting, with its values in `known`."""
+    resolved = derive(attach_profiles(cards, profiles), link=resolve_link("href", "site.base"))
+    linked = derive(resolved, link=canonical_link("link"), phrase="site.unwanted_text").drop("site", "href")
+    return lookup(materialize(linked), known, ["link"])
 
 
 def _votes(cards: DataFrame) -> DataFrame:
-    """One row per known posting, day and choice that reproduces it; `take` 'any' counts all voters."""
-    def choice(condition: str, field: str, selector: str, take: str) -> str:
-        return f"IF({condition}, struct('{field}' AS field, {selector} AS selector, {take} AS take), NULL)"
+    """One row per known posting, day, field and reading that reproduces the field.
 
-    agreeing = [
-        choice(f"(take != 'current' OR selector = '{name}') AND {stored} = {read}", name, "selector", "take")
-        for name, (stored, read) in _TEXT_FIELDS.items()
-    ]
-    eligible = [choice(f"{stored} IS NOT NULL", name, "''", "'any'") for name, (stored, _) in _TEXT_FIELDS.items()]
-    eligible += [choice("true", name, "''", "'any'") for name in ("container", "href")]
-    by_text = cards.selectExpr("*", "inline(readings)").selectExpr(*_VOTER, f"inline(array({', '.join(agreeing)}))")
-    by_card = cards.selectExpr(*_VOTER, f"inline(concat(anchors, array({', '.join(eligible)})))")
-    return by_text.unionByName(by_card).where("field IS NOT NULL").distinct()
+    An added reading with the `take` 'any' agrees wherever the field is known, and so counts the voters.
+    """
+    everyone = "struct('' AS selector, 'any' AS take, '' AS text)"
+    readings = cards.selectExpr(*_VOTER, "known", "phrase", f"inline(array_append(readings, {everyone}))")
+    agrees = {
+        "container": "take IN ('any', 'current', 'element')",
+        "href": "take IN ('any', 'current', 'attribute')",
+    }
+    for name, (stored, read) in _TEXT_FIELDS.items():
+        agrees[name] = f"""CASE WHEN take = 'any' THEN {stored} IS NOT NULL
+            WHEN take != 'current' OR selector = '{name}' THEN {stored} = {read} END"""
+    agreed = derive(derive(readings, text=collapse("text")), field=f"explode(split({code_list(agrees)}, ','))")
+    return agreed.select(*_VOTER, *_CHOICE).distinct()
 
 
 def propose_selectors(
@@ -106,8 +100,7 @@ def propose_selectors(
     share of the `evidence`, counted in postings per day, that a selector gets right. `replace` is
     true where the proposal is clearly better than the current layout.
     """
-    dated = pages.selectExpr("site_id", f"{utc_day('captured_at')} AS day", "html")
-    cards = _recognize(_candidate_cards(dated, layout), profiles, _known_postings(documents))
+    cards = _recognize(_readings(pages, layout), profiles, _known_postings(documents))
     daily = aggregate(_votes(cards), ["site_id", "day", *_CHOICE], votes="count(*)")
     age = "datediff(max(day) OVER (PARTITION BY site_id, field), day)"
     weighted = derive(daily, weight=f"votes * pow(0.5, {age} / {half_life_days}D)")

@@ -15,8 +15,8 @@ from vacansift.operators.markup import CLOSE, OPEN, class_tokens, read_attribute
 
 _MIN_TEXTS = 3
 _BLOCK = (
-    "position int, containers array<string>, links array<struct<selector: string, href: string>>, "
-    "texts array<struct<selector: string, nodes: array<string>>>"
+    "position int, links array<struct<selector: string, href: string>>, "
+    "readings array<struct<selector: string, take: string, text: string>>"
 )
 
 
@@ -59,6 +59,14 @@ def _outline(html: str) -> tuple[list[_Element], list[tuple[_Element, str]]]:
     return elements, nodes
 
 
+def _readings(block: _Element, texts: dict[str, list[str]]) -> list[tuple[str, str, str]]:
+    readings = [(step, "element", "") for step in block.steps]
+    for selector, nodes in texts.items():
+        taken = {"first_text": nodes[0], "joined_text": " ".join(nodes)}
+        readings += [(selector, take, text) for take, text in taken.items() if not text.isspace()]
+    return readings
+
+
 def _read_blocks(html: str) -> list[tuple]:
     elements, nodes = _outline(html)
     for element in reversed(elements):
@@ -77,12 +85,12 @@ def _read_blocks(html: str) -> list[tuple]:
         if element.block:
             for selector in element.selectors():
                 texts[element.block][selector].append(text)
-    return [
-        (block.steps, list(hrefs.items()), [item for item in texts[block].items() if "".join(item[1]).strip()])
-        for block, hrefs in links.items()
-    ]
+    return [(list(hrefs.items()), _readings(block, texts[block])) for block, hrefs in links.items()]
 
 
 def extract_blocks(pages: DataFrame) -> DataFrame:
-    """One row per block: selectors for its `containers`, and the `links` and `texts` that selectors give."""
+    """One row per block, with its `links` and `readings`: the text that each selector and `take` would give.
+
+    A reading with the take 'element' has a selector for the block itself.
+    """
     return explode_pages(pages, _read_blocks, _BLOCK)

@@ -74,9 +74,7 @@ def failed_checks(date_checks: Mapping[str, str]) -> str:
     return code_list({**required, **date_checks, "invalid_link": invalid_link})
 
 
-def check_cards(
-    cards: DataFrame, profiles: DataFrame, parse_date: Callable[[str], str] = parse_long_date
-) -> DataFrame:
+def check_cards(cards: DataFrame, profiles: DataFrame, parse_date: Callable[[str], str] = parse_long_date) -> DataFrame:
     """Clean and judge every card, adding `stage` and `errors`, which are null for accepted cards.
 
     Stage 'page' is the marker of an unreadable page. Stage 'extract' is a card from which no

@@ -71,9 +71,7 @@ def scan_groups(
     return derive(stitched, **from_opening_row).selectExpr(*frame.columns, *previous, *first, *sums)
 
 
-def collapse_runs(
-    frame: DataFrame, keys: Sequence[str], order: Sequence[str], values: Sequence[str]
-) -> DataFrame:
+def collapse_runs(frame: DataFrame, keys: Sequence[str], order: Sequence[str], values: Sequence[str]) -> DataFrame:
     """One row per maximal run of consecutive rows of a group that are equal in `values`.
 
     Beside keys and values, a run has `run_no` (from 1), `run_rows`, and `run_start` and `run_end`:

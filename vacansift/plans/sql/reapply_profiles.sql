@@ -2,7 +2,8 @@ WITH profiles AS (
     SELECT * FROM site_profiles QUALIFY row_number() OVER (PARTITION BY source ORDER BY site_id) = 1
 ), restamped AS (
     SELECT d, p.logo, p.country,
-           trim(replace(trim(regexp_replace(d.title, '[\pZ\t-\r\x1c-\x1f\x85]+', ' ', 'g')), unwanted_text, '')) AS title
+           trim(replace(trim(regexp_replace(d.title, '[\pZ\t-\r\x1c-\x1f\x85]+', ' ', 'g')),
+                        unwanted_text, '')) AS title
     FROM stored_postings d JOIN profiles p USING (source)
 )
 SELECT d.doc_id, title, logo, country, concat_ws(',',

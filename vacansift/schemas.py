@@ -19,9 +19,7 @@ CARD_KEY = ("page_id", "card_pos")
 CARD_ORDER = ("captured_at", "page_id", "card_pos")
 DOCUMENT_ORDER = ("captured_at", "doc_id")
 
-RAW_VALUES = (
-    "title string, date string, business string, location_parts array<string>, salary string, href string"
-)
+RAW_VALUES = "title string, date string, business string, location_parts array<string>, salary string, href string"
 POSTING = (
     "job_link string, title string, date date, business string, location string, salary string, "
     "logo string, source string, country string, captured_at timestamp"
@@ -45,9 +43,7 @@ TABLES = {
     "crawl_log": "crawl_id bigint, line_no int, line string",
     "stored_postings": f"{POSTING}, review_note string, doc_id bigint",
     "occupation_labels": "doc_id bigint, occupation string, held_out boolean",
-    "pair_labels": (
-        "pair_id bigint, left_doc_id bigint, right_doc_id bigint, same_vacancy boolean, held_out boolean"
-    ),
+    "pair_labels": ("pair_id bigint, left_doc_id bigint, right_doc_id bigint, same_vacancy boolean, held_out boolean"),
     "pages": "page_id bigint, url string, html string",
 }
 

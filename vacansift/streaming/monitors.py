@@ -13,9 +13,7 @@ from vacansift.sources.tables import read_input
 from vacansift.sources.versioned import Table
 from vacansift.streaming.runner import StreamRun
 
-_OUTCOMES = (
-    "site_id bigint, hour_start timestamp, saved bigint, broken bigint, invalid bigint, reject_share double"
-)
+_OUTCOMES = "site_id bigint, hour_start timestamp, saved bigint, broken bigint, invalid bigint, reject_share double"
 # Every partition of a stream's state writes files in every batch, and the hourly state is tiny.
 _STATE_PARTITIONS = 4
 
@@ -24,7 +22,8 @@ _SIGNALS = "crawl_id bigint, site_id bigint, steps_taken int"
 
 def outcomes_table(spark: SparkSession, path: str) -> Table:
     """The table that `hourly_outcomes` keeps current."""
-    return Table(spark, path, _OUTCOMES, fold=lambda rows: latest_by_key(rows, ["site_id", "hour_start"], ["commit_no"]))
+    hour = ["site_id", "hour_start"]
+    return Table(spark, path, _OUTCOMES, fold=lambda totals: latest_by_key(totals, hour, ["commit_no"]))
 
 
 def hourly_outcomes(spark: SparkSession, run: StreamRun, *, cards: str, profiles: str, counts: str) -> StreamingQuery:
