@@ -72,6 +72,16 @@ def test_ingest_cards_refuses_a_wrong_schema_before_any_write(spark, tmp_path, p
     assert not (tmp_path / "out").exists()
 
 
+def test_accepted_and_rejected_cards_are_delivered_apart(spark, tmp_path, profiles):
+    cards = write_table(tmp_path, "raw_cards", [card(1, title=" cook "), card(2, title=" ")])
+
+    ingest.split_cards(spark, cards=cards, profiles=profiles, split=f"{tmp_path}/split")
+
+    accepted, rejected = (spark.read.parquet(f"{tmp_path}/split/verdict={name}") for name in ("accepted", "rejected"))
+    assert values(accepted, "title", "errors") == [(" cook ", None)]
+    assert values(rejected, "title", "errors") == [(" ", "missing_title")]
+
+
 def test_html_files_are_read_whole_and_rejects_name_their_file(spark, tmp_path, profiles):
     files = {
         "site-1/page-1_at-5.html": page(1, card(), card(business=None))["html"],
@@ -230,15 +240,17 @@ def test_weekly_loads_resume_and_end_in_the_same_store_as_one_merge(spark, tmp_p
 
 
 @pytest.mark.usefixtures("spark")
-def test_the_command_line_runs_jobs_streams_and_queries(tmp_path, profiles, capsys):
+def test_the_command_line_runs_jobs_streams_and_queries(tmp_path, small_dir, profiles, capsys):
     pages = write_table(tmp_path / "arriving", "result_pages", [page(1, card())])
     shared = ["--profiles", profiles, "--store", f"{tmp_path}/store", "--rejects", f"{tmp_path}/rejects"]
 
     main(["job", "crawl_to_store", "--pages", pages, *shared])
     main(["stream", "pages_to_store", "--pages", f"{tmp_path}/arriving", "--checkpoint", f"{tmp_path}/run", *shared])
     main(["job", "consolidate_store", "--store", f"{tmp_path}/store"])
+    main(["query", "ingest_pages", "--data-dir", small_dir, "--keep", f"{tmp_path}/kept", "--output", f"{tmp_path}/o"])
     main(["query", "extract_cards", "--data-dir", f"{tmp_path}/arriving", "--output", f"{tmp_path}/cards"])
 
     counts, superseded = map(json.loads, capsys.readouterr().out.splitlines())
     assert (counts["saved"], len(superseded)) == (1, 2)
     assert pq.read_table(tmp_path / "cards")["title"].to_pylist() == ["cook"]
+    assert {path.name for path in (tmp_path / "kept").iterdir()} == {"postings", "rejects"}

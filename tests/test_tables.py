@@ -2,6 +2,7 @@
 
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlsplit
 
 import pytest
 
@@ -9,7 +10,7 @@ from tests.support.tables import BASE_URL, PROFILE, at, card, document, frame, r
 from vacansift.operators.cards import accepted_cards, check_cards
 from vacansift.operators.relational import aggregate, derive
 from vacansift.sources.files import Folder
-from vacansift.sources.scratch import scratch_folder, shared_folder
+from vacansift.sources.scratch import scratch_folder, shared_folder, temporary_table
 from vacansift.sources.store import PostingStore
 from vacansift.sources.versioned import Table
 
@@ -83,6 +84,14 @@ def test_scratch_data_goes_to_the_folder_that_the_cluster_names(spark):
     assert shared_folder(spark).removeprefix("file:") in scratch_folder(spark, "test")
 
 
+def test_a_temporary_table_is_gone_after_its_block(spark):
+    with temporary_table(spark.range(3)) as rows:
+        files = [Path(urlsplit(name).path) for name in rows.inputFiles()]
+        assert ids(rows) == [0, 1, 2]
+    assert files
+    assert not any(file.exists() for file in files)
+
+
 class TestPostingStore:
     @pytest.fixture
     def store(self, spark, tmp_path):

@@ -38,6 +38,7 @@ def archive_pages(spark: SparkSession, *, delivery: str, archive: str, unreadabl
 
         archived = read_archive(spark, archive).where(F.col("capture_day").isin(list(lines_by_day)))
         pages = lines.where("unreadable IS NULL").drop("unreadable").dropDuplicates(["page_id"])
-        new_pages = pages.join(archived, "page_id", "left_anti")
+        # Rebalancing gives each day a few evenly sized files, instead of one from every task.
+        new_pages = pages.join(archived, "page_id", "left_anti").hint("rebalance", "capture_day")
         new_pages.write.partitionBy("capture_day").parquet(archive, mode="append", compression="zstd")
     return {"readable": sum(lines_by_day.values()), "unreadable": bad_lines}

@@ -1,6 +1,7 @@
 """Jobs that turn what crawlers deliver into postings and rejects."""
 
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,6 +20,7 @@ from vacansift.operators.relational import aggregate, cached, derive, latest_by_
 from vacansift.schemas import CARD_KEY, CARD_ORDER, RAW_FIELDS, VALUE_FIELDS
 from vacansift.sources.pages import read_html_folder
 from vacansift.sources.rejects import Rejects
+from vacansift.sources.repeats import unseen_cards
 from vacansift.sources.store import PostingStore
 from vacansift.sources.tables import read_input
 from vacansift.sources.versioned import Table
@@ -33,8 +35,18 @@ def _checked_pages(spark: SparkSession, pages: str, profiles: str, layout: Layou
     return check_pages(read_input(spark, pages, "result_pages"), sites, layout)
 
 
-def _read_cards(spark: SparkSession, cards: str) -> DataFrame:
-    return read_input(spark, cards, "raw_cards").drop("step_no", "landed_at")
+def _checked_cards(spark: SparkSession, cards: str, profiles: str) -> DataFrame:
+    sites = read_input(spark, profiles, "site_profiles")
+    return check_cards(read_input(spark, cards, "raw_cards").drop("step_no", "landed_at"), sites)
+
+
+def _latest_with_count(sightings: DataFrame, count: str, distinct: Sequence[str]) -> DataFrame:
+    """Each link's latest sighting, and in `count` its number of distinct values in the `distinct` columns.
+
+    Counting on its own shuffles only ids, where one aggregate would shuffle every sighting whole.
+    """
+    counts = aggregate(sightings, ["job_link"], **{count: f"count(DISTINCT {', '.join(distinct)})"})
+    return latest_by_key(sightings, ["job_link"], CARD_ORDER).join(counts, "job_link")
 
 
 def crawl_to_store(
@@ -66,12 +78,10 @@ def ingest_pages(
 
 def ingest_cards(spark: SparkSession, *, cards: str, profiles: str, postings: str, rejects: str) -> None:
     """Rebuild the postings table from extracted cards, counting each link's sightings."""
-    distinct_cards = _read_cards(spark, cards).distinct()
-    sites = read_input(spark, profiles, "site_profiles")
-    with for_several_sinks(check_cards(distinct_cards, sites)) as checked:
+    with for_several_sinks(_checked_cards(spark, cards, profiles)) as checked:
         Rejects(spark, rejects).replace(rejected_cards(checked))
         sightings = accepted_cards(checked).selectExpr(*SIGHTING_COLUMNS)
-        Table(spark, postings).replace(latest_by_key(sightings, ["job_link"], CARD_ORDER, sightings="count(*)"))
+        Table(spark, postings).replace(_latest_with_count(sightings, "sightings", CARD_KEY))
 
 
 def split_cards(spark: SparkSession, *, cards: str, profiles: str, split: str) -> DataFrame:
@@ -104,8 +114,7 @@ def ingest_html_folder(
     with for_several_sinks(check_pages(files.where(is_named), sites, layout)) as checked:
         Rejects(spark, rejects).replace(rejected_cards(checked).unionByName(misnamed, allowMissingColumns=True))
         sightings = accepted_cards(checked).selectExpr(*SIGHTING_COLUMNS)
-        latest = latest_by_key(sightings, ["job_link"], CARD_ORDER, files="count(DISTINCT page_id)")
-        Table(spark, postings).replace(latest)
+        Table(spark, postings).replace(_latest_with_count(sightings, "files", ["page_id"]))
 
 
 def record_rejects(spark: SparkSession, *, pages: str, profiles: str, rejects: str, layout: Layout = JOB_CARD) -> None:
@@ -126,13 +135,13 @@ def queue_items(
         Rejects(spark, rejects).add(rejected_cards(checked).where("stage != 'validate'"))
         built = checked.where("stage IS NULL OR stage = 'validate'")
         records = built.selectExpr(*CARD_KEY, "crawl_id", "site_id", "captured_at", "job_link", *VALUE_FIELDS)
-        table.append(records.distinct().join(table.read(), list(CARD_KEY), "left_anti"))
+        fresh, notes = unseen_cards(records.distinct(), table)
+        table.append(fresh, notes=notes)
 
 
 def merge_cards(spark: SparkSession, *, cards: str, profiles: str, store: str) -> DataFrame:
     """Merge a large batch of cards into the store. Returns the store with what happened to each link."""
-    checked = check_cards(_read_cards(spark, cards), read_input(spark, profiles, "site_profiles"))
-    return PostingStore(spark, store).merge(accepted_cards(checked), "cards")
+    return PostingStore(spark, store).merge(accepted_cards(_checked_cards(spark, cards, profiles)), "cards")
 
 
 def _latest_across_deliveries(updates: DataFrame) -> DataFrame:
@@ -158,8 +167,8 @@ def merge_all_deliveries(
     """Rebuild one postings table and one rejects table from pages, cards and queued items together."""
     sites = read_input(spark, profiles, "site_profiles")
     with (
-        for_several_sinks(check_pages(read_input(spark, pages, "result_pages"), sites, layout)) as from_pages,
-        for_several_sinks(check_cards(_read_cards(spark, cards), sites)) as from_cards,
+        for_several_sinks(_checked_pages(spark, pages, profiles, layout)) as from_pages,
+        for_several_sinks(_checked_cards(spark, cards, profiles)) as from_cards,
         cached(check_items(read_input(spark, items, "queued_items"), sites)) as from_items,
     ):
         Rejects(spark, rejects).replace(

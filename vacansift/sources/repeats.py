@@ -11,7 +11,7 @@ from vacansift.sources.versioned import Table
 
 
 def without_known(batch: DataFrame, known: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows of a written `batch`, which has one row per key, whose keys are not in a far larger table.
+    """The rows of a `batch`, which has one row per key, whose keys are not in a far larger table.
 
     The table is first reduced to the batch's keys. Spark broadcasts those if they are small enough,
     and then the table is only scanned, not shuffled.
@@ -20,7 +20,7 @@ def without_known(batch: DataFrame, known: DataFrame, keys: Sequence[str]) -> Da
     return batch.join(hits.distinct(), list(keys), "left_anti")
 
 
-def unseen_cards(batch: DataFrame, seen: Table, label: str) -> tuple[DataFrame, dict]:
+def unseen_cards(batch: DataFrame, seen: Table, label: str | None = None) -> tuple[DataFrame, dict]:
     """The cards of a distinct batch that earlier batches did not add to `seen`, and the batch's notes.
 
     Pass the notes on when appending to `seen`. They list the batch's capture days. Copies of a card

@@ -10,11 +10,11 @@ from vacansift.operators.items import check_items, item_updates, items_from_line
 from vacansift.operators.relational import cached
 from vacansift.schemas import TABLES
 from vacansift.sources.rejects import Rejects
+from vacansift.sources.repeats import unseen_cards
 from vacansift.sources.scratch import temporary_table
 from vacansift.sources.store import PostingStore
 from vacansift.sources.tables import read_input
 from vacansift.sources.versioned import DATA_FOLDERS, Table
-from vacansift.streaming.repeats import unseen_cards
 from vacansift.streaming.runner import StreamRun
 
 

@@ -10,10 +10,10 @@ from vacansift.functions.syntax import changed_fields, struct_of
 from vacansift.operators.cards import accepted_cards, check_cards
 from vacansift.operators.relational import aggregate, derive, latest_by_key
 from vacansift.schemas import CARD_KEY, CARD_ORDER, CONTENT_FIELDS, DOCUMENT_ORDER
+from vacansift.sources.repeats import unseen_cards, without_known
 from vacansift.sources.scratch import temporary_table
 from vacansift.sources.tables import read_input
 from vacansift.sources.versioned import Table
-from vacansift.streaming.repeats import unseen_cards, without_known
 from vacansift.streaming.runner import StreamRun
 
 SPELL_GAP_DAYS = 10
