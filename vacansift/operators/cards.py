@@ -27,10 +27,15 @@ from vacansift.schemas import (
     check_schema,
 )
 
+# Over the rows of `build_postings`: why a card has no link, and the first reason why it is broken.
+LINK_ERROR = "CASE WHEN href IS NULL THEN 'no_link' WHEN job_link IS NULL THEN 'unresolvable_link' END"
+CARD_FAULT = f"IF(date IS NULL, 'no_date', {LINK_ERROR})"
+
+# Over the rows of `check_cards`: what became of a card.
 OUTCOME = """CASE stage WHEN 'page' THEN 'bad_page' WHEN 'extract' THEN 'broken'
     WHEN 'validate' THEN 'invalid' ELSE 'saved' END"""
 
-_WORKING_COLUMNS = ("raw", "site", "posted_on", "stage", "errors", "job_link", *VALUE_FIELDS)
+_WORKING_COLUMNS = ("raw", "site", "href", "posted_on", "stage", "errors", "job_link", *VALUE_FIELDS)
 
 
 def attach_profiles(rows: DataFrame, profiles: DataFrame) -> DataFrame:
@@ -46,6 +51,7 @@ def build_postings(cards: DataFrame, profiles: DataFrame) -> DataFrame:
     return attach_profiles(cards, profiles).selectExpr(
         *carried,
         "site",
+        "href",
         f"{struct_of(RAW_FIELDS)} AS raw",
         f"{resolve_link('href', 'site.base')} AS job_link",
         f"{clean_title('title', 'site.unwanted_text')} AS title",
@@ -57,16 +63,6 @@ def build_postings(cards: DataFrame, profiles: DataFrame) -> DataFrame:
     )
 
 
-def resolution_error(href: str, job_link: str) -> str:
-    """Why a card has no link: 'no_link' or 'unresolvable_link'; null if it has one."""
-    return f"CASE WHEN {href} IS NULL THEN 'no_link' WHEN {job_link} IS NULL THEN 'unresolvable_link' END"
-
-
-def card_fault() -> str:
-    """The first reason why no record can be built from a card of `build_postings`; else null."""
-    return f"IF(raw.date IS NULL, 'no_date', {resolution_error('raw.href', 'job_link')})"
-
-
 def failed_checks(date_checks: Mapping[str, str]) -> str:
     """The codes of all rules that a record breaks: required fields, then date rules, then the link."""
     required = {f"missing_{name}": is_empty(name) for name in REQUIRED_FIELDS}
@@ -80,7 +76,7 @@ def check_cards(cards: DataFrame, profiles: DataFrame, parse_date: Callable[[str
     Stage 'page' is the marker of an unreadable page. Stage 'extract' is a card from which no
     record can be built, with its first fault. Stage 'validate' lists every rule the record breaks.
     """
-    built = derive(build_postings(cards, profiles), posted_on=parse_date(collapse("date")), _fault=card_fault())
+    built = derive(build_postings(cards, profiles), posted_on=parse_date(collapse("date")), _fault=CARD_FAULT)
     failures = failed_checks({"invalid_date": "date != '' AND posted_on IS NULL"})
     judged = derive(built, errors=f"IF(card_pos IS NULL, 'bad_page', coalesce(_fault, {failures}))")
     stage = """CASE WHEN card_pos IS NULL THEN 'page'

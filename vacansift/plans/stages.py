@@ -74,8 +74,7 @@ def normalize_dates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def resolve_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every card's link made absolute against its site's base URL, or why that is impossible."""
-    error = cards.resolution_error("raw.href", "job_link")
-    return _built(spark, data_dir).selectExpr(*CARD_KEY, "job_link", f"{error} AS error")
+    return _built(spark, data_dir).selectExpr(*CARD_KEY, "job_link", f"{cards.LINK_ERROR} AS error")
 
 
 def _card_links(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,14 +97,14 @@ def reserialize_links(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_postings(spark: SparkSession, data_dir: str) -> DataFrame:
     """First cleaning pass: the unvalidated nine-field record of every card that is not broken."""
-    flagged = derive_once(_built(spark, data_dir), error=cards.card_fault())
+    flagged = derive_once(_built(spark, data_dir), error=cards.CARD_FAULT)
     return flagged.where("error IS NULL").selectExpr(*CARD_KEY, "job_link", *VALUE_FIELDS)
 
 
 def broken_cards(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cards from which no record can be built, each with its first fault."""
-    flagged = derive_once(_built(spark, data_dir), error=cards.card_fault())
-    return flagged.where("error IS NOT NULL").selectExpr(*CARD_KEY, "site_id", "raw.href", "error")
+    flagged = derive_once(_built(spark, data_dir), error=cards.CARD_FAULT)
+    return flagged.where("error IS NOT NULL").selectExpr(*CARD_KEY, "site_id", "href", "error")
 
 
 def validate_cards(spark: SparkSession, data_dir: str) -> DataFrame:
