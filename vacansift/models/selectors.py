@@ -3,7 +3,7 @@
 The pages are cut into blocks without using any layout. A block that links to a stored posting is
 that posting's card, so every selector that reaches into it can be tried against the stored values.
 The current layout competes on the same cards. A posting votes once per day, however often it is
-shown, and recent days weigh most, so new selectors soon overtake the old ones after a change.
+shown. Only the latest days with enough voters count, so a change shows as soon as it can be seen.
 """
 
 from pyspark.sql import DataFrame
@@ -20,7 +20,7 @@ from vacansift.operators.extraction import extract_cards
 from vacansift.operators.joins import lookup
 from vacansift.operators.relational import aggregate, derive, latest_by_key
 from vacansift.schemas import DOCUMENT_ORDER
-from vacansift.sources.scratch import materialize
+from vacansift.sources.scratch import materialize, scratch_table
 
 # For each text field: its stored value, and what a collapsed `text` of the page would be stored as.
 _TEXT_FIELDS = {
@@ -85,33 +85,39 @@ def _votes(cards: DataFrame) -> DataFrame:
     return agreed.select(*_VOTER, *_CHOICE).distinct()
 
 
+def _recent_votes(votes: DataFrame, enough: int) -> DataFrame:
+    """The votes for each choice on the latest days that give its site and field `enough` voters."""
+    daily = scratch_table(aggregate(votes, ["site_id", "day", *_CHOICE], votes="count(*)"))
+    later_days = "PARTITION BY site_id, field ORDER BY day DESC ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    days = derive(daily.where("take = 'any'"), later_voters=f"coalesce(sum(votes) OVER ({later_days}), 0)")
+    spans = aggregate(
+        days.where(f"later_voters < {enough:d}"), ["site_id", "field"], since="min(day)", evidence="sum(votes)"
+    )
+    recent = lookup(daily, spans, ["site_id", "field"]).where("day >= since")
+    return aggregate(recent, ["site_id", *_CHOICE, "since", "evidence"], votes="sum(votes)")
+
+
 def propose_selectors(
     pages: DataFrame,
     profiles: DataFrame,
     documents: DataFrame,
     layout: Layout = JOB_CARD,
-    half_life_days: float = 7,
-    min_gain: float = 0.2,
+    enough_evidence: int = 12,
     min_evidence: int = 5,
+    min_gain: float = 0.25,
 ) -> DataFrame:
     """Per site and field, the selector that best reproduces known postings, beside the current one.
 
-    `take` names the function of `vacansift.layouts` to use it with. An agreement is the weighted
-    share of the `evidence`, counted in postings per day, that a selector gets right. `replace` is
-    true where the proposal is clearly better than the current layout.
+    `take` names the function of `vacansift.layouts` to use it with. `evidence` counts the known
+    postings per day from `since` on, and an agreement is the share of them that a selector gets
+    right. `replace` is true where the proposal is clearly better than the current layout.
     """
     cards = _recognize(_readings(pages, layout), profiles, _known_postings(documents))
-    daily = aggregate(_votes(cards), ["site_id", "day", *_CHOICE], votes="count(*)")
-    age = "datediff(max(day) OVER (PARTITION BY site_id, field), day)"
-    weighted = derive(daily, weight=f"votes * pow(0.5, {age} / {half_life_days}D)")
-    scores = aggregate(weighted, ["site_id", *_CHOICE], votes="sum(votes)", weight="round(sum(weight), 9)")
     fields = aggregate(
-        scores,
-        ["site_id", "field"],
-        evidence="max(IF(take = 'any', votes, 0))",
-        total="max(IF(take = 'any', weight, 0))",
-        current="max(IF(take = 'current', weight, 0))",
-        best="""min(struct(-weight AS cost, length(selector), selector, take))
+        _recent_votes(_votes(cards), enough_evidence),
+        ["site_id", "field", "since", "evidence"],
+        current="max(IF(take = 'current', votes, 0))",
+        best="""min_by(struct(selector, take, votes), struct(-votes, length(selector), selector, take))
             FILTER (WHERE take NOT IN ('any', 'current'))""",
     )
     selectors = {"container": layout.container} | {name: field.selector for name, field in layout.fields.items()}
@@ -120,10 +126,11 @@ def propose_selectors(
         "site_id",
         "field",
         f"CASE field {cases} END AS current_selector",
-        "current / total AS current_agreement",
+        "current / evidence AS current_agreement",
         "best.selector AS proposed_selector",
         "IF(field = 'location_parts' AND best IS NOT NULL, 'all_text', best.take) AS take",
-        "coalesce(-best.cost / total, 0) AS proposed_agreement",
+        "coalesce(best.votes, 0) / evidence AS proposed_agreement",
+        "since",
         "evidence",
     )
     is_better = f"evidence >= {min_evidence:d} AND proposed_agreement >= current_agreement + {min_gain}D"
