@@ -18,7 +18,10 @@ AS_IF_LARGE = {
 def spark(tmp_path_factory):
     settings = {
         "spark.master": "local[*]",
-        "spark.driver.memory": "4g",
+        "spark.driver.memory": "2g",
+        # The tests run thousands of tiny jobs, for which a lean JVM is the fastest.
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.sql.shuffle.partitions": "8",
         # A zone with a half-hour offset and summer time: no result may depend on it.
         "spark.sql.session.timeZone": "America/St_Johns",

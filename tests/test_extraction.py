@@ -78,6 +78,14 @@ def test_only_pages_without_html_are_marked_bad(spark):
     ]
 
 
+def test_damaged_pages_never_fail_the_job(spark):
+    # Made-up damage: a byte that is not UTF-8, and a character number too long to convert.
+    damage = "IF(id = 0, CAST(X'FF' AS string), concat('&#', repeat('9', 5000), ';'))"
+    pages = spark.range(2).selectExpr("id", f"concat('<div class=job><li>a', {damage}) AS html")
+    records = extract_records(pages, LAYOUT, mark_bad_pages=True).orderBy("id").select("position", "all")
+    assert records.collect() == [(0, ["a\N{REPLACEMENT CHARACTER}"]), (None, None)]
+
+
 def test_layouts_can_be_read_from_json():
     layout = Layout.from_json('{"container": "p", "fields": {"t": ["first_text", "b"], "h": ["attribute", "a", "x"]}}')
     assert layout == Layout("p", {"t": first_text("b"), "h": attribute("a", "x")})

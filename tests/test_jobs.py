@@ -19,12 +19,14 @@ from tests.support.tables import (
     rows_of,
     write_table,
 )
+from vacansift.analytics.duplicates import exact_reposts
 from vacansift.cli import main
 from vacansift.jobs import archive, ingest, maintenance, weekly
 from vacansift.schemas import POSTING_FIELDS, SchemaError
 from vacansift.sources.documents import read_documents
 from vacansift.sources.rejects import Rejects
 from vacansift.sources.store import PostingStore
+from vacansift.sources.tables import read_input
 from vacansift.sources.versioned import Table
 
 
@@ -183,6 +185,20 @@ def test_an_export_has_nine_explicit_fields_and_a_rerun_replaces_it(spark, tmp_p
     assert values(read_documents(spark, f"{tmp_path}/export"), "job_link", "null_fields") == [("http://A.example/p", 4)]
 
 
+def test_a_dump_gives_new_links_lasting_ids_and_feeds_the_reports(spark, tmp_path, profiles):
+    dumps = []
+    for day, links in enumerate([["/p/5", "/p/6"], ["/p/1", "/p/5"]]):
+        pages = write_table(tmp_path, "result_pages", [page(day, *(card(href=link) for link in links))], f"day-{day}")
+        ingest.crawl_to_store(spark, pages=pages, profiles=profiles, **places(tmp_path, "store", "rejects"))
+        maintenance.dump_store(spark, store=f"{tmp_path}/store", documents=f"{tmp_path}/dump-{day}")
+        dumps.append(read_input(spark, f"{tmp_path}/dump-{day}", "stored_postings"))
+
+    earlier, later = (dict(values(dump, "job_link", "doc_id")) for dump in dumps)
+    assert earlier.items() < later.items()
+    assert len(set(later.values())) == 3
+    assert exact_reposts(dumps[1]).count() == 2
+
+
 def test_compaction_keeps_the_removed_rows_and_is_stable(spark, tmp_path):
     dump = [document(1), document(2, job_link=f"{BASE_URL}/p/1"), document(3)]
     first, second = places(tmp_path / "1", "compacted", "removed"), places(tmp_path / "2", "compacted", "removed")

@@ -47,6 +47,18 @@ def test_a_failed_write_leaves_the_table_as_it_was(spark, tmp_path):
     assert ids(table.read()) == [0]
 
 
+def test_a_rewrite_does_not_lose_what_another_writer_added_meanwhile(spark, tmp_path):
+    table = Table(spark, str(tmp_path))
+    table.append(spark.range(1))
+    stale = table.read()
+    Table(spark, str(tmp_path)).append(spark.range(1, 2))
+
+    with pytest.raises(FileExistsError):
+        table.replace(stale)
+
+    assert ids(table.read()) == [0, 1]
+
+
 def test_a_labelled_write_happens_once(spark, tmp_path):
     for label, rows in [("a", spark.range(1)), ("b", spark.range(1, 2)), ("b", spark.range(9))]:
         Table(spark, str(tmp_path)).append(rows, label)

@@ -12,6 +12,7 @@ from vacansift.operators.extraction import extract_cards
 from vacansift.operators.joins import lookup
 from vacansift.operators.relational import aggregate, derive, derive_once, top_per_group
 from vacansift.schemas import CARD_KEY, REQUIRED_FIELDS
+from vacansift.sources.scratch import materialize
 
 _SINGLE_TEXT_FIELDS = ("title", "date", "business", "salary")
 
@@ -40,7 +41,7 @@ def reject_sample(checked: DataFrame, per_stratum: int = 20) -> DataFrame:
     """A repeatable sample of the rejected cards of each site and combination of errors."""
     stratum = ["site_id", "errors"]
     columns = [*CARD_KEY, *stratum, "title", "date", "business", "href"]
-    rejects = rejected_cards(checked).selectExpr(*columns).distinct()
+    rejects = materialize(rejected_cards(checked).selectExpr(*columns).distinct())
     drawn = top_per_group(derive(rejects, lot="sha2(concat(page_id, ':', card_pos), 256)"), stratum, "lot", per_stratum)
     sizes = aggregate(rejects, stratum, stratum_cards="count(*)")
     return drawn.join(sizes, stratum).selectExpr(*columns, "stratum_cards")

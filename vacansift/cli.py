@@ -31,6 +31,7 @@ JOBS = (
     weekly.refresh_weekly,
     archive.archive_pages,
     maintenance.import_store,
+    maintenance.dump_store,
     maintenance.export_store,
     maintenance.consolidate_store,
     maintenance.compact_documents,

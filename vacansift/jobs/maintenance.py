@@ -32,6 +32,11 @@ def import_store(spark: SparkSession, *, documents: str, store: str) -> None:
     PostingStore(spark, store).import_documents(_read_dump(spark, documents))
 
 
+def dump_store(spark: SparkSession, *, store: str, documents: str) -> None:
+    """Write the posting store to a new folder as `stored_postings`, the form that the reports read."""
+    PostingStore(spark, store).dump_documents().write.parquet(documents)
+
+
 def export_store(spark: SparkSession, *, store: str, export: str, tidy_links: bool = False) -> str:
     """Publish the posting store as JSON documents. Returns the folder of the files."""
     return export_documents(PostingStore(spark, store).read(), export, tidy_links=tidy_links)

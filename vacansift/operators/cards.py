@@ -18,14 +18,7 @@ from vacansift.layouts import JOB_CARD, Layout
 from vacansift.operators.extraction import extract_cards
 from vacansift.operators.joins import lookup
 from vacansift.operators.relational import cached, derive, derive_once
-from vacansift.schemas import (
-    PROVENANCE_FIELDS,
-    RAW_FIELDS,
-    RAW_VALUES,
-    REQUIRED_FIELDS,
-    VALUE_FIELDS,
-    check_schema,
-)
+from vacansift.schemas import PROVENANCE_FIELDS, RAW_FIELDS, RAW_VALUES, REQUIRED_FIELDS, VALUE_FIELDS, check_schema
 
 # Over the rows of `build_postings`: why a card has no link, and the first reason why it is broken.
 LINK_ERROR = "CASE WHEN href IS NULL THEN 'no_link' WHEN job_link IS NULL THEN 'unresolvable_link' END"
@@ -85,7 +78,7 @@ def check_cards(cards: DataFrame, profiles: DataFrame, parse_date: Callable[[str
 
 
 def check_pages(pages: DataFrame, profiles: DataFrame, layout: Layout = JOB_CARD) -> DataFrame:
-    """Extract and judge the cards of result pages, with one 'bad_page' row per page without HTML."""
+    """Extract and judge the cards of result pages, with one 'bad_page' row per unreadable page."""
     narrow = pages.drop("step_no", "landed_at", "url")
     return check_cards(extract_cards(narrow, layout, mark_bad_pages=True), profiles)
 

@@ -128,8 +128,8 @@ def explode_pages(
     """One row per row that `read_page` finds in `html`, after the page's other columns.
 
     `schema` is the DDL of the row's position in its page, from 0, followed by its values. With
-    `mark_bad_pages`, a page with null `html` gives one row in which all of these are null. Spark
-    cannot prune or filter through this step, so narrow `pages` beforehand.
+    `mark_bad_pages`, a page that is null or cannot be read gives one row in which all of these are
+    null. Spark cannot prune or filter through this step, so narrow `pages` beforehand.
     """
     carried = [field for field in pages.schema if field.name != "html"]
     added = StructType.fromDDL(schema).fields
@@ -137,10 +137,17 @@ def explode_pages(
     types = [to_arrow_type(field.dataType) for field in added]
     bad_page = [[None] * len(types)] if mark_bad_pages else []
 
+    def rows_of(html: bytes | None) -> list:
+        try:
+            found = None if html is None else read_page(html.decode(errors="replace"))
+        except ValueError:
+            found = None
+        return bad_page if found is None else [(position, *row) for position, row in enumerate(found)]
+
     def explode(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         owners, rows = [], []
-        for owner, html in enumerate(batch.column("html").to_pylist()):
-            found = bad_page if html is None else [(at, *row) for at, row in enumerate(read_page(html))]
+        for owner, html in enumerate(batch["html"].cast(pa.large_binary()).to_pylist()):
+            found = rows_of(html)
             owners += [owner] * len(found)
             rows += found
         if rows:

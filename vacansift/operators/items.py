@@ -14,7 +14,10 @@ from vacansift.schemas import OPTIONAL_FIELDS, POSTING_FIELDS
 
 
 def items_from_lines(lines: DataFrame) -> DataFrame:
-    """The text lines of a queue written by `queue_items` as items. Each line is its own payload."""
+    """The text lines of a queue written by `queue_items` as items. Each line is its own payload.
+
+    A line that does not even tell its site cannot be judged, so it fails the job rather than vanish.
+    """
     origin = "page_id bigint, card_pos int, crawl_id bigint, site_id bigint, captured_at timestamp"
     parsed = derive_once(lines, origin=f"from_json(value, '{origin}', map('mode', 'FAILFAST'))")
     return parsed.selectExpr("origin.*", "value AS payload")

@@ -27,7 +27,7 @@ def spread(frame: DataFrame, key: str) -> DataFrame:
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join `rows`, however unevenly they share their keys, to a `table` with one row per key.
+    """Join `rows`, however unevenly they share their keys, to a `table` with few rows per key.
 
     `how` is 'inner' or 'left'. A table within the broadcast limit is broadcast. A larger one is
     joined by shuffle, with the heavy keys of `rows` salted.

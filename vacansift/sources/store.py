@@ -13,7 +13,7 @@ from vacansift.operators.merge import (
     merge_by_key,
     whole_updates,
 )
-from vacansift.operators.relational import latest_by_key
+from vacansift.operators.relational import derive, latest_by_key
 from vacansift.schemas import DOCUMENT_ORDER, POSTING
 from vacansift.sources.scratch import materialize
 from vacansift.sources.versioned import Table
@@ -35,6 +35,15 @@ class PostingStore:
         latest = latest_by_key(documents, ["job_link"], DOCUMENT_ORDER)
         self.upsert_combined(whole_updates(latest, "stored", keep=foreign_columns(latest)))
 
+    def dump_documents(self) -> DataFrame:
+        """The store with the columns of `stored_postings`. Links without a `doc_id` first get a lasting one."""
+        dump_columns = self.table.spark.createDataFrame([], "doc_id bigint, review_note string").limit(0)
+        rows = self.table.read().unionByName(dump_columns, allowMissingColumns=True)
+        (highest,) = rows.selectExpr("coalesce(max(doc_id), 0)").first()
+        numbered = derive(rows, doc_id=f"coalesce(doc_id, {highest + 1} + monotonically_increasing_id())")
+        self.table.replace(numbered)
+        return self.read()
+
     def upsert(self, postings: DataFrame, delivery: str, label: str | None = None) -> None:
         """Set all fields of each link to those of its latest posting, unless the store has a later one."""
         updates = whole_updates(postings, delivery)

@@ -69,6 +69,7 @@ class Table:
         self._format = file_format
         self._folder = Folder(spark, self.path)
         self._commits: list[Commit] = []
+        self._commits_when_read: int | None = None
 
     def commits(self) -> list[Commit]:
         """All finished writes, oldest first."""
@@ -105,6 +106,7 @@ class Table:
         `only` skips the writes whose notes show that they hold nothing of interest.
         """
         live = list(filter(only, self._live(before)))
+        self._commits_when_read = len(self._commits)
         if not live:
             if self._schema is None:
                 raise FileNotFoundError(f"no table has been written to {self.path}")
@@ -121,7 +123,7 @@ class Table:
         return (self._fold(rows) if len(live) > 1 else rows).drop("commit_no")
 
     def replace(self, rows: DataFrame, label: str | None = None, notes: Mapping | None = None) -> None:
-        """Make `rows` the whole content of the table."""
+        """Make `rows` the whole content. Fails if someone else has written since this object's last `read`."""
         self._write(rows, True, label, dict(notes or {}))
 
     def append(self, rows: DataFrame, label: str | None = None, notes: Mapping | None = None) -> None:
@@ -141,6 +143,8 @@ class Table:
         if label is not None and self.has(label):
             return
         number = len(self.commits())
+        if replaces and self._commits_when_read not in (None, number):
+            raise FileExistsError(f"another writer has changed {self.path} since it was read")
         folder = f"v{number:08d}-{uuid4().hex[:8]}"
         if self._fold:
             rows = derive(rows, commit_no=str(number))
@@ -148,6 +152,7 @@ class Table:
         commit = Commit(folder, replaces, label, notes, rows.schema.jsonValue(), self._folder.size_of(folder))
         self._folder.publish_text(_commit_file(number), json.dumps(asdict(commit)))
         self._commits.append(commit)
+        self._commits_when_read = None
 
 
 def _commit_file(number: int) -> str:
