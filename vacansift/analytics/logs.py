@@ -41,6 +41,8 @@ def parse_log(lines: DataFrame) -> DataFrame:
         block=f"floor(line_no / {_LINES_PER_BLOCK})",
         head=f"IF({_logged_at('line')} IS NULL, NULL, line_no)",
     )
+
+    # A fragment is a header with its continuation lines in one block, or the lines that open a block.
     in_block = "PARTITION BY crawl_id, block ORDER BY line_no"
     owned = derive(blocks, head=f"max(head) OVER ({in_block})", closes=f"lead(true) OVER ({in_block}) IS NULL")
     joined = r"listagg(line, '\n') WITHIN GROUP (ORDER BY line_no)"
@@ -52,6 +54,8 @@ def parse_log(lines: DataFrame) -> DataFrame:
         line_no="min(line_no)",
         closes="bool_or(closes)",
     )
+
+    # Opening and closing fragments share the null lane, where one without a header adopts the last one.
     lanes = derive(fragments, lane="IF(head IS NULL OR closes, NULL, block)")
     adopted = derive(lanes, head="max(head) OVER (PARTITION BY crawl_id, lane ORDER BY line_no)")
     headed = adopted.where("head IS NOT NULL")

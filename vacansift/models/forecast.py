@@ -43,6 +43,7 @@ def _daily_counts(documents: DataFrame, start: date, days: int, min_history: int
 
 
 def _weekly_volume(history: DataFrame) -> DataFrame:
+    """Per source, a line through its weekly totals, flattened as far as it fails to explain them."""
     weeks = aggregate(
         history, ["source", "week"], volume="sum(postings)", recent=f"sum(IF(ahead >= -{_BASELINE_DAYS}, postings, 0))"
     )
@@ -58,6 +59,7 @@ def _weekly_volume(history: DataFrame) -> DataFrame:
 
 
 def _weekday_shares(history: DataFrame) -> DataFrame:
+    """Per source and weekday, its `share` of a week's postings."""
     weekdays = aggregate(history, ["source", "weekday"], postings="sum(postings)")
     pooled = lookup(weekdays, aggregate(history, ["weekday"], pooled="sum(postings) + 1"), ["weekday"])
     week = "OVER (PARTITION BY source)"

@@ -21,6 +21,8 @@ _BLOCK = (
 
 
 class _Element:
+    """An element, its selector `steps`, and how many texts, links and groups of both it holds."""
+
     __slots__ = ("name", "steps", "href", "parent", "texts", "links", "groups", "block")
 
     def __init__(self, name: str, steps: list[str], href: str | None, parent: "_Element | None"):
@@ -69,6 +71,7 @@ def _readings(block: _Element, texts: dict[str, list[str]]) -> list[tuple[str, s
 
 def _read_blocks(html: str) -> list[tuple]:
     elements, nodes = _outline(html)
+    # Children come before their parents here. A group is the smallest element with a link and enough texts.
     for element in reversed(elements):
         element.groups = element.groups or int(element.links > 0 and element.texts >= _MIN_TEXTS)
         element.parent.texts += element.texts

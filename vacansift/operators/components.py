@@ -33,6 +33,7 @@ def _local_components(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
     nodes, ends = np.unique(np.concatenate(edges).ravel(), return_inverse=True)
     root = np.arange(len(nodes))
     while not np.array_equal(left := root[ends[::2]], right := root[ends[1::2]]):
+        # Hang the higher root of every edge under the lower one, then point all nodes at their new roots.
         np.minimum.at(root, np.maximum(left, right), np.minimum(left, right))
         while not np.array_equal(root, above := root[root]):
             root = above

@@ -22,14 +22,19 @@ _PICKS = "group_id bigint, pick int, name string, gain bigint, unfinished boolea
 
 
 def _pick_from_shortlist(sets: pa.Table, overlaps: pa.Table, picks: int, shortlist: int) -> pa.Table:
-    """One group's next picks. The last is marked `unfinished` if another pass must follow."""
+    """One group's next picks. The last is marked `unfinished` if another pass must follow.
+
+    `sets` are the shortlist and the best set outside it. `overlaps` counts the uncovered elements
+    by `mask`, which has the bit of the rank of every listed set that holds them.
+    """
     ranked = sets.sort_by("rank").to_pylist()
     listed, outsiders = ranked[:shortlist], ranked[shortlist:]
     masks, counts = overlaps["mask"].to_numpy(), overlaps["elements"].to_numpy()
+    holds = {candidate["name"]: (masks & (1 << candidate["rank"])) != 0 for candidate in listed}
     chosen = []
     for pick in range(ranked[0]["taken"] + 1, picks + 1):
         for candidate in listed:
-            candidate["gain"] = int(counts[masks >> candidate["rank"] & 1 == 1].sum())
+            candidate["gain"] = int(counts[holds[candidate["name"]]].sum())
         best = min(ranked, key=lambda candidate: (-candidate["gain"], candidate["name"]))
         if best["gain"] == 0:
             break
@@ -37,11 +42,24 @@ def _pick_from_shortlist(sets: pa.Table, overlaps: pa.Table, picks: int, shortli
             chosen[-1]["unfinished"] = True
             break
         chosen.append(best | {"pick": pick, "unfinished": False})
-        counts = np.where(masks >> best["rank"] & 1, 0, counts)
+        counts = np.where(holds[best["name"]], 0, counts)
     types = {"group_id": "int64", "pick": "int32", "name": "string", "gain": "int64", "unfinished": "bool"}
     return pa.Table.from_pylist(chosen, pa.schema(types))
 
 
+def _one_pass(uncovered: DataFrame, picks: int, shortlist: int) -> DataFrame:
+    """The next picks of every group, which has `taken` some already."""
+    gains = aggregate(uncovered, ["group_id", "taken", "name"], gain="count(*)")
+    sets = scratch_table(top_per_group(gains, ["group_id"], "gain DESC, name", shortlist + 1))
+    ranks = sets.where(f"rank <= {shortlist}").select("group_id", "name", "rank")
+    listed = lookup(uncovered, ranks, ["group_id", "name"])
+    masks = aggregate(listed, ["group_id", "element"], mask="bit_or(shiftleft(1L, rank))")
+    overlaps = aggregate(masks, ["group_id", "mask"], elements="count(*)")
+    both = sets.groupBy("group_id").cogroup(overlaps.groupBy("group_id"))
+    chosen = both.applyInArrow(lambda left, right: _pick_from_shortlist(left, right, picks, shortlist), _PICKS)
+    return scratch_table(chosen)
+
+
 def greedy_cover(members: DataFrame, picks: int, shortlist: int = SHORTLIST) -> DataFrame:
     """For each group, pick up to `picks` sets, each adding the most elements not yet covered.
 
@@ -51,18 +69,8 @@ def greedy_cover(members: DataFrame, picks: int, shortlist: int = SHORTLIST) ->
     uncovered = derive(members, taken="0")
     passes = []
     while True:
-        gains = aggregate(uncovered, ["group_id", "taken", "name"], gain="count(*)")
-        sets = scratch_table(top_per_group(gains, ["group_id"], "gain DESC, name", shortlist + 1))
-        ranks = sets.where(f"rank <= {shortlist}").select("group_id", "name", "rank")
-        listed = lookup(uncovered, ranks, ["group_id", "name"])
-        masks = aggregate(listed, ["group_id", "element"], mask="bit_or(shiftleft(1L, rank))")
-        overlaps = aggregate(masks, ["group_id", "mask"], elements="count(*)")
-        both = sets.groupBy("group_id").cogroup(overlaps.groupBy("group_id"))
-        chosen = scratch_table(
-            both.applyInArrow(lambda left, right: _pick_from_shortlist(left, right, picks, shortlist), _PICKS)
-        )
+        chosen = _one_pass(uncovered, picks, shortlist)
         passes.append(chosen.drop("unfinished"))
-
         unfinished = chosen.where("unfinished").selectExpr("group_id", "pick AS taken")
         if unfinished.isEmpty():
             return reduce(DataFrame.unionByName, passes)

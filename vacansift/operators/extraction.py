@@ -1,121 +1,16 @@
 """Explode a table of pages into a table of records, reading each page once and without a shuffle."""
 
-import re
 from collections.abc import Callable, Iterator, Sequence
-from html import unescape
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
-from vacansift.layouts import JOB_CARD, Layout, selector_steps
-from vacansift.operators.markup import CLOSE, OPEN, class_tokens, read_attributes, read_tag, tokens
+from vacansift.layouts import JOB_CARD, Layout
+from vacansift.operators.matching import RecordReader
 
 _PAGES_PER_BATCH = 256
-_REMEMBERED_CHARACTERS = 4 << 20
-
-
-class _RecordReader:
-    """Finds a layout's records in one pass over a page.
-
-    Every selector step owns one bit. A scope holds the bits of the steps that may match next,
-    and matching a step makes the following one available to the element's descendants.
-
-    Each 'show more' snapshot repeats the cards of the ones before it. So a page is read in pieces,
-    cut before anything that looks like a container, and pieces seen recently are not read again.
-    """
-
-    def __init__(self, layout: Layout):
-        self.steps, first_bits, last_bits = [], [], []
-        for selector in (layout.container, *(field.selector for field in layout.fields.values())):
-            first_bits.append(1 << len(self.steps))
-            self.steps += selector_steps(selector)
-            last_bits.append(1 << (len(self.steps) - 1))
-        self.step_names = {name for name, _ in self.steps}
-        self.page_start, self.record_start = first_bits[0], sum(first_bits[1:])
-        self.container_bit, self.inner_bits = last_bits[0], ~sum(last_bits)
-        self.fields = dict(zip(last_bits[1:], layout.fields.values(), strict=True))
-        self.attribute_of = {bit: field.attribute for bit, field in self.fields.items() if field.attribute}
-        self.text_bits = sum(self.fields) - sum(self.attribute_of)
-        self.nested_bits = sum(bit for bit, field in self.fields.items() if field.nested)
-
-        name, classes = selector_steps(layout.container)[-1]
-        self.container_like = re.compile(f"<{name}[^<>]*{min(classes, default='')}")
-        self.known_tags, self.known_pieces, self.remembered = {}, {}, 0
-
-    def __call__(self, html: str) -> list[list]:
-        if self.remembered > _REMEMBERED_CHARACTERS:
-            self.known_tags, self.known_pieces, self.remembered = {}, {}, 0
-        cuts = [0, *(found.start() for found in self.container_like.finditer(html)), len(html)]
-        rows, start, end, last = [], 0, 1, len(cuts) - 1
-        outside = ("",), (((None, self.page_start, 0),),)
-        while start < last:
-            key = html[cuts[start] : cuts[end]], outside
-            found, after = self.known_pieces.get(key) or self.known_pieces.setdefault(key, self._read(*key))
-            if after or end == last:
-                rows += found
-                outside, start, end = after, end, end + 1
-            else:
-                end = min(2 * end - start, last)
-        return rows
-
-    def _read(self, piece: str, outside: tuple) -> tuple[list[list], tuple | None]:
-        """A piece's records, and the elements open after it; None if it ends inside a record or token."""
-        self.remembered += len(piece)
-        records, (open_names, open_scopes) = [], map(list, outside)
-        # The appended mark comes out as a token of its own only if the piece ends in plain text.
-        for markup, text in tokens(piece + "<!"):
-            kind, name, matched, values = self.known_tags.get(markup) or self._describe(markup)
-            if kind == OPEN:
-                open_names.append(name)
-                open_scopes.append(self._enter(open_scopes[-1], matched, values, records))
-            elif kind == CLOSE and (open_names[-1] == name or name in open_names):
-                while open_names.pop() != name:
-                    pass
-                del open_scopes[len(open_names) :]
-            elif matched:
-                self._enter(open_scopes[-1], matched, values, records)
-            if text:
-                for found, _, taking in open_scopes[-1]:
-                    if taking:
-                        found.append((taking, unescape(text)))
-        rows = [
-            [field.pick([value for bits, value in found if bits & bit]) for bit, field in self.fields.items()]
-            for found in records
-        ]
-        ends_cleanly = markup == "!" and len(open_scopes[-1]) == 1
-        return rows, (tuple(open_names), tuple(open_scopes)) if ends_cleanly else None
-
-    def _describe(self, markup: str) -> tuple:
-        """A tag's kind and name, the steps that it matches, and its wanted attribute values."""
-        kind, name, rest = read_tag(markup)
-        matched, values = 0, ()
-        if kind != CLOSE and (name in self.step_names or "" in self.step_names):
-            attributes = read_attributes(rest)
-            classes = class_tokens(attributes)
-            for position, (step_name, step_classes) in enumerate(self.steps):
-                if step_name in (name, "") and step_classes.issubset(classes):
-                    matched |= 1 << position
-            for bit, key in self.attribute_of.items():
-                if key in attributes:
-                    values += ((bit, attributes[key]),)
-        return self.known_tags.setdefault(markup, (kind, name, matched, values))
-
-    def _enter(self, scopes: tuple, matched: int, values: list, records: list) -> tuple:
-        """The scopes inside an element, each as (found values, available steps, fields taking its text)."""
-        inner = ()
-        for found, available, taking in scopes:
-            hits = available & matched
-            for bit, value in values:
-                if hits & bit:
-                    found.append((bit, value))
-            taking = (taking & self.nested_bits) | (hits & self.text_bits)
-            inner += ((found, available | (hits & self.inner_bits) << 1, taking),)
-            if hits & self.container_bit:
-                records.append([])
-                inner += self._enter(((records[-1], self.record_start, 0),), matched, values, records)
-        return inner
 
 
 def explode_pages(
@@ -168,7 +63,7 @@ def extract_records(
     """One row per container of `layout`, with one column per field. Nothing is trimmed."""
     columns = [f"`{name}` {'array<string>' if field.many else 'string'}" for name, field in layout.fields.items()]
     schema = ", ".join([f"`{position}` int", *columns])
-    return explode_pages(pages, _RecordReader(layout), schema, mark_bad_pages=mark_bad_pages)
+    return explode_pages(pages, RecordReader(layout), schema, mark_bad_pages=mark_bad_pages)
 
 
 def extract_cards(pages: DataFrame, layout: Layout = JOB_CARD, *, mark_bad_pages: bool = False) -> DataFrame:

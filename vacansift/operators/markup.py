@@ -15,7 +15,9 @@ OPEN, CLOSE, EMPTY, OTHER = range(4)
 # The HTML elements that never have content or an end tag.
 _VOID_ELEMENTS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 
+# Up to a tag's closing bracket, which does not count inside a quoted value.
 _REST_OF_TAG = r"""(?:[^>=]++|=\s*+"[^"]*+"?|=\s*+'[^']*+'?|=)*+"""
+# A whole script, a whole style sheet, a tag, a comment or a declaration. Any of them may be cut off.
 _MARKUP = re.compile(
     rf"""<(
         (?i:script)(?=[\s/>]){_REST_OF_TAG}>.*?(?:</(?i:script)(?=[\s/>])[^>]*+>|\Z)

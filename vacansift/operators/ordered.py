@@ -47,6 +47,8 @@ def scan_groups(
     """
     sliced, in_slice, in_lane = _slice(frame, keys, order)
     sums = {**running, **total}
+
+    # Scan each slice as if it were the whole group, and mark the rows that open and close it.
     local = derive(
         sliced,
         _opens=f"lag(true) OVER ({in_slice}) IS NULL",
@@ -54,6 +56,8 @@ def scan_groups(
         **{name: f"lag({value}) OVER ({in_slice})" for name, value in previous.items()},
         **{name: f"sum({value}) OVER ({in_slice} {_SO_FAR})" for name, value in sums.items()},
     )
+
+    # Among the edges, an opening row follows the previous slice's closing row, which holds its sums.
     stitched = derive(
         derive(local, _lane="IF(_opens OR _closes, -1, _slice)"),
         **{name: f"IF(_opens, lag({value}) OVER ({in_lane}), {name})" for name, value in previous.items()},
@@ -61,14 +65,14 @@ def scan_groups(
         **{name: f"sum(IF(_closes, {name}, 0)) OVER ({in_lane} {_WHOLE})" for name in total},
         **{f"_before_{name}": f"sum(IF(_closes, {name}, 0)) OVER ({in_lane} {_BEFORE})" for name in running},
     )
-    from_opening_row = {
+
+    # The opening row now knows about the whole group, and passes that on to the rest of its slice.
+    completed = derive(
+        stitched,
         **{name: f"first({name}) OVER ({in_slice} {_SO_FAR})" for name in (*first, *total)},
-        **{
-            name: f"{name} + coalesce(first(_before_{name}) OVER ({in_slice} {_SO_FAR}), 0)"
-            for name in running
-        },
-    }
-    return derive(stitched, **from_opening_row).selectExpr(*frame.columns, *previous, *first, *sums)
+        **{name: f"{name} + coalesce(first(_before_{name}) OVER ({in_slice} {_SO_FAR}), 0)" for name in running},
+    )
+    return completed.selectExpr(*frame.columns, *previous, *first, *sums)
 
 
 def collapse_runs(frame: DataFrame, keys: Sequence[str], order: Sequence[str], values: Sequence[str]) -> DataFrame:
@@ -79,6 +83,8 @@ def collapse_runs(frame: DataFrame, keys: Sequence[str], order: Sequence[str], v
     """
     sliced, in_slice, in_lane = _slice(frame, keys, order)
     value, start = struct_of(values), order[0]
+
+    # Reduce each slice to its pieces: the runs as they look from inside it.
     numbered = derive(
         sliced,
         _row=f"row_number() OVER ({in_slice})",
@@ -92,6 +98,9 @@ def collapse_runs(frame: DataFrame, keys: Sequence[str], order: Sequence[str], v
         run_rows=f"coalesce(lead(_row) OVER ({in_slice}), _rows + 1) - _row",
         run_end=f"lead({start}) OVER ({in_slice})",
     )
+
+    # Among the edges, number the runs and add up the pieces that continue one across slices. In the
+    # other lanes every piece gets a number of its own, so nothing is merged there.
     linked = derive(
         derive(pieces, _lane="IF(_piece = 1 OR _closes, -1, _slice)"),
         _continues=f"_piece = 1 AND {value} <=> lag({value}) OVER ({in_lane})",
@@ -101,6 +110,8 @@ def collapse_runs(frame: DataFrame, keys: Sequence[str], order: Sequence[str], v
     counted = derive(linked, run_no=f"sum({runs_since_last_edge}) OVER ({in_lane} {_SO_FAR})")
     in_run = f"PARTITION BY _lane, {', '.join(keys)}, run_no ORDER BY {', '.join(order)} {_WHOLE}"
     merged = derive(counted, run_rows=f"sum(run_rows) OVER ({in_run})", run_end=f"last(run_end) OVER ({in_run})")
+
+    # Number the inner pieces from their slice's first, and keep each run's first piece.
     runs = derive(merged, run_no=f"first(run_no) OVER ({in_slice} {_SO_FAR}) + _piece - 1")
     return runs.where("NOT _continues").selectExpr(
         *keys, "run_no", *values, f"{start} AS run_start", "run_end", "run_rows"

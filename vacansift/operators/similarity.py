@@ -24,6 +24,7 @@ def one_edit_edges(texts: DataFrame, node: str, text: str) -> DataFrame:
     points. Texts under one such pattern are all one edit apart, so no candidates need checking.
     Patterns are shuffled as 128-bit hashes, whatever the length of the text.
     """
+    # An even cut puts the wildcard between two code points, and an odd one in place of a code point.
     cuts = spread(texts, node).selectExpr(node, text, f"explode(sequence(0, 2 * length({text}))) AS cut")
     halves = cuts.selectExpr(
         node, f"left({text}, int(cut DIV 2)) AS head", f"substr({text}, int((cut + 1) DIV 2) + 1) AS tail"
