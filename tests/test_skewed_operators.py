@@ -164,6 +164,7 @@ def test_similar_pairs_in_crowded_buckets(spark):
     random = Random(4)
     base = "senior industrial mechanic at the northern paper mills"
     texts = [base[:cut] + random.choice("xyz🍳") + base[cut + 1 :] for cut in range(len(base)) for _ in range(2)]
+    texts += [base[:end] for end in range(30, len(base))]
     rows = [{"id": n, "block": "ab"[n % 7 == 0], "text": text} for n, text in enumerate([*texts, "x", "", "cook"])]
     grams = [{row["text"][n : n + 3] for n in range(len(row["text"]) - 2)} for row in rows]
     true_pairs = {
@@ -172,8 +173,9 @@ def test_similar_pairs_in_crowded_buckets(spark):
         if rows[a]["block"] == rows[b]["block"] and 5 * len(grams[a] & grams[b]) >= 4 * len(grams[a] | grams[b])
     }
 
-    found = similar_pairs(frame_of(spark, rows), 0.8, members_per_tile=10).collect()
+    found = similar_pairs(frame_of(spark, rows), 0.8, crowd=2).collect()
 
+    assert sorted(found) == sorted(similar_pairs(frame_of(spark, rows), 0.8, crowd=1000).collect())
     assert len({(a, b) for a, b, _ in found}) == len(found) >= 0.98 * len(true_pairs) > 500
     assert all(true_pairs[a, b] == similarity for a, b, similarity in found)
 

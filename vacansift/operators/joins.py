@@ -37,11 +37,11 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     if rows.isStreaming:
         # A stream cannot be counted ahead; its trigger limit bounds what one task can receive.
         return rows.join(table, list(keys), how)
-    return salted_join(rows, table, keys, how)
+    return salted_join(rows, table, keys, rows_per_task(rows.sparkSession), how)
 
 
-def salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Shuffle join that spreads each heavy key of `rows` over as many tasks as its row count needs.
+def salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], max_rows: int, how: str = "inner") -> DataFrame:
+    """Shuffle join that spreads each heavy key of `rows` over one task for every `max_rows` of its rows.
 
     Only the table rows of heavy keys are replicated. Finding them takes one more pass over the
     key columns of `rows`. The salt is the number of the task that holds the row, which a retry
@@ -49,9 +49,8 @@ def salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str
     """
     key_hash = f"xxhash64({', '.join(keys)})"
     counts = aggregate(derive(rows, _key=key_hash), ["_key"], _rows="count(*)")
-    limit = rows_per_task(rows.sparkSession)
-    heavy = counts.where(f"_rows > {limit}").orderBy(F.desc("_rows"), "_key").limit(_SALTED_KEYS)
-    ways = F.broadcast(heavy.selectExpr("_key", f"int(ceil(_rows / {limit})) AS _ways"))
+    heavy = counts.where(f"_rows > {max_rows:d}").orderBy(F.desc("_rows"), "_key").limit(_SALTED_KEYS)
+    ways = F.broadcast(heavy.selectExpr("_key", f"int(ceil(_rows / {max_rows:d})) AS _ways"))
 
     def salted(side: DataFrame, salt: str) -> DataFrame:
         return derive(derive(side, _key=key_hash).join(ways, "_key", "left"), _salt=salt).drop("_key", "_ways")

@@ -7,14 +7,16 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vacansift.functions.text import jaccard, trigrams
+from vacansift.functions.text import trigrams
 from vacansift.operators.components import star_edges
-from vacansift.operators.joins import lookup, spread
+from vacansift.operators.joins import lookup, salted_join, spread
 from vacansift.operators.relational import aggregate, derive, derive_once
 from vacansift.sources.scratch import scratch_table
 
 _HASHES_PER_BAND = 8
-_MEMBERS_PER_TILE = 2_000
+_SKETCH = ("id", "grams", "low", "high")
+# Widens the filters' bounds, so that rounding cannot cost a pair right at the threshold.
+_ROUNDING = 1e-9
 
 
 def one_edit_edges(texts: DataFrame, node: str, text: str) -> DataFrame:
@@ -53,57 +55,90 @@ def _band_keys(gram_hashes: str, bands: int) -> Column:
     return keys(gram_hashes)
 
 
-def _candidate_pairs(members: DataFrame, threshold: float, members_per_tile: int) -> DataFrame:
-    """The pairs of one bucket that their bitmaps cannot rule out.
+def _gram_hashes(text: str) -> str:
+    return f"transform({trigrams(text)}, gram -> hash(gram))"
 
-    A crowded bucket is cut into tiles, and each pair of tiles is compared by a task of its own.
-    Two bitmaps differ in no more bits than their sets differ in grams, so that test loses nothing.
+
+def _sign(texts: DataFrame, bands: int) -> DataFrame:
+    """The texts that have trigrams, with their number, a 128-bit parity map of them, and the band `keys`."""
+    hashed = derive_once(spread(texts, "id"), hashes=_gram_hashes("text")).where("array_size(hashes) > 0")
+    parity = "aggregate(hashes, 0L, (bits, gram) -> IF(gram & 64 = {}, bits ^ shiftleft(1L, gram & 63), bits))"
+    sketched = derive(hashed, grams="array_size(hashes)", low=parity.format(0), high=parity.format(64))
+    return sketched.withColumn("keys", _band_keys("hashes", bands)).drop("hashes")
+
+
+def _side(members: DataFrame, name: str) -> DataFrame:
+    return members.selectExpr("bucket", *(f"{column} AS {name}_{column}" for column in _SKETCH))
+
+
+def _plausible(matches: DataFrame, threshold: float) -> DataFrame:
+    """The matches of a smaller set `x` and a larger `y` that their parity maps cannot rule out.
+
+    Two maps differ in no more bits than their sets differ in grams, so this loses nothing. Spark
+    tests it inside the join, so the other matches never become rows.
     """
-    tiles = aggregate(members, ["bucket"], tiles=f"int(ceil(count(*) / {members_per_tile}))")
-    tiled = lookup(members, scratch_table(tiles.where("tiles > 1")), ["bucket"], "left").selectExpr(
-        "*",
-        "pmod(hash(id), coalesce(tiles, 1)) AS tile",
-        "explode(sequence(0, coalesce(tiles, 1) - 1)) AS other",
-    )
-    cells = tiled.selectExpr(
-        "xxhash64(bucket, least(tile, other), greatest(tile, other)) AS cell", "id", "grams", "bitmap"
+    differing_share = (1 - threshold) / (1 + threshold) + _ROUNDING
+    close = f"""(x_grams < y_grams OR x_grams = y_grams AND x_id < y_id)
+        AND bit_count(x_low ^ y_low) + bit_count(x_high ^ y_high) <= (x_grams + y_grams) * {differing_share}D"""
+    return matches.where(close).selectExpr("least(x_id, y_id) AS left_id", "greatest(x_id, y_id) AS right_id")
+
+
+def _match_by_rare_grams(members: DataFrame, texts: DataFrame, threshold: float, crowd: int) -> DataFrame:
+    """Match the members of crowded buckets only where they share one of their rarest grams.
+
+    With every set's grams ordered from rare to common, a similar pair must have a gram in common
+    among the first few of each (Xiao, Wang, Lin and Yu, 2008). So the wording that made the bucket
+    crowded takes no part, and no similar pair is lost.
+    """
+    grams = texts.join(members, "id", "left_semi").selectExpr("id", "block", f"explode({_gram_hashes('text')}) AS gram")
+    uses = scratch_table(aggregate(grams, ["block", "gram"], uses="count(*)"))
+    by_rarity = "sort_array(collect_list(struct(uses, gram))).gram"
+    ordered = aggregate(lookup(grams, uses, ["block", "gram"]), ["id"], rarest=by_rarity)
+
+    def first_few(shared: float) -> str:
+        return f"int(floor(grams * {1 - shared + _ROUNDING}D)) + 1"
+
+    keyed = members.join(scratch_table(ordered), "id").selectExpr(
+        *_SKETCH, "bucket", f"posexplode(slice(rarest, 1, {first_few(threshold)})) AS (position, gram)"
     )
-    differing_share = (1 - threshold) / (1 + threshold) + 1e-9
-    close = f"""x.cell = y.cell AND x.id < y.id
-        AND bit_count(x.bitmap ^ y.bitmap) <= (x.grams + y.grams) * {differing_share}D"""
-    pairs = cells.alias("x").hint("merge").join(cells.alias("y"), F.expr(close))
-    return pairs.selectExpr("x.id AS left_id", "y.id AS right_id").distinct()
+    keyed = derive(keyed, bucket="xxhash64(bucket, gram)")
+    # The smaller set of a pair shares a greater part of its grams, so fewer of them need looking at.
+    as_smaller = keyed.where(f"position < {first_few(2 * threshold / (1 + threshold))}")
+    return salted_join(_side(keyed, "y"), _side(as_smaller, "x"), ["bucket"], max_rows=crowd)
+
+
+def _candidate_pairs(signed: DataFrame, threshold: float, crowd: int) -> DataFrame:
+    """The plausible pairs among the texts that agree in their block and in the key of some band."""
+    members = signed.selectExpr(*_SKETCH, "block", "posexplode(keys) AS (band, key)")
+    members = members.selectExpr(*_SKETCH, "xxhash64(block, band, key) AS bucket")
+    crowded = scratch_table(aggregate(members, ["bucket"], members="count(*)").where(f"members > {crowd:d}"))
 
+    few = lookup(members, crowded, ["bucket"], "left").where("members IS NULL")
+    matches = _side(few, "x").hint("merge").join(_side(few, "y"), "bucket")
+    if not crowded.isEmpty():
+        many = lookup(members, crowded, ["bucket"])
+        matches = matches.unionByName(_match_by_rare_grams(many, signed, threshold, crowd))
+    return _plausible(matches, threshold).distinct()
 
-def similar_pairs(
-    texts: DataFrame, threshold: float, miss_rate: float = 0.002, members_per_tile: int = _MEMBERS_PER_TILE
-) -> DataFrame:
+
+def similar_pairs(texts: DataFrame, threshold: float, miss_rate: float = 0.002, crowd: int = 200) -> DataFrame:
     """Pairs within a block whose trigram sets have a Jaccard `similarity` of at least `threshold`.
 
     `texts` has a unique bigint `id`, a `block` and a `text`. Candidates come from MinHash bands and
     are verified exactly, so no false pair is reported. A pair right at the threshold is missed with
-    probability `miss_rate`, and a more similar one less often.
+    probability `miss_rate`, and a more similar one less often. A bucket of more than `crowd` texts
+    is split further, which changes the cost but not the result.
     """
     if not 0 < threshold < 1:
         raise ValueError("the threshold must lie between 0 and 1")
     bands = ceil(log(miss_rate) / log(1 - threshold**_HASHES_PER_BAND))
-    hashed = derive_once(spread(texts, "id"), hashes=f"transform({trigrams('text')}, gram -> hash(gram))")
-    sketched = derive(
-        hashed.where("array_size(hashes) > 0"),
-        grams="array_size(hashes)",
-        bitmap="aggregate(hashes, 0L, (bits, gram) -> bits ^ shiftleft(1L, gram & 63))",
-    )
-    signed = scratch_table(sketched.withColumn("keys", _band_keys("hashes", bands)).drop("hashes"))
-    members = signed.selectExpr("id", "block", "grams", "bitmap", "posexplode(keys) AS (band, key)").selectExpr(
-        "id", "grams", "bitmap", "xxhash64(block, band, key) AS bucket"
-    )
+    signed = scratch_table(_sign(texts, bands))
 
-    pairs = scratch_table(_candidate_pairs(members, threshold, members_per_tile))
+    pairs = scratch_table(_candidate_pairs(signed, threshold, crowd))
     for side in ("left", "right"):
-        details = signed.selectExpr(f"id AS {side}_id", f"block AS {side}_block", f"text AS {side}_text")
+        details = signed.selectExpr(*(f"{column} AS {side}_{column}" for column in ("id", "block", "text", "grams")))
         pairs = lookup(pairs, details, [f"{side}_id"])
-    compared = derive(
-        pairs.where("left_block = right_block"), left_grams=trigrams("left_text"), right_grams=trigrams("right_text")
-    )
-    scored = derive_once(compared, similarity=jaccard("left_grams", "right_grams"))
-    return scored.where(f"similarity >= {threshold}D").select("left_id", "right_id", "similarity")
+    shared = f"array_size(array_intersect({trigrams('left_text')}, {trigrams('right_text')}))"
+    compared = derive_once(pairs.where("left_block = right_block"), shared=shared)
+    scored = compared.selectExpr("left_id", "right_id", "shared / (left_grams + right_grams - shared) AS similarity")
+    return scored.where(f"similarity >= {threshold}D")
