@@ -18,6 +18,7 @@ TITLES = [
     "registered nurse", "line [promo] cook", "[promo] baker", "$1.* welder", "[pro[promo]mo]", "[promo]",
     "line\u200bcook", "chef 🍳 de partie", "cook\x1fhelper\x85", "it's \"50%\" <b> & more", "", " \u3000", None,
 ]
+TITLES.append(" ".join(f"duty{number}" for number in range(1500)) + " night [promo]cook")
 DATES = [
     " July  3,\n2024 ", "JULY 03, 2024", "February 29, 2024", "October 10, 1582", "January 1, 0001",
     "December 31, 9999", "February 29, 2023", "July 003, 2024", "July 3, 0000", "July 3, 24", "Jul 3, 2024",
@@ -28,6 +29,7 @@ EMPLOYERS = [
     "Northern Farms Ltd.", "NORTHERN FARMS", "Northern Farm Inc", "Northen Farm", "Nortern Farms, Ltée",
     "Café  Étoile", "Cafe Étoile & Co", "Acme", "Acne", "Co", "Inc. Co", "***", "", "  ", None,
 ]
+EMPLOYERS += ["Very " * 400 + "Long Name", "Very " * 400 + "Long Game"]
 PLACES = [
     ["Laval\n", " (QC) "], ["Laval (QC)"], ["Banff", None, "(AB)"], ["(QC)"], ["Remote"], ["Hull (qc)"],
     ["Not specified"], [" ", "\n"], [""], [None], [], None,

@@ -95,21 +95,22 @@ def title_demand_trends(documents: DataFrame, min_postings: int = 10) -> DataFra
     """Each common title's share of every month's postings, and its growth over the month before."""
     postings = derive_once(current_postings(documents, "title", "date"), title=fold("title"), month="trunc(date, 'MM')")
     counts = aggregate(postings.where("title != '' AND month IS NOT NULL"), ["title", "month"], postings="count(*)")
-    # Both maps have one entry per calendar month, whatever the number of postings.
-    by_month = "map_from_entries(collect_list(struct(month, postings)))"
-    totals = aggregate(counts, ["month"], postings="sum(postings)").selectExpr(by_month).scalar()
-    titles = aggregate(counts, ["title"], own=by_month, overall="sum(postings)").where(f"overall >= {min_postings:d}")
-    grid = derive(titles.withColumn("totals", totals), month="explode(map_keys(totals))")
-
-    def share(month: str) -> str:
-        return f"coalesce(try_element_at(own, {month}), 0) / try_element_at(totals, {month})"
-
-    shares = grid.selectExpr(
+    # Every count stands in its own month, and as the `previous` one in the month after.
+    both = "stack(2, month, postings, NULL, add_months(month, 1), NULL, postings) AS (month, postings, previous)"
+    shifted = counts.selectExpr("title", both)
+    cells = aggregate(shifted, ["title", "month"], postings="sum(postings)", previous="sum(previous)")
+    months = aggregate(shifted, ["month"], total="sum(postings)", previous_total="sum(previous)")
+
+    # The list has one entry per calendar month, whatever the number of postings.
+    active_months = months.where("total IS NOT NULL").selectExpr("collect_list(struct(*))").scalar()
+    titles = aggregate(counts, ["title"], overall="sum(postings)").where(f"overall >= {min_postings:d}")
+    grid = titles.withColumn("months", active_months).selectExpr("title", "inline(months)")
+    shares = grid.join(cells, ["title", "month"], "left").selectExpr(
         "title",
         "month",
-        "coalesce(try_element_at(own, month), 0) AS postings",
-        f"{share('month')} AS share",
-        f"{share('add_months(month, -1)')} AS previous_share",
+        "coalesce(postings, 0) AS postings",
+        "coalesce(postings, 0) / total AS share",
+        "coalesce(previous, 0) / previous_total AS previous_share",
     )
     return derive(shares, growth="try_divide(share, previous_share)")
 

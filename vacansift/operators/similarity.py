@@ -114,6 +114,7 @@ def _candidate_pairs(signed: DataFrame, threshold: float, crowd: int) -> DataFra
     crowded = scratch_table(aggregate(members, ["bucket"], members="count(*)").where(f"members > {crowd:d}"))
 
     few = lookup(members, crowded, ["bucket"], "left").where("members IS NULL")
+    # Spark's size estimate overlooks that every text became a row per band, so it must not broadcast.
     matches = _side(few, "x").hint("merge").join(_side(few, "y"), "bucket")
     if not crowded.isEmpty():
         many = lookup(members, crowded, ["bucket"])
