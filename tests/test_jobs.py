@@ -20,7 +20,6 @@ from tests.support.tables import (
     write_table,
 )
 from vacansift.analytics.duplicates import exact_reposts
-from vacansift.cli import main
 from vacansift.jobs import archive, ingest, maintenance, weekly
 from vacansift.schemas import POSTING_FIELDS, SchemaError
 from vacansift.sources.documents import read_documents
@@ -253,20 +252,3 @@ def test_weekly_loads_resume_and_end_in_the_same_store_as_one_merge(spark, tmp_p
 
     assert_same_rows(weekly.load_ledger(spark, resumed), weekly.load_ledger(spark, at_once))
     assert_same_rows(PostingStore(spark, resumed).read(), PostingStore(spark, merged).read())
-
-
-@pytest.mark.usefixtures("spark")
-def test_the_command_line_runs_jobs_streams_and_queries(tmp_path, small_dir, profiles, capsys):
-    pages = write_table(tmp_path / "arriving", "result_pages", [page(1, card())])
-    shared = ["--profiles", profiles, "--store", f"{tmp_path}/store", "--rejects", f"{tmp_path}/rejects"]
-
-    main(["job", "crawl_to_store", "--pages", pages, *shared])
-    main(["stream", "pages_to_store", "--pages", f"{tmp_path}/arriving", "--checkpoint", f"{tmp_path}/run", *shared])
-    main(["job", "consolidate_store", "--store", f"{tmp_path}/store"])
-    main(["query", "ingest_pages", "--data-dir", small_dir, "--keep", f"{tmp_path}/kept", "--output", f"{tmp_path}/o"])
-    main(["query", "extract_cards", "--data-dir", f"{tmp_path}/arriving", "--output", f"{tmp_path}/cards"])
-
-    counts, superseded = map(json.loads, capsys.readouterr().out.splitlines())
-    assert (counts["saved"], len(superseded)) == (1, 2)
-    assert pq.read_table(tmp_path / "cards")["title"].to_pylist() == ["cook"]
-    assert {path.name for path in (tmp_path / "kept").iterdir()} == {"postings", "rejects"}

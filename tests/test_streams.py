@@ -135,6 +135,18 @@ def test_listing_spells(spark, awkward_dir, feed, stated):
     assert_has_rows(postings.spells_table(spark, tables["spells"]).read(), spells)
 
 
+def test_a_late_sighting_joins_two_spells_only_within_the_gap(spark):
+    def spells(*instants):
+        rows = [("link", instant, instant, 1) for instant in instants]
+        return spark.createDataFrame(rows, "job_link string, first_seen timestamp, last_seen timestamp, sightings long")
+
+    apart = postings.merge_spells(spells(at(), at(days=20), at(days=30, microseconds=1)))
+    bridged = postings.merge_spells(apart.unionByName(spells(at(days=10))))
+
+    assert [row.sightings for row in apart.collect()] == [1, 1, 1]
+    assert [row.sightings for row in bridged.orderBy("first_seen").collect()] == [3, 1]
+
+
 def test_hourly_outcomes(spark, awkward_dir, feed, stated):
     tables = outputs(spark, "counts")
     feed(partial(monitors.hourly_outcomes, **inputs(awkward_dir, "profiles"), **tables), cards="raw_cards")

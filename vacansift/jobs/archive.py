@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vacansift.functions.dates import utc_day
-from vacansift.operators.relational import aggregate, cached, derive
+from vacansift.operators.relational import aggregate, cached, derive, empty_frame
 from vacansift.schemas import TABLES
 from vacansift.sources.files import Folder
 from vacansift.sources.pages import read_page_lines
@@ -16,7 +16,7 @@ _ARCHIVE = f"{TABLES['result_pages']}, capture_day date"
 def read_archive(spark: SparkSession, archive: str) -> DataFrame:
     """The archived pages. An archive that does not exist yet reads as empty."""
     if not Folder(spark, archive).exists():
-        return spark.createDataFrame([], _ARCHIVE).limit(0)
+        return empty_frame(spark, _ARCHIVE)
     return spark.read.schema(_ARCHIVE).parquet(archive)
 
 

@@ -25,7 +25,7 @@ from vacansift.sources.scratch import materialize, scratch_table
 # For each text field: its stored value, and what a collapsed `text` of the page would be stored as.
 _TEXT_FIELDS = {
     "title": ("known.title", clean_title(clean_title("text", "phrase"), "phrase")),
-    "date": ("known.date", parse_lenient_date("text")),
+    "date": ("known.date", f"IF(contains(text, string(year(known.date))), {parse_lenient_date('text')}, NULL)"),
     "business": ("known.business", "text"),
     "location_parts": ("known.location", "text"),
     "salary": ("known.salary", "text"),

@@ -85,7 +85,7 @@ def check_pages(pages: DataFrame, profiles: DataFrame, layout: Layout = JOB_CARD
 
 def for_several_sinks(checked: DataFrame) -> AbstractContextManager[DataFrame]:
     """Cache what the accepted and the rejected cards need, so that pages are parsed and cleaned once."""
-    return cached(derive(checked, raw="IF(stage IS NULL, NULL, raw)", site="struct(site.unwanted_text)"))
+    return cached(derive(checked.drop("href"), raw="IF(stage IS NULL, NULL, raw)", site="struct(site.unwanted_text)"))
 
 
 def _carried(checked: DataFrame) -> list[str]:

@@ -3,12 +3,17 @@
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vacansift.functions.syntax import struct_of
 
 
+def empty_frame(spark: SparkSession, schema: str) -> DataFrame:
+    """A frame with the DDL `schema` that the optimizer knows to be empty, so it costs no tasks."""
+    return spark.createDataFrame([], schema).limit(0)
+
+
 def derive(frame: DataFrame, /, **columns: str) -> DataFrame:
     """Add or replace columns, given as SQL expressions."""
     return frame.withColumns({name: F.expr(expression) for name, expression in columns.items()})

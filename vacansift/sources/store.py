@@ -13,7 +13,7 @@ from vacansift.operators.merge import (
     merge_by_key,
     whole_updates,
 )
-from vacansift.operators.relational import derive, latest_by_key
+from vacansift.operators.relational import derive, empty_frame, latest_by_key
 from vacansift.schemas import DOCUMENT_ORDER, POSTING
 from vacansift.sources.scratch import materialize
 from vacansift.sources.versioned import Table
@@ -37,7 +37,7 @@ class PostingStore:
 
     def dump_documents(self) -> DataFrame:
         """The store with the columns of `stored_postings`. Links without a `doc_id` first get a lasting one."""
-        dump_columns = self.table.spark.createDataFrame([], "doc_id bigint, review_note string").limit(0)
+        dump_columns = empty_frame(self.table.spark, "doc_id bigint, review_note string")
         rows = self.table.read().unionByName(dump_columns, allowMissingColumns=True)
         (highest,) = rows.selectExpr("coalesce(max(doc_id), 0)").first()
         numbered = derive(rows, doc_id=f"coalesce(doc_id, {highest + 1} + monotonically_increasing_id())")

@@ -13,7 +13,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from vacansift.operators.relational import derive
+from vacansift.operators.relational import derive, empty_frame
 from vacansift.sources.files import Folder
 
 # Matches the subfolders of all writes, for a stream that follows a table which is only appended to.
@@ -28,6 +28,8 @@ _OPTIONS = {
 # so the cost of rewriting stays proportional to what was appended, however large the table is.
 _COMPACT_AFTER_APPENDS = 10
 _COMPACT_AT_SHARE = 0.25
+# Beyond this many, listing the appends costs readers too much, however small they are.
+_MOST_APPENDS = 500
 
 
 @dataclass(frozen=True)
@@ -50,7 +52,7 @@ class Table:
 
     `fold` makes it a keyed table: it reduces the rows of several writes, which it can tell apart by
     `commit_no`, to the current rows. An upsert is then just an append of already folded rows, and
-    costs as much as its own rows rather than as much as the table.
+    costs as much as its own rows rather than as much as the table. A keyed table compacts itself.
     """
 
     def __init__(
@@ -110,7 +112,7 @@ class Table:
         if not live:
             if self._schema is None:
                 raise FileNotFoundError(f"no table has been written to {self.path}")
-            return self.spark.createDataFrame([], self._schema).limit(0)
+            return empty_frame(self.spark, self._schema)
         fields = {field["name"]: field for commit in live for field in commit.schema["fields"]}
         rows = self.spark.read.load(
             [f"{self.path}/{commit.folder}" for commit in live],
@@ -129,9 +131,7 @@ class Table:
     def append(self, rows: DataFrame, label: str | None = None, notes: Mapping | None = None) -> None:
         """Add `rows` to the table."""
         self._write(rows, False, label, dict(notes or {}))
-        base, *appends = self._live()
-        appended = sum(commit.size for commit in appends)
-        if self._fold and len(appends) >= _COMPACT_AFTER_APPENDS and appended >= _COMPACT_AT_SHARE * base.size:
+        if self._fold and _needs_compaction(*self._live()):
             self.compact()
 
     def compact(self) -> None:
@@ -155,5 +155,15 @@ class Table:
         self._commits_when_read = None
 
 
+def keep_all(rows: DataFrame) -> DataFrame:
+    """The `fold` of a table whose appends never share a key, which it needs only to be compacted."""
+    return rows
+
+
+def _needs_compaction(base: Commit, *appends: Commit) -> bool:
+    is_large = sum(commit.size for commit in appends) >= _COMPACT_AT_SHARE * base.size
+    return len(appends) >= (_COMPACT_AFTER_APPENDS if is_large else _MOST_APPENDS)
+
+
 def _commit_file(number: int) -> str:
     return f"_commits/{number:08d}.json"

@@ -10,7 +10,7 @@ from vacansift.operators.relational import aggregate, derive, latest_by_key
 from vacansift.session import configured
 from vacansift.sources.scratch import temporary_table
 from vacansift.sources.tables import read_input
-from vacansift.sources.versioned import Table
+from vacansift.sources.versioned import Table, keep_all
 from vacansift.streaming.runner import StreamRun
 
 _OUTCOMES = "site_id bigint, hour_start timestamp, saved bigint, broken bigint, invalid bigint, reject_share double"
@@ -54,7 +54,7 @@ def hourly_outcomes(spark: SparkSession, run: StreamRun, *, cards: str, profiles
 
 def signals_table(spark: SparkSession, path: str) -> Table:
     """The table that `completed_crawls` appends to."""
-    return Table(spark, path, _SIGNALS)
+    return Table(spark, path, _SIGNALS, fold=keep_all)
 
 
 def completed_crawls(

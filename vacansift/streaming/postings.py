@@ -13,7 +13,7 @@ from vacansift.schemas import CARD_KEY, CARD_ORDER, CONTENT_FIELDS, DOCUMENT_ORD
 from vacansift.sources.repeats import unseen_cards, without_known
 from vacansift.sources.scratch import temporary_table
 from vacansift.sources.tables import read_input
-from vacansift.sources.versioned import Table
+from vacansift.sources.versioned import Table, keep_all
 from vacansift.streaming.runner import StreamRun
 
 SPELL_GAP_DAYS = 10
@@ -27,7 +27,7 @@ def _sightings(spark: SparkSession, run: StreamRun, cards: str, profiles: str) -
 def announcements_table(spark: SparkSession, path: str) -> Table:
     """The table that `new_links` appends to."""
     schema = "job_link string, page_id bigint, card_pos int, title string, business string, captured_at timestamp"
-    return Table(spark, path, schema)
+    return Table(spark, path, schema, fold=keep_all)
 
 
 def new_links(
