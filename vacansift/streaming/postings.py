@@ -11,7 +11,7 @@ from vacansift.operators.cards import accepted_cards, check_cards
 from vacansift.operators.relational import aggregate, derive, latest_by_key
 from vacansift.schemas import CARD_KEY, CARD_ORDER, CONTENT_FIELDS, DOCUMENT_ORDER
 from vacansift.sources.repeats import unseen_cards, without_known
-from vacansift.sources.scratch import temporary_table
+from vacansift.sources.scratch import scratch_table, temporary_table
 from vacansift.sources.tables import read_input
 from vacansift.sources.versioned import Table, keep_all
 from vacansift.streaming.runner import StreamRun
@@ -35,7 +35,7 @@ def new_links(
 ) -> StreamingQuery:
     """Announce each link that the stored documents lack, once, when its first valid card arrives."""
     announced = announcements_table(spark, announcements)
-    stored = read_input(spark, documents, "stored_postings").select("job_link")
+    stored = scratch_table(read_input(spark, documents, "stored_postings").select("job_link").distinct())
     details = ("page_id", "card_pos", "title", "business", "captured_at")
 
     def write_batch(batch: DataFrame, label: str) -> None:
@@ -70,14 +70,15 @@ def store_changes(
     """
     table = _latest_sightings_table(spark, changes)
     content = struct_of(CONTENT_FIELDS)
-    stored = read_input(spark, documents, "stored_postings")
-    stored = stored.selectExpr("job_link", *DOCUMENT_ORDER, f"{content} AS old")
+    dump = read_input(spark, documents, "stored_postings").selectExpr("job_link", *DOCUMENT_ORDER, f"{content} AS old")
+    # Reduced once here, so that every batch joins one row per link on both sides.
+    latest = latest_by_key(dump, ["job_link"], DOCUMENT_ORDER)
+    stored = scratch_table(latest.selectExpr("job_link", "captured_at AS stored_at", "old"))
 
     def write_batch(batch: DataFrame, label: str) -> None:
         with temporary_table(latest_by_key(batch, ["job_link"], CARD_ORDER)) as seen:
-            current = latest_by_key(stored.join(seen, "job_link", "left_semi"), ["job_link"], DOCUMENT_ORDER)
-            pairs = seen.join(current.withColumnRenamed("captured_at", "stored_at"), "job_link")
-            compared = pairs.where("captured_at >= stored_at").selectExpr(
+            pairs = seen.join(stored, "job_link").where("captured_at >= stored_at")
+            compared = pairs.selectExpr(
                 "job_link",
                 f"{changed_fields('old', 'new', CONTENT_FIELDS)} AS changed",
                 "old.salary AS old_salary",
