@@ -5,7 +5,7 @@ from datetime import UTC, timedelta
 from math import ceil, floor
 
 from tests.support.tables import read_rows, rows_of, run_duckdb
-from vacansift.analytics import sketches
+from vacansift.analytics import quality, sketches
 from vacansift.plans import monitoring, postings
 from vacansift.plans.sql import duckdb_sql
 
@@ -43,7 +43,7 @@ def test_landing_delays(spark, data_dir):
 
 def test_frequent_links_are_found_in_a_long_tail(spark):
     href = "CASE WHEN id % 1000 = 0 THEN '' WHEN id % 1500 = 1 THEN 'rarer' ELSE string(id) END AS href"
-    assert sketches.frequent_links(spark.range(200_000).selectExpr(href)).collect() == [("", 200, 200_000)]
+    assert quality.frequent_links(spark.range(200_000).selectExpr(href)).collect() == [("", 200, 200_000)]
 
 
 def test_known_link_filter(spark, data_dir):

@@ -34,6 +34,7 @@ def never_accepted_links(checked: DataFrame, documents: DataFrame) -> DataFrame:
         codes=f"array_join(sort_array({codes}), ',')",
         kept="bool_or(errors IS NULL)",
     )
+    # As one condition this stays above the aggregate, so only the few lost links are checked.
     return links.where(f"IF(kept, false, {link_fault('job_link')} IS NULL)").drop("kept")
 
 
@@ -132,6 +133,13 @@ def discover_boilerplate(
     return common.select("site_id", "phrase", "titles", "share", "other_share")
 
 
+def frequent_links(cards: DataFrame, one_in: int = 1000) -> DataFrame:
+    """The raw links on at least one in `one_in` of the cards that have a link, with exact counts."""
+    counts = aggregate(cards.where("href IS NOT NULL"), ["href"], cards="count(*)")
+    total = cards.selectExpr("count(href)").scalar()
+    return counts.withColumn("total", total).where(f"cards * {one_in:d} >= total")
+
+
 def audit_store(documents: DataFrame) -> DataFrame:
     """The stored documents that break one of today's rules, with all their findings."""
     shared_links = aggregate(documents, ["job_link"], copies="count(*)").where("copies > 1")

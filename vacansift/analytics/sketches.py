@@ -1,4 +1,4 @@
-"""Answers from small summaries: distinct links, delays, flooding links and known links."""
+"""Answers from small summaries: distinct links, landing delays and known links."""
 
 from pyspark.sql import DataFrame
 
@@ -11,7 +11,7 @@ from vacansift.sources.versioned import Table
 # 2 ** 14 HyperLogLog registers: at most 16 KB per summary, with a standard error of 0.8%.
 _REGISTER_BITS = 14
 # Percentiles are off by at most one part in this many of the ranks.
-_RANK_ACCURACY = 10_000
+_RANK_ACCURACY = 2_000
 
 
 def daily_link_sketches(sightings: DataFrame) -> DataFrame:
@@ -50,20 +50,6 @@ def landing_delays(cards: DataFrame, pages: DataFrame, percents: tuple[int, ...]
     return listed.select("site_id", "percent", "snapshots", "delay_seconds")
 
 
-def frequent_links(cards: DataFrame, one_in: int = 1000) -> DataFrame:
-    """The raw links on at least one in `one_in` cards, with exact counts.
-
-    A first pass keeps a fixed number of counters per task, which cannot miss such a link. The
-    second counts only those candidates, so the long tail of links is never shuffled.
-    """
-    links = cards.where("href IS NOT NULL").select("href")
-    suspects = links.selectExpr("xxhash64(href) AS key").freqItems(["key"], 0.5 / one_in).first()[0]
-    is_suspect = f"xxhash64(href) IN ({', '.join(map(str, suspects)) or 'NULL'})"
-    counts = aggregate(derive(links, href=f"IF({is_suspect}, href, NULL)"), ["href"], cards="count(*)")
-    counted = counts.withColumn("total", counts.selectExpr("sum(cards)").scalar())
-    return counted.where(f"IF(cards * {one_in:d} >= total, href IS NOT NULL, false)")
-
-
 def write_link_filter(documents: DataFrame, path: str) -> None:
     """Write a Bloom filter of the stored links, of about three bytes per document."""
     blocks = blocks_for(documents.count())

@@ -100,7 +100,7 @@ def approx_landing_delays(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def frequent_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sponsored and placeholder links that stand on at least one card in a thousand."""
-    return sketches.frequent_links(load(spark, data_dir, "raw_cards"))
+    return quality.frequent_links(load(spark, data_dir, "raw_cards"))
 
 
 def known_link_filter(spark: SparkSession, data_dir: str) -> DataFrame:
