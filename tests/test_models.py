@@ -77,9 +77,9 @@ class TestPay:
 
 
 class TestPairs:
-    def test_held_out_accuracy_is_untouched_by_sides_and_held_out_labels(self, spark, sample_dir, tmp_path):
+    def test_held_out_accuracy_is_untouched_by_ids_sides_and_held_out_labels(self, spark, sample_dir, tmp_path):
         stored, labels = documents(spark, sample_dir), load(spark, sample_dir, "pair_labels")
-        swapped = derive(labels, left_doc_id="right_doc_id", right_doc_id="left_doc_id")
+        swapped = derive(labels, pair_id="-pair_id", left_doc_id="right_doc_id", right_doc_id="left_doc_id")
         falsified = derive(swapped, same_vacancy="IF(held_out, NOT same_vacancy, same_vacancy)")
 
         result = pairs.match_posting_pairs(stored, labels, f"{tmp_path}/plain")
@@ -88,7 +88,7 @@ class TestPairs:
         predicted = {row.pair_id: row.predicted for row in result.predictions.collect()}
         assert mean(predicted[row.pair_id] == row.same_vacancy for row in labels.where("held_out").collect()) >= 0.88
         assert min(result.metrics["precision"], result.metrics["recall"]) >= 0.85
-        assert_same_rows(altered.predictions, result.predictions)
+        assert_same_rows(derive(altered.predictions, pair_id="-pair_id"), result.predictions)
 
     @pytest.mark.parametrize(("held_out", "same", "score"), [(True, False, 1), (False, False, 0), (False, True, 1)])
     def test_scores_with_no_or_one_training_pair(self, spark, tmp_path, held_out, same, score):

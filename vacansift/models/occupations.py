@@ -38,8 +38,9 @@ def _pipeline() -> Pipeline:
 
 def predict(model: PipelineModel, documents: DataFrame) -> DataFrame:
     """The likeliest `occupation` of every document, and its probability as `confidence`."""
-    scored = model.stages[2].transform(model.stages[1].transform(_with_terms(documents)))
-    names = IndexToString(inputCol="prediction", outputCol="occupation", labels=model.stages[0].labels)
+    indexer, hashing, classifier = model.stages
+    scored = classifier.transform(hashing.transform(_with_terms(documents)))
+    names = IndexToString(inputCol="prediction", outputCol="occupation", labels=indexer.labels)
     confidence = F.array_max(vector_to_array(F.col("probability"))).alias("confidence")
     return names.transform(scored).select("doc_id", "occupation", confidence)
 

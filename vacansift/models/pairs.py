@@ -12,7 +12,7 @@ from vacansift.functions.places import UNSPECIFIED
 from vacansift.functions.text import fold, jaccard, padded_trigrams, words
 from vacansift.models.training import Evaluated, fit_and_save, report
 from vacansift.operators.joins import lookup, spread
-from vacansift.operators.relational import derive
+from vacansift.operators.relational import aggregate, derive
 from vacansift.sources.scratch import materialize
 
 _COMPARED = ("title", "date", "business", "location", "salary", "source")
@@ -27,7 +27,7 @@ _FEATURES = {
     "employer_similarity": jaccard("a.employer", "b.employer"),
     "same_place": "int(a.place = b.place)",
     "days_apart": "abs(datediff(a.date, b.date))",
-    "pay_gap": "nanvl(abs(ln(a.annual) - ln(b.annual)), NULL)",
+    "pay_gap": "abs(ln(a.annual) - ln(b.annual))",
     "same_salary_text": "int(a.salary = b.salary)",
     "same_source": "int(a.source = b.source)",
 }
@@ -59,6 +59,17 @@ def compare_pairs(pairs: DataFrame, documents: DataFrame) -> DataFrame:
     return derive(compared, **features).drop("a", "b").withColumn("features", array_to_vector(F.array(*features)))
 
 
+def _train(training: DataFrame, folder: str) -> PipelineModel:
+    """Fit on the distinct examples, weighted and arranged by content, so that ids cannot reach the trees."""
+    example = [*_FEATURES, "label"]
+    labelled = derive(training, label="double(same_vacancy)")
+    examples = aggregate(labelled, example, features="first(features)", weight="count(*)")
+    forest = RandomForestClassifier(
+        numTrees=20, maxDepth=7, minWeightFractionPerNode=0.002, weightCol="weight", bootstrap=False, seed=1
+    )
+    return fit_and_save(Pipeline(stages=[forest]), materialize(examples.sortWithinPartitions(example)), folder)
+
+
 def score(model: PipelineModel, compared: DataFrame) -> DataFrame:
     """Add `score`, the belief that a pair from `compare_pairs` is one vacancy."""
     belief = F.coalesce(F.get(vector_to_array(F.col("probability")), 1), F.lit(0.0))
@@ -71,13 +82,11 @@ def match_posting_pairs(documents: DataFrame, labels: DataFrame, folder: str) ->
     Without any training pair, the score is just how alike titles and employers are.
     """
     compared = materialize(compare_pairs(labels, documents))
-    training = compared.where("NOT held_out").selectExpr("features", "double(same_vacancy) AS label")
+    training = compared.where("NOT held_out")
     if training.isEmpty():
         scored = derive(compared, score="greatest(title_similarity, 0) * greatest(employer_similarity, 0)")
     else:
-        # Without bootstrapping, the trees do not depend on the order of the rows.
-        forest = RandomForestClassifier(numTrees=20, maxDepth=7, minInstancesPerNode=3, bootstrap=False, seed=1)
-        scored = score(fit_and_save(Pipeline(stages=[forest]), training, folder), compared)
+        scored = score(_train(training, folder), compared)
 
     judged = derive(scored, predicted="score >= 0.5")
     found = "count_if(predicted AND same_vacancy)"

@@ -24,6 +24,13 @@ from vacansift.sources.scratch import materialize
 _IMPLAUSIBLE_FACTOR = 4
 _LARGEST_FIGURE = 1e15
 
+# A title word, place or employer gets a weight if this share of the postings has it. Up to this
+# many terms, Spark solves the regression exactly and in one pass.
+_MIN_SHARE = 0.0005
+_TERMS = 4096
+# The ridge penalty is fixed in total, so it steadies rare terms and fades as the data grows.
+_PENALTY = 0.2
+
 
 def _with_terms(postings: DataFrame) -> DataFrame:
     place = f"coalesce({region(collapse('location'))}, {fold('location')}, '')"
@@ -32,11 +39,11 @@ def _with_terms(postings: DataFrame) -> DataFrame:
     return derive(postings, terms=f"concat({title}, array('place:' || {place}, 'employer:' || {employer}))")
 
 
-def _pipeline(training_rows: int, vocabulary: int) -> Pipeline:
+def _pipeline(training_rows: int) -> Pipeline:
     return Pipeline(
         stages=[
-            CountVectorizer(inputCol="terms", outputCol="features", vocabSize=vocabulary, binary=True),
-            LinearRegression(regParam=0.2 / training_rows, standardization=False),
+            CountVectorizer(inputCol="terms", outputCol="features", vocabSize=_TERMS, minDF=_MIN_SHARE, binary=True),
+            LinearRegression(regParam=_PENALTY / training_rows, standardization=False),
         ]
     )
 
@@ -46,11 +53,10 @@ def predict(model: PipelineModel, postings: DataFrame) -> DataFrame:
     return model.transform(_with_terms(postings)).selectExpr(*postings.columns, "exp(prediction) AS estimate")
 
 
-def estimate_pay(documents: DataFrame, test_from: date, folder: str, vocabulary: int = 512) -> Evaluated:
+def estimate_pay(documents: DataFrame, test_from: date, folder: str) -> Evaluated:
     """Learn from priced postings dated before `test_from`, save the model, and estimate every posting.
 
-    `role` tells whether a posting was used to 'train', to 'test', or is 'unpriced'. The model
-    weighs the `vocabulary` commonest title words, places and employers.
+    `role` tells whether a posting was used to 'train', to 'test', or is 'unpriced'.
     """
     role = f"""CASE WHEN coalesce(annual, 0) = 0 THEN 'unpriced'
         WHEN date < DATE '{test_from:%Y-%m-%d}' THEN 'train' ELSE 'test' END"""
@@ -64,7 +70,7 @@ def estimate_pay(documents: DataFrame, test_from: date, folder: str, vocabulary:
         return Evaluated(postings.selectExpr("job_link", "role", "stated", "double(NULL) AS estimate"), {})
 
     plausible = training.where(f"abs(label - {typical}D) <= {log(_IMPLAUSIBLE_FACTOR)}D")
-    model = fit_and_save(_pipeline(rows, vocabulary), _with_terms(plausible), folder)
+    model = fit_and_save(_pipeline(rows), _with_terms(plausible), folder)
     estimates = predict(model, postings).select("job_link", "role", "stated", "estimate")
     metrics = report(
         estimates.where("role = 'test'"),
