@@ -4,12 +4,13 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType, VariantType
 
 from vacansift.operators.relational import aggregate, derive
 from vacansift.session import broadcast_bytes, rows_per_task
 
-# Only so many of the heaviest keys are salted; every other key holds under 0.01% of the rows.
-_SALTED_KEYS = 10_000
+# Keys are hashed to so many slots, which bounds the table that tells how far each key is split.
+_KEY_SLOTS = 1 << 20
 _TWO_FILE_SPLITS = 8 << 20
 _SPREAD_TASKS = 32
 
@@ -41,20 +42,27 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
 
 
 def salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], max_rows: int, how: str = "inner") -> DataFrame:
-    """Shuffle join that spreads each heavy key of `rows` over one task for every `max_rows` of its rows.
+    """Shuffle join that spreads every heavy key of `rows` over one task for every `max_rows` of its rows.
 
-    Only the table rows of heavy keys are replicated. Finding them takes one more pass over the
-    key columns of `rows`. The salt is the number of the task that holds the row, which a retry
-    reproduces and which separates even identical rows.
+    Only the table rows of heavy keys, and of the few keys that share a slot with one, are replicated.
+    Finding them takes one more pass over the key columns of `rows`. The salt comes from the row's
+    values and the number of the task that holds it, both of which a retry reproduces.
     """
     key_hash = f"xxhash64({', '.join(keys)})"
     counts = aggregate(derive(rows, _key=key_hash), ["_key"], _rows="count(*)")
-    heavy = counts.where(f"_rows > {max_rows:d}").orderBy(F.desc("_rows"), "_key").limit(_SALTED_KEYS)
-    ways = F.broadcast(heavy.selectExpr("_key", f"int(ceil(_rows / {max_rows:d})) AS _ways"))
+    heavy = derive(counts.where(f"_rows > {max_rows:d}"), _slot=f"pmod(_key, {_KEY_SLOTS})")
+    ways = F.broadcast(aggregate(heavy, ["_slot"], _ways=f"int(ceil(max(_rows) / {max_rows:d}))"))
 
     def salted(side: DataFrame, salt: str) -> DataFrame:
-        return derive(derive(side, _key=key_hash).join(ways, "_key", "left"), _salt=salt).drop("_key", "_ways")
+        slotted = derive(side, _slot=f"pmod({key_hash}, {_KEY_SLOTS})")
+        return derive(slotted.join(ways, "_slot", "left"), _salt=salt).drop("_slot", "_ways")
 
-    left = salted(rows, "pmod(spark_partition_id(), coalesce(_ways, 1))")
+    row_hash = f"xxhash64({', '.join(['spark_partition_id()', *_scalar_columns(rows)])})"
+    left = salted(rows, f"IF(_ways IS NULL, 0, int(pmod({row_hash}, _ways)))")
     right = salted(table, "explode(sequence(0, coalesce(_ways, 1) - 1))")
     return left.join(right, [*keys, "_salt"], how).drop("_salt")
+
+
+def _scalar_columns(frame: DataFrame) -> list[str]:
+    scalars = [field for field in frame.schema if isinstance(field.dataType, AtomicType)]
+    return [f"`{field.name}`" for field in scalars if not isinstance(field.dataType, VariantType)]
