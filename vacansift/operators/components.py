@@ -47,7 +47,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     filed = edges.where("a != b").selectExpr(f"IF({forward}, a, b) AS a", f"IF({forward}, b, a) AS b")
     filed = materialize(filed.distinct())
     tasks = max(1, ceil(filed.count() / rows_per_task(edges.sparkSession)))
-    local = filed.repartitionByRange(tasks, "a", "b").mapInArrow(_local_components, "node bigint, component bigint")
+    dealt = filed.repartitionByRange(tasks, "a", "b") if tasks > 1 else filed.coalesce(1)
+    local = dealt.mapInArrow(_local_components, "node bigint, component bigint")
     if tasks == 1:
         return scratch_table(local)
 
