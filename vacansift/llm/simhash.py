@@ -14,7 +14,7 @@ BITS = 64
 
 _TERMS = r"array_distinct(split(lower(text), r'[\s.,;:!?]+'))"
 # Long words are rare words, so length stands in for a frequency that would change with the corpus.
-_WEIGHT = "least(length(_term), 12)"
+_WEIGHT = "least(coalesce(length(_term), 0), 12L)"
 _TILE_FINGERPRINTS = 512
 
 
@@ -30,7 +30,7 @@ def fingerprint_texts(texts: DataFrame) -> DataFrame:
     keys = carried.frame.columns
     terms = derive(carried.frame, _terms=_TERMS, text="xxhash64(text)")
     terms = terms.selectExpr(*keys, "posexplode_outer(_terms) AS (_position, _term)")
-    votes = derive(terms, _hash="xxhash64(_term)", _weight=f"coalesce(bigint({_WEIGHT}), 0L)")
+    votes = derive(terms, _hash="xxhash64(_term)", _weight=_WEIGHT)
     tallies = {f"_bit_{bit}": f"sum((shiftright(_hash, {bit}) & 1) * _weight)" for bit in range(BITS)}
     counted = aggregate(votes, keys, _rows="count_if(coalesce(_position, 0) = 0)", _total="sum(_weight)", **tallies)
     bits = ", ".join(f"IF(2 * _bit_{bit} > _total, shiftleft(1L, {bit}), 0L)" for bit in range(BITS))
