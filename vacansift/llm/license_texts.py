@@ -166,7 +166,8 @@ def license_texts() -> Iterator[tuple[str, str]]:
     for identifier, names in _names():
         yield identifier, f"SPDX-License-Identifier: {identifier}"
         for name in (identifier, f"{identifier} License", *names):
-            for article in ("", "a", "the"):
+            # Not 'a' before every name: without its spaces, 'a GPL' would read as 'AGPL'.
+            for article in ("", "the", "a") if identifier.startswith("CC") else ("", "the"):
                 yield from ((identifier, f"{opening} {article} {name}.") for opening in _OPENINGS)
                 if identifier in WORDINGS:
                     yield identifier, f"{article} {name}\n{WORDINGS[identifier]}"
