@@ -4,7 +4,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from vacansift.operators.joins import lookup
 from vacansift.operators.relational import aggregate, derive
 from vacansift.session import rows_per_task
 from vacansift.sources.scratch import scratch_table
@@ -28,6 +27,7 @@ def running_totals(rows: DataFrame, group: str, order: Sequence[str], group_rows
 
     totals = aggregate(sliced, [group, "_slice"], **{name: f"sum({value})" for name, value in values.items()})
     starts = scratch_table(derive(totals, **{name: earlier(name, group, "_slice") for name in values}))
-    within = {name: earlier(value, f"{group}, _slice", ", ".join(order)) for name, value in values.items()}
-    ranked = lookup(derive(sliced, **{f"_{name}": total for name, total in within.items()}), starts, [group, "_slice"])
-    return derive(ranked, **{name: f"{name} + _{name}" for name in values}).select(*rows.columns, *values)
+    local = {f"_local_{name}": earlier(value, f"{group}, _slice", ", ".join(order)) for name, value in values.items()}
+    # The window has partitioned the rows by slice, so the join does not move them again.
+    ranked = derive(sliced, **local).join(starts, [group, "_slice"])
+    return derive(ranked, **{name: f"{name} + _local_{name}" for name in values}).select(*rows.columns, *values)
