@@ -11,6 +11,8 @@ from pathlib import Path
 from random import Random
 
 from tests.support.tables import BASE_URL, PROFILE, at, card_markup, write_table
+from vacansift.layouts import JOB_CARD
+from vacansift.operators.site_layouts import SELECTOR_COLUMNS
 from vacansift.schemas import REQUIRED_FIELDS
 
 TITLES = [
@@ -203,6 +205,23 @@ def _articles() -> list[dict]:
     return [{"page_id": page_id, "url": "/", "html": html} for page_id, html in enumerate(bodies * 2)]
 
 
+def _layouts() -> list[dict]:
+    selectors = {"container": JOB_CARD.container} | {name: field.selector for name, field in JOB_CARD.fields.items()}
+    usual = {SELECTOR_COLUMNS[name]: selector for name, selector in selectors.items()}
+    changes = [
+        (1, 3, {}),
+        (1, 20, {"card_selector": "article > a"}),
+        (1, 20, {"title_selector": "li.business", "salary_selector": None}),
+        (2, -9, {"salary_selector": ".salary", "location_selector": "article li.location"}),
+        (3, -9, {}),
+        (3, 30, {"card_selector": "article "}),
+    ]
+    return [
+        usual | {"layout_id": layout_id, "site_id": site_id, "valid_from": at(days=day)} | changed
+        for layout_id, (site_id, day, changed) in enumerate(changes)
+    ]
+
+
 def write_awkward_tables(folder: Path, seed: int = 7) -> str:
     random = Random(seed)
 
@@ -239,6 +258,7 @@ def write_awkward_tables(folder: Path, seed: int = 7) -> str:
         ],
         "pages": _articles(),
     }
+    tables |= {"layout_pages": tables["result_pages"], "site_layouts": _layouts()}
     for name, rows in tables.items():
         write_table(folder, name, rows)
     return str(folder)

@@ -1,7 +1,9 @@
 """Slow, plain versions of what SQL cannot state, built on the standard library."""
 
 import json
+import re
 from collections.abc import Callable, Iterator
+from dataclasses import replace
 from datetime import datetime
 from html.parser import HTMLParser
 from itertools import combinations
@@ -9,6 +11,7 @@ from urllib.parse import urljoin
 
 from tests.support.tables import arrow_table, assert_same_rows, read_rows, run_duckdb
 from vacansift.layouts import JOB_CARD, Field, Layout
+from vacansift.operators.site_layouts import SELECTOR_COLUMNS
 from vacansift.plans.sql import duckdb_sql
 from vacansift.schemas import POSTING_FIELDS
 
@@ -40,11 +43,13 @@ class _Outline(HTMLParser):
             self.texts.append((list(self.open), data))
 
 
-def _ends_in(chain: list[dict], selector: str) -> bool:
+def _ends_in(chain: list[dict], selector: str | None) -> bool:
     def fits(element: dict, step: str) -> bool:
         tag, *classes = step.split(".")
         return tag in ("", element["tag"]) and set(classes) <= set(element["attributes"].get("class", "").split())
 
+    if not chain or selector is None:
+        return False
     *outer, last = selector.split()
     ancestors = iter(chain[:-1])
     return fits(chain[-1], last) and all(any(fits(element, step) for element in ancestors) for step in outer)
@@ -72,7 +77,7 @@ def _field_value(field: Field, elements: list, texts: list):
 def records(html: str | None, layout: Layout) -> Iterator[dict]:
     outline = _Outline(html or "")
     for container in (chain for chain in outline.elements if _ends_in(chain, layout.container)):
-        depth = len(container) - 1
+        depth = len(container) - (not layout.inside_only)
         inside = [chain[depth:] for chain in outline.elements if _is_inside(chain, container)]
         texts = [(chain[depth:], text) for chain, text in outline.texts if _is_inside(chain, container)]
         yield {name: _field_value(field, inside, texts) for name, field in layout.fields.items()}
@@ -91,6 +96,22 @@ def page_cards(data_dir: str, layout: Layout = JOB_CARD) -> list[dict]:
     ]
 
 
+def site_layout_cards(data_dir: str) -> Iterator[dict]:
+    """The cards of the distinct layout pages, each read with the layout of its site and time."""
+    layouts = sorted(read_rows(data_dir, "site_layouts"), key=lambda row: (row["valid_from"], row["layout_id"]))
+    for page in {page["page_id"]: page for page in read_rows(data_dir, "layout_pages")}.values():
+        own = [row for row in layouts if row["site_id"] == page["site_id"] and row["valid_from"] <= page["captured_at"]]
+        for row in own[-1:]:
+            usable = {
+                name: row[column]
+                for name, column in SELECTOR_COLUMNS.items()
+                if all(re.fullmatch(r"[a-z]\w*(\.[\w-]+)*", step) for step in (row[column] or "").split(" "))
+            }
+            fields = {name: replace(field, selector=usable.get(name)) for name, field in JOB_CARD.fields.items()}
+            for position, card in enumerate(records(page["html"], Layout(usable.get("container"), fields, True))):
+                yield page | card | {"card_pos": position, "layout_id": row["layout_id"]}
+
+
 def sql_on_pages(data_dir: str, name: str) -> list[dict]:
     """A statement about `raw_cards`, run on the cards of the result pages instead."""
     return run_duckdb(data_dir, duckdb_sql(name), raw_cards=arrow_table("raw_cards", page_cards(data_dir)))

@@ -3,9 +3,9 @@ import pytest
 
 from tests.support import brute_force
 from tests.support.examples import draw, made_of
-from tests.support.tables import assert_same_rows, rows_of
+from tests.support.tables import assert_same_rows, card, frame, page, rows_of
 from vacansift.layouts import Layout, all_text, attribute, first_text, joined_text, nested_text
-from vacansift.operators.extraction import extract_records
+from vacansift.operators.extraction import extract_cards, extract_records
 
 LAYOUT = Layout(
     container="div.job",
@@ -83,7 +83,7 @@ def test_damaged_pages_never_fail_the_job(spark):
     damage = "IF(id = 0, CAST(X'FF' AS string), concat('&#', repeat('9', 5000), ';'))"
     pages = spark.range(2).selectExpr("id", f"concat('<div class=job><li>a', {damage}) AS html")
     records = extract_records(pages, LAYOUT, mark_bad_pages=True).orderBy("id").select("position", "all")
-    assert records.collect() == [(0, ["a\N{REPLACEMENT CHARACTER}"]), (None, None)]
+    assert records.collect() == [(0, ["a\N{REPLACEMENT CHARACTER}"])] * 2
 
 
 def test_layouts_can_be_read_from_json():
@@ -94,3 +94,15 @@ def test_layouts_can_be_read_from_json():
 def test_unsupported_selectors_are_refused_before_any_job(spark):
     with pytest.raises(ValueError, match="unsupported selector"):
         extract(spark, [], Layout("ul > li", {}))
+
+
+def test_an_endless_character_reference_costs_no_card(spark):
+    # Deliberately corrupted markup: Python refuses to read numbers of so many digits.
+    huge, padded = f"&#{'9' * 5000};", f"&#{'0' * 5000}65;"
+    html = page(1, card(), card(title="TITLE", href="/HREF"), card())["html"]
+    html = html.replace("TITLE", f"a{huge}{padded}b").replace("HREF", f"{huge}{padded}")
+
+    cards = extract_cards(frame(spark, "result_pages", [page(1, html=html)])).orderBy("card_pos").collect()
+
+    damaged = "a\N{REPLACEMENT CHARACTER}Ab", "/\N{REPLACEMENT CHARACTER}A"
+    assert [(found.title, found.href) for found in cards] == [("cook", "/p/1"), damaged, ("cook", "/p/1")]

@@ -21,8 +21,10 @@ def is_selector_name(name: str) -> bool:
     return _NAME.fullmatch(name) is not None
 
 
-def selector_steps(selector: str) -> list[Step]:
-    """The tag name (empty for any) and the classes of each step."""
+def selector_steps(selector: str | None) -> list[Step]:
+    """The tag name (empty for any) and the classes of each step. None asks for a tag that no element has."""
+    if selector is None:
+        return [("/", frozenset())]
     steps = [_STEP.fullmatch(step) for step in selector.split()]
     if not steps or not all(steps):
         raise ValueError(f"unsupported selector {selector!r}: use tag names, classes and descendant steps")
@@ -33,7 +35,7 @@ def selector_steps(selector: str) -> list[Step]:
 class Field:
     """What to take from the elements that match a selector. Build one with the functions below."""
 
-    selector: str
+    selector: str | None
     attribute: str | None = None
     nested: bool = False
     many: bool = False
@@ -75,10 +77,14 @@ def attribute(selector: str, name: str) -> Field:
 
 @dataclass(frozen=True)
 class Layout:
-    """The selector of the elements that hold one record each, and the fields found inside them."""
+    """The selector of the elements that hold one record each, and the fields found inside them.
+
+    The first step of a field's selector may also match the container itself, unless `inside_only` is set.
+    """
 
     container: str
     fields: Mapping[str, Field]
+    inside_only: bool = False
 
     @classmethod
     def from_json(cls, text: str) -> Self:

@@ -5,13 +5,12 @@ On a result page, the blocks are the job cards and perhaps a menu.
 """
 
 from collections import defaultdict
-from html import unescape
 
 from pyspark.sql import DataFrame
 
 from vacansift.layouts import is_selector_name
 from vacansift.operators.extraction import explode_pages
-from vacansift.operators.markup import CLOSE, OPEN, class_tokens, read_attributes, read_tag, tokens
+from vacansift.operators.markup import CLOSE, OPEN, class_tokens, decode_text, read_attributes, read_tag, tokens
 
 _MIN_TEXTS = 3
 _BLOCK = (
@@ -56,7 +55,7 @@ def _outline(html: str) -> tuple[list[_Element], list[tuple[_Element, str]]]:
             while path.pop().name != name:
                 pass
         if text:
-            nodes.append((path[-1], unescape(text)))
+            nodes.append((path[-1], decode_text(text)))
             path[-1].texts += not text.isspace()
     return elements, nodes
 

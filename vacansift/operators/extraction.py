@@ -15,39 +15,39 @@ _PAGES_PER_BATCH = 256
 
 def explode_pages(
     pages: DataFrame,
-    read_page: Callable[[str], Sequence[Sequence]],
+    read_page: Callable[..., Sequence[Sequence] | None],
     schema: str,
     *,
     mark_bad_pages: bool = False,
+    arguments: Sequence[str] = (),
 ) -> DataFrame:
     """One row per row that `read_page` finds in `html`, after the page's other columns.
 
     `schema` is the DDL of the row's position in its page, from 0, followed by its values. With
-    `mark_bad_pages`, a page that is null or cannot be read gives one row in which all of these are
-    null. Spark cannot prune or filter through this step, so narrow `pages` beforehand.
+    `mark_bad_pages`, a page that is null, or for which `read_page` returns None, gives one row in which
+    all of these are null. The `arguments` columns go to `read_page` as well, and not into the rows.
+    Spark cannot prune or filter through this step, so narrow `pages` beforehand.
     """
-    carried = [field for field in pages.schema if field.name != "html"]
+    inputs = ["html", *arguments]
+    carried = [field for field in pages.schema if field.name not in inputs]
     added = StructType.fromDDL(schema).fields
     names = [field.name for field in carried + added]
     types = [to_arrow_type(field.dataType) for field in added]
     bad_page = [[None] * len(types)] if mark_bad_pages else []
 
-    def rows_of(html: bytes | None) -> list:
-        try:
-            found = None if html is None else read_page(html.decode(errors="replace"))
-        except ValueError:
-            found = None
+    def rows_of(html: bytes | None, *values) -> list:
+        found = None if html is None else read_page(html.decode(errors="replace"), *values)
         return bad_page if found is None else [(position, *row) for position, row in enumerate(found)]
 
     def explode(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         owners, rows = [], []
-        for owner, html in enumerate(batch["html"].cast(pa.large_binary()).to_pylist()):
-            found = rows_of(html)
+        given = [batch["html"].cast(pa.large_binary()), *(batch[name] for name in arguments)]
+        for owner, found in enumerate(map(rows_of, *(column.to_pylist() for column in given))):
             owners += [owner] * len(found)
             rows += found
         if rows:
             columns = map(pa.array, zip(*rows, strict=True), types)
-            yield pa.record_batch([*batch.drop_columns("html").take(owners).columns, *columns], names=names)
+            yield pa.record_batch([*batch.drop_columns(inputs).take(owners).columns, *columns], names=names)
 
     def explode_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -57,13 +57,17 @@ def explode_pages(
     return pages.mapInArrow(explode_all, StructType(carried + added))
 
 
+def record_schema(layout: Layout, position: str) -> str:
+    """The DDL of a record's position and of the fields of a layout."""
+    columns = [f"`{name}` {'array<string>' if field.many else 'string'}" for name, field in layout.fields.items()]
+    return ", ".join([f"`{position}` int", *columns])
+
+
 def extract_records(
     pages: DataFrame, layout: Layout, position: str = "position", *, mark_bad_pages: bool = False
 ) -> DataFrame:
     """One row per container of `layout`, with one column per field. Nothing is trimmed."""
-    columns = [f"`{name}` {'array<string>' if field.many else 'string'}" for name, field in layout.fields.items()]
-    schema = ", ".join([f"`{position}` int", *columns])
-    return explode_pages(pages, RecordReader(layout), schema, mark_bad_pages=mark_bad_pages)
+    return explode_pages(pages, RecordReader(layout), record_schema(layout, position), mark_bad_pages=mark_bad_pages)
 
 
 def extract_cards(pages: DataFrame, layout: Layout = JOB_CARD, *, mark_bad_pages: bool = False) -> DataFrame:

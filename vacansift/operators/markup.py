@@ -33,6 +33,13 @@ _ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?"
 _SELF_CLOSING = re.compile(r"""(?:^|[\s"'])/\Z""", re.ASCII)
 _CLASS_TOKEN = re.compile(r"[^ \t\n\f\r]+")
 _ENTITY = re.compile(r"&(#\w+;?|\w++;|\w++(?!=))", re.ASCII)
+# Eight digits without leading zeros are beyond Unicode already, so any further ones change nothing.
+_LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
+
+
+def decode_text(text: str) -> str:
+    """Resolve character references. One beyond Unicode gives U+FFFD, however many digits it has."""
+    return unescape(_LONG_REFERENCE.sub(r"&#\1", text)) if "&" in text else text
 
 
 def tokens(html: str) -> Iterator[tuple[str, str]]:
@@ -57,7 +64,7 @@ def read_tag(markup: str) -> tuple[int, str, str]:
 
 def _decode_entity(entity: re.Match) -> str:
     # In a link, '&copy=1' and '&region' are parameters, not a copyright sign and '®ion'.
-    return unescape(entity[0]) if entity[1] in html5 or entity[1][0] == "#" else entity[0]
+    return decode_text(entity[0]) if entity[1] in html5 or entity[1][0] == "#" else entity[0]
 
 
 def read_attributes(text: str) -> dict[str, str]:

@@ -1,10 +1,9 @@
 """Match a layout's selectors against one page, in a single pass. A per-page helper of `extraction`."""
 
 import re
-from html import unescape
 
 from vacansift.layouts import Layout, selector_steps
-from vacansift.operators.markup import CLOSE, OPEN, class_tokens, read_attributes, read_tag, tokens
+from vacansift.operators.markup import CLOSE, OPEN, class_tokens, decode_text, read_attributes, read_tag, tokens
 
 _REMEMBERED_CHARACTERS = 4 << 20
 
@@ -30,6 +29,7 @@ class _Selectors:
 
         self.page_scope: Scope = (None, first_bits[0], 0)
         self._container = last_bits[0]
+        self._inside_only = layout.inside_only
 
         self._field_starts = sum(first_bits[1:])
         self._fields = dict(zip(last_bits[1:], layout.fields.values(), strict=True))
@@ -63,7 +63,7 @@ class _Selectors:
             if hits & self._container:
                 records.append([])
                 record_scope = (records[-1], self._field_starts, 0)
-                inner += self.enter((record_scope,), matched, values, records)
+                inner += self.enter((record_scope,), 0 if self._inside_only else matched, values, records)
         return inner
 
     def row(self, found: list) -> list:
@@ -124,6 +124,6 @@ class RecordReader:
             if text:
                 for found, _, taking in scopes[-1]:
                     if taking:
-                        found.append((taking, unescape(text)))
+                        found.append((taking, decode_text(text)))
         ends_cleanly = markup == "!" and len(scopes[-1]) == 1
         return list(map(selectors.row, records)), (tuple(names), tuple(scopes)) if ends_cleanly else None

@@ -44,6 +44,14 @@ TABLES = {
     "stored_postings": f"{POSTING}, review_note string, doc_id bigint",
     "occupation_labels": "doc_id bigint, occupation string, held_out boolean",
     "pair_labels": ("pair_id bigint, left_doc_id bigint, right_doc_id bigint, same_vacancy boolean, held_out boolean"),
+    "site_layouts": (
+        "layout_id bigint, site_id bigint, valid_from timestamp, card_selector string, title_selector string, "
+        "date_selector string, business_selector string, location_selector string, salary_selector string, "
+        "link_selector string"
+    ),
+    "layout_pages": (
+        "page_id bigint, site_id bigint, captured_at timestamp, landed_at timestamp, url string, html string"
+    ),
     "pages": "page_id bigint, url string, html string",
 }
 

@@ -6,7 +6,13 @@ from vacansift.operators.joins import spread
 from vacansift.schemas import TABLES, check_schema
 
 # The tables whose rows are costly to process, and a column that spreads each evenly.
-_SPREAD_BY = {"result_pages": "page_id", "raw_cards": "page_id", "queued_items": "item_id", "pages": "page_id"}
+_SPREAD_BY = {
+    "result_pages": "page_id",
+    "layout_pages": "page_id",
+    "pages": "page_id",
+    "raw_cards": "page_id",
+    "queued_items": "item_id",
+}
 
 
 def read_input(spark: SparkSession, path: str, table: str, *, verify: bool = True) -> DataFrame:
