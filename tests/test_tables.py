@@ -12,7 +12,7 @@ from vacansift.operators.relational import aggregate, derive
 from vacansift.sources.files import Folder
 from vacansift.sources.scratch import scratch_folder, shared_folder, temporary_table
 from vacansift.sources.store import PostingStore
-from vacansift.sources.versioned import Table
+from vacansift.sources.versioned import Table, batch_label
 
 
 def ids(rows) -> list[int]:
@@ -77,6 +77,24 @@ def test_a_keyed_table_compacts_itself(spark, tmp_path):
     assert table.has("batch-0")
 
 
+def test_opening_a_table_reads_only_the_commits_since_its_last_rewrite(spark, tmp_path, monkeypatch):
+    table, opened = Table(spark, str(tmp_path)), []
+    for batch in range(21):
+        write = table.replace if batch == 19 else table.append
+        write(spark.range(batch, batch + 1, numPartitions=1), batch_label("feed", batch))
+
+    def recording(folder, name, read_text=Folder.read_text):
+        opened.append(name)
+        return read_text(folder, name)
+
+    monkeypatch.setattr(Folder, "read_text", recording)
+    table = Table(spark, str(tmp_path))
+
+    assert ids(table.read()) == [19, 20]
+    assert [table.has(batch_label("feed", batch)) for batch in (0, 20, 21, 100)] == [True, True, False, False]
+    assert (len(opened), len(table.last_commit().labels), table.has(batch_label("other", 0))) == (2, 1, False)
+
+
 def test_a_published_file_is_never_replaced(spark, tmp_path):
     folder = Folder(spark, str(tmp_path))
     folder.publish_text("note", "première")

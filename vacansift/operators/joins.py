@@ -11,6 +11,8 @@ from vacansift.session import broadcast_bytes, rows_per_task
 
 # Keys are hashed to so many slots, which bounds the table that tells how far each key is split.
 _KEY_SLOTS = 1 << 20
+# A sieve has at most so many words of 64 bits. With ten million keys, it still stops six in seven other rows.
+_SIEVE_WORDS = 1 << 20
 _TWO_FILE_SPLITS = 8 << 20
 _SPREAD_TASKS = 32
 
@@ -63,6 +65,21 @@ def salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], max_rows
     return left.join(right, [*keys, "_salt"], how).drop("_salt")
 
 
+def sieve(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Part `rows` into those whose keys may be among the `wanted` rows', and those whose keys are not.
+
+    The wanted keys are broadcast as bits of a bitmap of bounded size, so `rows` are never shuffled,
+    however many keys there are. Rows with equal keys, null included, land on the same side.
+    """
+    key_hash = f"xxhash64({', '.join(keys)})"
+    word, bit = f"pmod({key_hash}, {_SIEVE_WORDS})", f"shiftleft(1L, int(shiftrightunsigned({key_hash}, 58)))"
+    bitmap = F.broadcast(aggregate(derive(wanted, _word=word), ["_word"], _bits=f"bit_or({bit})"))
+    probed = derive(rows, _word=word).join(bitmap, "_word", "left")
+    is_set = f"coalesce(_bits & {bit}, 0) != 0"
+    columns = [f"`{name}`" for name in rows.columns]
+    return probed.where(is_set).selectExpr(*columns), probed.where(f"NOT ({is_set})").selectExpr(*columns)
+
+
 def _scalar_columns(frame: DataFrame) -> list[str]:
     scalars = [field for field in frame.schema if isinstance(field.dataType, AtomicType)]
     return [f"`{field.name}`" for field in scalars if not isinstance(field.dataType, VariantType)]

@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,6 +15,11 @@ def empty_frame(spark: SparkSession, schema: str) -> DataFrame:
     return spark.createDataFrame([], schema).limit(0)
 
 
+def union_all(*frames: DataFrame) -> DataFrame:
+    """The rows of all frames, with nulls in the columns that a frame lacks."""
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), frames)
+
+
 def derive(frame: DataFrame, /, **columns: str) -> DataFrame:
     """Add or replace columns, given as SQL expressions."""
     return frame.withColumns({name: F.expr(expression) for name, expression in columns.items()})

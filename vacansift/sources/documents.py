@@ -9,17 +9,33 @@ from vacansift.sources.versioned import Table
 _DOCUMENT = ", ".join(f"{name} string" for name in POSTING_FIELDS)
 
 
+def _documents(postings: DataFrame, tidy_links: bool, *more: str) -> DataFrame:
+    special = {"date": "string(date)", "job_link": reserialize_link("job_link") if tidy_links else "job_link"}
+    return postings.selectExpr(*(f"{special.get(name, name)} AS {name}" for name in POSTING_FIELDS), *more)
+
+
 def export_documents(postings: DataFrame, path: str, *, tidy_links: bool = False) -> str:
     """Replace the export at `path`, with ISO dates and explicit nulls. Returns the folder of its files.
 
     With `tidy_links`, links are written in their feed form rather than as the store's keys.
     """
-    special = {"date": "string(date)", "job_link": reserialize_link("job_link") if tidy_links else "job_link"}
     table = Table(postings.sparkSession, path, file_format="json")
-    table.replace(postings.selectExpr(*(f"{special.get(name, name)} AS {name}" for name in POSTING_FIELDS)))
+    table.replace(_documents(postings, tidy_links))
     return table.live_folders()[0]
 
 
+def export_changed_documents(changes: DataFrame, path: str) -> str:
+    """Like `export_documents`, into one subfolder per `action`, so that the documents keep their nine fields."""
+    table = Table(changes.sparkSession, path, partition_by="action", file_format="json")
+    table.replace(_documents(changes, False, "action"))
+    return table.live_folders()[0]
+
+
+def read_changed_documents(spark: SparkSession, path: str) -> DataFrame:
+    """The current export of changed documents, each with its `action`."""
+    return Table(spark, path, file_format="json").read()
+
+
 def read_documents(spark: SparkSession, path: str) -> DataFrame:
     """The current export, with `null_fields`: how many keys each written document holds as null."""
     lines = spark.read.text(Table(spark, path, file_format="json").live_folders())

@@ -16,9 +16,13 @@ class Folder:
     def _child(self, name: str):
         return self._hadoop_path(self.path, name)
 
-    def exists(self) -> bool:
-        """Whether the folder is there."""
-        return self._files.exists(self._hadoop_path(self.path))
+    def exists(self, name: str = ".") -> bool:
+        """Whether the folder, or the file with this name in it, is there."""
+        return self._files.exists(self._child(name))
+
+    def uri(self) -> str:
+        """The folder's path with the scheme of the file system on which Spark looks for it."""
+        return self._files.makeQualified(self._hadoop_path(self.path)).toUri().toASCIIString()
 
     def read_text(self, name: str) -> str | None:
         """The content of a file, or None if there is none."""

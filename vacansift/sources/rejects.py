@@ -14,15 +14,22 @@ def _current_rejects(rows: DataFrame) -> DataFrame:
     return current.select(*rows.columns).drop("commit_no").distinct()
 
 
+def _by_crawl(rows: DataFrame) -> DataFrame:
+    # The record's ids let a crawl with a flood of rejects span several files.
+    order = [name for name in ("crawl_id", "page_id", "item_id", "card_pos") if name in rows.columns]
+    return rows.repartitionByRange(*order).sortWithinPartitions(*order)
+
+
 class Rejects:
     """The rejects table at `path`. It holds each reject once, however often it was delivered.
 
-    Files are sorted by crawl, so reading one crawl skips most of them. A folder per crawl would
-    mean millions of tiny files.
+    The files of each write hold separate ranges of crawls, so reading one crawl skips most of them.
+    A folder per crawl would mean millions of tiny files.
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self.table = Table(spark, path, "crawl_id bigint, stage string, errors string", fold=_current_rejects)
+        schema = "crawl_id bigint, stage string, errors string"
+        self.table = Table(spark, path, schema, fold=_current_rejects, keys=["crawl_id"], arrange=_by_crawl)
 
     def read(self) -> DataFrame:
         """All current rejects."""
@@ -30,7 +37,7 @@ class Rejects:
 
     def add(self, rejects: DataFrame, label: str | None = None) -> None:
         """Keep these rejects beside the earlier ones."""
-        self.table.append(rejects.distinct().sortWithinPartitions("crawl_id"), label)
+        self.table.append(rejects.distinct(), label)
 
     def replace_crawls(self, rejects: DataFrame, crawls: DataFrame) -> None:
         """Make `rejects` the only ones of the `crawl_id` values in `crawls`, leaving other crawls alone."""
@@ -38,4 +45,4 @@ class Rejects:
 
     def replace(self, rejects: DataFrame) -> None:
         """Make these the only rejects."""
-        self.table.replace(rejects.distinct().sortWithinPartitions("crawl_id"))
+        self.table.replace(rejects.distinct())

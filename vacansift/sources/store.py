@@ -5,6 +5,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from vacansift.functions.syntax import struct_of
 from vacansift.operators.merge import (
     FIELD_SEQ_TYPE,
     SEQ_TYPE,
@@ -14,7 +15,7 @@ from vacansift.operators.merge import (
     whole_updates,
 )
 from vacansift.operators.relational import derive, empty_frame, latest_by_key
-from vacansift.schemas import DOCUMENT_ORDER, POSTING
+from vacansift.schemas import DOCUMENT_ORDER, POSTING, VALUE_FIELDS
 from vacansift.sources.scratch import materialize
 from vacansift.sources.versioned import Table
 
@@ -24,12 +25,22 @@ class PostingStore:
 
     def __init__(self, spark: SparkSession, path: str):
         schema = f"{POSTING}, seq {SEQ_TYPE}, field_seq {FIELD_SEQ_TYPE}"
-        self.table = Table(spark, path, schema, fold=partial(combine_updates, tiebreak="commit_no"))
+        self.table = Table(spark, path, schema, fold=partial(combine_updates, tiebreak="commit_no"), keys=["job_link"])
 
     def read(self) -> DataFrame:
         """One row per link: the nine fields, `captured_at` and any columns that were imported."""
         return self.table.read().drop("seq", "field_seq")
 
+    def changes_since(self, label: str) -> DataFrame:
+        """The nine fields of the postings that differ from just after the write with this label.
+
+        `action` is 'inserted' or 'changed'. A posting that was only seen again, or changed back, is left out.
+        """
+        then, now = self.table.then_and_now(label)
+        old = then.selectExpr("job_link", f"{struct_of(VALUE_FIELDS)} AS _old")
+        differing = now.join(old, "job_link", "left").where(f"_old IS DISTINCT FROM {struct_of(VALUE_FIELDS)}")
+        return differing.selectExpr("job_link", *VALUE_FIELDS, "IF(_old IS NULL, 'inserted', 'changed') AS action")
+
     def import_documents(self, documents: DataFrame) -> None:
         """Upsert the dump of a document database, keeping each link's latest document whole."""
         latest = latest_by_key(documents, ["job_link"], DOCUMENT_ORDER)
@@ -44,14 +55,16 @@ class PostingStore:
         self.table.replace(numbered)
         return self.read()
 
-    def upsert(self, postings: DataFrame, delivery: str, label: str | None = None) -> None:
+    def upsert(
+        self, postings: DataFrame, delivery: str, label: str | None = None, notes: Mapping | None = None
+    ) -> None:
         """Set all fields of each link to those of its latest posting, unless the store has a later one."""
         updates = whole_updates(postings, delivery)
-        self.upsert_combined(latest_by_key(updates, ["job_link"], ["seq"]), label)
+        self.upsert_combined(latest_by_key(updates, ["job_link"], ["seq"]), label, notes)
 
-    def upsert_partial(self, updates: DataFrame, label: str | None = None) -> None:
+    def upsert_partial(self, updates: DataFrame, label: str | None = None, notes: Mapping | None = None) -> None:
         """Apply updates that may leave optional fields as they are."""
-        self.upsert_combined(combine_updates(updates), label)
+        self.upsert_combined(combine_updates(updates), label, notes)
 
     def upsert_combined(self, updates: DataFrame, label: str | None = None, notes: Mapping | None = None) -> None:
         """Apply updates that are already one per link."""

@@ -6,13 +6,15 @@ may read the table that it is about to replace. There must be one writer at a ti
 """
 
 import json
-from collections.abc import Callable, Mapping
+from bisect import bisect_left
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from vacansift.operators.joins import sieve
 from vacansift.operators.relational import derive, empty_frame
 from vacansift.sources.files import Folder
 
@@ -34,7 +36,12 @@ _MOST_APPENDS = 500
 
 @dataclass(frozen=True)
 class Commit:
-    """One finished write."""
+    """One finished write.
+
+    It sums up the writes before it, so that opening a table need not read them: `base` is the number
+    of the last one that replaced all rows, and `labels` numbers the labelled ones. Of a stream's
+    batches it lists only the latest.
+    """
 
     folder: str
     replaces: bool
@@ -42,6 +49,13 @@ class Commit:
     notes: dict
     schema: dict
     size: int
+    base: int
+    labels: dict[str, int]
+
+
+def batch_label(stream: str, batch: int) -> str:
+    """The label of a stream's batch. Once it is written, the stream's earlier batches count as written too."""
+    return f"{stream}#{batch:020d}"
 
 
 class Table:
@@ -52,7 +66,10 @@ class Table:
 
     `fold` makes it a keyed table: it reduces the rows of several writes, which it can tell apart by
     `commit_no`, to the current rows. An upsert is then just an append of already folded rows, and
-    costs as much as its own rows rather than as much as the table. A keyed table compacts itself.
+    costs as much as its own rows rather than as much as the table. If the fold treats each value of
+    the `keys` on its own, reading folds only the keys that were appended. A keyed table compacts itself.
+
+    `arrange` lays out the rows of every write, and `partition_by` parts them into subfolders.
     """
 
     def __init__(
@@ -62,64 +79,111 @@ class Table:
         schema: str | None = None,
         *,
         fold: Callable[[DataFrame], DataFrame] | None = None,
+        keys: Sequence[str] = (),
+        arrange: Callable[[DataFrame], DataFrame] | None = None,
+        partition_by: str | None = None,
         file_format: str = "parquet",
     ):
         self.spark = spark
         self.path = path.rstrip("/")
         self._schema = schema
         self._fold = fold
+        self._keys = keys
+        self._arrange = arrange or keep_all
+        self._partition_by = partition_by
         self._format = file_format
         self._folder = Folder(spark, self.path)
-        self._commits: list[Commit] = []
-        self._commits_when_read: int | None = None
+        self._known_commits: dict[int, Commit] = {}
+        self._known_count = 0
+        self._count_when_read: int | None = None
+
+    def _count(self) -> int:
+        """The number of finished writes, found by probing for a few of their files."""
+
+        def is_missing(number: int) -> bool:
+            return not self._folder.exists(_commit_file(number))
+
+        step = 1
+        while not is_missing(self._known_count + step - 1):
+            self._known_count, step = self._known_count + step, 2 * step
+        self._known_count += bisect_left(range(self._known_count, self._known_count + step - 1), True, key=is_missing)
+        return self._known_count
+
+    def _commit(self, number: int) -> Commit:
+        if number not in self._known_commits:
+            self._known_commits[number] = Commit(**json.loads(self._folder.read_text(_commit_file(number))))
+        return self._known_commits[number]
+
+    def last_commit(self) -> Commit | None:
+        """The latest finished write, if any."""
+        return self._commit(count - 1) if (count := self._count()) else None
+
+    def _labels(self) -> dict[str, int]:
+        return last.labels if (last := self.last_commit()) else {}
 
-    def commits(self) -> list[Commit]:
-        """All finished writes, oldest first."""
-        while text := self._folder.read_text(_commit_file(len(self._commits))):
-            self._commits.append(Commit(**json.loads(text)))
-        return list(self._commits)
+    def labelled(self, prefix: str) -> list[Commit]:
+        """The finished writes whose label starts like this, oldest first."""
+        return [self._commit(number) for label, number in self._labels().items() if label.startswith(prefix)]
 
     def has(self, label: str) -> bool:
         """Whether the write with this label has finished."""
-        return any(commit.label == label for commit in self.commits())
-
-    def _live(self, before: str | None = None) -> list[Commit]:
-        live: list[Commit] = []
-        for commit in self.commits():
-            if before is not None and commit.label == before:
-                break
-            if commit.replaces:
-                live.clear()
-            live.append(commit)
-        return live
+        return any(_series(known) == _series(label) and known >= label for known in self._labels())
+
+    def _live(self, count: int | None = None) -> list[Commit]:
+        """The writes that make up the rows after the first `count`, by default all."""
+        count = self._count() if count is None else count
+        return [self._commit(number) for number in range(self._commit(count - 1).base if count else 0, count)]
 
     def live_folders(self) -> list[str]:
         """The subfolders that hold the current rows: a single one after `replace` or `compact`."""
         return [f"{self.path}/{commit.folder}" for commit in self._live()]
 
     def superseded_folders(self) -> list[str]:
-        """The subfolders that no new reader needs. Deleting them is left to the table's owner."""
-        live = set(self.live_folders())
-        return [path for commit in self._commits if (path := f"{self.path}/{commit.folder}") not in live]
+        """The subfolders that only reads of earlier states need. Deleting them is left to the table's owner."""
+        last = self.last_commit()
+        return [f"{self.path}/{self._commit(number).folder}" for number in range(last.base if last else 0)]
 
-    def read(self, before: str | None = None, only: Callable[[Commit], bool] | None = None) -> DataFrame:
+    def read(
+        self, before: str | None = None, only: Callable[[Commit], bool] | None = None, among: DataFrame | None = None
+    ) -> DataFrame:
         """The current rows, or those just `before` the write with that label, if it has happened.
 
-        `only` skips the writes whose notes show that they hold nothing of interest.
+        `only` skips the writes whose notes show that they hold nothing of interest. `among` asks for just
+        the keys of some other rows, and may bring a few more.
         """
-        live = list(filter(only, self._live(before)))
-        self._commits_when_read = len(self._commits)
+        self._count_when_read = self._count()
+        return self._rows(list(filter(only, self._live(self._labels().get(before, self._count_when_read)))), among)
+
+    def then_and_now(self, label: str) -> tuple[DataFrame, DataFrame]:
+        """The rows just after the write with this label, and the current ones. Keys untouched since may be left out."""
+        if label not in self._labels():
+            raise ValueError(f"{self.path} has no write labelled {label!r}")
+        then, now = self._live(self._labels()[label] + 1), self._live()
+        is_appended_to = self._keys and now[0] == then[0] and len(now) > len(then)
+        touched = self._scan(now[len(then) :], now) if is_appended_to else None
+        return self._rows(then, touched), self._rows(now, touched)
+
+    def _scan(self, commits: Sequence[Commit], live: Sequence[Commit]) -> DataFrame:
+        columns = {column["name"]: column for commit in live for column in commit.schema["fields"]}
+        return self.spark.read.load(
+            [f"{self.path}/{commit.folder}" for commit in commits],
+            format=self._format,
+            schema=StructType.fromJson({"fields": list(columns.values())}),
+            **_OPTIONS[self._format],
+        )
+
+    def _rows(self, live: Sequence[Commit], among: DataFrame | None) -> DataFrame:
         if not live:
             if self._schema is None:
                 raise FileNotFoundError(f"no table has been written to {self.path}")
             return empty_frame(self.spark, self._schema)
-        fields = {field["name"]: field for commit in live for field in commit.schema["fields"]}
-        rows = self.spark.read.load(
-            [f"{self.path}/{commit.folder}" for commit in live],
-            format=self._format,
-            schema=StructType.fromJson({"fields": list(fields.values())}),
-            **_OPTIONS[self._format],
-        )
+        if self._keys and len(live) > 1 and among is None:
+            appended = self._scan(live[1:], live)
+            touched, untouched = sieve(self._scan(live[:1], live), appended, self._keys)
+            return self._fold(touched.union(appended)).drop("commit_no").unionByName(untouched.drop("commit_no"))
+        rows = self._scan(live, live)
+        if among is not None:
+            rows, _ = sieve(rows, among, self._keys)
         if self._fold is None:
             return rows
         return (self._fold(rows) if len(live) > 1 else rows).drop("commit_no")
@@ -142,17 +206,21 @@ class Table:
     def _write(self, rows: DataFrame, replaces: bool, label: str | None, notes: dict) -> None:
         if label is not None and self.has(label):
             return
-        number = len(self.commits())
-        if replaces and self._commits_when_read not in (None, number):
+        number, last, labels = self._count(), self.last_commit(), self._labels()
+        if replaces and self._count_when_read not in (None, number):
             raise FileExistsError(f"another writer has changed {self.path} since it was read")
+        if label is not None:
+            labels = {known: at for known, at in labels.items() if _series(known) != _series(label)} | {label: number}
+
         folder = f"v{number:08d}-{uuid4().hex[:8]}"
-        if self._fold:
-            rows = derive(rows, commit_no=str(number))
-        rows.write.save(f"{self.path}/{folder}", format=self._format, **_OPTIONS[self._format])
-        commit = Commit(folder, replaces, label, notes, rows.schema.jsonValue(), self._folder.size_of(folder))
+        rows = self._arrange(derive(rows, commit_no=str(number)) if self._fold else rows)
+        rows.write.save(f"{self.path}/{folder}", self._format, partitionBy=self._partition_by, **_OPTIONS[self._format])
+        base = last.base if last and not replaces else number
+        size = self._folder.size_of(folder)
+        commit = Commit(folder, replaces, label, notes, rows.schema.jsonValue(), size, base, labels)
         self._folder.publish_text(_commit_file(number), json.dumps(asdict(commit)))
-        self._commits.append(commit)
-        self._commits_when_read = None
+        self._known_commits = {at: known for at, known in self._known_commits.items() if at >= base} | {number: commit}
+        self._known_count, self._count_when_read = number + 1, None
 
 
 def keep_all(rows: DataFrame) -> DataFrame:
@@ -165,5 +233,9 @@ def _needs_compaction(base: Commit, *appends: Commit) -> bool:
     return len(appends) >= (_COMPACT_AFTER_APPENDS if is_large else _MOST_APPENDS)
 
 
+def _series(label: str) -> str:
+    return label.partition("#")[0]
+
+
 def _commit_file(number: int) -> str:
     return f"_commits/{number:08d}.json"

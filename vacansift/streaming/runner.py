@@ -9,6 +9,7 @@ from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from vacansift.schemas import TABLES
 from vacansift.sources.files import Folder
+from vacansift.sources.versioned import batch_label
 
 _STREAM_ID_FILE = "stream_id"
 
@@ -46,7 +47,7 @@ class StreamRun:
 
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         return (
-            stream.writeStream.foreachBatch(lambda batch, number: write_batch(batch, f"{stream_id}-{number}"))
+            stream.writeStream.foreachBatch(lambda batch, number: write_batch(batch, batch_label(stream_id, number)))
             .outputMode(output_mode)
             .option("checkpointLocation", self.checkpoint)
             .trigger(**trigger)
