@@ -22,7 +22,8 @@ from tests.support.tables import (
 from vacansift.analytics.duplicates import exact_reposts
 from vacansift.jobs import archive, ingest, maintenance, weekly
 from vacansift.schemas import POSTING_FIELDS, SchemaError
-from vacansift.sources.documents import read_documents
+from vacansift.session import configured
+from vacansift.sources.documents import read_changed_documents, read_documents
 from vacansift.sources.rejects import Rejects
 from vacansift.sources.store import PostingStore
 from vacansift.sources.tables import read_input
@@ -45,7 +46,7 @@ def values(frame, *columns) -> list[tuple]:
 def test_crawl_to_store_reports_its_counts_and_can_be_rerun(spark, tmp_path, profiles):
     growing = [card(href=f"/p/{n}") for n in range(6)]
     pages = [page(n, *growing[: 2 * n]) for n in (1, 2, 3)]
-    pages += [page(4, card(date=None), card(title=" [promo] ")), page(5, html=None)]
+    pages += [page(4, card(date=None), card(title=" [promo] ")), page(5, html=None)] * 2
     delivered, job = write_table(tmp_path, "result_pages", pages), places(tmp_path, "store", "rejects")
 
     counts = [ingest.crawl_to_store(spark, pages=delivered, profiles=profiles, **job) for _ in range(2)]
@@ -240,6 +241,7 @@ def test_an_interrupted_replay_of_date_rejects_counts_no_card_twice(spark, tmp_p
 
 def test_weekly_loads_resume_and_end_in_the_same_store_as_one_merge(spark, tmp_path, awkward_dir):
     inputs = {"cards": f"{awkward_dir}/raw_cards.parquet", "profiles": f"{awkward_dir}/site_profiles.parquet"}
+    inputs |= places(tmp_path, "rejects")
     resumed, at_once, merged = places(tmp_path, "resumed", "at_once", "merged").values()
     for store in (resumed, at_once, merged):
         maintenance.import_store(spark, documents=f"{awkward_dir}/stored_postings.parquet", store=store)
@@ -252,3 +254,99 @@ def test_weekly_loads_resume_and_end_in_the_same_store_as_one_merge(spark, tmp_p
 
     assert_same_rows(weekly.load_ledger(spark, resumed), weekly.load_ledger(spark, at_once))
     assert_same_rows(PostingStore(spark, resumed).read(), PostingStore(spark, merged).read())
+
+
+def test_cards_that_land_after_a_weekly_run_end_up_as_in_a_single_run(spark, tmp_path, profiles):
+    def landed(page_id, day, link, **values):
+        return card(page_id, href=f"/p/{link}", landed_at=at(days=day), **values)
+
+    waves = [
+        [landed(1, 0, 1), landed(2, 8, 1, salary=None), landed(3, 8, 2)],
+        [landed(4, 10, 2), landed(5, 10, 3), landed(6, 15, 4), landed(7, 11, 5, title=None)],
+        [landed(9, 6, 4), landed(8, 6, 3)],
+    ]
+    job = {"cards": f"{tmp_path}/cards", "profiles": profiles}
+    for number, wave in enumerate(waves):
+        write_table(tmp_path / "cards", "raw_cards", wave, f"wave-{number}")
+        rerun, single = places(tmp_path, "store", "rejects"), places(tmp_path / str(number), "store", "rejects")
+        for tables in (rerun, single):
+            counts = weekly.refresh_weekly(spark, **job, **tables)
+
+        assert_same_rows(weekly.load_ledger(spark, rerun["store"]), weekly.load_ledger(spark, single["store"]))
+        assert_same_rows(PostingStore(spark, rerun["store"]).read(), PostingStore(spark, single["store"]).read())
+    assert (counts["saved"], counts["invalid"], weekly.refresh_weekly(spark, **job, **rerun)) == (8, 1, {})
+    assert values(Rejects(spark, rerun["rejects"]).read(), "page_id", "errors") == [(7, "missing_title")]
+
+
+def test_a_merge_keeps_its_rejects(spark, tmp_path, profiles):
+    cards = write_table(tmp_path, "raw_cards", [card(1), card(2, date="soon"), card(2, date="soon")])
+    ingest.merge_cards(spark, cards=cards, profiles=profiles, **places(tmp_path, "store", "rejects"))
+    assert values(Rejects(spark, f"{tmp_path}/rejects").read(), "date", "errors") == [("soon", "invalid_date")]
+
+
+def test_the_files_of_the_rejects_hold_separate_ranges_of_crawls(spark, tmp_path):
+    rejects = Rejects(spark, str(tmp_path))
+    rows = spark.range(4000).selectExpr("id AS page_id", "pmod(xxhash64(id), 500) AS crawl_id", "'page' AS stage")
+    with configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        rejects.add(rows.where("page_id < 3000"))
+        rejects.add(rows)
+        folders = rejects.table.live_folders()
+        rejects.table.compact()
+
+    for folder in folders + rejects.table.live_folders():
+        files = sorted(pq.read_table(file)["crawl_id"].to_pylist() for file in Path(folder).glob("*.parquet"))
+        crawls = [crawl_id for file in files for crawl_id in file]
+        assert (len(files), crawls) == (8, sorted(crawls))
+    assert rejects.read().count() == 4000
+
+
+@pytest.mark.parametrize("compacted", [False, True])
+def test_the_changes_since_a_load_turn_its_export_into_the_current_one(spark, tmp_path, profiles, compacted):
+    def exported(name, read=read_documents):
+        return {row["job_link"]: row for row in rows_of(read(spark, f"{tmp_path}/{name}").select(*POSTING_FIELDS))}
+
+    earlier = [card(n, href=f"/p/{n}") for n in range(1, 5)]
+    later = [card(10, href="/p/9"), card(11, href="/p/1"), card(12, href="/p/2", salary=None)]
+    later += [card(13, href="/p/3", title="chef"), card(14, href="/p/3")]
+    job = {"cards": write_table(tmp_path, "raw_cards", earlier + later), "profiles": profiles}
+    store, cutoff = f"{tmp_path}/store", at(minutes=10)
+    for name, load in (("before", cutoff), ("after", None)):
+        ingest.load_cards(spark, **job, store=store, rejects=f"{tmp_path}/rejects", cutoff=load)
+        if compacted:
+            maintenance.consolidate_store(spark, store=store)
+        maintenance.export_store(spark, store=store, export=f"{tmp_path}/{name}")
+        folder = maintenance.export_changes(spark, store=store, since=cutoff, export=f"{tmp_path}/changes")
+        assert exported("before") | exported("changes", read_changed_documents) == exported(name)
+
+    actions = values(read_changed_documents(spark, f"{tmp_path}/changes"), "job_link", "action")
+    lines = [line for path in Path(folder).glob("*/*.json") for line in path.read_text().splitlines()]
+    assert actions == [(f"{BASE_URL}/p/2", "changed"), (f"{BASE_URL}/p/9", "inserted")]
+    assert [tuple(json.loads(line)) for line in lines] == [POSTING_FIELDS] * 2
+    with pytest.raises(ValueError, match="no write labelled"):
+        maintenance.export_changes(spark, store=store, since=at(), export=f"{tmp_path}/changes")
+
+
+def test_pages_are_read_with_the_layout_of_their_time_or_set_aside(spark, tmp_path, profiles):
+    fields = {"card_selector": "li", "date_selector": "time", "business_selector": "b", "link_selector": "a"}
+    layouts = [
+        fields | {"layout_id": layout_id, "site_id": 1, "valid_from": at(minutes=minute), "title_selector": title}
+        for layout_id, minute, title in [(7, 2, "a"), (5, 4, "em"), (6, 4, "i")]
+    ]
+    html = "<li><a href=/p/{}>old</a><i>new</i><time>May 1, 2024</time><b>Mill</b></li>"
+    pages = [page(n, html=html.format(n)) for n in (1, 2, 3, 4)] + [page(5, html=None), page(6, html="<p>none</p>")]
+    pages += [page(7, html=html.format(7), site_id=2), page(8, html="<li>empty</li>")]
+    tables = places(tmp_path, "postings", "rejects")
+
+    counts = ingest.ingest_site_layouts(
+        spark,
+        pages=write_table(tmp_path, "layout_pages", pages * 2),
+        layouts=write_table(tmp_path, "site_layouts", layouts),
+        profiles=profiles,
+        **tables,
+    )
+
+    postings, rejects = Table(spark, tables["postings"]).read(), Rejects(spark, tables["rejects"]).read()
+    assert values(postings, "page_id", "title", "layout_id") == [(2, "old", 7), (3, "old", 7), (4, "new", 6)]
+    reasons = {1: "no_layout", 5: "bad_page", 6: "no_cards", 7: "no_profile", 8: "no_date"}
+    assert values(rejects, "page_id", "errors") == list(reasons.items())
+    assert counts == {"saved": 3, "broken": 1, "invalid": 0, "set_aside": 4}

@@ -5,7 +5,7 @@ from itertools import groupby
 
 from tests.support import brute_force
 from tests.support.brute_force import assert_has_rows, sql_on_pages
-from tests.support.tables import read_rows, run_duckdb
+from tests.support.tables import arrow_table, read_rows, run_duckdb
 from vacansift.layouts import JOB_CARD, Layout, nested_text
 from vacansift.plans import loads, monitoring, postings, stages
 from vacansift.plans.sql import duckdb_sql
@@ -142,3 +142,11 @@ def test_employer_clusters(spark, data_dir):
         for name, group in brute_force.components_by(list(stems), are_connected).items()
     ]
     assert_has_rows(postings.employer_clusters(spark, data_dir), expected)
+
+
+def test_ingest_site_layouts(spark, data_dir):
+    cards = list(brute_force.site_layout_cards(data_dir))
+    layout_of = {card["page_id"]: card["layout_id"] for card in cards}
+    postings = run_duckdb(data_dir, duckdb_sql("ingest_cards"), raw_cards=arrow_table("raw_cards", cards))
+    expected = [posting | {"layout_id": layout_of[posting["page_id"]]} for posting in postings]
+    assert_has_rows(loads.ingest_site_layouts(spark, data_dir), expected)

@@ -1,6 +1,6 @@
 """Every stream ends in the batch result, whatever the order of arrival, stops and replays."""
 
-from collections import defaultdict
+from collections import Counter, defaultdict
 from datetime import timedelta
 from functools import partial
 from itertools import count
@@ -20,7 +20,7 @@ from vacansift.schemas import CONTENT_FIELDS
 from vacansift.sources.rejects import Rejects
 from vacansift.sources.store import PostingStore
 from vacansift.sources.versioned import Table
-from vacansift.streaming import ingest, monitors, postings
+from vacansift.streaming import ingest, ledger, monitors, postings
 from vacansift.streaming.runner import StreamRun
 
 
@@ -78,6 +78,8 @@ def test_items_to_store(spark, awkward_dir, feed, stated):
     rejected = [items[verdict["item_id"]] | verdict for verdict in stated("validate_items") if verdict["errors"]]
     assert_has_rows(PostingStore(spark, tables["store"]).read(), brute_force.store_after_items(awkward_dir))
     assert_has_rows(Rejects(spark, tables["quarantine"]).read().select("item_id", "errors", "payload"), rejected)
+    counts = PostingStore(spark, tables["store"]).table.last_commit().notes
+    assert min(counts["saved"], counts["broken"], counts["invalid"]) > 0
 
 
 def test_queueing_and_then_writing_equals_the_main_job(spark, awkward_dir, tmp_path):
@@ -175,7 +177,46 @@ def test_completed_crawls(spark, awkward_dir, feed):
     ]
     signals = monitors.signals_table(spark, tables["signals"]).read()
     assert_has_rows(signals, expected)
-    assert Table(spark, tables["waiting"]).read().join(signals, "crawl_id").count() == 0
+    stopped = {run["crawl_id"] for run in read_rows(awkward_dir, "crawl_runs") if run["stop_reason"] != "finished"}
+    waiting = monitors.waiting_table(spark, tables["waiting"])
+    still_open = {row.crawl_id for row in waiting.read().where("NOT ended").collect()}
+    assert stopped & {crawl_id for crawl_id, _ in landed}
+    assert still_open.isdisjoint(stopped | {run["crawl_id"] for run in expected})
+    assert waiting.superseded_folders() == []
+
+
+def test_deliveries_to_store(spark, awkward_dir, feed, stated):
+    tables = outputs(spark, "store", "rejects", "ledger", "counted")
+    start = partial(ledger.deliveries_to_store, **inputs(awkward_dir, "profiles"), **tables)
+    feed(start, pages="result_pages", cards="raw_cards", items="queued_items")
+
+    def key(row):
+        return row.get("page_id"), row.get("card_pos"), row.get("item_id")
+
+    bad_pages = [page for page in read_rows(awkward_dir, "result_pages") if page["html"] is None]
+    deliveries = {
+        "pages": (brute_force.page_cards(awkward_dir) + bad_pages, sql_on_pages(awkward_dir, "validate_cards")),
+        "cards": (read_rows(awkward_dir, "raw_cards"), stated("validate_cards")),
+        "items": (read_rows(awkward_dir, "queued_items"), stated("validate_items")),
+    }
+    outcomes = {None: "saved", "bad_page": "unreadable", "bad_json": "unreadable", "no_profile": "unprofiled"}
+    outcomes |= dict.fromkeys(["no_date", "no_link", "unresolvable_link"], "broken")
+    sites = {profile["site_id"] for profile in read_rows(awkward_dir, "site_profiles")}
+    counts, rejects = defaultdict(lambda: Counter(dict.fromkeys([*outcomes.values(), "invalid"], 0))), []
+    for delivery, (records, verdicts) in deliveries.items():
+        judged = {key(verdict): verdict["errors"] for verdict in verdicts}
+        for record in {key(record): record for record in records}.values():
+            errors = judged.get(key(record), "bad_page") if record["site_id"] in sites else "no_profile"
+            counts[delivery, record["crawl_id"]].update(["records", outcomes.get(errors, "invalid")])
+            rejects += [record | {"delivery": delivery, "errors": errors}] * bool(errors)
+
+    totals = ledger.ledger_table(spark, tables["ledger"]).read()
+    assert_has_rows(totals, [{"delivery": kind, "crawl_id": crawl, **own} for (kind, crawl), own in counts.items()])
+    assert all(totals.groupBy().sum().first())
+    kept = Rejects(spark, tables["rejects"]).read()
+    assert_has_rows(kept.drop("stage"), rejects)
+    merged = loads.merge_all_deliveries(spark, awkward_dir)
+    assert_has_rows(PostingStore(spark, tables["store"]).read(), rows_of(merged))
 
 
 def test_with_an_interval_a_stream_keeps_running(spark, tmp_path):
@@ -187,10 +228,12 @@ def test_with_an_interval_a_stream_keeps_running(spark, tmp_path):
     try:
         titles = []
         for page_id, title in [(2, "first"), (3, "newer"), (1, "late")]:
-            write_table(tmp_path, "result_pages", [page(page_id, card(title=title))])
+            write_table(tmp_path, "result_pages", [page(page_id, card(title=title), card(date=None))])
             (tmp_path / "result_pages.parquet").rename(folder / f"{title}.parquet")
             query.processAllAvailable()
             titles.append(PostingStore(spark, tables["store"]).read().first().title)
     finally:
         query.stop()
     assert titles == ["first", "newer", "newer"]
+    counts = PostingStore(spark, tables["store"]).table.last_commit().notes
+    assert counts == {"saved": 1, "broken": 1, "invalid": 0, "bad_page": 0}

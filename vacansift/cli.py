@@ -5,7 +5,7 @@ import inspect
 import json
 import logging
 from collections.abc import Callable, Sequence
-from datetime import date
+from datetime import UTC, date, datetime
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,12 +15,14 @@ from vacansift.layouts import Layout
 from vacansift.plans import named_queries
 from vacansift.session import OUTPUT_DIR, build_session
 from vacansift.streaming import ingest as stream_ingest
-from vacansift.streaming import monitors, postings
+from vacansift.streaming import ledger, monitors, postings
 from vacansift.streaming.runner import StreamRun
 
 JOBS = (
     ingest.crawl_to_store,
+    ingest.load_cards,
     ingest.ingest_pages,
+    ingest.ingest_site_layouts,
     ingest.ingest_cards,
     ingest.ingest_html_folder,
     ingest.split_cards,
@@ -33,6 +35,7 @@ JOBS = (
     maintenance.import_store,
     maintenance.dump_store,
     maintenance.export_store,
+    maintenance.export_changes,
     maintenance.consolidate_store,
     maintenance.compact_documents,
     maintenance.reapply_profiles,
@@ -41,6 +44,7 @@ JOBS = (
 STREAMS = (
     stream_ingest.pages_to_store,
     stream_ingest.items_to_store,
+    ledger.deliveries_to_store,
     stream_ingest.pages_to_cards,
     postings.new_links,
     postings.store_changes,
@@ -49,11 +53,20 @@ STREAMS = (
     monitors.completed_crawls,
 )
 
+
+def _instant(text: str) -> datetime:
+    instant = datetime.fromisoformat(text)
+    return instant if instant.tzinfo else instant.replace(tzinfo=UTC)
+
+
+_INSTANT = {"type": _instant, "metavar": "TIME", "help": "in ISO form; UTC unless it names an offset"}
 _OPTION_OF_TYPE = {
     str: {"metavar": "PATH"},
     int: {"type": int},
     bool: {"action": "store_true"},
     date | None: {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"},
+    datetime: _INSTANT,
+    datetime | None: _INSTANT,
     Layout: {"type": lambda path: Layout.from_json(Path(path).read_text("utf-8")), "metavar": "FILE.json"},
 }
 

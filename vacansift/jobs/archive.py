@@ -4,13 +4,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vacansift.functions.dates import utc_day
-from vacansift.operators.relational import aggregate, cached, derive, empty_frame
+from vacansift.operators.joins import lookup
+from vacansift.operators.relational import aggregate, derive, empty_frame, top_per_group, union_all
 from vacansift.schemas import TABLES
 from vacansift.sources.files import Folder
 from vacansift.sources.pages import read_page_lines
+from vacansift.sources.scratch import scratch_table
 from vacansift.sources.versioned import Table
 
 _ARCHIVE = f"{TABLES['result_pages']}, capture_day date"
+_HTML_BYTES_PER_FILE = 512 << 20
 
 
 def read_archive(spark: SparkSession, archive: str) -> DataFrame:
@@ -25,20 +28,26 @@ def archive_pages(spark: SparkSession, *, delivery: str, archive: str, unreadabl
 
     Pages already archived are skipped, so a rerun also completes an interrupted run. Copies of a
     page share their capture day, so only the ids of the delivered days are read from the archive.
+    The HTML is shuffled once, to the task that writes its file, and copies are dropped there.
     Returns the numbers of readable and unreadable lines.
     """
     day = f"IF(unreadable IS NULL, {utc_day('captured_at')}, NULL)"
-    with cached(derive(read_page_lines(spark, delivery), capture_day=day)) as lines:
-        lines_by_day = dict(aggregate(lines, ["capture_day"], lines="count(*)").collect())
-        bad_lines = lines_by_day.pop(None, 0)
-
-        set_aside = Table(spark, unreadable, "line string")
-        bad = lines.where("unreadable IS NOT NULL").selectExpr("unreadable AS line")
-        set_aside.append(bad.subtract(set_aside.read()))
-
-        archived = read_archive(spark, archive).where(F.col("capture_day").isin(list(lines_by_day)))
-        pages = lines.where("unreadable IS NULL").drop("unreadable").dropDuplicates(["page_id"])
-        # Rebalancing gives each day a few evenly sized files, instead of one from every task.
-        new_pages = pages.join(archived, "page_id", "left_anti").hint("rebalance", "capture_day")
-        new_pages.write.partitionBy("capture_day").parquet(archive, mode="append", compression="zstd")
+    lines = derive(read_page_lines(spark, delivery), capture_day=day)
+    files = f"1 + coalesce(sum(octet_length(html)), 0) DIV {_HTML_BYTES_PER_FILE}"
+    days = scratch_table(aggregate(lines, ["capture_day"], lines="count(*)", _files=files))
+    lines_by_day = dict(days.drop("_files").collect())
+    bad_lines = lines_by_day.pop(None, 0)
+
+    set_aside = Table(spark, unreadable, "line string")
+    bad = lines.where("unreadable IS NOT NULL" if bad_lines else "false").selectExpr("unreadable AS line")
+    set_aside.append(bad.subtract(set_aside.read()))
+
+    # An archived page takes part as a row without a site, which sorts first and so pushes out its copies.
+    archived = read_archive(spark, archive).where(F.col("capture_day").isin(list(lines_by_day)))
+    pages = lines.where("unreadable IS NULL").drop("unreadable")
+    both = lookup(union_all(pages, archived.select("page_id", "capture_day")), days, ["capture_day"])
+    filed = derive(both, _file="pmod(xxhash64(page_id), _files)").repartition("capture_day", "_file")
+    firsts = top_per_group(filed, ["capture_day", "_file", "page_id"], "site_id NULLS FIRST", 1)
+    new_pages = firsts.where("site_id IS NOT NULL").select(*pages.columns)
+    new_pages.write.partitionBy("capture_day").parquet(archive, mode="append", compression="zstd")
     return {"readable": sum(lines_by_day.values()), "unreadable": bad_lines}

@@ -2,25 +2,29 @@
 
 import logging
 from collections.abc import Sequence
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from vacansift.layouts import JOB_CARD, Layout
 from vacansift.operators.cards import (
-    OUTCOME,
     accepted_cards,
     check_cards,
     check_pages,
+    count_outcomes,
     for_several_sinks,
     rejected_cards,
+    without_profile,
 )
 from vacansift.operators.items import check_items, item_updates, rejected_items
 from vacansift.operators.merge import DELIVERIES, whole_updates
 from vacansift.operators.relational import aggregate, cached, derive, latest_by_key
+from vacansift.operators.site_layouts import extract_site_cards
 from vacansift.schemas import CARD_KEY, CARD_ORDER, RAW_FIELDS, VALUE_FIELDS
 from vacansift.sources.pages import read_html_folder
 from vacansift.sources.rejects import Rejects
-from vacansift.sources.repeats import unseen_cards
+from vacansift.sources.repeats import unseen_records
 from vacansift.sources.store import PostingStore
 from vacansift.sources.tables import read_input
 from vacansift.sources.versioned import Table
@@ -49,20 +53,73 @@ def _latest_with_count(sightings: DataFrame, count: str, distinct: Sequence[str]
     return latest_by_key(sightings, ["job_link"], CARD_ORDER).join(counts, "job_link")
 
 
+def store_cards(
+    checked: DataFrame, store: PostingStore, rejects: Rejects, delivery: str, label: str | None = None
+) -> dict[str, int]:
+    """Upsert the accepted cards and keep the rejected ones. The counts are logged and noted with the upsert."""
+    with for_several_sinks(checked) as cards:
+        counts = count_outcomes(cards)
+        rejects.add(rejected_cards(cards), label)
+        store.upsert(accepted_cards(cards), delivery, label, counts)
+    log.info("upserted %s into %s: %s", delivery, store.table.path, counts)
+    return counts
+
+
 def crawl_to_store(
     spark: SparkSession, *, pages: str, profiles: str, store: str, rejects: str, layout: Layout = JOB_CARD
 ) -> dict[str, int]:
     """Upsert the valid cards of result pages into the posting store.
 
-    Returns how many cards were saved, broken or invalid, and how many pages were unreadable. These
-    count work done, so a page delivered twice counts twice.
+    Returns how many cards were saved, broken or invalid, and how many pages were unreadable. As in
+    the rejects, a page delivered twice counts once.
     """
-    with for_several_sinks(_checked_pages(spark, pages, profiles, layout)) as checked:
-        Rejects(spark, rejects).add(rejected_cards(checked))
-        PostingStore(spark, store).upsert(accepted_cards(checked), "pages")
-        outcomes = aggregate(derive(checked, outcome=OUTCOME), ["outcome"], cards="count(*)").collect()
-    counts = {"saved": 0, "broken": 0, "invalid": 0, "bad_page": 0} | dict(outcomes)
-    log.info("ingested %s into %s: %s", pages, store, counts)
+    checked = _checked_pages(spark, pages, profiles, layout)
+    return store_cards(checked, PostingStore(spark, store), Rejects(spark, rejects), "pages")
+
+
+def load_label(cutoff: datetime) -> str:
+    """The label under which the store records the load with a zone-aware cut-off."""
+    return f"load-{cutoff.astimezone(UTC).isoformat()}"
+
+
+def load_cards(
+    spark: SparkSession, *, cards: str, profiles: str, store: str, rejects: str, cutoff: datetime | None = None
+) -> dict[str, int]:
+    """Upsert extracted cards into the posting store, and return the counts of `crawl_to_store`.
+
+    With a `cutoff`, only the cards that landed before it are loaded. Such a load happens once, and
+    `export_changes` can later publish what has changed since.
+    """
+    landed = read_input(spark, cards, "raw_cards")
+    if cutoff is not None:
+        landed = landed.where(F.col("landed_at") < cutoff)
+    checked = check_cards(landed.drop("step_no", "landed_at"), read_input(spark, profiles, "site_profiles"))
+    label = cutoff and load_label(cutoff)
+    return store_cards(checked, PostingStore(spark, store), Rejects(spark, rejects), "cards", label)
+
+
+def ingest_site_layouts(
+    spark: SparkSession, *, pages: str, layouts: str, profiles: str, postings: str, rejects: str
+) -> dict[str, int]:
+    """Rebuild the postings table from pages of sites whose markup differs and changes over time.
+
+    Each page is read with the row of `layouts` that held for its site when it was captured, so a new
+    site or markup needs only new rows. A page that gives no card is set aside among the rejects as
+    'no_profile', 'no_layout', 'bad_page' or 'no_cards'. Returns how many cards were saved, broken or
+    invalid, and how many pages were set aside.
+    """
+    sites = read_input(spark, profiles, "site_profiles")
+    snapshots = derive(read_input(spark, pages, "layout_pages").drop("landed_at", "url"), crawl_id="bigint(NULL)")
+    unprofiled = without_profile(snapshots.drop("html"), sites).distinct()
+    judged = check_cards(extract_site_cards(snapshots, read_input(spark, layouts, "site_layouts")), sites)
+    explained = derive(judged, errors="IF(stage = 'page', page_fault, errors)").drop("page_fault")
+    with for_several_sinks(explained) as checked:
+        counts = count_outcomes(checked)
+        Rejects(spark, rejects).replace(rejected_cards(checked).unionByName(unprofiled, allowMissingColumns=True))
+        sightings = accepted_cards(checked).selectExpr(*SIGHTING_COLUMNS, "layout_id")
+        Table(spark, postings).replace(latest_by_key(sightings, ["job_link"], CARD_ORDER))
+    counts["set_aside"] = counts.pop("bad_page") + unprofiled.count()
+    log.info("ingested %s into %s: %s", pages, postings, counts)
     return counts
 
 
@@ -135,13 +192,17 @@ def queue_items(
         Rejects(spark, rejects).add(rejected_cards(checked).where("stage != 'validate'"))
         built = checked.where("stage IS NULL OR stage = 'validate'")
         records = built.selectExpr(*CARD_KEY, "crawl_id", "site_id", "captured_at", "job_link", *VALUE_FIELDS)
-        fresh, notes = unseen_cards(records.distinct(), table)
+        fresh, notes = unseen_records(records.distinct(), table)
         table.append(fresh, notes=notes)
 
 
-def merge_cards(spark: SparkSession, *, cards: str, profiles: str, store: str) -> DataFrame:
+def merge_cards(spark: SparkSession, *, cards: str, profiles: str, store: str, rejects: str) -> DataFrame:
     """Merge a large batch of cards into the store. Returns the store with what happened to each link."""
-    return PostingStore(spark, store).merge(accepted_cards(_checked_cards(spark, cards, profiles)), "cards")
+    with for_several_sinks(_checked_cards(spark, cards, profiles)) as checked:
+        Rejects(spark, rejects).add(rejected_cards(checked))
+        merged = PostingStore(spark, store).merge(accepted_cards(checked), "cards")
+        log.info("merged %s into %s: %s", cards, store, count_outcomes(checked))
+    return merged
 
 
 def _latest_across_deliveries(updates: DataFrame) -> DataFrame:

@@ -1,16 +1,18 @@
 """Jobs that import, repair, restamp and publish stored postings."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from vacansift.functions.dates import parse_lenient_date
 from vacansift.functions.syntax import changed_fields, struct_of
 from vacansift.functions.text import clean_title
-from vacansift.jobs.ingest import SIGHTING_COLUMNS
+from vacansift.jobs.ingest import SIGHTING_COLUMNS, load_label
 from vacansift.operators.cards import accepted_cards, check_cards
 from vacansift.operators.joins import lookup
 from vacansift.operators.relational import aggregate, derive, derive_once, latest_by_key
 from vacansift.schemas import CARD_KEY, CARD_ORDER, DOCUMENT_ORDER, POSTING, VALUE_FIELDS, check_schema
-from vacansift.sources.documents import export_documents
+from vacansift.sources.documents import export_changed_documents, export_documents
 from vacansift.sources.rejects import Rejects
 from vacansift.sources.scratch import materialize
 from vacansift.sources.store import PostingStore
@@ -42,6 +44,15 @@ def export_store(spark: SparkSession, *, store: str, export: str, tidy_links: bo
     return export_documents(PostingStore(spark, store).read(), export, tidy_links=tidy_links)
 
 
+def export_changes(spark: SparkSession, *, store: str, since: datetime, export: str) -> str:
+    """Publish the documents that are new or changed since the load with this cut-off.
+
+    Upserting them by link into an export taken right after that load gives an export of the current
+    store. Returns the folder of the files, which lie below `action=inserted` and `action=changed`.
+    """
+    return export_changed_documents(PostingStore(spark, store).changes_since(load_label(since)), export)
+
+
 def consolidate_store(spark: SparkSession, *, store: str) -> list[str]:
     """Fold the store's recent upserts into one folder. Returns the folders that are no longer needed."""
     table = PostingStore(spark, store).table
@@ -87,7 +98,7 @@ def replay_date_rejects(spark: SparkSession, *, profiles: str, postings: str, re
     postings_table, rejects_table = Table(spark, postings), Rejects(spark, rejects)
     rejected = rejects_table.read()
     # If the job stops between its two writes, this label keeps the rerun from counting cards twice.
-    label = f"replay-{rejects_table.table.commits()[-1].folder}"
+    label = f"replay-{rejects_table.table.last_commit().folder}"
 
     candidates = rejected.where("errors = 'invalid_date'").drop("stage", "errors")
     checked = check_cards(candidates, read_input(spark, profiles, "site_profiles"), parse_lenient_date)

@@ -1,20 +1,28 @@
 """Load cards into the store week by week as they landed, and account for what each load changed."""
 
+import logging
+from collections.abc import Mapping, Sequence
 from datetime import date
+from itertools import dropwhile
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vacansift.functions.dates import utc_day, week_start
-from vacansift.operators.cards import accepted_cards, check_cards
+from vacansift.operators.cards import accepted_cards, check_cards, count_outcomes, for_several_sinks, rejected_cards
+from vacansift.operators.joins import sieve
 from vacansift.operators.merge import UPDATE_COLUMNS, whole_updates
 from vacansift.operators.relational import aggregate, derive, latest_by_key
+from vacansift.sources.rejects import Rejects
 from vacansift.sources.scratch import scratch_table
 from vacansift.sources.store import PostingStore
 from vacansift.sources.tables import read_input
+from vacansift.sources.versioned import Commit
 
-_LABEL = "week-"
+log = logging.getLogger(__name__)
+
+_LABEL = "weekly-load-"
 _COUNTS = {
     "inserted": "count_if(action = 'inserted')",
     "overwritten": "count_if(action = 'overwritten')",
@@ -23,21 +31,41 @@ _COUNTS = {
 }
 
 
-def _finished_loads(store: PostingStore) -> dict[date, dict]:
-    return {
-        date.fromisoformat(commit.label.removeprefix(_LABEL)): commit.notes
-        for commit in store.table.commits()
-        if commit.label and commit.label.startswith(_LABEL)
-    }
+def _week_of(load: Commit) -> date:
+    return date.fromisoformat(load.notes["week_start"])
 
 
 def load_ledger(spark: SparkSession, store: str) -> DataFrame:
-    """One row per finished weekly load of a store, with the counts that were committed with it."""
-    loads = [{"week_start": week, **notes} for week, notes in _finished_loads(PostingStore(spark, store)).items()]
+    """One row per week loaded into a store, with the counts that were committed with its latest load."""
+    latest = {_week_of(load): load.notes for load in PostingStore(spark, store).table.labelled(_LABEL)}
+    loads = [notes | {"week_start": week} for week, notes in latest.items()]
     columns = [("week_start", pa.date32()), *((name, pa.int64()) for name in (*_COUNTS, "store_rows"))]
     return spark.createDataFrame(pa.Table.from_pylist(loads, pa.schema(columns)))
 
 
+def _pending_weeks(deliveries: Mapping[date, list], loads: Sequence[Commit]) -> tuple[list[date], str | None]:
+    """The weeks to load, and the label of the first earlier load whose counts they supersede.
+
+    A week is settled if its latest load saw the same cards, and came after those of all weeks before it.
+    """
+    latest = {_week_of(load): number for number, load in enumerate(loads)}
+    settled_up_to = -1
+    for since in sorted(deliveries):
+        number = latest.get(since, -1)
+        if number <= settled_up_to or loads[number].notes["delivery"] != deliveries[since]:
+            break
+        settled_up_to = number
+    else:
+        return [], None
+    # Counting starts from a state of the store that holds none of the pending weeks and all of the others.
+    while True:
+        superseded = list(dropwhile(lambda load, since=since: _week_of(load) < since, loads))
+        earliest = min(map(_week_of, superseded), default=since)
+        if earliest >= since:
+            return sorted(week for week in deliveries if week >= since), superseded[0].label if superseded else None
+        since = earliest
+
+
 def _judge_candidates(candidates: DataFrame, stored: DataFrame) -> DataFrame:
     """What each week's candidate of a link does to the store, for all weeks in one pass.
 
@@ -54,33 +82,43 @@ def _judge_candidates(candidates: DataFrame, stored: DataFrame) -> DataFrame:
     )
 
 
-def refresh_weekly(spark: SparkSession, *, cards: str, profiles: str, store: str, until: date | None = None) -> None:
-    """Apply the weeks of cards that the store has not loaded yet, oldest first.
+def refresh_weekly(
+    spark: SparkSession, *, cards: str, profiles: str, store: str, rejects: str, until: date | None = None
+) -> dict[str, int]:
+    """Apply the weeks of cards that the store does not hold in full yet, oldest first.
 
     A load and its counts are one atomic write, so after a stop the job resumes with the first
-    unfinished week. A finished week is never loaded again: while cards are still landing, pass
-    today as `until` to leave out the week that has not ended by then.
+    unfinished week. A week in which more cards have landed since its load is loaded again, with the
+    weeks after it, so store and ledger end as if all cards had been there from the start. `until`
+    leaves out the weeks that have not ended by that day. Returns how many of the cards that it
+    loaded were saved, broken or invalid.
     """
     target = PostingStore(spark, store)
     landed = derive(read_input(spark, cards, "raw_cards"), week_start=week_start(utc_day("landed_at")))
-    weeks = {row.week_start for row in landed.select("week_start").distinct().collect()}
-    pending = sorted(
-        week for week in weeks - _finished_loads(target).keys() if until is None or (until - week).days >= 7
-    )
+    weeks = aggregate(landed, ["week_start"], delivery="array(count(*), max(unix_micros(landed_at)))").collect()
+    deliveries = {week: delivery for week, delivery in weeks if until is None or (until - week).days >= 7}
+    earlier_loads = target.table.labelled(_LABEL)
+    pending, superseded = _pending_weeks(deliveries, earlier_loads)
     if not pending:
-        return
-
-    due = landed.where(F.col("week_start").isin(pending))
-    accepted = accepted_cards(check_cards(due, read_input(spark, profiles, "site_profiles")))
-    updates = whole_updates(accepted, "cards", keep=["week_start"])
-    stored = target.table.read()
-    candidates = latest_by_key(updates, ["job_link", "week_start"], ["seq"])
-    loads = scratch_table(_judge_candidates(candidates, stored), partition_by="week_start")
+        return {}
+
+    stored = target.table.read(before=superseded)
+    due = landed.where(F.col("week_start").isin(pending)).drop("step_no", "landed_at")
+    with for_several_sinks(check_cards(due, read_input(spark, profiles, "site_profiles"))) as checked:
+        outcomes = count_outcomes(checked)
+        Rejects(spark, rejects).add(rejected_cards(checked).drop("week_start"))
+        updates = whole_updates(accepted_cards(checked), "cards", keep=["week_start"])
+        candidates = latest_by_key(updates, ["job_link", "week_start"], ["seq"])
+        concerned, _ = sieve(stored, updates, ["job_link"])
+        loads = scratch_table(_judge_candidates(candidates, concerned), partition_by="week_start")
     counts = {row.week_start: row for row in aggregate(loads, ["week_start"], **_COUNTS).collect()}
 
     store_rows = stored.count()
-    for week in pending:
+    for number, week in enumerate(pending, len(earlier_loads)):
         notes = {name: counts[week][name] if week in counts else 0 for name in _COUNTS}
         store_rows += notes["inserted"]
+        notes |= {"week_start": week.isoformat(), "delivery": deliveries[week], "store_rows": store_rows}
         winners = loads.where(f"week_start = DATE '{week}' AND action != 'outdated'").selectExpr(*UPDATE_COLUMNS)
-        target.upsert_combined(winners, f"{_LABEL}{week}", notes | {"store_rows": store_rows})
+        target.upsert_combined(winners, f"{_LABEL}{number}", notes)
+    log.info("loaded %d weeks of %s into %s: %s", len(pending), cards, store, outcomes)
+    return outcomes

@@ -17,7 +17,7 @@ from vacansift.functions.text import clean_title, collapse, is_empty, strip
 from vacansift.layouts import JOB_CARD, Layout
 from vacansift.operators.extraction import extract_cards
 from vacansift.operators.joins import lookup
-from vacansift.operators.relational import cached, derive, derive_once
+from vacansift.operators.relational import aggregate, cached, derive, derive_once
 from vacansift.schemas import PROVENANCE_FIELDS, RAW_FIELDS, RAW_VALUES, REQUIRED_FIELDS, VALUE_FIELDS, check_schema
 
 # Over the rows of `build_postings`: why a card has no link, and the first reason why it is broken.
@@ -37,16 +37,24 @@ def attach_profiles(rows: DataFrame, profiles: DataFrame) -> DataFrame:
     return lookup(rows, profiles.selectExpr("site_id", f"{site} AS site"), ["site_id"])
 
 
+def without_profile(rows: DataFrame, profiles: DataFrame) -> DataFrame:
+    """The rows that `attach_profiles` leaves out, as rejects."""
+    marked = lookup(rows, profiles.selectExpr("site_id", "true AS _profiled"), ["site_id"], "left")
+    return derive(marked.where("_profiled IS NULL").drop("_profiled"), stage="'profile'", errors="'no_profile'")
+
+
 def build_postings(cards: DataFrame, profiles: DataFrame) -> DataFrame:
     """First cleaning pass: the nine posting fields, with the values as extracted kept in `raw`."""
     check_schema(cards, RAW_VALUES)
     carried = [name for name in cards.columns if name not in RAW_FIELDS]
-    return attach_profiles(cards, profiles).selectExpr(
+    # Odd links need lambdas, for which Spark generates no code. In a step of their own, they do not slow the rest.
+    linked = derive_once(attach_profiles(cards, profiles), job_link=resolve_link("href", "site.base"))
+    return linked.selectExpr(
         *carried,
         "site",
         "href",
         f"{struct_of(RAW_FIELDS)} AS raw",
-        f"{resolve_link('href', 'site.base')} AS job_link",
+        "job_link",
         f"{clean_title('title', 'site.unwanted_text')} AS title",
         f"{strip('date')} AS date",
         f"{collapse('business')} AS business",
@@ -88,6 +96,14 @@ def for_several_sinks(checked: DataFrame) -> AbstractContextManager[DataFrame]:
     return cached(derive(checked.drop("href"), raw="IF(stage IS NULL, NULL, raw)", site="struct(site.unwanted_text)"))
 
 
+def count_outcomes(checked: DataFrame) -> dict[str, int]:
+    """How many different records were saved, broken or invalid, and how many pages were unreadable."""
+    ids = [name for name in ("page_id", "card_pos", "item_id") if name in checked.columns]
+    records = checked.selectExpr(*ids, f"{OUTCOME} AS outcome").distinct()
+    counts = dict(aggregate(records, ["outcome"], records="count(*)").collect())
+    return {outcome: counts.get(outcome, 0) for outcome in ("saved", "broken", "invalid", "bad_page")}
+
+
 def _carried(checked: DataFrame) -> list[str]:
     return [name for name in checked.columns if name not in _WORKING_COLUMNS]
 

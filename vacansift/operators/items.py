@@ -24,7 +24,7 @@ def items_from_lines(lines: DataFrame) -> DataFrame:
 
 
 def check_items(items: DataFrame, profiles: DataFrame) -> DataFrame:
-    """Parse every payload into the nine fields and list its `errors`, null for an accepted item.
+    """Parse every payload into the nine fields and add `stage` and `errors`, null for an accepted item.
 
     Queued records are supposed to be cleaned once already, so nothing is trimmed or resolved
     before the checks. A value that is no string counts as null, and as an error of its own in `date`.
@@ -41,7 +41,8 @@ def check_items(items: DataFrame, profiles: DataFrame) -> DataFrame:
         }
     )
     errors = f"IF({is_one_object('_envelope')}, {failures}, 'bad_json')"
-    return derive_once(dated, errors=errors).drop("_envelope")
+    stage = "CASE WHEN errors = 'bad_json' THEN 'extract' WHEN errors IS NOT NULL THEN 'validate' END"
+    return derive(derive_once(dated, errors=errors).drop("_envelope"), stage=stage)
 
 
 def item_updates(checked: DataFrame, delivery: str = "items") -> DataFrame:
@@ -64,5 +65,4 @@ def item_updates(checked: DataFrame, delivery: str = "items") -> DataFrame:
 
 def rejected_items(checked: DataFrame) -> DataFrame:
     """The rejected items with their reasons and their original payload."""
-    rejected = checked.where("errors IS NOT NULL").drop("landed_at", "site", "posted_on", *POSTING_FIELDS)
-    return derive(rejected, stage="IF(errors = 'bad_json', 'extract', 'validate')")
+    return checked.where("errors IS NOT NULL").drop("landed_at", "site", "posted_on", *POSTING_FIELDS)

@@ -15,6 +15,7 @@ _TABLE_OF = {
     "items": "queued_items",
     "profiles": "site_profiles",
     "documents": "stored_postings",
+    "layouts": "site_layouts",
 }
 
 

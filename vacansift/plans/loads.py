@@ -1,5 +1,7 @@
 """The batch jobs, run from a data folder into scratch tables. Each returns what it wrote."""
 
+from datetime import UTC, datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from vacansift.analytics.market import current_postings
@@ -9,9 +11,11 @@ from vacansift.schemas import RAW_FIELDS, VALUE_FIELDS
 from vacansift.sources import documents as exports
 from vacansift.sources.rejects import Rejects
 from vacansift.sources.store import PostingStore
+from vacansift.sources.tables import table_path
 from vacansift.sources.versioned import Table
 
 STORE_COLUMNS = ("job_link", *VALUE_FIELDS, "captured_at", "review_note")
+EARLIER_LOAD = datetime(2024, 7, 1, tzinfo=UTC)
 
 
 def crawl_to_store(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,6 +32,13 @@ def ingest_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return Table(spark, tables["postings"]).read()
 
 
+def ingest_site_layouts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The last valid card of every link on pages of differing markup, each read with its site's recorded layout."""
+    tables, pages = outputs(spark, "postings", "rejects"), table_path(data_dir, "layout_pages")
+    ingest.ingest_site_layouts(spark, pages=pages, **inputs(data_dir, "layouts", "profiles"), **tables)
+    return Table(spark, tables["postings"]).read()
+
+
 def ingest_cards(spark: SparkSession, data_dir: str) -> DataFrame:
     """The last valid version of every link among the extracted cards, with its number of sightings."""
     tables = outputs(spark, "postings", "rejects")
@@ -52,7 +63,8 @@ def reject_sink(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def merge_postings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The store after merging all extracted cards into it, with what the merge did to each link."""
-    merged = ingest.merge_cards(spark, **inputs(data_dir, "cards", "profiles"), store=starting_store(spark, data_dir))
+    tables = {"store": starting_store(spark, data_dir)} | outputs(spark, "rejects")
+    merged = ingest.merge_cards(spark, **inputs(data_dir, "cards", "profiles"), **tables)
     return merged.selectExpr(*STORE_COLUMNS, "doc_id", "action")
 
 
@@ -66,7 +78,7 @@ def merge_all_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
 def weekly_store_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each week of landed cards inserted into and overwrote in the store."""
     store = starting_store(spark, data_dir)
-    weekly.refresh_weekly(spark, **inputs(data_dir, "cards", "profiles"), store=store)
+    weekly.refresh_weekly(spark, **inputs(data_dir, "cards", "profiles"), store=store, **outputs(spark, "rejects"))
     return weekly.load_ledger(spark, store)
 
 
@@ -94,3 +106,13 @@ def export_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     export = output(spark, "export")
     exports.export_documents(current_postings(documents(spark, data_dir), *VALUE_FIELDS), export)
     return exports.read_documents(spark, export).selectExpr("job_link", *VALUE_FIELDS, "null_fields")
+
+
+def export_changed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents that the cards landed since `EARLIER_LOAD` insert or change, as exported for upserting."""
+    store, export = starting_store(spark, data_dir), output(spark, "export")
+    job = inputs(data_dir, "cards", "profiles") | outputs(spark, "rejects")
+    for cutoff in (EARLIER_LOAD, None):
+        ingest.load_cards(spark, **job, store=store, cutoff=cutoff)
+    maintenance.export_changes(spark, store=store, since=EARLIER_LOAD, export=export)
+    return exports.read_changed_documents(spark, export).selectExpr("job_link", *VALUE_FIELDS, "action")

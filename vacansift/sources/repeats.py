@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from vacansift.functions.dates import utc_day
+from vacansift.operators.joins import sieve
 from vacansift.operators.relational import aggregate
 from vacansift.schemas import CARD_KEY
 from vacansift.sources.versioned import Table
@@ -13,19 +14,20 @@ from vacansift.sources.versioned import Table
 def without_known(batch: DataFrame, known: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows of a `batch`, which has one row per key, whose keys are not in a far larger table.
 
-    The table is first reduced to the batch's keys. Spark broadcasts those if they are small enough,
-    and then the table is only scanned, not shuffled.
+    The table is scanned, but only the rows that may have the batch's keys are shuffled.
     """
-    hits = known.select(*keys).join(batch.select(*keys), list(keys), "left_semi")
+    hits, _ = sieve(known.select(*keys), batch, keys)
     return batch.join(hits.distinct(), list(keys), "left_anti")
 
 
-def unseen_cards(batch: DataFrame, seen: Table, label: str | None = None) -> tuple[DataFrame, dict]:
-    """The cards of a distinct batch that earlier batches did not add to `seen`, and the batch's notes.
+def unseen_records(
+    batch: DataFrame, seen: Table, label: str | None = None, keys: Sequence[str] = CARD_KEY
+) -> tuple[DataFrame, dict]:
+    """The records of a distinct batch that earlier batches did not add to `seen`, and the batch's notes.
 
-    Pass the notes on when appending to `seen`. They list the batch's capture days. Copies of a card
+    Pass the notes on when appending to `seen`. They list the batch's capture days. Copies of a record
     share their capture time, so a later batch opens only the writes of its own days, not all history.
     """
     days = set(aggregate(batch, [], days=f"collect_set(string({utc_day('captured_at')}))").first().days)
     earlier = seen.read(before=label, only=lambda commit: not days.isdisjoint(commit.notes.get("days", days)))
-    return without_known(batch, earlier, CARD_KEY), {"days": sorted(days)}
+    return without_known(batch, earlier, keys), {"days": sorted(days)}

@@ -1,22 +1,27 @@
 """Streams that feed the posting store and the cards table."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from vacansift.jobs.ingest import store_cards
 from vacansift.layouts import JOB_CARD, Layout
-from vacansift.operators.cards import accepted_cards, check_pages, for_several_sinks, rejected_cards
+from vacansift.operators.cards import check_pages, count_outcomes
 from vacansift.operators.extraction import extract_cards
 from vacansift.operators.items import check_items, item_updates, items_from_lines, rejected_items
 from vacansift.operators.relational import cached
 from vacansift.schemas import TABLES
 from vacansift.sources.rejects import Rejects
-from vacansift.sources.repeats import unseen_cards
+from vacansift.sources.repeats import unseen_records
 from vacansift.sources.scratch import temporary_table
 from vacansift.sources.store import PostingStore
 from vacansift.sources.tables import read_input
 from vacansift.sources.versioned import DATA_FOLDERS, Table
 from vacansift.streaming.runner import StreamRun
 
+log = logging.getLogger(__name__)
+
 
 def pages_to_store(
     spark: SparkSession,
@@ -28,13 +33,14 @@ def pages_to_store(
     rejects: str,
     layout: Layout = JOB_CARD,
 ) -> StreamingQuery:
-    """Upsert the valid cards of arriving pages into the store. A late page never overwrites a newer card."""
+    """Upsert the valid cards of arriving pages into the store. A late page never overwrites a newer card.
+
+    Each batch logs how many cards it saved and rejected, and notes that with its write to the store.
+    """
     postings, rejected = PostingStore(spark, store), Rejects(spark, rejects)
 
     def write_batch(batch: DataFrame, label: str) -> None:
-        with for_several_sinks(batch) as checked:
-            rejected.add(rejected_cards(checked), label)
-            postings.upsert(accepted_cards(checked), "pages", label)
+        store_cards(batch, postings, rejected, "pages", label)
 
     sites = read_input(spark, profiles, "site_profiles")
     return run.start(check_pages(run.read(spark, pages, "result_pages"), sites, layout), write_batch)
@@ -53,6 +59,7 @@ def items_to_store(
     """Set the fields of arriving queued records in the store, and quarantine those that are invalid.
 
     The queue is a folder of `queued_items` files or, with `json_lines`, what `queue_items` writes.
+    Batches report their counts as in `pages_to_store`; a record that is no JSON object counts as broken.
     """
     postings, rejected = PostingStore(spark, store), Rejects(spark, quarantine)
     if json_lines:
@@ -62,8 +69,10 @@ def items_to_store(
 
     def write_batch(batch: DataFrame, label: str) -> None:
         with cached(batch) as checked:
+            counts = count_outcomes(checked)
             rejected.add(rejected_items(checked), label)
-            postings.upsert_partial(item_updates(checked, delivery), label)
+            postings.upsert_partial(item_updates(checked, delivery), label, counts)
+        log.info("upserted items into %s: %s", store, counts)
 
     sites = read_input(spark, profiles, "site_profiles")
     return run.start(check_items(items, sites), write_batch)
@@ -82,7 +91,7 @@ def pages_to_cards(
 
     def write_batch(batch: DataFrame, label: str) -> None:
         with temporary_table(batch.distinct()) as arrived:
-            fresh, notes = unseen_cards(arrived, table, label)
+            fresh, notes = unseen_records(arrived, table, label)
             table.append(fresh, label, notes)
 
     return run.start(extract_cards(run.read(spark, pages, "result_pages").drop("url"), layout), write_batch)

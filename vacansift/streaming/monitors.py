@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from vacansift.operators.cards import check_cards
 from vacansift.operators.joins import lookup
-from vacansift.operators.relational import aggregate, derive, latest_by_key
+from vacansift.operators.relational import aggregate, derive, latest_by_key, union_all
 from vacansift.session import configured
 from vacansift.sources.scratch import temporary_table
 from vacansift.sources.tables import read_input
@@ -57,35 +57,45 @@ def signals_table(spark: SparkSession, path: str) -> Table:
     return Table(spark, path, _SIGNALS, fold=keep_all)
 
 
+def _forget_ended(events: DataFrame) -> DataFrame:
+    """Of a crawl that is `ended`, keep only that mark, which also turns away its late steps."""
+    ended = events.where("ended").selectExpr("crawl_id", "true AS _is_over").distinct()
+    current = lookup(events, ended, ["crawl_id"], "left").where("ended OR _is_over IS NULL")
+    return current.drop("_is_over", "commit_no").distinct()
+
+
+def waiting_table(spark: SparkSession, path: str) -> Table:
+    """What `completed_crawls` remembers: the record and steps of each open crawl, and a mark for each ended one."""
+    return Table(spark, path, f"{_SIGNALS}, step_no int, ended boolean", fold=_forget_ended, keys=["crawl_id"])
+
+
 def completed_crawls(
     spark: SparkSession, run: StreamRun, *, runs: str, cards: str, signals: str, waiting: str
 ) -> StreamingQuery:
     """Signal each finished crawl of cards once, when every one of its steps has arrived.
 
-    A crawl's record and its steps may arrive in any order. Until the crawl is complete they are
-    kept in the `waiting` table; afterwards they are dropped from it.
+    A crawl's record and its steps may arrive in any order. They are kept in the `waiting` table until
+    the crawl is complete, or its record shows that it never will be. A batch looks up and adds to
+    its own crawls only.
     """
-    signalled = signals_table(spark, signals)
-    pending = Table(spark, waiting, f"{_SIGNALS}, step_no int")
+    signalled, pending = signals_table(spark, signals), waiting_table(spark, waiting)
 
     def write_batch(batch: DataFrame, label: str) -> None:
-        arrived = pending.read(before=label).unionByName(batch).distinct()
-        with temporary_table(_without_crawls(arrived, signalled.read(before=label))) as events:
+        with (
+            temporary_table(batch.distinct()) as arrived,
+            temporary_table(_forget_ended(pending.read(before=label, among=arrived).unionByName(arrived))) as events,
+        ):
             steps = events.where("step_no IS NOT NULL").select("crawl_id", "step_no")
-            records = events.where("step_no IS NULL").drop("step_no")
+            records = events.where("steps_taken IS NOT NULL").drop("step_no", "ended")
             due = lookup(steps, records, ["crawl_id"]).where("step_no <= steps_taken")
-            landed = aggregate(due, ["crawl_id", "site_id", "steps_taken"], steps="count(*)")
-            signalled.append(landed.where("steps = steps_taken").drop("steps"), label)
-            pending.replace(_without_crawls(events, signalled.read()), label)
-
-    finished = run.read(spark, runs, "crawl_runs").where(
-        "delivery = 'cards' AND stop_reason = 'finished' AND steps_taken >= 1"
+            complete = aggregate(due, records.columns, steps="count(*)").where("steps = steps_taken").drop("steps")
+            signalled.append(complete, label)
+            marks = complete.select("crawl_id").union(events.where("ended").select("crawl_id"))
+            pending.append(_forget_ended(union_all(arrived, derive(marks, ended="true"))), label)
+
+    can_complete = "delivery = 'cards' AND stop_reason = 'finished' AND steps_taken >= 1"
+    crawls = derive(run.read(spark, runs, "crawl_runs"), ended=f"({can_complete}) IS NOT TRUE").selectExpr(
+        "crawl_id", "IF(ended, NULL, site_id) AS site_id", "IF(ended, NULL, steps_taken) AS steps_taken", "ended"
     )
-    snapshots = run.read(spark, cards, "raw_cards").where("step_no >= 1").select("crawl_id", "step_no")
-    both = finished.select("crawl_id", "site_id", "steps_taken").unionByName(snapshots, allowMissingColumns=True)
-    return run.start(both, write_batch)
-
-
-def _without_crawls(events: DataFrame, signals: DataFrame) -> DataFrame:
-    done = derive(signals.select("crawl_id"), _done="true")
-    return lookup(events, done, ["crawl_id"], "left").where("_done IS NULL").drop("_done")
+    snapshots = run.read(spark, cards, "raw_cards").where("step_no >= 1")
+    return run.start(union_all(crawls, snapshots.selectExpr("crawl_id", "step_no", "false AS ended")), write_batch)

@@ -8,10 +8,11 @@ from pyspark.sql.streaming import StreamingQuery
 from vacansift.functions.dates import MICROS_PER_DAY, micros_between
 from vacansift.functions.syntax import changed_fields, struct_of
 from vacansift.operators.cards import accepted_cards, check_cards
+from vacansift.operators.joins import sieve
 from vacansift.operators.relational import aggregate, derive, latest_by_key
 from vacansift.schemas import CARD_KEY, CARD_ORDER, CONTENT_FIELDS, DOCUMENT_ORDER
-from vacansift.sources.repeats import unseen_cards, without_known
-from vacansift.sources.scratch import scratch_table, temporary_table
+from vacansift.sources.repeats import unseen_records, without_known
+from vacansift.sources.scratch import temporary_table
 from vacansift.sources.tables import read_input
 from vacansift.sources.versioned import Table, keep_all
 from vacansift.streaming.runner import StreamRun
@@ -35,7 +36,7 @@ def new_links(
 ) -> StreamingQuery:
     """Announce each link that the stored documents lack, once, when its first valid card arrives."""
     announced = announcements_table(spark, announcements)
-    stored = scratch_table(read_input(spark, documents, "stored_postings").select("job_link").distinct())
+    stored = read_input(spark, documents, "stored_postings").select("job_link")
     details = ("page_id", "card_pos", "title", "business", "captured_at")
 
     def write_batch(batch: DataFrame, label: str) -> None:
@@ -52,7 +53,8 @@ def _latest_sightings_table(spark: SparkSession, path: str) -> Table:
         "job_link string, changed string, old_salary string, new_salary string, "
         "captured_at timestamp, page_id bigint, card_pos int"
     )
-    return Table(spark, path, schema, fold=lambda rows: latest_by_key(rows, ["job_link"], CARD_ORDER))
+    keys = ["job_link"]
+    return Table(spark, path, schema, fold=lambda rows: latest_by_key(rows, keys, CARD_ORDER), keys=keys)
 
 
 def read_store_changes(spark: SparkSession, path: str) -> DataFrame:
@@ -71,12 +73,11 @@ def store_changes(
     table = _latest_sightings_table(spark, changes)
     content = struct_of(CONTENT_FIELDS)
     dump = read_input(spark, documents, "stored_postings").selectExpr("job_link", *DOCUMENT_ORDER, f"{content} AS old")
-    # Reduced once here, so that every batch joins one row per link on both sides.
-    latest = latest_by_key(dump, ["job_link"], DOCUMENT_ORDER)
-    stored = scratch_table(latest.selectExpr("job_link", "captured_at AS stored_at", "old"))
 
     def write_batch(batch: DataFrame, label: str) -> None:
         with temporary_table(latest_by_key(batch, ["job_link"], CARD_ORDER)) as seen:
+            concerned, _ = sieve(dump, seen, ["job_link"])
+            stored = latest_by_key(concerned, ["job_link"], DOCUMENT_ORDER).withColumnRenamed("captured_at", "stored_at")
             pairs = seen.join(stored, "job_link").where("captured_at >= stored_at")
             compared = pairs.selectExpr(
                 "job_link",
@@ -112,7 +113,7 @@ def merge_spells(spells: DataFrame, gap_days: int = SPELL_GAP_DAYS) -> DataFrame
 def spells_table(spark: SparkSession, path: str, gap_days: int = SPELL_GAP_DAYS) -> Table:
     """The table that `listing_spells` keeps current. Read it with the `gap_days` it was written with."""
     schema = "job_link string, first_seen timestamp, last_seen timestamp, sightings bigint"
-    return Table(spark, path, schema, fold=partial(merge_spells, gap_days=gap_days))
+    return Table(spark, path, schema, fold=partial(merge_spells, gap_days=gap_days), keys=["job_link"])
 
 
 def listing_spells(
@@ -135,7 +136,7 @@ def listing_spells(
 
     def write_batch(batch: DataFrame, label: str) -> None:
         with temporary_table(batch.distinct()) as arrived:
-            fresh, notes = unseen_cards(arrived, ledger, label)
+            fresh, notes = unseen_records(arrived, ledger, label)
             instants = fresh.selectExpr(
                 "job_link", "captured_at AS first_seen", "captured_at AS last_seen", "1L AS sightings"
             )
