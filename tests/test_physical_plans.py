@@ -4,19 +4,22 @@ import re
 
 import pytest
 
-from tests.support.tables import at
-from vacansift.analytics.history import postings_as_of
+from tests.support.tables import PROFILE, at, card, frame
+from vacansift.analytics.history import field_changes, posting_versions, postings_as_of
 from vacansift.analytics.market import top_employers
 from vacansift.operators.cards import accepted_cards, check_cards, check_pages
 from vacansift.operators.joins import lookup, spread
 from vacansift.operators.relational import latest_by_key
 from vacansift.schemas import CARD_ORDER
+from vacansift.session import configured
+from vacansift.sources.repeats import without_known
+from vacansift.sources.store import PostingStore
 
 
 @pytest.fixture
 def plan_of(capsys):
-    def explain(frame) -> str:
-        frame.explain("formatted")
+    def explain(result) -> str:
+        result.explain("formatted")
         return capsys.readouterr().out
 
     return explain
@@ -32,6 +35,66 @@ def operators(plan: str) -> list[str]:
     return re.findall(r"(?m)^\(\d+\) (\w+)", plan)
 
 
+def shuffled_rows(result) -> list[int]:
+    """Run a query that was planned without adaptive execution, and tell how many rows each exchange carried."""
+
+    def counts(node):
+        if node.nodeName() == "Exchange":
+            yield node.metrics().apply("shuffleRecordsWritten").value()
+        for number in range(node.children().size()):
+            yield from counts(node.children().apply(number))
+
+    result.collect()
+    return sorted(counts(result._jdf.queryExecution().executedPlan()), reverse=True)
+
+
+@pytest.fixture
+def fixed_plans(spark):
+    with configured(spark, {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        yield
+
+
+@pytest.mark.usefixtures("fixed_plans")
+def test_reading_the_store_after_a_small_upsert_shuffles_only_the_upserted_links(spark, plan_of, scan, tmp_path):
+    store, stored = PostingStore(spark, str(tmp_path)), scan("stored_postings")
+    store.import_documents(stored)
+    links = store.read().count()
+    cards = [card(href=stored.where("job_link LIKE 'https:%'").first().job_link), card(href="/new")]
+    checked = check_cards(frame(spark, "raw_cards", cards), frame(spark, "site_profiles", [PROFILE]))
+    store.upsert(accepted_cards(checked), "cards")
+
+    assert max(shuffled_rows(store.read())) == 3
+    assert store.read().count() == links + 1
+    assert "EqualTo(source,x)" in plan_of(store.read().where("source = 'x'"))
+
+
+@pytest.mark.usefixtures("fixed_plans")
+def test_a_batch_is_checked_against_a_large_table_without_shuffling_it(spark):
+    fresh = without_known(spark.range(-5, 20), spark.range(100_000), ["id"])
+    assert (max(shuffled_rows(fresh)), fresh.count()) == (25, 5)
+
+
+@pytest.mark.usefixtures("fixed_plans")
+@pytest.mark.parametrize("history", [posting_versions, field_changes])
+def test_histories_shuffle_all_sightings_at_most_twice(spark, history):
+    constants = [f"'same' AS {name}" for name in ("job_link", "date", "business", "location", "salary")]
+    order = ["timestamp_seconds(id) AS captured_at", "id AS page_id", "0 AS card_pos"]
+    sightings = spark.range(8000).selectExpr(*constants, *order, "string(id DIV 1500) AS title")
+
+    first, second, *others = shuffled_rows(history(sightings))
+
+    assert (first, second) == (8000, 8000)
+    assert max(others) < 20
+
+
+@pytest.mark.usefixtures("fixed_plans")
+def test_the_text_cleaning_is_code_generated(plan_of, scan):
+    steps = plan_of(accepted_cards(check_cards(scan("raw_cards"), scan("site_profiles")))).split("\n\n")
+    cleaning = [step for step in steps if "IsWhite_Space" in step]
+    assert cleaning
+    assert all("[codegen id" in step for step in cleaning)
+
+
 def test_cards_are_cleaned_once_in_the_jvm_without_a_shuffle(plan_of, scan):
     plan = plan_of(accepted_cards(check_cards(scan("raw_cards"), scan("site_profiles"))))
 

@@ -1,7 +1,7 @@
 """The general operators against plain Python, on data where one key holds much of the table."""
 
 from collections import Counter
-from itertools import combinations, groupby
+from itertools import combinations, groupby, pairwise
 from random import Random
 
 import numpy as np
@@ -13,8 +13,8 @@ from tests.support.tables import assert_same_rows, rows_of
 from vacansift.operators.bloom import blocks_for, build_filter, probe_filter
 from vacansift.operators.components import connected_components
 from vacansift.operators.cover import greedy_cover
-from vacansift.operators.joins import lookup
-from vacansift.operators.ordered import collapse_runs, scan_groups
+from vacansift.operators.joins import lookup, salted_join, sieve
+from vacansift.operators.ordered import collapse_runs, scan_groups, value_changes
 from vacansift.operators.quantiles import exact_quantiles
 from vacansift.operators.relational import derive, latest_by_key
 from vacansift.operators.similarity import one_edit_edges, similar_pairs
@@ -82,7 +82,15 @@ def test_collapse_runs(spark, count, change):
             | {"run_no": number, "run_end": end, "run_rows": len(run)}
             for number, (run, end) in enumerate(zip(runs, ends, strict=True), start=1)
         ]
-    assert_same_rows(collapse_runs(frame_of(spark, rows), ["k"], ["t"], ["v"]), expected)
+    assert_same_rows(collapse_runs(frame_of(spark, rows + rows[::3]), ["k"], ["t"], ["v"]), expected)
+
+
+@pytest.mark.parametrize(("count", "change"), [(17, 0.3), (2000, 0.9), (2000, 0.003)])
+def test_value_changes(spark, count, change):
+    rows = skewed_rows(count, change)
+    steps = (step for group in groups_of(rows) for step in pairwise(group))
+    expected = [row | {"before": {"v": before["v"]}} for before, row in steps if before["v"] != row["v"]]
+    assert_same_rows(value_changes(frame_of(spark, rows + rows[::3]), ["k"], ["t"], ["v"]), expected)
 
 
 def test_a_single_group_is_scanned_by_many_tasks(spark):
@@ -119,6 +127,18 @@ def test_lookup_spreads_even_identical_rows_of_a_heavy_key(spark, how):
     assert largest_task_share(joined) < 0.35
 
 
+def test_a_heavy_key_is_spread_even_if_it_arrives_in_one_partition(spark):
+    rows = spark.range(0, 8000, numPartitions=1).selectExpr("0L AS k", "string(id) AS name", "map(id, id) AS extra")
+    assert largest_task_share(salted_join(rows, spark.range(10).toDF("k"), ["k"], max_rows=100)) < 0.3
+
+
+def test_a_sieve_passes_all_wanted_keys_and_few_others(spark):
+    rows, wanted = (spark.range(size).selectExpr("nullif(id, 7) AS k") for size in (300_000, 100_000))
+    maybe, others = sieve(rows, wanted, ["k"])
+    assert others.where("k IS NULL OR k < 100000").isEmpty()
+    assert 100_000 <= maybe.count() == 300_000 - others.count() < 101_000
+
+
 @pytest.mark.parametrize("shape", ["chain", "hub", "sparse", "loops"])
 def test_connected_components(spark, shape):
     random = Random(2)
@@ -133,6 +153,13 @@ def test_connected_components(spark, shape):
     assert_same_rows(connected_components(frame_of(spark, [{"a": a, "b": b} for a, b in edges])), expected)
 
 
+def test_one_edit_edges_of_very_long_texts(spark):
+    long = "".join(Random(3).choices("ab🍳", k=150_000))
+    texts = [long, f"{long[:70_000]}x{long[70_000:]}", f"x{long[1:-1]}x"]
+    edges = one_edit_edges(frame_of(spark, [{"n": n, "t": text} for n, text in enumerate(texts)]), "n", "t")
+    assert edges.where("a != b").distinct().collect() == [(1, 0)]
+
+
 def test_one_edit_edges_take_single_edits_but_no_swaps(spark):
     texts = ["market", "markets", "arket", "mar🍳et", "marekt", "xmarketx"]
     edges = one_edit_edges(frame_of(spark, [{"n": n, "t": text} for n, text in enumerate(texts)]), "n", "t")

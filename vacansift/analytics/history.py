@@ -13,14 +13,15 @@ from vacansift.analytics.crawls import IS_FULL_CRAWL, SEARCH
 from vacansift.functions.dates import MICROS_PER_DAY, micros_between
 from vacansift.functions.syntax import struct_of
 from vacansift.operators.joins import lookup
-from vacansift.operators.ordered import collapse_runs, scan_groups
+from vacansift.operators.ordered import collapse_runs, value_changes
 from vacansift.operators.relational import aggregate, derive, latest_by_key
 from vacansift.schemas import CARD_ORDER, CONTENT_FIELDS
 from vacansift.sources.scratch import materialize, scratch_table
 
 
-def _distinct_contents(sightings: DataFrame) -> DataFrame:
-    return sightings.selectExpr("job_link", *CARD_ORDER, *CONTENT_FIELDS).distinct()
+def _contents(sightings: DataFrame) -> DataFrame:
+    # Finding even slices takes a pass of its own, which should not clean the cards again.
+    return scratch_table(sightings.selectExpr("job_link", *CARD_ORDER, *CONTENT_FIELDS))
 
 
 def posting_versions(sightings: DataFrame) -> DataFrame:
@@ -28,7 +29,7 @@ def posting_versions(sightings: DataFrame) -> DataFrame:
 
     A version is a run of sightings with equal content, so returning to earlier values starts a new one.
     """
-    return collapse_runs(_distinct_contents(sightings), ["job_link"], CARD_ORDER, CONTENT_FIELDS).selectExpr(
+    return collapse_runs(_contents(sightings), ["job_link"], CARD_ORDER, CONTENT_FIELDS).selectExpr(
         "job_link",
         "int(run_no) AS version",
         *CONTENT_FIELDS,
@@ -40,11 +41,9 @@ def posting_versions(sightings: DataFrame) -> DataFrame:
 
 def field_changes(sightings: DataFrame) -> DataFrame:
     """One row per field in which a sighting differs from the one before: 'erased', 'filled' or 'edited'."""
-    paired = scan_groups(
-        _distinct_contents(sightings), ["job_link"], CARD_ORDER, previous={"before": struct_of(CONTENT_FIELDS)}
-    )
+    paired = value_changes(_contents(sightings), ["job_link"], CARD_ORDER, CONTENT_FIELDS)
     fields = ", ".join(f"'{name}', string(before.{name}), string({name})" for name in CONTENT_FIELDS)
-    compared = paired.where("before IS NOT NULL").selectExpr(
+    compared = paired.selectExpr(
         "job_link", *CARD_ORDER, f"stack({len(CONTENT_FIELDS)}, {fields}) AS (field, old_value, new_value)"
     )
     kind = "CASE WHEN new_value IS NULL THEN 'erased' WHEN old_value IS NULL THEN 'filled' ELSE 'edited' END"

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from vacansift.functions.text import collapse
 from vacansift.operators.joins import lookup
+from vacansift.operators.prefixes import code_points, elements, head_hash
 from vacansift.operators.relational import aggregate, derive, derive_once
 from vacansift.sources.scratch import materialize, scratch_table
 
@@ -54,19 +55,15 @@ def _shapes(records: DataFrame) -> DataFrame:
 def _generalize(shapes: DataFrame, max_choices: float) -> DataFrame:
     """Cut each shape at the first word that is one of more than `max_choices` equally likely ones."""
     origin = ", ".join(_ORIGIN)
-    steps = shapes.selectExpr(*_ORIGIN, "shape", "lines", "posexplode(split(shape, ' ')) AS (position, word)")
-    steps = steps.where("position > 0").selectExpr(
-        f"xxhash64({origin}, shape) AS shape_id",
-        f"xxhash64({origin}, substring_index(shape, ' ', position)) AS opening",
-        "position",
-        "word",
-        "lines",
-    )
+    shapes = derive(shapes, shape_id=f"xxhash64({origin}, shape)", origin=f"xxhash64({origin})")
+    words = elements(shapes, "shape_id", "split(shape, ' ')", keep=["origin", "lines"])
+    steps = derive(words, opening=f"origin ^ {head_hash('shape_id')}", word="element")
+    steps = steps.where("position > 0 AND word IS NOT NULL")
     perplexity = "sum(lines) / exp(sum(lines * ln(lines)) / sum(lines))"
     choices = aggregate(aggregate(steps, ["opening", "word"], lines="sum(lines)"), ["opening"], choices=perplexity)
     forks = scratch_table(choices.where(f"choices > {max_choices}D").select("opening"))
     cuts = aggregate(lookup(steps, forks, ["opening"]), ["shape_id"], cut="min(position)")
-    marked = derive(shapes, shape_id=f"xxhash64({origin}, shape)").join(cuts, "shape_id", "left")
+    marked = shapes.join(cuts, "shape_id", "left")
     templated = derive(marked, template="coalesce(substring_index(shape, ' ', cut) || ' <*>', shape)")
     return aggregate(templated, [*_ORIGIN, "template"], **_TOTALS)
 
@@ -74,16 +71,16 @@ def _generalize(shapes: DataFrame, max_choices: float) -> DataFrame:
 def _absorb_cut_off(templates: DataFrame, min_ratio: int) -> DataFrame:
     """Count a template under one that begins with it and is `min_ratio` times as common."""
     origin = ", ".join(_ORIGIN)
-    common = templates.where(f"lines >= {min_ratio:d}")
-    beginnings = derive(
-        derive(common, kept="explode(sequence(1, length(template)))"), key=f"xxhash64({origin}, left(template, kept))"
-    )
-    wholes = scratch_table(aggregate(beginnings, ["key"], whole="max(struct(lines, template))"))
-    matched = lookup(derive(templates, key=f"xxhash64({origin}, template)"), wholes, ["key"], "left")
-    is_cut_off = f"coalesce(whole.lines >= {min_ratio:d} * lines, false)"
-    regrouped = derive(
-        matched, template=f"IF({is_cut_off}, whole.template, template)", cut_off=f"IF({is_cut_off}, lines, 0)"
-    )
+    named = derive(templates, template_id=f"xxhash64({origin}, template)", origin=f"xxhash64({origin})")
+    letters = elements(named, "template_id", code_points("template"), keep=["origin", "lines"])
+    beginnings = derive(letters, key=f"origin ^ {head_hash('template_id')}")
+    owner = "struct(lines, template_id)"
+    meetings = aggregate(beginnings, ["key"], part=f"max(IF(remaining = 0, {owner}, NULL))", whole=f"max({owner})")
+    absorbed = meetings.where(f"whole.lines >= {min_ratio:d} * part.lines")
+    absorbed = scratch_table(absorbed.selectExpr("part.template_id", "whole.template_id AS whole_id"))
+    wholes = lookup(absorbed, named.selectExpr("template_id AS whole_id", "template AS whole"), ["whole_id"])
+    matched = named.join(wholes, "template_id", "left")
+    regrouped = derive(matched, template="coalesce(whole, template)", cut_off="IF(whole IS NULL, 0, lines)")
     return aggregate(regrouped, [*_ORIGIN, "template"], cut_off="sum(cut_off)", **_TOTALS)
 
 

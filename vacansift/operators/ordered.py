@@ -3,16 +3,18 @@
 A plain window gives each group to one task, which stalls when one link or title holds a large
 share of the table. Here the rows are first cut into even slices along (keys, order). Windows run
 inside each slice. Only a group's first and last row of every slice, its edges, meet in one task,
-where the slices are stitched together. Everything is one lazy plan that reads the slices once.
+where the slices are stitched together. So all rows are shuffled twice, and after that only a few.
 """
 
 from collections.abc import Mapping, Sequence
 from types import MappingProxyType
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from vacansift.functions.syntax import struct_of
-from vacansift.operators.relational import derive
+from vacansift.operators.relational import aggregate, derive
+from vacansift.sources.scratch import scratch_table
 
 _NOTHING: Mapping[str, str] = MappingProxyType({})
 _SO_FAR = "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
@@ -21,11 +23,12 @@ _WHOLE = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
 
 
 def _slice(frame: DataFrame, keys: Sequence[str], order: Sequence[str]) -> tuple[DataFrame, str, str]:
-    """The rows with their `_slice`, the window inside a slice, and the window over a `_lane`.
+    """The distinct rows with their `_slice`, the window inside a slice, and the window over a `_lane`.
 
+    Repeated rows fall into the same slice, so dropping them takes no shuffle of its own.
     Callers put the edges in lane -1 and leave every other row in the lane of its slice.
     """
-    sliced = derive(frame.repartitionByRange(*keys, *order), _slice="spark_partition_id()")
+    sliced = derive(frame.repartitionByRange(*keys, *order).distinct(), _slice="spark_partition_id()")
     window = f"{', '.join(keys)} ORDER BY {', '.join(order)}"
     return sliced, f"PARTITION BY _slice, {window}", f"PARTITION BY _lane, {window}"
 
@@ -45,36 +48,54 @@ def scan_groups(
     Each mapping goes from a new column's name to an expression. The column holds that expression
     on the `previous` row, on the group's `first` row, its `running` sum, or its group `total`.
     """
-    sliced, in_slice, in_lane = _slice(frame, keys, order)
+    sliced, in_slice, _ = _slice(frame, keys, order)
     sums = {**running, **total}
 
-    # Scan each slice as if it were the whole group, and mark the rows that open and close it.
+    # Scan each slice as if it were the whole group. The row that closes a group there sums it up.
     local = derive(
         sliced,
-        _opens=f"lag(true) OVER ({in_slice}) IS NULL",
         _closes=f"lead(true) OVER ({in_slice}) IS NULL",
+        _opens=f"lag(true) OVER ({in_slice}) IS NULL",
         **{name: f"lag({value}) OVER ({in_slice})" for name, value in previous.items()},
-        **{name: f"sum({value}) OVER ({in_slice} {_SO_FAR})" for name, value in sums.items()},
+        **{name: f"first({value}) OVER ({in_slice} {_SO_FAR})" for name, value in first.items()},
+        **{name: f"sum({value}) OVER ({in_slice} {_SO_FAR})" for name, value in running.items()},
+        **{name: f"sum({value}) OVER ({in_slice} {_WHOLE})" for name, value in total.items()},
     )
-
-    # Among the edges, an opening row follows the previous slice's closing row, which holds its sums.
-    stitched = derive(
-        derive(local, _lane="IF(_opens OR _closes, -1, _slice)"),
-        **{name: f"IF(_opens, lag({value}) OVER ({in_lane}), {name})" for name, value in previous.items()},
-        **{name: f"first({value}) OVER ({in_lane} {_SO_FAR})" for name, value in first.items()},
-        **{name: f"sum(IF(_closes, {name}, 0)) OVER ({in_lane} {_WHOLE})" for name in total},
-        **{f"_before_{name}": f"sum(IF(_closes, {name}, 0)) OVER ({in_lane} {_BEFORE})" for name in running},
+    local = derive(scratch_table(local), _group=struct_of(keys))
+
+    # Only its first and last group can reach beyond a slice, so there are at most two edges per slice.
+    summary = struct_of(["_group", *(f"{value} AS {name}" for name, value in previous.items()), *first, *sums])
+    outer = f"array_distinct(array(min_by({summary}, _group), max_by({summary}, _group)))"
+    edges = aggregate(local.where("_closes"), ["_slice"], _outer=outer).selectExpr("_slice", "inline(_outer)")
+    in_group = "PARTITION BY _group ORDER BY _slice"
+    beyond = edges.selectExpr(
+        "_slice",
+        "_group",
+        *(f"lag({name}) OVER ({in_group}) AS _beyond_{name}" for name in previous),
+        *(f"first({name}) OVER ({in_group} {_SO_FAR}) AS _beyond_{name}" for name in first),
+        *(f"sum({name}) OVER ({in_group} {_BEFORE}) AS _beyond_{name}" for name in running),
+        *(f"sum({name}) OVER ({in_group} {_WHOLE}) AS _beyond_{name}" for name in total),
+        "true AS _is_edge",
     )
-
-    # The opening row now knows about the whole group, and passes that on to the rest of its slice.
     completed = derive(
-        stitched,
-        **{name: f"first({name}) OVER ({in_slice} {_SO_FAR})" for name in (*first, *total)},
-        **{name: f"{name} + coalesce(first(_before_{name}) OVER ({in_slice} {_SO_FAR}), 0)" for name in running},
+        local.join(F.broadcast(beyond), ["_slice", "_group"], "left"),
+        **{name: f"IF(_opens, _beyond_{name}, {name})" for name in previous},
+        **{name: f"IF(_is_edge, _beyond_{name}, {name})" for name in (*first, *total)},
+        **{name: f"{name} + coalesce(_beyond_{name}, 0)" for name in running},
     )
     return completed.selectExpr(*frame.columns, *previous, *first, *sums)
 
 
+def value_changes(frame: DataFrame, keys: Sequence[str], order: Sequence[str], values: Sequence[str]) -> DataFrame:
+    """The rows whose `values` differ from those on the row before in their group, which are in the struct `before`."""
+    sliced, in_slice, in_lane = _slice(frame, keys, order)
+    value = struct_of(values)
+    pieces = derive(sliced, before=f"lag({value}) OVER ({in_slice})").where(f"before IS DISTINCT FROM {value}")
+    laned = derive(pieces, _lane=f"IF(before IS NULL OR lead(true) OVER ({in_slice}) IS NULL, -1, _slice)")
+    stitched = derive(laned, before=f"coalesce(before, lag({value}) OVER ({in_lane}))")
+    return stitched.where(f"before != {value}").select(*frame.columns, "before")
+
+
 def collapse_runs(frame: DataFrame, keys: Sequence[str], order: Sequence[str], values: Sequence[str]) -> DataFrame:
     """One row per maximal run of consecutive rows of a group that are equal in `values`.
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from vacansift.functions.text import trigrams
 from vacansift.operators.components import star_edges
 from vacansift.operators.joins import lookup, salted_join, spread
+from vacansift.operators.prefixes import code_points, elements, head_hash, tail_hash
 from vacansift.operators.relational import aggregate, derive, derive_once
 from vacansift.sources.scratch import scratch_table
 
@@ -24,15 +25,17 @@ def one_edit_edges(texts: DataFrame, node: str, text: str) -> DataFrame:
 
     Every text is filed under each way of putting a wildcard in place of, or between, its code
     points. Texts under one such pattern are all one edit apart, so no candidates need checking.
-    Patterns are shuffled as 128-bit hashes, whatever the length of the text.
+    Patterns are 128-bit running hashes, so a text costs time in proportion to its length.
     """
-    # An even cut puts the wildcard between two code points, and an odd one in place of a code point.
-    cuts = spread(texts, node).selectExpr(node, text, f"explode(sequence(0, 2 * length({text}))) AS cut")
-    halves = cuts.selectExpr(
-        node, f"left({text}, int(cut DIV 2)) AS head", f"substr({text}, int((cut + 1) DIV 2) + 1) AS tail"
-    )
-    patterns = halves.selectExpr(node, "xxhash64(head, tail) AS high", "xxhash64(1, tail, head) AS low")
-    return star_edges(patterns, ["high", "low"], node)
+
+    def pattern(is_between: bool) -> str:
+        high, low = (f"{head_hash(node, seed)} ^ {tail_hash(node, seed, inclusive=is_between)}" for seed in (0, 1))
+        return f"named_struct('high', {high}, 'low', {low})"
+
+    cuts = derive(elements(texts, node, code_points(text)), _patterns=f"array({pattern(True)}, {pattern(False)})")
+    # At the end of a text there is no code point to replace.
+    patterns = cuts.selectExpr(node, "inline(slice(_patterns, 1, IF(element IS NULL, 1, 2)))")
+    return star_edges(scratch_table(patterns), ["high", "low"], node)
 
 
 def _band_keys(gram_hashes: str, bands: int) -> Column:
