@@ -2,7 +2,7 @@
 
 import json
 from collections import Counter, defaultdict
-from datetime import date, timedelta
+from datetime import UTC, date, datetime, time, timedelta
 from math import isfinite
 from statistics import mean, median
 
@@ -13,8 +13,9 @@ from vacansift.analytics.logs import parse_log
 from vacansift.layouts import Layout
 from vacansift.models import forecast, log_templates, occupations, pairs, pay, selectors, title_families
 from vacansift.models.training import load_model
-from vacansift.operators.cards import accepted_cards, check_pages
+from vacansift.operators.cards import accepted_cards, check_cards, check_pages
 from vacansift.operators.relational import derive
+from vacansift.operators.site_layouts import SELECTOR_COLUMNS, extract_site_cards
 from vacansift.plans import learning
 from vacansift.plans.inputs import documents
 from vacansift.sources.tables import load
@@ -75,6 +76,23 @@ class TestPay:
         result = pay.estimate_pay(frame(spark, "stored_postings", stored), date(2024, 2, 1), str(tmp_path))
         assert [row.estimate for row in result.predictions.collect()] == [estimate] * 2
 
+    def test_well_paid_and_rare_trades_are_learned_and_wild_figures_are_not(self, spark, sample_dir, tmp_path):
+        trades = [("neurosurgeon", 400_000)] * 60 + [("harpist", 150_000)] * 4 + [("harpist", 150_000 * 2080)]
+        added = [
+            document(-number, title=title, salary=f"${figure} annually", date=date(2024, 3, 1), business=f"F{number}")
+            for number, (title, figure) in enumerate(trades, start=1)
+        ]
+        # Six copies of the sample, so that the rare trade is on under one in 2,000 training postings.
+        copies = derive(documents(spark, sample_dir), copy="explode(sequence(1, 6))")
+        stored = derive(copies, job_link="job_link || copy").drop("copy").union(frame(spark, "stored_postings", added))
+
+        result = pay.estimate_pay(stored, learning.PAY_TEST_FROM, str(tmp_path))
+
+        new = [document(1, title="Neurosurgeon"), document(2, title="harpist")]
+        estimates = pay.predict(load_model(str(tmp_path)), frame(spark, "stored_postings", new)).orderBy("doc_id")
+        assert result.predictions.where("role = 'train'").count() > 5 * 2000
+        assert [row.estimate for row in estimates.collect()] == pytest.approx([400_000, 150_000], rel=0.15)
+
 
 class TestPairs:
     def test_held_out_accuracy_is_untouched_by_ids_sides_and_held_out_labels(self, spark, sample_dir, tmp_path):
@@ -110,6 +128,16 @@ class TestForecast:
             result.predictions.drop("actual"),
         )
 
+    def test_postings_of_any_age_count(self, spark, tmp_path):
+        start = date(2024, 5, 20)
+        stored = [document(n, source="paused", date=start - timedelta(60 + n % 70)) for n in range(700)]
+        recent = [document(-1 - n, source="paused", date=start - timedelta(1 + n % 56)) for n in range(112)]
+        with_old, without_old = (
+            forecast.forecast_daily_postings(frame(spark, "stored_postings", rows), start, f"{tmp_path}/{len(rows)}")
+            for rows in (stored + recent, recent)
+        )
+        assert with_old.metrics["error"] != pytest.approx(without_old.metrics["error"], rel=0.05)
+
     def test_a_steady_week_is_continued_and_a_dormant_source_stays_at_zero(self, spark, tmp_path):
         start = date(2024, 5, 20)
         days = [start - timedelta(back) for back in range(1, 57)]
@@ -134,6 +162,7 @@ class TestForecast:
         (learning.forecast_daily_postings, "forecast", 900),
         (learning.mine_log_templates, "share", 1),
         (learning.repair_selectors, "proposed_agreement", 1),
+        (learning.repair_site_layouts, "proposed_agreement", 1),
     ],
 )
 def test_awkward_rows_give_sound_numbers(spark, awkward_dir, query, column, highest):
@@ -188,14 +217,16 @@ def test_proposed_selectors_read_a_changed_layout(spark):
     ]
     new_html = f"<nav><a href='/'>Home</a></nav><main>{''.join(map(redesigned, range(20)))}</main>"
     new_page = page(2, html=new_html, captured_at=at(days=20))
-    unchanged_site = page(3, *old_cards, site_id=2)
-    pages = frame(spark, "result_pages", [page(1, *old_cards), new_page, unchanged_site, page(4, html=None)])
+    changed_site = [page(1, *old_cards), new_page, page(3, html=new_html, captured_at=at(days=25)), page(4, html=None)]
+    unchanged_site = [page(10 + day, *old_cards, site_id=2, captured_at=at(days=day)) for day in range(3)]
+    pages = frame(spark, "result_pages", changed_site + unchanged_site)
     profiles = frame(spark, "site_profiles", [PROFILE, PROFILE | {"site_id": 2}])
     stored = frame(spark, "stored_postings", [document(n, location=f"Town {n} (QC)", **values[n]) for n in range(12)])
 
     proposals = selectors.propose_selectors(pages, profiles, stored).collect()
 
-    assert Counter((row.site_id, row.replace) for row in proposals) == {(1, True): 7, (2, False): 7}
+    verdicts = Counter((row.site_id, row.replace, row.since, row.evidence) for row in proposals)
+    assert verdicts == {(1, True, at(days=20).date(), 24): 7, (2, False, at().date(), 36): 7}
     fields = {row.field: [row.take, row.proposed_selector] for row in proposals if row.site_id == 1}
     fields["href"].append("href")
     layout = Layout.from_json(json.dumps({"container": fields.pop("container")[1], "fields": fields}))
@@ -205,6 +236,24 @@ def test_proposed_selectors_read_a_changed_layout(spark):
     )
 
 
+def test_recording_the_proposed_layouts_recovers_postings(spark, sample_dir):
+    tables = "layout_pages", "site_layouts", "site_profiles"
+    pages, layouts, profiles = (load(spark, sample_dir, name) for name in tables)
+    newest = {row["site_id"]: row for row in rows_of(layouts.orderBy("valid_from"))}
+    proposals = rows_of(learning.repair_site_layouts(spark, sample_dir).where("replace AND current_agreement < 0.2"))
+    repaired = {}
+    for row in proposals:
+        recorded = newest[row["site_id"]] | {"layout_id": 99, "valid_from": datetime.combine(row["since"], time(), UTC)}
+        repaired.setdefault(row["site_id"], recorded)[SELECTOR_COLUMNS[row["field"]]] = row["proposed_selector"]
+
+    before, after = (
+        accepted_cards(check_cards(extract_site_cards(pages, table), profiles)).count()
+        for table in (layouts, layouts.union(frame(spark, "site_layouts", list(repaired.values()))))
+    )
+    assert 0 < len(repaired) < len(newest)
+    assert after > 1.2 * before
+
+
 def test_log_templates_generalise_values_and_keep_a_new_failure_apart(spark):
     # Made-up log messages, one of them cut off on purpose.
     names = ["ash", "birch tree", "cedar", "dogwood", "elm", "fir", "ginkgo", "hazel"]

@@ -1,8 +1,8 @@
 """Forecast each source's daily number of new postings.
 
-A forecast is a weekly volume times the weekday's share of it. The volume follows the source's
-recent trend as far as that trend is clear, and the shares of a small source lean on those of all
-sources together.
+A forecast is a weekly volume times the weekday's share of it. Both are learned from all of a source's
+history, with weights that fade with age. The volume follows the source's trend as far as that trend
+is clear, and the shares of a small source lean on those of all sources together.
 """
 
 from datetime import date
@@ -12,56 +12,71 @@ from pyspark.sql import DataFrame
 from vacansift.analytics.market import current_postings
 from vacansift.models.training import Evaluated, report
 from vacansift.operators.joins import lookup
-from vacansift.operators.relational import aggregate, derive
+from vacansift.operators.relational import aggregate, derive, union_all
 from vacansift.sources.scratch import materialize
 
-_FITTED_WEEKS = 8
+# The ages in weeks at which a week counts half. Volumes drift faster than the rhythm of the week.
+_VOLUME_HALF_LIFE, _RHYTHM_HALF_LIFE = 2, 12
+# A source counts as running from the day by which it had this share of its postings, so stray dates do not start it.
+_STARTING_SHARE = 0.02
 _BASELINE_DAYS = 28
 # The weekday shares of all sources count as this many postings of each source's own.
 _POOLED_WEIGHT = 2_000
 
 
 def _daily_counts(documents: DataFrame, start: date, days: int, min_history: int) -> DataFrame:
-    """Postings per source and `ahead`, the days since `start`, over the fitted weeks and the forecast."""
+    """Postings per source and `ahead`, the days since `start`. A running source has zeros on its empty days."""
     postings = current_postings(documents, "source", "date").where("source IS NOT NULL AND date IS NOT NULL")
-    dated = derive(postings, ahead=f"datediff(date, DATE '{start:%Y-%m-%d}')")
-    first, last = -7 * _FITTED_WEEKS, days - 1
-    sources = aggregate(
-        aggregate(dated, ["source", "ahead"], postings="count(*)"),
-        ["source"],
-        history="sum(IF(ahead < 0, postings, 0))",
-        counts=f"map_from_entries(collect_list(IF(ahead BETWEEN {first} AND {last}, (ahead, postings), NULL)))",
+    dated = derive(postings, ahead=f"datediff(date, DATE '{start:%Y-%m-%d}')").where(f"ahead < {days:d}")
+    counts = materialize(aggregate(dated, ["source", "ahead"], postings="count(*)"))
+    # The windows see one row per calendar day of a source.
+    history = derive(
+        counts.where("ahead < 0"),
+        so_far="sum(postings) OVER (PARTITION BY source ORDER BY ahead)",
+        total="sum(postings) OVER (PARTITION BY source)",
+    )
+    running = history.where(f"total >= {min_history:d} AND so_far >= {_STARTING_SHARE}D * total")
+    calendar = aggregate(running, ["source"], first="int(7 * floor(min(ahead) / 7))").selectExpr(
+        "source", f"explode(sequence(first, {days - 1})) AS ahead", "0L AS postings", "true AS kept"
     )
-    calendar = derive(sources.where(f"history >= {min_history:d}"), ahead=f"explode(sequence({first}, {last}))")
-    return calendar.selectExpr(
-        "source",
-        "ahead",
-        "floor(ahead / 7) AS week",
-        "pmod(ahead, 7) AS weekday",
-        "coalesce(try_element_at(counts, ahead), 0) AS postings",
+    daily = aggregate(union_all(counts, calendar), ["source", "ahead"], postings="sum(postings)", kept="max(kept)")
+    return (
+        derive(daily, kept="max(kept) OVER (PARTITION BY source)")
+        .where("kept")
+        .selectExpr("source", "ahead", "floor(ahead / 7) AS week", "pmod(ahead, 7) AS weekday", "postings")
     )
 
 
 def _weekly_volume(history: DataFrame) -> DataFrame:
-    """Per source, a line through its weekly totals, flattened as far as it fails to explain them."""
+    """Per source, a weighted line through its weekly totals, flattened as far as it fails to explain them."""
     weeks = aggregate(
         history, ["source", "week"], volume="sum(postings)", recent=f"sum(IF(ahead >= -{_BASELINE_DAYS}, postings, 0))"
     )
-    adjusted_fit = f"1 - (1 - regr_r2(volume, week)) * {_FITTED_WEEKS - 1} / {_FITTED_WEEKS - 2}"
-    return aggregate(
-        weeks,
+
+    def mean(value: str) -> str:
+        return f"sum(weight * {value}) / sum(weight)"
+
+    moments = aggregate(
+        derive(weeks, weight=f"pow(2, week / {_VOLUME_HALF_LIFE})"),
         ["source"],
-        level="avg(volume)",
-        centre="avg(week)",
-        slope=f"regr_slope(volume, week) * greatest({adjusted_fit}, 0)",
+        level=mean("volume"),
+        centre=mean("week"),
+        covariance=f"{mean('volume * week')} - {mean('volume')} * {mean('week')}",
+        week_variance=f"{mean('week * week')} - pow({mean('week')}, 2)",
+        volume_variance=f"{mean('volume * volume')} - pow({mean('volume')}, 2)",
+        weeks="pow(sum(weight), 2) / sum(weight * weight)",
         baseline=f"sum(recent) / {_BASELINE_DAYS}",
     )
+    unexplained = "greatest(1 - try_divide(covariance * covariance, week_variance * volume_variance), 0)"
+    clarity = f"IF(weeks > 2, greatest(1 - {unexplained} * (weeks - 1) / (weeks - 2), 0), 0)"
+    return derive(moments, slope=f"coalesce(try_divide(covariance, week_variance) * {clarity}, 0)")
 
 
 def _weekday_shares(history: DataFrame) -> DataFrame:
     """Per source and weekday, its `share` of a week's postings."""
-    weekdays = aggregate(history, ["source", "weekday"], postings="sum(postings)")
-    pooled = lookup(weekdays, aggregate(history, ["weekday"], pooled="sum(postings) + 1"), ["weekday"])
+    faded = f"sum(postings * pow(2, week / {_RHYTHM_HALF_LIFE}))"
+    weekdays = aggregate(history, ["source", "weekday"], postings=faded)
+    pooled = lookup(weekdays, aggregate(history, ["weekday"], pooled=f"{faded} + 1"), ["weekday"])
     week = "OVER (PARTITION BY source)"
     share = f"(postings + {_POOLED_WEIGHT} * pooled / sum(pooled) {week}) / (sum(postings) {week} + {_POOLED_WEIGHT})"
     return pooled.selectExpr("source", "weekday", f"{share} AS share")

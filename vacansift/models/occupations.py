@@ -36,13 +36,13 @@ def _pipeline() -> Pipeline:
     )
 
 
-def predict(model: PipelineModel, documents: DataFrame) -> DataFrame:
-    """The likeliest `occupation` of every document, and its probability as `confidence`."""
+def predict(model: PipelineModel, documents: DataFrame, *keep: str) -> DataFrame:
+    """The likeliest `occupation` of every document, its probability as `confidence`, and the `keep` columns."""
     indexer, hashing, classifier = model.stages
     scored = classifier.transform(hashing.transform(_with_terms(documents)))
     names = IndexToString(inputCol="prediction", outputCol="occupation", labels=indexer.labels)
     confidence = F.array_max(vector_to_array(F.col("probability"))).alias("confidence")
-    return names.transform(scored).select("doc_id", "occupation", confidence)
+    return names.transform(scored).select("doc_id", "occupation", confidence, *keep)
 
 
 def classify_occupations(documents: DataFrame, labels: DataFrame, folder: str) -> Evaluated:
@@ -54,6 +54,6 @@ def classify_occupations(documents: DataFrame, labels: DataFrame, folder: str) -
             return Evaluated(texts.selectExpr("doc_id", "string(NULL) AS occupation", "double(NULL) AS confidence"), {})
         model = fit_and_save(_pipeline(), _with_terms(training), folder)
         held_out = labelled.where("held_out").withColumnRenamed("occupation", "truth")
-        judged = predict(model, held_out).join(held_out, "doc_id")
+        judged = predict(model, held_out, "truth")
         metrics = report(judged, folder, held_out="count(*)", accuracy="avg(int(occupation = truth))")
     return Evaluated(predict(model, texts), metrics)

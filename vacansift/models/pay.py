@@ -1,14 +1,15 @@
 """Estimate yearly pay from a posting's title, employer and place.
 
 Seniority, trade and region scale pay rather than add to it, so this is a ridge regression on its
-logarithm.
+logarithm. Every term is hashed to a weight, however rare it is, and every training posting counts.
+Wildly wrong figures do little harm, because as in Huber's method a posting pulls no harder than one
+that is moderately far from the usual pay of its own title. For rare titles, a first fit tells that pay.
 """
 
 from datetime import date
-from math import log
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import CountVectorizer
+from pyspark.ml.feature import HashingTF, VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 
@@ -17,35 +18,42 @@ from vacansift.analytics.market import current_postings, with_pay
 from vacansift.functions.places import region
 from vacansift.functions.text import collapse, fold, words
 from vacansift.models.training import Evaluated, fit_and_save, report
+from vacansift.operators.joins import lookup
 from vacansift.operators.relational import aggregate, derive
-from vacansift.sources.scratch import materialize
+from vacansift.sources.scratch import materialize, scratch_table
 
-# A figure this many times off the overall median was entered with the wrong period.
-_IMPLAUSIBLE_FACTOR = 4
 _LARGEST_FIGURE = 1e15
-
-# A title word, place or employer gets a weight if this share of the postings has it. Up to this
-# many terms, Spark solves the regression exactly and in one pass.
-_MIN_SHARE = 0.0005
-_TERMS = 4096
+# How far from the expected logarithmic pay a posting pulls at most.
+_TOLERANCE = 0.3
+# From so many postings on, one wrong figure cannot move the median of a title.
+_POSTINGS_FOR_MEDIAN = 3
 # The ridge penalty is fixed in total, so it steadies rare terms and fades as the data grows.
-_PENALTY = 0.2
+_PENALTY = 2.0
+# Most employers have a few postings, which say little. Counting a word or place so many times instead of
+# once weakens its penalty by the square of that.
+_WORK_TERM_COUNT = 5
+_MIN_HASH_BITS, _MAX_HASH_BITS = 15, 24
+_STEPS = 30
 
 
 def _with_terms(postings: DataFrame) -> DataFrame:
     place = f"coalesce({region(collapse('location'))}, {fold('location')}, '')"
     employer = f"coalesce({employer_stem('business')}, '')"
     title = words("coalesce(title, '')")
-    return derive(postings, terms=f"concat({title}, array('place:' || {place}, 'employer:' || {employer}))")
+    work = f"flatten(array_repeat(array_append(array_distinct({title}), 'place:' || {place}), {_WORK_TERM_COUNT}))"
+    return derive(postings, terms=f"array_append({work}, 'employer:' || {employer})")
 
 
 def _pipeline(training_rows: int) -> Pipeline:
-    return Pipeline(
-        stages=[
-            CountVectorizer(inputCol="terms", outputCol="features", vocabSize=_TERMS, minDF=_MIN_SHARE, binary=True),
-            LinearRegression(regParam=_PENALTY / training_rows, standardization=False),
-        ]
-    )
+    slots = 1 << min(max(training_rows.bit_length() + 1, _MIN_HASH_BITS), _MAX_HASH_BITS)
+    regression = LinearRegression(regParam=_PENALTY / training_rows, standardization=False, maxIter=_STEPS)
+    return Pipeline(stages=[HashingTF(inputCol="terms", outputCol="features", numFeatures=slots), regression])
+
+
+def _tamed(training: DataFrame, expected: str) -> DataFrame:
+    """The postings with their label moved to within the tolerance of the `expected` one, where that is known."""
+    label = f"greatest(least(label, {expected} + {_TOLERANCE}D), {expected} - {_TOLERANCE}D)"
+    return training.selectExpr("terms", f"{label} AS label")
 
 
 def predict(model: PipelineModel, postings: DataFrame) -> DataFrame:
@@ -64,13 +72,17 @@ def estimate_pay(documents: DataFrame, test_from: date, folder: str) -> Evaluate
     postings = materialize(
         priced.selectExpr("job_link", f"{role} AS role", "annual AS stated", "title", "business", "location")
     )
-    training = derive(postings.where("role = 'train'"), label=f"ln(least(stated, {_LARGEST_FIGURE}D))")
-    rows, typical = aggregate(training, [], rows="count(*)", typical="percentile_approx(label, 0.5)").first()
-    if not rows:
+    training = _with_terms(postings.where("role = 'train'")).selectExpr(
+        "terms", f"coalesce({fold('title')}, '') AS title", f"ln(least(stated, {_LARGEST_FIGURE}D)) AS label"
+    )
+    training = scratch_table(training)
+    if not (rows := training.count()):
         return Evaluated(postings.selectExpr("job_link", "role", "stated", "double(NULL) AS estimate"), {})
 
-    plausible = training.where(f"abs(label - {typical}D) <= {log(_IMPLAUSIBLE_FACTOR)}D")
-    model = fit_and_save(_pipeline(rows), _with_terms(plausible), folder)
+    titles = aggregate(training, ["title"], usual="percentile_approx(label, 0.5, 100)", postings="count(*)")
+    compared = lookup(training, scratch_table(titles.where(f"postings >= {_POSTINGS_FOR_MEDIAN}")), ["title"], "left")
+    first_fit = _pipeline(rows).fit(_tamed(compared, "usual"))
+    model = fit_and_save(_pipeline(rows), _tamed(first_fit.transform(compared), "coalesce(usual, prediction)"), folder)
     estimates = predict(model, postings).select("job_link", "role", "stated", "estimate")
     metrics = report(
         estimates.where("role = 'test'"),

@@ -3,9 +3,11 @@
 The pages are cut into blocks without using any layout. A block that links to a stored posting is
 that posting's card, so every selector that reaches into it can be tried against the stored values.
 The current layout competes on the same cards. A posting votes once per day, however often it is
-shown. Only the latest days with enough voters count, so a change shows as soon as it can be seen.
+shown. All votes count, unless the current layout's agreement has dropped: then all votes since that day do.
 """
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 
 from vacansift.functions.dates import parse_lenient_date, utc_day
@@ -19,6 +21,7 @@ from vacansift.operators.cards import attach_profiles
 from vacansift.operators.extraction import extract_cards
 from vacansift.operators.joins import lookup
 from vacansift.operators.relational import aggregate, derive, latest_by_key
+from vacansift.operators.site_layouts import SELECTOR_COLUMNS, extract_site_cards
 from vacansift.schemas import DOCUMENT_ORDER
 from vacansift.sources.scratch import materialize, scratch_table
 
@@ -32,6 +35,8 @@ _TEXT_FIELDS = {
 }
 _VOTER = ("site_id", "day", "link")
 _CHOICE = ("field", "selector", "take")
+# A drop in agreement is believed if it is so many standard errors large.
+_SIGNIFICANCE = 3
 
 
 def _known_postings(documents: DataFrame) -> DataFrame:
@@ -45,18 +50,19 @@ def _known_postings(documents: DataFrame) -> DataFrame:
     return latest_by_key(keyed, ["link"], DOCUMENT_ORDER).select("link", "known")
 
 
-def _readings(pages: DataFrame, layout: Layout) -> DataFrame:
-    """Every link of every card, with all the ways to read that card.
+def _readings(pages: DataFrame, cards: DataFrame) -> DataFrame:
+    """Every link of every block of the pages, with all the ways to read that block.
 
-    The readings of the current layout have the `take` 'current' and their field as `selector`.
+    The `cards` that the current layout reads are added with the `take` 'current' and their field as `selector`.
     """
-    dated = pages.selectExpr("site_id", f"{utc_day('captured_at')} AS day", "html")
-    links = extract_blocks(dated).selectExpr("site_id", "day", "readings", "inline(links)")
+    day = f"{utc_day('captured_at')} AS day"
+    blocks = extract_blocks(pages.selectExpr("site_id", day, "html"))
+    links = blocks.selectExpr("site_id", "day", "readings", "inline(links)")
     discovered = derive(links, readings="array_append(readings, struct(selector, 'attribute' AS take, '' AS text))")
     fields = ", ".join(
         f"struct('{name}' AS selector, 'current' AS take, concat_ws(' ', {name}) AS text)" for name in _TEXT_FIELDS
     )
-    current = extract_cards(dated, layout).selectExpr("site_id", "day", "href", f"array({fields}) AS readings")
+    current = cards.selectExpr("site_id", day, "href", f"array({fields}) AS readings")
     return current.unionByName(discovered.drop("selector")).distinct()
 
 
@@ -85,47 +91,42 @@ def _votes(cards: DataFrame) -> DataFrame:
     return agreed.select(*_VOTER, *_CHOICE).distinct()
 
 
-def _recent_votes(votes: DataFrame, enough: int) -> DataFrame:
-    """The votes for each choice on the latest days that give its site and field `enough` voters."""
-    daily = scratch_table(aggregate(votes, ["site_id", "day", *_CHOICE], votes="count(*)"))
-    later_days = "PARTITION BY site_id, field ORDER BY day DESC ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-    days = derive(daily.where("take = 'any'"), later_voters=f"coalesce(sum(votes) OVER ({later_days}), 0)")
-    spans = aggregate(
-        days.where(f"later_voters < {enough:d}"), ["site_id", "field"], since="min(day)", evidence="sum(votes)"
-    )
-    recent = lookup(daily, spans, ["site_id", "field"]).where("day >= since")
-    return aggregate(recent, ["site_id", *_CHOICE, "since", "evidence"], votes="sum(votes)")
-
+def _votes_since_change(votes: DataFrame, min_drop: float) -> DataFrame:
+    """The votes for each choice, `since` the day that best parts a higher current agreement from a lower one.
 
-def propose_selectors(
-    pages: DataFrame,
-    profiles: DataFrame,
-    documents: DataFrame,
-    layout: Layout = JOB_CARD,
-    enough_evidence: int = 12,
-    min_evidence: int = 5,
-    min_gain: float = 0.25,
-) -> DataFrame:
-    """Per site and field, the selector that best reproduces known postings, beside the current one.
-
-    `take` names the function of `vacansift.layouts` to use it with. `evidence` counts the known
-    postings per day from `since` on, and an agreement is the share of them that a selector gets
-    right. `replace` is true where the proposal is clearly better than the current layout.
+    Where no day does so clearly, that is the first day.
     """
-    cards = _recognize(_readings(pages, layout), profiles, _known_postings(documents))
+    daily = scratch_table(aggregate(votes, ["site_id", "day", *_CHOICE], votes="count(*)"))
+    tallies = {"voters": "max(IF(take = 'any', votes, 0))", "agreeing": "max(IF(take = 'current', votes, 0))"}
+    days = aggregate(daily, ["site_id", "field", "day"], **tallies)
+    # The windows see one row per calendar day of a site's field.
+    parted = derive(
+        days,
+        **{f"all_{name}": f"sum({name}) OVER (PARTITION BY site_id, field)" for name in tallies},
+        **{name: f"sum({name}) OVER (PARTITION BY site_id, field ORDER BY day DESC)" for name in tallies},
+    )
+    overall, earlier = "(all_agreeing / all_voters)", "nullif(all_voters - voters, 0)"
+    fall = f"(all_agreeing - agreeing) / {earlier} - agreeing / voters"
+    error = f"sqrt({overall} * (1 - {overall}) * (1 / voters + 1 / {earlier}))"
+    tested = derive(derive(parted, fall=fall), clarity=f"try_divide(fall, {error})")
+    change = f"IF(fall >= {min_drop}D AND clarity >= {_SIGNIFICANCE}, clarity, 0)"
+    best = f"max_by(struct(day AS since, voters AS evidence), struct({change}, voters))"
+    spans = aggregate(tested, ["site_id", "field"], span=best).selectExpr("site_id", "field", "span.*")
+    counted = lookup(daily, spans, ["site_id", "field"]).where("day >= since")
+    return aggregate(counted, ["site_id", *_CHOICE, "since", "evidence"], votes="sum(votes)")
+
+
+def _proposals(cards: DataFrame, min_evidence: int, min_gain: float) -> DataFrame:
     fields = aggregate(
-        _recent_votes(_votes(cards), enough_evidence),
+        _votes_since_change(_votes(cards), min_gain),
         ["site_id", "field", "since", "evidence"],
         current="max(IF(take = 'current', votes, 0))",
         best="""min_by(struct(selector, take, votes), struct(-votes, length(selector), selector, take))
             FILTER (WHERE take NOT IN ('any', 'current'))""",
     )
-    selectors = {"container": layout.container} | {name: field.selector for name, field in layout.fields.items()}
-    cases = " ".join(f"WHEN '{name}' THEN '{selector}'" for name, selector in selectors.items())
     proposals = fields.selectExpr(
         "site_id",
         "field",
-        f"CASE field {cases} END AS current_selector",
         "current / evidence AS current_agreement",
         "best.selector AS proposed_selector",
         "IF(field = 'location_parts' AND best IS NOT NULL, 'all_text', best.take) AS take",
@@ -135,3 +136,51 @@ def propose_selectors(
     )
     is_better = f"evidence >= {min_evidence:d} AND proposed_agreement >= current_agreement + {min_gain}D"
     return derive(proposals, replace=is_better)
+
+
+def _beside_current(proposals: DataFrame, selectors: Mapping[str, str]) -> list[str]:
+    """The columns of the proposals, with the SQL `selectors` of each field as `current_selector`."""
+    cases = " ".join(f"WHEN '{name}' THEN {selector}" for name, selector in selectors.items())
+    site_id, field, *verdict = proposals.columns
+    return [site_id, field, f"CASE field {cases} END AS current_selector", *verdict]
+
+
+def propose_selectors(
+    pages: DataFrame,
+    profiles: DataFrame,
+    documents: DataFrame,
+    layout: Layout = JOB_CARD,
+    min_evidence: int = 5,
+    min_gain: float = 0.25,
+) -> DataFrame:
+    """Per site and field, the selector that best reproduces known postings, beside the current one.
+
+    `take` names the function of `vacansift.layouts` to use it with. `evidence` counts the known
+    postings per day from `since` on, and an agreement is the share of them that a selector gets
+    right. `replace` is true where the proposal is clearly better than the current layout.
+    """
+    current = extract_cards(pages.select("site_id", "captured_at", "html"), layout)
+    cards = _recognize(_readings(pages, current), profiles, _known_postings(documents))
+    proposals = _proposals(cards, min_evidence, min_gain)
+    selectors = {"container": layout.container} | {name: field.selector for name, field in layout.fields.items()}
+    return proposals.selectExpr(*_beside_current(proposals, {name: f"'{own}'" for name, own in selectors.items()}))
+
+
+def propose_site_selectors(
+    pages: DataFrame,
+    profiles: DataFrame,
+    documents: DataFrame,
+    layouts: DataFrame,
+    min_evidence: int = 5,
+    min_gain: float = 0.25,
+) -> DataFrame:
+    """Like `propose_selectors`, against each site's newest row of `layouts`, on all pages for which it holds.
+
+    Where `replace` is true, the site changed around `since` without anybody recording it.
+    """
+    newest = scratch_table(latest_by_key(layouts, ["site_id"], ["valid_from", "layout_id"]))
+    dated = lookup(pages, newest.select("site_id", "valid_from"), ["site_id"], "left")
+    covered = dated.where("valid_from IS NULL OR captured_at >= valid_from").select("site_id", "captured_at", "html")
+    cards = _recognize(_readings(covered, extract_site_cards(covered, newest)), profiles, _known_postings(documents))
+    proposals = _proposals(cards, min_evidence, min_gain)
+    return proposals.join(newest, "site_id", "left").selectExpr(*_beside_current(proposals, SELECTOR_COLUMNS))

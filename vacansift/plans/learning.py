@@ -47,6 +47,12 @@ def repair_selectors(spark: SparkSession, data_dir: str) -> DataFrame:
     return selectors.propose_selectors(pages, profiles, documents(spark, data_dir))
 
 
+def repair_site_layouts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which sites have outgrown their newest recorded layout, since when, and the selectors to record instead."""
+    pages, sites, layouts = (load(spark, data_dir, name) for name in ("layout_pages", "site_profiles", "site_layouts"))
+    return selectors.propose_site_selectors(pages, sites, documents(spark, data_dir), layouts)
+
+
 def mine_log_templates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The recurring patterns of the crawler logs, with their counts and first appearance."""
     return log_templates.mine_templates(parse_log(load(spark, data_dir, "crawl_log")))
