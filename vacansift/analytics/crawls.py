@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vacansift.functions.dates import MICROS_PER_DAY, micros_between
+from vacansift.functions.links import canonical_link
 from vacansift.operators.cards import OUTCOME
 from vacansift.operators.cover import greedy_cover
 from vacansift.operators.joins import lookup
@@ -120,13 +121,23 @@ def covering_searches(sightings: DataFrame, runs: DataFrame, searches_per_site:
     )
 
 
-def recrawl_intervals(diffs: DataFrame, runs: DataFrame, tolerated_share: float = 0.1) -> DataFrame:
+def recrawl_intervals(checked: DataFrame, runs: DataFrame, tolerated_share: float = 0.1) -> DataFrame:
     """Per search, how fast its list turns over, and the days after which `tolerated_share` of it is new.
 
-    `diffs` are the rows of `crawl_diffs`. Postings are taken to be replaced at a steady rate, so the
-    share that two crawls have in common falls exponentially with the time between them. Half a link
-    is added to both counts, which keeps the rate finite and positive for the shortest lists.
+    A posting is not new for having another session id, for having been rejected before, or for having
+    been on a snapshot that was lost. So this compares the canonical links of all `checked` cards, valid or
+    not, and only between full crawls of which every step has landed.
+
+    Postings are taken to be replaced at a steady rate, so the share that two crawls have in common
+    falls exponentially with the time between them. Half a link is added to both counts, which keeps the
+    rate finite and positive for the shortest lists.
     """
+    expected = runs.select("crawl_id", "steps_taken")
+    landed = lookup(checked.select("crawl_id", "step_no").distinct(), expected, ["crawl_id"])
+    steps = aggregate(landed.where("step_no BETWEEN 1 AND steps_taken"), ["crawl_id"], steps_taken="int(count(*))")
+    links = checked.where("job_link IS NOT NULL").selectExpr("crawl_id", f"{canonical_link('job_link')} AS job_link")
+    diffs = crawl_diffs(links, runs.join(steps, ["crawl_id", "steps_taken"], "left_semi"))
+
     starts = runs.selectExpr("crawl_id AS previous_crawl_id", "started_at AS previous_start")
     pairs = diffs.join(runs, "crawl_id").join(starts, "previous_crawl_id")
     timed = derive(pairs, gap_days=f"{micros_between('previous_start', 'started_at')} / {MICROS_PER_DAY}")

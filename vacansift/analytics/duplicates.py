@@ -43,30 +43,36 @@ def canonical_postings(documents: DataFrame) -> DataFrame:
 def volatile_link_parameters(documents: DataFrame, min_extra_links: int = 5) -> DataFrame:
     """Per host, which link parameters change while the posting stays the same, as session ids do.
 
-    Links that differ in nothing but one parameter's value form a family. `extra_links` counts the
-    links beyond each family's first, and `extra_postings` the further wordings behind them. If most
-    extra links bring no new wording, the parameter is `volatile` and only bloats the store.
+    Links with the same host, path and wording form a family. `extra_links` counts a parameter's values
+    beyond the first of each family, however many other parameters change with it. But a repost changes
+    an identifying parameter too. So `extra_postings` counts the further wordings that the parameter tells
+    apart where the path and all steadier parameters agree. If they are fewer, the parameter is
+    `volatile` and only bloats the store.
     """
     postings = current_postings(documents, *_WORDING).selectExpr(
         "substring_index(job_link, '#', 1) AS address", f"{struct_of(map(fold, _WORDING))} AS wording"
     )
-    named = derive(postings, parameter=r"explode(array_distinct(regexp_extract_all(address, r'[?&;]([\w.-]+)=')))")
-    blanked = derive(
-        named,
-        host="lower(regexp_extract(address, '^[A-Za-z]+://([^/?;]*)'))",
-        rest=r"regexp_replace(address, concat(r'([?&;]\Q', parameter, r'\E=)[^?&;]*'), '$1')",
+    settings = postings.selectExpr(
+        "address",
+        "wording",
+        "lower(regexp_extract(address, '^[A-Za-z]+://([^/?;]*)')) AS host",
+        "regexp_replace(address, '^[A-Za-z]+://[^/?;]*|;[^/?]*|(?s)[?].*', '') AS path",
+        r"explode(regexp_extract_all(address, r'[?&;]([\w.-]+=[^?&;]*)')) AS setting",
     )
-    families = aggregate(
-        blanked, ["host", "parameter", "rest"], variants="count(DISTINCT address)", wordings="count(DISTINCT wording)"
-    )
-    parameters = aggregate(
-        families,
-        ["host", "parameter"],
-        links="sum(variants)",
-        extra_links="sum(variants - 1)",
-        extra_postings="sum(least(wordings, variants) - 1)",
-    )
-    return derive(parameters, volatile=f"extra_links >= {min_extra_links:d} AND 2 * extra_postings < extra_links")
+    settings = scratch_table(derive(settings.distinct(), parameter="substring_index(setting, '=', 1)"))
+
+    parameter, values = ["host", "parameter"], "count(DISTINCT setting)"
+    families = aggregate(settings, [*parameter, "path", "wording"], links="count(DISTINCT address)", settings=values)
+    changes = scratch_table(aggregate(families, parameter, links="sum(links)", extra_links="sum(settings - 1)"))
+
+    # The window sees the few parameters of one link.
+    steadier = """bit_xor(xxhash64(setting)) OVER (PARTITION BY address, wording
+        ORDER BY extra_links / links, setting ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"""
+    placed = derive(lookup(settings, changes, parameter), steadier=steadier)
+    told_apart = f"least({values}, count(DISTINCT wording)) - 1"
+    contexts = aggregate(placed, [*changes.columns, "path", "steadier"], extra_postings=told_apart)
+    judged = aggregate(contexts, changes.columns, extra_postings="sum(extra_postings)")
+    return derive(judged, volatile=f"extra_links >= {min_extra_links:d} AND extra_postings < extra_links")
 
 
 def exact_reposts(documents: DataFrame) -> DataFrame:

@@ -30,7 +30,7 @@ def crawl_diffs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def recrawl_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each search should be crawled, given how fast its postings turn over."""
-    return crawls.recrawl_intervals(crawl_diffs(spark, data_dir), load(spark, data_dir, "crawl_runs"))
+    return crawls.recrawl_intervals(checked_cards(spark, data_dir), load(spark, data_dir, "crawl_runs"))
 
 
 def covering_searches(spark: SparkSession, data_dir: str) -> DataFrame:
