@@ -8,13 +8,14 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from vacansift.llm.support import arrays
-from vacansift.llm.support.bundles import BUNDLE_BYTES, Bundles, answer_parcels, document_ids, hash_range, pack, unpack
+from vacansift.llm.support.bundles import BUNDLE_BYTES, Bundles, document_ids
 from vacansift.llm.support.count_min import merged_estimates, read_estimates
+from vacansift.llm.support.parcels import Post, hash_range, note, read_replies
+from vacansift.llm.support.repeats import REPEAT, covered_spans, equal_rows, held_earlier, repeats, settle_copies
 from vacansift.llm.support.rows import Carried
 from vacansift.operators.relational import derive
 
 _WINDOW = np.dtype([("digest", np.uint64, (2,)), ("doc_id", np.int64), ("start", np.uint32)])
-_REPEAT = np.dtype([("start", np.uint32)])
 
 
 def remove_repeated_windows(docs: DataFrame, window: int = 13, bundle_bytes: int = BUNDLE_BYTES) -> DataFrame:
@@ -22,8 +23,8 @@ def remove_repeated_windows(docs: DataFrame, window: int = 13, bundle_bytes: int
 
     A first pass counts all windows in a count-min sketch, which never counts too few. A second pass
     groups only the windows estimated to repeat, by the 128-bit digest of their words, so none is
-    lost. A bundle settles its own repeats first, so a passage that floods the corpus reaches its
-    group from one document per bundle.
+    lost. A bundle settles its own repeats first, so a window that floods the corpus reaches its
+    group only once per bundle.
 
     Adds `n_words`, `n_removed`, `removed_spans` (word positions from 0, stop excluded) and
     `kept_text` (the other words, joined by one space). Words are split at ASCII white space and
@@ -35,10 +36,10 @@ def remove_repeated_windows(docs: DataFrame, window: int = 13, bundle_bytes: int
     carried = Carried(docs)
     bundles = Bundles(carried.frame, bundle_bytes)
     estimates = merged_estimates(bundles, partial(_window_hashes, window))
-    suspects = bundles.follow_up(estimates, partial(_send_suspects, window, bundles.count))
-    repeats = answer_parcels(suspects, _WINDOW, _find_repeats)
+    suspects = bundles.follow_up(estimates, partial(_send_suspects, window, bundles.post))
+    found = bundles.post.answer(suspects, _WINDOW, REPEAT, _find_repeats)
     columns = f"n_words bigint, removed_spans {arrays.SPANS}, kept_text binary"
-    cut = bundles.annotate(repeats, partial(_cut, window), columns)
+    cut = bundles.annotate(found, partial(_cut, window), columns)
     counted = derive(cut, n_removed=arrays.span_total("removed_spans"), kept_text="string(kept_text)")
     return carried.restore(counted, "n_words", "n_removed", "removed_spans", "kept_text")
 
@@ -48,31 +49,30 @@ def _window_hashes(window: int, docs: pa.Table) -> np.ndarray:
     return arrays.gram_hashes(words.hashes, window)[arrays.window_starts(words.offsets, window)[0]]
 
 
-def _send_suspects(window: int, ranges: int, bundle: int, docs: pa.Table, estimates: pa.Table) -> pa.Table:
+def _send_suspects(window: int, post: Post, bundle: int, docs: pa.Table, estimates: pa.Table) -> pa.Table:
     words = arrays.split_words(docs["text"])
     starts, texts = arrays.window_starts(words.offsets, window)
     hashes = arrays.gram_hashes(words.hashes, window)[starts]
-    suspect = read_estimates(hashes, estimates, ranges) > 1
+    suspect = read_estimates(hashes, estimates, post.count) > 1
 
     windows = np.empty(suspect.sum(), _WINDOW)
     windows["start"], windows["doc_id"] = starts[suspect], document_ids(docs)[texts[suspect]]
     windows["digest"][:, 0] = hashes[suspect]
     windows["digest"][:, 1] = arrays.gram_hashes(words.second_hashes, window)[starts[suspect]]
 
-    repeats, settled = _find_repeats(windows)
-    unsettled = windows[~settled]
-    questions = pack(unsettled, hash_range(unsettled["digest"][:, 0], ranges), bundle)
-    return pa.concat_tables([questions, pack(repeats, bundle, bundle, answer=True)])
+    settled, firsts = settle_copies(equal_rows(windows["digest"]), windows, 1)
+    questions = post.ask(bundle, windows.take(firsts), hash_range(windows["digest"][firsts, 0], post.count))
+    return pa.concat_tables([questions, note(bundle, settled)])
 
 
 def _find_repeats(windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    repeated = arrays.held_earlier(arrays.equal_rows(windows["digest"]), windows["doc_id"])
-    return windows["start"][repeated].view(_REPEAT), repeated
+    repeated = held_earlier(equal_rows(windows["digest"]), windows["doc_id"])
+    return repeats(windows["start"][repeated], 1), repeated
 
 
-def _cut(window: int, docs: pa.Table, repeats: pa.Table) -> pa.Table:
+def _cut(window: int, docs: pa.Table, replies: pa.Table) -> pa.Table:
     words = arrays.split_words(docs["text"])
-    spans, kept = arrays.merge_spans(unpack(repeats, _REPEAT)[0]["start"], window, words.offsets)
+    spans, kept = covered_spans(read_replies(replies, REPEAT), window, words.offsets)
     kept_words = pa.LargeListArray.from_arrays(arrays.offsets_of_kept(words.offsets, kept), words.tokens.filter(kept))
     kept_text = pc.binary_join(kept_words, pa.scalar(b" ", pa.large_binary())).cast(pa.binary())
     return pa.table({"n_words": np.diff(words.offsets), "removed_spans": spans, "kept_text": kept_text})

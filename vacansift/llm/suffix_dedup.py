@@ -16,16 +16,18 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 
 from vacansift.llm.support import arrays
-from vacansift.llm.support.bundles import BUNDLE_BYTES, Bundles, answer_parcels, document_ids, hash_range, pack, unpack
+from vacansift.llm.support.bundles import BUNDLE_BYTES, Bundles, document_ids
 from vacansift.llm.support.count_min import MAX_ESTIMATE, merged_estimates, read_estimates
+from vacansift.llm.support.parcels import Post, hash_range, note, read_replies
+from vacansift.llm.support.repeats import REPEAT, covered_spans, equal_rows, held_earlier, repeats, settle_copies
 from vacansift.llm.support.rows import Carried
 from vacansift.llm.support.suffix_sort import MAX_DEPTH, sort_suffixes
 from vacansift.operators.relational import derive
 
-_REPEAT = np.dtype([("start", np.uint32), ("suffixes", np.uint8)])
 # So much work stays within a processor's cache.
 _SCAN_BYTES = 1 << 15
 _SORT_PIECES = 1 << 11
+_SINGLES_AT_ONCE = 1 << 18
 
 
 @dataclass(frozen=True)
@@ -59,7 +61,7 @@ def remove_repeated_bytes(
 
     A suffix whose anchor occurs only once in the corpus has no neighbour, and is not sent. The suffixes
     of an anchor with `crowd` occurrences or more are spread by all their `min_bytes` bytes instead,
-    and a bundle sends identical pieces only from its earliest document. Neither changes the result.
+    and a bundle sends only the first of identical pieces. Neither changes the result.
 
     Adds `n_bytes`, `n_removed`, `removed_spans` (maximal runs of UTF-8 bytes from 0, stop excluded) and
     the binary `kept_bytes`, since a span may end inside a character. A null text is empty. Repeats
@@ -70,9 +72,9 @@ def remove_repeated_bytes(
     shape, carried = _Shape(min_bytes), Carried(docs)
     bundles = Bundles(carried.frame, bundle_bytes)
     estimates = merged_estimates(bundles, lambda docs: _anchored_runs(shape, *arrays.text_bytes(docs["text"]))[0])
-    pieces = bundles.follow_up(estimates, partial(_send_pieces, shape, crowd, bundles.count))
-    repeats = answer_parcels(pieces, shape.piece, partial(_find_repeats, shape))
-    cut = bundles.annotate(repeats, partial(_cut, shape), f"removed_spans {arrays.SPANS}, kept_bytes binary")
+    pieces = bundles.follow_up(estimates, partial(_send_pieces, shape, crowd, bundles.post))
+    found = bundles.post.answer(pieces, shape.piece, REPEAT, partial(_find_repeats, shape))
+    cut = bundles.annotate(found, partial(_cut, shape), f"removed_spans {arrays.SPANS}, kept_bytes binary")
     sizes = {"n_bytes": "bigint(coalesce(octet_length(text), 0))", "n_removed": arrays.span_total("removed_spans")}
     return carried.restore(derive(cut, **sizes), *sizes, "removed_spans", "kept_bytes")
 
@@ -119,7 +121,7 @@ def _anchored_runs(shape: _Shape, data: np.ndarray, offsets: np.ndarray) -> tupl
     return spread, starts[runs] + skipped, np.minimum(lengths[runs] - skipped, shape.max_suffixes)
 
 
-def _send_pieces(shape: _Shape, crowd: int, ranges: int, bundle: int, docs: pa.Table, estimates: pa.Table) -> pa.Table:
+def _send_pieces(shape: _Shape, crowd: int, post: Post, bundle: int, docs: pa.Table, estimates: pa.Table) -> pa.Table:
     data, offsets = arrays.text_bytes(docs["text"])
     following = sliding_window_view(np.pad(data, (0, shape.piece_bytes)), shape.piece_bytes)
     doc_ids, parcels = document_ids(docs), []
@@ -129,17 +131,17 @@ def _send_pieces(shape: _Shape, crowd: int, ranges: int, bundle: int, docs: pa.T
         pieces["start"], pieces["suffixes"] = starts, lengths
         pieces["doc_id"] = doc_ids[np.searchsorted(offsets, starts, side="right") - 1]
         pieces["text"] = following[starts] * np.tri(shape.piece_bytes, dtype=np.uint8)[lengths + shape.depth - 2]
-        copies = arrays.equal_rows(np.column_stack([pieces["suffixes"], pieces["text"]]))
-        settled = arrays.held_earlier(copies, pieces["doc_id"])
-        parcels.append(pack(_repeats(starts[settled], lengths[settled]), bundle, bundle, answer=True))
-        return pieces.compress(~settled), ~settled
+        copies = equal_rows(np.column_stack([pieces["suffixes"], pieces["text"]]))
+        settled, firsts = settle_copies(copies, pieces, lengths)
+        parcels.append(note(bundle, settled))
+        return pieces.take(firsts), firsts
 
     def send(pieces: np.ndarray, anchors: np.ndarray) -> None:
         pieces["anchor"] = anchors
-        parcels.append(pack(pieces, hash_range(anchors, ranges), bundle))
+        parcels.append(post.ask(bundle, pieces, hash_range(anchors, post.count)))
 
     anchors, starts, lengths = _anchored_runs(shape, data, offsets)
-    counts = read_estimates(anchors, estimates, ranges)
+    counts = read_estimates(anchors, estimates, post.count)
     shared = np.flatnonzero(counts > 1)
     pieces, unsettled = unsettled_pieces(starts[shared], lengths[shared])
     shared = shared[unsettled]
@@ -147,18 +149,12 @@ def _send_pieces(shape: _Shape, crowd: int, ranges: int, bundle: int, docs: pa.T
     send(pieces.compress(~crowded), anchors[shared[~crowded]])
 
     runs, steps = arrays.enumerate_runs(lengths[shared[crowded]])
-    for part in np.array_split(starts[shared[crowded]][runs] + steps, 1 + len(runs) // (1 << 19)):
+    for part in np.array_split(starts[shared[crowded]][runs] + steps, 1 + len(runs) // _SINGLES_AT_ONCE):
         singles, _ = unsettled_pieces(part, np.ones(len(part), np.int64))
         send(singles, _hash_rows(singles["text"][:, : shape.depth]))
     return pa.concat_tables(parcels)
 
 
-def _repeats(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    repeats = np.empty(len(starts), _REPEAT)
-    repeats["start"], repeats["suffixes"] = starts, lengths
-    return repeats
-
-
 def _find_repeats(shape: _Shape, pieces: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Sort the suffixes of each anchor. Within a run of equal neighbours, all but the earliest document lose."""
     by_anchor = np.argsort(pieces["anchor"], kind="stable")
@@ -170,17 +166,16 @@ def _find_repeats(shape: _Shape, pieces: np.ndarray) -> tuple[np.ndarray, np.nda
         owners, steps = arrays.enumerate_runs(slab["suffixes"])
         starts, groups = owners * shape.piece_bytes + steps, np.cumsum(opens[first:last])[owners]
         suffixes, equals_previous = sort_suffixes(slab["text"].ravel(), starts, groups, shape.depth)
-        lost = arrays.held_earlier(np.cumsum(~equals_previous), slab["doc_id"][suffixes // shape.piece_bytes])
+        lost = held_earlier(np.cumsum(~equals_previous), slab["doc_id"][suffixes // shape.piece_bytes])
         owners, steps = np.divmod(suffixes[lost], shape.piece_bytes)
         repeated[by_anchor[first + owners], steps] = True
-    starts, stops = np.flatnonzero(np.diff(repeated.ravel(), prepend=False)).reshape(-1, 2).T
+    starts, stops = arrays.runs_of(repeated.ravel())
     owners, steps = np.divmod(starts, repeated.shape[1])
-    return _repeats(pieces["start"][owners] + steps, stops - starts), owners
+    return repeats(pieces["start"][owners] + steps, stops - starts), owners
 
 
-def _cut(shape: _Shape, docs: pa.Table, answers: pa.Table) -> pa.Table:
+def _cut(shape: _Shape, docs: pa.Table, replies: pa.Table) -> pa.Table:
     data, offsets = arrays.text_bytes(docs["text"])
-    repeats, _ = unpack(answers, _REPEAT)
-    spans, kept = arrays.merge_spans(repeats["start"], repeats["suffixes"].astype(np.int64) + shape.depth - 1, offsets)
+    spans, kept = covered_spans(read_replies(replies, REPEAT), shape.depth, offsets)
     kept_bytes = arrays.byte_strings(data[kept], arrays.offsets_of_kept(offsets, kept))
     return pa.table({"removed_spans": spans, "kept_bytes": kept_bytes.cast(pa.binary())})

@@ -65,7 +65,8 @@ def split_words(texts: pa.Array | pa.ChunkedArray, translation: bytes | None = N
 
 def offsets_of_kept(offsets: np.ndarray, kept: np.ndarray) -> np.ndarray:
     """The offsets of the texts once only the `kept` elements remain."""
-    return np.cumulative_sum(kept, include_initial=True)[offsets]
+    counts = [np.count_nonzero(kept[first:last]) for first, last in pairwise(offsets)]
+    return np.cumulative_sum(counts, dtype=np.int64, include_initial=True)
 
 
 def gram_hashes(hashes: np.ndarray, length: int) -> np.ndarray:
@@ -97,32 +98,10 @@ def run_starts(values: np.ndarray) -> np.ndarray:
     return starts
 
 
-def equal_rows(rows: np.ndarray) -> np.ndarray:
-    """Number the rows of a matrix so that rows get the same number exactly if all their bytes agree."""
-    kind = pa.binary(rows.shape[1] * rows.itemsize)
-    strings = pa.Array.from_buffers(kind, len(rows), [None, pa.py_buffer(np.ascontiguousarray(rows).ravel())])
-    return strings.dictionary_encode().indices.to_numpy()
-
-
-def held_earlier(groups: np.ndarray, doc_ids: np.ndarray) -> np.ndarray:
-    """True where the same group also occurs with a smaller document id."""
-    earliest = np.full(groups.max(initial=0) + 1, np.iinfo(np.int64).max)
-    np.minimum.at(earliest, groups, np.ascontiguousarray(doc_ids))
-    return doc_ids > earliest[groups]
-
-
-def merge_spans(starts: np.ndarray, lengths: np.ndarray | int, offsets: np.ndarray) -> tuple[pa.Array, np.ndarray]:
-    """Each text's maximal covered runs as `SPANS`, and a mask of the elements that no span covers."""
-    starts = starts.astype(np.int64)
-    starts, stops = np.sort(starts), np.sort(starts + lengths)
-    texts = np.searchsorted(offsets, starts, side="right") - 1
-    opens = run_starts(texts)
-    opens[1:] |= starts[1:] > stops[:-1]
-    starts, stops, texts = starts[opens], stops[np.roll(opens, -1)], texts[opens]
-    spans = pa.StructArray.from_arrays([starts - offsets[texts], stops - offsets[texts]], ["start", "stop"])
-    stretches = np.diff(np.column_stack([starts, stops]).ravel(), prepend=0, append=offsets[-1])
-    uncovered = np.repeat(np.arange(len(stretches)) % 2 == 0, stretches)
-    return pa.ListArray.from_arrays(np.searchsorted(texts, np.arange(len(offsets))), spans), uncovered
+def runs_of(mask: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where the runs of true values start and stop."""
+    edges = np.flatnonzero(np.diff(mask, prepend=False, append=False))
+    return edges[::2], edges[1::2]
 
 
 def span_total(spans: str) -> str:

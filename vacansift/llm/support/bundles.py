@@ -1,44 +1,40 @@
 """Group documents into bundles of a few megabytes, which can ask the rest of the corpus about their content.
 
-Finding repeats takes a record for nearly every word. As rows, those records would weigh several
-times the corpus. So a bundle packs them into one compressed *parcel* row per hash range. Spark
-groups the parcels by range, and cogroups the answers with the bundles that asked. The documents
-themselves are shuffled only once, and a record can address a word by its place in the bundle.
+Spark cogroups the replies with the bundles that asked. The documents themselves are shuffled only
+once for all passes, and a reply can address a word by its place in the bundle.
 """
 
 from collections.abc import Callable
-from itertools import pairwise
 from math import ceil
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-from vacansift.llm.support.arrays import run_starts
+from vacansift.llm.support.parcels import PARCELS, Post
 from vacansift.llm.support.rows import LAST_ID
 from vacansift.operators.relational import aggregate, derive
 from vacansift.sources.scratch import scratch_table
 
 BUNDLE_BYTES = 8 << 20
-PARCELS = "receiver int, sender int, answer boolean, records int, payload binary"
 
 
 class Bundles:
-    """Documents dealt at random into `count` bundles, each of which reaches every pass in the same order."""
+    """Documents dealt at random into bundles, each of which reaches every pass in the same order, and their `post`."""
 
     def __init__(self, docs: DataFrame, bundle_bytes: int):
         row_hash = "xxhash64(doc_id, text)"
-        sizes = aggregate(derive(docs, _row=row_hash), ["_row"], _bytes="sum(coalesce(octet_length(text), 0) + 64L)")
-        total, heaviest = sizes.selectExpr("coalesce(sum(_bytes), 0)", "coalesce(max(_bytes), 0)").first()
-        self.count = max(ceil(total / bundle_bytes), docs.sparkSession.sparkContext.defaultParallelism)
-        if heaviest <= bundle_bytes:
-            self._rows = derive(docs, _bundle=f"int(pmod({row_hash}, {self.count}))")
+        rows = docs.selectExpr(f"{row_hash} AS row", "coalesce(octet_length(text), 0) + 64L AS bytes")
+        sizes = aggregate(rows, rows.columns, copies="count(*)")
+        total, repeated = sizes.selectExpr("sum(bytes * copies)", "max(bytes * (copies - 1))").first()
+        count = max(ceil((total or 0) / bundle_bytes), docs.sparkSession.sparkContext.defaultParallelism)
+        self.post = Post.among(count)
+        if (repeated or 0) <= bundle_bytes:
+            self._rows = derive(docs, _bundle=f"pmod({row_hash}, {count})")
         else:
-            # No hash can part the repeats of one row. They are dealt in turn, which only a written table preserves.
-            in_turn = f"int(pmod(xxhash64(monotonically_increasing_id()), {self.count}))"
-            self._rows = scratch_table(derive(docs, _bundle=in_turn))
+            # No hash can part the repeats of one row. They are dealt by position, which only a written table preserves.
+            self._rows = scratch_table(derive(docs, _bundle=f"pmod(xxhash64(monotonically_increasing_id()), {count})"))
 
     def send(self, write: Callable[[int, pa.Table], pa.Table]) -> DataFrame:
         """The parcels that `write` makes of each bundle's number and documents."""
@@ -48,16 +44,16 @@ class Bundles:
 
         return self._rows.groupBy("_bundle").applyInArrow(run, PARCELS)
 
-    def follow_up(self, answers: DataFrame, write: Callable[[int, pa.Table, pa.Table], pa.Table]) -> DataFrame:
-        """Like `send`, but `write` also gets the `answers` that are addressed to the bundle."""
+    def follow_up(self, replies: DataFrame, write: Callable[[int, pa.Table, pa.Table], pa.Table]) -> DataFrame:
+        """Like `send`, but `write` also gets the `replies` that are addressed to the bundle."""
 
         def run(key, docs, parcels):
             return write(key[0].as_py(), _in_order(docs), parcels)
 
-        return self._rows.groupBy("_bundle").cogroup(answers.groupBy("receiver")).applyInArrow(run, PARCELS)
+        return self._rows.groupBy("_bundle").cogroup(replies.groupBy("address")).applyInArrow(run, PARCELS)
 
-    def annotate(self, answers: DataFrame, read: Callable[[pa.Table, pa.Table], pa.Table], schema: str) -> DataFrame:
-        """The documents, beside the columns of the DDL `schema` that `read` makes of them and their `answers`."""
+    def annotate(self, replies: DataFrame, read: Callable[[pa.Table, pa.Table], pa.Table], schema: str) -> DataFrame:
+        """The documents, beside the columns of the DDL `schema` that `read` makes of them and their `replies`."""
 
         def run(docs, parcels):
             docs = _in_order(docs)
@@ -65,7 +61,7 @@ class Bundles:
             return pa.table([*docs.columns, *added.columns], [*docs.column_names, *added.column_names])
 
         columns = StructType([*self._rows.schema, *StructType.fromDDL(schema)])
-        return self._rows.groupBy("_bundle").cogroup(answers.groupBy("receiver")).applyInArrow(run, columns)
+        return self._rows.groupBy("_bundle").cogroup(replies.groupBy("address")).applyInArrow(run, columns)
 
 
 def _in_order(docs: pa.Table) -> pa.Table:
@@ -75,68 +71,3 @@ def _in_order(docs: pa.Table) -> pa.Table:
 def document_ids(docs: pa.Table) -> np.ndarray:
     """The ids of a bundle's documents, a missing one counting as the last."""
     return docs["doc_id"].cast(pa.int64()).fill_null(LAST_ID).to_numpy()
-
-
-def hash_range(hashes: np.ndarray, ranges: int) -> np.ndarray:
-    """Which of so many equal ranges each 64-bit hash falls into, by its upper half."""
-    return ((hashes >> np.uint64(32)) * np.uint64(ranges)) >> np.uint64(32)
-
-
-def pack(records: np.ndarray, receivers: np.ndarray | int, sender: int, *, answer: bool = False) -> pa.Table:
-    """One of the `PARCELS` for each receiver of some structured `records`, which keep their order."""
-    receivers = np.broadcast_to(receivers, len(records))
-    order = np.argsort(receivers.astype(np.min_scalar_type(receivers.max(initial=0))), kind="stable")
-    bounds = np.append(np.flatnonzero(run_starts(receivers[order])), len(order))
-    columns = {
-        "receiver": pa.array(receivers[order[bounds[:-1]]].astype(np.int32)),
-        "sender": pa.array(np.full(len(bounds) - 1, sender, np.int32)),
-        "answer": pa.array(np.full(len(bounds) - 1, answer)),
-        "records": pa.array(np.diff(bounds).astype(np.int32)),
-        "payload": pa.array([_compress(records.take(order[a:b])) for a, b in pairwise(bounds)], pa.binary()),
-    }
-    return pa.table(columns)
-
-
-def unpack(parcels: pa.Table, dtype: np.dtype) -> tuple[np.ndarray, np.ndarray]:
-    """The records in some parcels and the sender of each, in the order of their senders."""
-    parcels = parcels.sort_by("sender")
-    counts = parcels["records"].to_numpy()
-    records = np.empty(counts.sum(), dtype)
-    for payload, count, stop in zip(parcels["payload"], counts, np.cumsum(counts), strict=True):
-        _decompress(payload.as_buffer(), records[stop - count : stop])
-    return records, np.repeat(parcels["sender"].to_numpy(), counts)
-
-
-def answer_parcels(
-    parcels: DataFrame, dtype: np.dtype, respond: Callable[[np.ndarray], tuple[np.ndarray, np.ndarray | slice]]
-) -> DataFrame:
-    """Bring each range's records together and address the answers to the bundles that sent them.
-
-    `respond` returns its answers and the index of the record that each concerns. Answers that a
-    bundle has addressed to itself pass through.
-    """
-
-    def run(key, received):
-        records, senders = unpack(received.filter(pc.invert(received["answer"])), dtype)
-        answers, asked = respond(records)
-        replies = pack(answers, senders[asked], key[0].as_py(), answer=True)
-        return pa.concat_tables([replies, received.filter(received["answer"]).cast(replies.schema)])
-
-    return parcels.groupBy("receiver").applyInArrow(run, PARCELS)
-
-
-def _field_bytes(records: np.ndarray) -> list[np.ndarray]:
-    """A view of each field's bytes. Numbers compress best byte plane by byte plane, and text as it reads."""
-    matrix = records.view(np.uint8).reshape(len(records), records.itemsize)
-    fields = [(kind, matrix[:, offset : offset + kind.itemsize]) for kind, offset in records.dtype.fields.values()]
-    return [field if kind.shape else field.T for kind, field in fields]
-
-
-def _compress(records: np.ndarray) -> bytes:
-    return pa.compress(b"".join(field.tobytes() for field in _field_bytes(records)), "zstd", asbytes=True)
-
-
-def _decompress(payload: pa.Buffer, records: np.ndarray) -> None:
-    data = np.frombuffer(pa.decompress(payload, records.nbytes, "zstd"), np.uint8)
-    for field in _field_bytes(records):
-        field[...], data = data[: field.size].reshape(field.shape), data[field.size :]

@@ -12,7 +12,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from vacansift.llm.support.bundles import Bundles, answer_parcels, hash_range, pack, unpack
+from vacansift.llm.support.bundles import Bundles
+from vacansift.llm.support.parcels import hash_range, read_replies
 
 MAX_ESTIMATE = np.iinfo(np.uint16).max
 
@@ -26,21 +27,21 @@ _ESTIMATE = np.dtype([("count", np.uint16)])
 
 
 def merged_estimates(bundles: Bundles, item_hashes: Callable[[pa.Table], np.ndarray]) -> DataFrame:
-    """Sketch the 64-bit `item_hashes` of all bundles. The answers are for `read_estimates`."""
-    slices = bundles.count
+    """Sketch the 64-bit `item_hashes` of all bundles. The replies are for `read_estimates`."""
+    post = bundles.post
 
     def sketch(bundle: int, docs: pa.Table) -> pa.Table:
-        addresses, counts = np.unique(_addresses(item_hashes(docs), slices), return_counts=True)
+        addresses, counts = np.unique(_addresses(item_hashes(docs), post.count), return_counts=True)
         records = np.empty(len(addresses), _COUNT)
         records["address"], records["count"] = addresses, np.minimum(counts, MAX_ESTIMATE)
-        return pack(records, addresses >> np.uint64(32), bundle)
+        return post.ask(bundle, records, addresses >> np.uint64(32))
 
-    return answer_parcels(bundles.send(sketch), _COUNT, _merge_slice)
+    return post.answer(bundles.send(sketch), _COUNT, _ESTIMATE, _merge_slice)
 
 
-def read_estimates(hashes: np.ndarray, answers: pa.Table, slices: int) -> np.ndarray:
+def read_estimates(hashes: np.ndarray, replies: pa.Table, slices: int) -> np.ndarray:
     """How often the corpus holds each of a bundle's items, up to `MAX_ESTIMATE`. It is never too little."""
-    return unpack(answers, _ESTIMATE)[0]["count"][np.unique(_addresses(hashes, slices), return_inverse=True)[1]]
+    return read_replies(replies, _ESTIMATE)["count"][np.unique(_addresses(hashes, slices), return_inverse=True)[1]]
 
 
 def _addresses(hashes: np.ndarray, slices: int) -> np.ndarray:
