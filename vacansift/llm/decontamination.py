@@ -16,7 +16,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 
 from vacansift.llm.support import arrays
-from vacansift.llm.support.rows import ROW_KEY, Carried, with_row_key
+from vacansift.llm.support.rows import ROW_KEY, Carried, attach, with_row_key
 from vacansift.operators.joins import lookup
 from vacansift.operators.relational import aggregate, derive, derive_once
 from vacansift.sources.scratch import scratch_table
@@ -41,7 +41,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = 10)
     """
     carried = Carried(docs)
     keyed = with_row_key(carried.frame)
-    marked = lookup(keyed, _findings(keyed, benchmark, window), ROW_KEY, "left")
+    marked = attach(keyed, _findings(keyed, benchmark, window))
     lists = {"hit_spans": "coalesce(hit_spans, array())", "item_ids": "coalesce(item_ids, array())"}
     counts = {"n_words": f"bigint(coalesce(regexp_count(text, {_WORD}), 0))", "n_hit": arrays.span_total("hit_spans")}
     judged = derive(derive(marked, **lists), **counts, contaminated="size(hit_spans) > 0")
@@ -51,7 +51,8 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = 10)
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFrame:
     """The rows, unchanged, in which `find_contamination` marks no word."""
     carried = Carried(docs)
-    return carried.restore(find_contamination(carried.frame, benchmark, window).where("NOT contaminated"))
+    keyed = with_row_key(carried.frame)
+    return carried.restore(attach(keyed, _findings(keyed, benchmark, window), "left_anti"))
 
 
 def winnow(words: arrays.Words, window: int) -> tuple[np.ndarray, np.ndarray]:

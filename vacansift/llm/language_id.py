@@ -6,7 +6,7 @@ codeword is nearest under loss-weighted decoding (Escalera, Pujol and Radeva, 20
 bits do no harm.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from math import ceil, log2
 
@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from vacansift.llm.support.arrays import decoded
 from vacansift.llm.support.rows import Carried
 from vacansift.llm.support.text import has_letter
 from vacansift.operators.joins import lookup
@@ -59,7 +60,7 @@ def fit_language_model(labelled: DataFrame, sample_rows: int = 4000, max_example
     `max_examples` are collected. Rows without a label or a letter are ignored, and copies count once.
     Without any usable row the model knows no language.
     """
-    rows = Carried(labelled, ["text", "lang"]).frame.where(f"lang IS NOT NULL AND {has_letter('text')}")
+    rows = Carried(labelled, ["text", "lang"]).frame.where("lang IS NOT NULL")
     counts = scratch_table(aggregate(rows, ["lang"], _rows="count(*)"))
     if (found := counts.count()) > MAX_LANGUAGES:
         raise ValueError(f"{found} different labels are too many for languages")
@@ -68,7 +69,7 @@ def fit_language_model(labelled: DataFrame, sample_rows: int = 4000, max_example
     pieces = rf"regexp_extract_all(text, r'(?s).{{1,{max(_EXAMPLE_CHARS)}}}', 0)"
     examples = sample.selectExpr("lang", f"explode({pieces}) AS text").where(has_letter("text")).distinct()
     chosen = examples.orderBy(F.xxhash64("text"), "lang", "text").limit(max_examples).toArrow()
-    return _fit(_decoded(chosen["text"]), chosen["lang"].to_pylist())
+    return _fit(decoded(chosen["text"]), chosen["lang"].to_pylist())
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel, min_margin: float = 0.02) -> DataFrame:
@@ -84,7 +85,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel, min_margin: float
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def predict(texts: pa.Array) -> pa.Array:
-        return _predict(shared.value, _decoded(texts))
+        return _predict(shared.value, texts)
 
     verdict = F.arrow_udf(predict, _VERDICT)(F.expr(f"IF({has_letter('text')}, text, NULL)"))
     fields = {name: f"_verdict.{name}" for name in ("lang_pred", "score", "runner_up", "margin")}
@@ -109,10 +110,6 @@ def design_codewords(languages: int) -> np.ndarray:
     return min(codes, key=lambda code: (code @ code.T)[np.triu_indices(languages, 1)].max())
 
 
-def _decoded(texts: pa.Array | pa.ChunkedArray) -> list[str | None]:
-    return [text and text.decode(errors="replace") for text in texts.cast(pa.large_binary()).to_pylist()]
-
-
 def _letters(text: str) -> np.ndarray:
     """For each byte of the text's lower-case words, the four bytes that start there."""
     data = np.frombuffer(f" {text.lower()} ".encode().translate(_LETTERS), np.uint8)
@@ -134,7 +131,7 @@ def _margins(weights: np.ndarray, text: str) -> np.ndarray:
     return total / (len(_GRAM_BYTES) * len(letters) + _NEUTRAL_GRAMS)
 
 
-def _fit(texts: Sequence[str], labels: Sequence[str]) -> LanguageModel:
+def _fit(texts: Iterable[str], labels: Sequence[str]) -> LanguageModel:
     """Train all bits together by AdaGrad, then trust each bit as far as it is right about each language."""
     languages, classes, counts = np.unique(np.array(labels, object), return_inverse=True, return_counts=True)
     codewords = design_codewords(len(languages))
@@ -166,12 +163,12 @@ def _sums(groups: np.ndarray, rows: np.ndarray, count: int) -> np.ndarray:
     return np.column_stack([np.bincount(groups, column, count) for column in rows.T])
 
 
-def _predict(model: LanguageModel, texts: Sequence[str | None]) -> pa.Array:
-    known = np.flatnonzero([bool(text and model.languages) for text in texts])
+def _predict(model: LanguageModel, texts: pa.Array) -> pa.Array:
+    known = np.flatnonzero(texts.is_valid())
     best, runner_up = np.full(len(texts), UNDETERMINED, object), np.full(len(texts), None)
     score, margin = np.zeros(len(texts)), np.full(len(texts), np.nan)
-    if len(known):
-        distances = model.distances(np.array([_margins(model.weights, texts[number]) for number in known]))
+    if len(known) and model.languages:
+        distances = model.distances(np.array([_margins(model.weights, text) for text in decoded(texts) if text]))
         ranked = np.array(model.languages, object)[np.argsort(distances, axis=1, kind="stable")]
         behind = np.sort(distances, axis=1) - distances.min(axis=1, keepdims=True)
         # With equal trust, a distance times the number of bits is the codeword's negative log-likelihood.

@@ -16,9 +16,10 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 
 from vacansift.llm.license_texts import EQUIVALENT_SPELLINGS, license_texts
-from vacansift.llm.support.rows import ROW_KEY, Carried, with_row_key
+from vacansift.llm.support.arrays import decoded
+from vacansift.llm.support.rows import ROW_KEY, Carried, attach, with_row_key
 from vacansift.operators.joins import lookup
-from vacansift.operators.relational import aggregate, derive
+from vacansift.operators.relational import aggregate, derive, derive_once
 from vacansift.sources.scratch import scratch_table
 
 # A line that names a year or a holder, unlike a wrapped sentence that goes on with "copyright notice".
@@ -50,22 +51,23 @@ def scan_licenses(docs: DataFrame, catalogue: DataFrame | None = None) -> DataFr
     """
     catalogue = known_licenses(docs.sparkSession) if catalogue is None else catalogue
     entries = catalogue.where("license IS NOT NULL").selectExpr("license", "binary(text) AS text")
-    known = scratch_table(entries.mapInArrow(_catalogue_digests, "license string, digest binary, length int").distinct())
+    digests = entries.mapInArrow(_catalogue_digests, "license string, digest binary, length int")
+    known = scratch_table(digests.distinct())
     # A unit of another length cannot match. There are fewer lengths than the longest entry has letters.
     lengths = frozenset(known.selectExpr("collect_set(length)").first()[0]) - {0}
 
     carried = Carried(docs)
     keyed = with_row_key(carried.frame)
     units = keyed.selectExpr(*ROW_KEY, "binary(text) AS text").mapInArrow(partial(_unit_digests, lengths), _UNITS)
-    hits = lookup(units, known.drop("length"), ["digest"])
+    hits = lookup(scratch_table(units), known.drop("length"), ["digest"])
     matches = "sort_array(collect_set(struct(first_line, last_line, license)))"
     found = aggregate(hits, ROW_KEY, _all=matches, is_license_text="bool_or(whole)")
-    found = derive(found, _long="filter(_all, hit -> hit.first_line < hit.last_line)")
+    found = derive_once(found, _long="filter(_all, hit -> hit.first_line < hit.last_line)")
     encloses = "other.first_line <= hit.first_line AND hit.last_line <= other.last_line"
     longer = "other.last_line - other.first_line > hit.last_line - hit.first_line"
     found = derive(found, _matches=f"filter(_all, hit -> NOT exists(_long, other -> {encloses} AND {longer}))")
 
-    marked = lookup(keyed, scratch_table(found.drop("_all", "_long")), ROW_KEY, "left")
+    marked = attach(keyed, scratch_table(found.drop("_all", "_long")))
     marked = derive(marked, license_matches="coalesce(_matches, array())", is_license_text="is_license_text <=> true")
     named = derive(marked, licenses="sort_array(array_distinct(license_matches.license))")
     return carried.restore(named, "licenses", "license_matches", "is_license_text")
@@ -99,22 +101,20 @@ def _units(text: str) -> Iterator[tuple[int, int, bool, str]]:
     lines = [_canonical_line(line) for line in raw]
     filled = [number for number, line in enumerate(lines) if line]
     spans = {(number, number) for number in filled} | set(zip(filled[:1], filled[-1:], strict=True))
-    for _, paragraph in groupby(range(len(raw)), lambda number: bool(lines[number] or _COPYRIGHT_LINE.match(raw[number]))):
+    is_blank = [not (line or _COPYRIGHT_LINE.match(written)) for line, written in zip(lines, raw, strict=True)]
+    for _, paragraph in groupby(range(len(lines)), is_blank.__getitem__):
         if numbers := [number for number in paragraph if lines[number]]:
             spans.add((numbers[0], numbers[-1]))
     for first, last in spans:
         yield first, last, (first, last) == (filled[0], filled[-1]), _join(lines[first : last + 1])
 
 
-def _decoded(texts: pa.Array) -> Iterator[str]:
-    return ((text.as_py() or b"").decode(errors="replace") for text in texts)
-
-
 def _catalogue_digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        forms = [canonical_form(text) for text in _decoded(batch["text"])]
+        forms = [canonical_form(text) for text in decoded(batch["text"])]
         digests = pa.array([xxhash.xxh3_128_digest(form.encode()) for form in forms], pa.binary())
-        yield pa.record_batch({"license": batch["license"], "digest": digests, "length": pa.array(map(len, forms), "int32")})
+        lengths = pa.array(map(len, forms), pa.int32())
+        yield pa.record_batch({"license": batch["license"], "digest": digests, "length": lengths})
 
 
 def _unit_digests(lengths: frozenset[int], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -122,7 +122,7 @@ def _unit_digests(lengths: frozenset[int], batches: Iterator[pa.RecordBatch]) ->
     for batch in batches:
         found = [
             (row, first, last, whole, xxhash.xxh3_128_digest(form.encode()))
-            for row, text in enumerate(_decoded(batch["text"]))
+            for row, text in enumerate(decoded(batch["text"]))
             for first, last, whole, form in _units(text)
             if len(form) in lengths
         ]

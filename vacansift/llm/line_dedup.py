@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from vacansift.llm.support.rows import ROW_KEY, Carried, with_row_key
+from vacansift.llm.support.rows import ROW_KEY, Carried, attach, with_row_key
 from vacansift.llm.support.text import WHITESPACE, lower_ascii
 from vacansift.operators.joins import lookup
 from vacansift.operators.relational import aggregate, derive, derive_once
@@ -35,7 +35,7 @@ def drop_common_lines(docs: DataFrame, min_documents: int = 10, min_chars: int =
     common = scratch_table(holders.where(f"_documents >= {min_documents:d}").select(*_HASHES))
     drops = aggregate(lookup(lines, common, _HASHES), ROW_KEY, _dropped="sort_array(collect_set(_position))")
 
-    marked = lookup(keyed, scratch_table(drops), ROW_KEY, "left")
+    marked = attach(keyed, scratch_table(drops))
     marked = derive(marked, _lines=_LINES, dropped_lines="coalesce(_dropped, array())")
     kept = "transform(array_except(sequence(0, size(_lines) - 1), dropped_lines), position -> _lines[position])"
     counts = {"n_lines": "bigint(size(_lines))", "n_dropped": "bigint(size(dropped_lines))"}

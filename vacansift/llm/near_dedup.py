@@ -25,10 +25,10 @@ from pyspark.sql import functions as F
 
 from vacansift.llm.support.arrays import small_batches
 from vacansift.llm.support.circulant import CirculantMinHash, shingle_hashes, shingles
-from vacansift.llm.support.rows import ROW_KEY, Carried, with_row_key
+from vacansift.llm.support.rows import ROW_KEY, Carried, attach, with_row_key
 from vacansift.operators.components import connected_components
 from vacansift.operators.joins import lookup, salted_join
-from vacansift.operators.relational import aggregate, derive, top_per_group
+from vacansift.operators.relational import aggregate, derive, latest_by_key, top_per_group
 from vacansift.session import rows_per_task
 from vacansift.sources.scratch import scratch_table
 
@@ -68,22 +68,32 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
     """
     carried = Carried(docs)
     keyed = with_row_key(carried.frame)
-    texts = keyed.selectExpr(*ROW_KEY, "bigint(doc_id) AS doc_id", "text")
-    sketches = scratch_table(texts.mapInArrow(partial(_sketch, similarity), _SKETCHES))
-    components = _components(texts, sketches.where("n_shingles > 0 AND doc_id IS NOT NULL"), similarity)
-
-    sizes = sketches.select(*ROW_KEY, "n_shingles", F.col("doc_id").alias("node")).distinct()
-    facts = derive(lookup(sizes, components, ["node"], "left"), component_id="coalesce(component, node)")
-    labelled = lookup(keyed, scratch_table(facts.drop("node", "component")), ROW_KEY)
+    labelled = attach(keyed, _row_facts(keyed, similarity), "inner")
     return carried.restore(derive(labelled, kept="doc_id <=> component_id"), "n_shingles", "component_id", "kept")
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """One row, unchanged, for each of the `near_duplicate_groups`. Of rows without an id, one per text stays."""
     carried = Carried(docs)
-    kept = near_duplicate_groups(carried.frame, similarity).where("kept")
-    grouped = derive(kept, _anonymous="IF(doc_id IS NULL, sha2(text, 256), NULL)")
-    return carried.restore(top_per_group(grouped, ["doc_id", "_anonymous"], "text NULLS LAST", 1))
+    keyed = with_row_key(carried.frame)
+    kept = _row_facts(keyed, similarity).where("component_id IS NULL OR component_id = _id")
+    grouped = derive(kept, _anonymous="IF(component_id IS NULL, _variant, NULL)")
+    chosen = scratch_table(latest_by_key(grouped, ["_id", "_anonymous"], ["_variant"]).select(*ROW_KEY, "_repeats"))
+
+    survivors = attach(keyed, chosen.where("_repeats = 1"), "left_semi")
+    if not (repeated := chosen.where("_repeats > 1")).isEmpty():
+        survivors = survivors.union(top_per_group(attach(keyed, repeated, "left_semi"), ROW_KEY, "_id", 1).drop("rank"))
+    return carried.restore(survivors)
+
+
+def _row_facts(keyed: DataFrame, similarity: Similarity) -> DataFrame:
+    """Per `ROW_KEY`: its `n_shingles` and `component_id`, and how many `_repeats` have it."""
+    texts = keyed.selectExpr(*ROW_KEY, "bigint(doc_id) AS doc_id", "text")
+    sketches = scratch_table(texts.mapInArrow(partial(_sketch, similarity), _SKETCHES))
+    components = _components(texts, sketches.where("n_shingles > 0 AND doc_id IS NOT NULL"), similarity)
+    rows = aggregate(derive(sketches, node="doc_id"), [*ROW_KEY, "node", "n_shingles"], _repeats="count(*)")
+    facts = derive(lookup(rows, components, ["node"], "left"), component_id="coalesce(component, node)")
+    return scratch_table(facts.drop("node", "component"))
 
 
 def _components(texts: DataFrame, sketches: DataFrame, similarity: Similarity) -> DataFrame:

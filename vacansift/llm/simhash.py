@@ -68,7 +68,8 @@ def count_near(prints: DataFrame, radius: int = 3, blocks: int = 6) -> DataFrame
         "aggregate(_near._rows, 0L, (all, rows) -> all + rows) AS _rows",
         "array_min(_near._first) AS _first",
     )
-    totals = aggregate(classes.unionByName(found), ["fingerprint"], n_near="sum(_rows) - 1", first_near_id="min(_first)")
+    within = classes.unionByName(found)
+    totals = aggregate(within, ["fingerprint"], n_near="sum(_rows) - 1", first_near_id="min(_first)")
     counted = lookup(carried.frame, scratch_table(totals), ["fingerprint"], "left")
     return carried.restore(counted, "n_near", "first_near_id")
 

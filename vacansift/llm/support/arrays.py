@@ -44,6 +44,11 @@ def text_bytes(texts: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarra
     return np.frombuffer(data, np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
+def decoded(texts: pa.Array | pa.ChunkedArray) -> Iterator[str]:
+    """The texts as strings, one at a time. Null is empty, and bytes that are not UTF-8 become U+FFFD."""
+    return ((text.as_py() or b"").decode(errors="replace") for text in texts.cast(pa.large_binary()))
+
+
 def byte_strings(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
     """The reverse of `text_bytes`."""
     return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(data)])

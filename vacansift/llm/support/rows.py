@@ -5,7 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from vacansift.operators.joins import size_in_bytes
 from vacansift.operators.relational import derive
+from vacansift.session import broadcast_bytes
 
 # In comparisons, a missing id counts as later than every other.
 LAST_ID = (1 << 63) - 1
@@ -33,3 +35,13 @@ class Carried:
 def with_row_key(docs: DataFrame, content: Sequence[str] = ("doc_id", "text")) -> DataFrame:
     """Add the `ROW_KEY`, which is never null and tells apart rows that share an id but not their `content`."""
     return derive(docs, _id=f"coalesce(bigint(doc_id), {LAST_ID})", _variant=f"xxhash64({', '.join(content)})")
+
+
+def attach(keyed: DataFrame, facts: DataFrame, how: str = "left") -> DataFrame:
+    """Join the documents to a written table of `facts` with one row per `ROW_KEY`.
+
+    Facts within the broadcast limit spare the texts a shuffle. Beyond it, only the repeats of one row
+    can skew the join, and Spark splits such a partition by itself.
+    """
+    is_small = size_in_bytes(facts) <= broadcast_bytes(facts.sparkSession)
+    return keyed.join(F.broadcast(facts) if is_small else facts, list(ROW_KEY), how)
