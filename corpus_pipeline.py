@@ -5,6 +5,9 @@ return rows of `docs` unchanged and with all their columns, whatever these are c
 passes through every stage, and texts are always judged whole.
 """
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from vacansift.llm.decontamination import drop_contaminated
@@ -12,9 +15,10 @@ from vacansift.llm.language_id import fit_language_model, keep_identified
 from vacansift.llm.mixing import mix_sources
 from vacansift.llm.near_dedup import Similarity, drop_near_duplicates
 from vacansift.llm.queries import RECIPE, SHARD_WEIGHTS
-from vacansift.llm.sharding import assign_shards
+from vacansift.llm.sharding import assign_shards, write_shards
 from vacansift.llm.support.rows import Carried
 from vacansift.llm.tables import read_benchmark, read_documents
+from vacansift.session import build_session
 from vacansift.sources.scratch import scratch_table
 
 
@@ -71,3 +75,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = scratch_table(stage(spark, docs, sf_dir))
     return docs
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run the pipeline on a data folder and write the shards."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("data_dir", help="the folder of documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="a new folder for the shards")
+    options = parser.parse_args(arguments)
+    spark = SparkSession.getActiveSession() or build_session("corpus-pipeline")
+    write_shards(run(spark, options.data_dir), options.output)
+
+
+if __name__ == "__main__":
+    main()

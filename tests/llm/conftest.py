@@ -30,6 +30,11 @@ def empty_dir(tmp_path_factory):
     return _data_folder(tmp_path_factory, [], [])
 
 
+@pytest.fixture(scope="session")
+def null_dir(tmp_path_factory):
+    return _data_folder(tmp_path_factory, [{}, {}, {"doc_id": 1}], [{}])
+
+
 @pytest.fixture
 def odd(spark, odd_dir):
     """The odd documents, with clashing columns and any more that are named."""

@@ -57,9 +57,11 @@ def test_many_related_languages_get_a_random_code(spark):
     pool = [consonant + vowel for consonant in "ptkmns" for vowel in "aeiou"]
     syllables = {f"l{number}": random.sample(pool, 12) for number in range(12)}
 
+    def text(lang):
+        return " ".join("".join(random.choices(syllables[lang], k=3)) for _ in range(40))
+
     def rows(count):
-        texts = ((lang, ("".join(random.choices(own, k=3)) for _ in range(40))) for lang, own in [*syllables.items()] * count)
-        return documents(spark, [{"lang": lang, "text": " ".join(words)} for lang, words in texts])
+        return documents(spark, [{"lang": lang, "text": text(lang)} for lang in list(syllables) * count])
 
     predicted = identify_languages(rows(10), fit_language_model(rows(20)))
     assert predicted.where("lang_pred != lang").count() <= 2
@@ -68,7 +70,8 @@ def test_many_related_languages_get_a_random_code(spark):
 @pytest.mark.parametrize(("lang", "verdict"), [(None, ("und", 0, False)), ("aa", ("aa", 1, False))])
 def test_fewer_than_two_languages(spark, lang, verdict):
     docs = documents(spark, [{"doc_id": 1, "text": "some words", "lang": lang}])
-    assert identify_languages(docs, fit_language_model(docs)).select("lang_pred", "score", "ambiguous").first() == verdict
+    result = identify_languages(docs, fit_language_model(docs))
+    assert result.select("lang_pred", "score", "ambiguous").first() == verdict
 
 
 @pytest.mark.parametrize(("languages", "corrected"), [(4, 1), (6, 7), (40, 7)])

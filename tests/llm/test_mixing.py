@@ -32,7 +32,8 @@ def assert_meets_targets(plan: list[dict], rows: list[dict]) -> None:
     for source in sources:
         own = [row for row in plan if row["source"] == source]
         draws = {len(row["draws"]) for row in own if row["size"]}
-        assert all((row["source_size"], row["target"]) == (sizes[source], pytest.approx(targets[source])) for row in own)
+        assert all(row["source_size"] == sizes[source] for row in own)
+        assert all(row["target"] == pytest.approx(targets[source]) for row in own)
         assert all(row["taken"] == row["size"] * len(row["draws"]) for row in own)
         assert abs(sum(row["taken"] for row in own) - targets[source]) <= max(row["size"] for row in own) / 2 + 0.5
         assert max(draws) <= min(3, min(draws) + 1)

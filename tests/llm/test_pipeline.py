@@ -55,9 +55,10 @@ def test_sharding_keeps_every_row(spark, odd, odd_dir, odd_rows):
     assert_annotates(corpus_pipeline.shard(spark, odd("slot"), odd_dir), odd_rows)
 
 
-def test_the_whole_pipeline_leaves_no_copies_or_benchmark_passages(spark, small_dir):
-    rows = rows_of(corpus_pipeline.run(spark, small_dir))
+def test_the_whole_pipeline_leaves_no_copies_or_benchmark_passages(spark, small_dir, tmp_path):
+    corpus_pipeline.main([small_dir, f"{tmp_path}/shards"])
 
+    rows = rows_of(spark.read.parquet(f"{tmp_path}/shards"))
     distinct = list({row["doc_id"]: row for row in rows}.values())
     assert len(distinct) > 0.5 * len(read_rows(small_dir, "documents"))
     assert all(row["kept"] for row in brute_force.near_duplicate_groups(distinct, 5))

@@ -87,5 +87,5 @@ def test_source_mix(spark, sample_dir, sample):
         queries.repeated_words,
     ],
 )
-def test_empty_tables_give_an_empty_result(spark, empty_dir, query):
-    assert query(spark, empty_dir).collect() == []
+def test_empty_tables_and_tables_of_nulls(spark, empty_dir, null_dir, query):
+    assert [len(query(spark, data_dir).collect()) for data_dir in (empty_dir, null_dir)] == [0, 3]

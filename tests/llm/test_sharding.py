@@ -12,7 +12,7 @@ KEYS = 30_000
 
 def moves(spark, before, after) -> Counter:
     """How many keys go from each shard to each shard when the weights change."""
-    shards = spark.range(KEYS).selectExpr(f"{rendezvous_shard('id', before)} AS a", f"{rendezvous_shard('id', after)} AS b")
+    shards = spark.range(KEYS).selectExpr(rendezvous_shard("id", before), rendezvous_shard("id", after)).toDF("a", "b")
     return Counter({(a, b): count for a, b, count in shards.groupBy("a", "b").count().collect()})
 
 

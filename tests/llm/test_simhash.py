@@ -35,8 +35,9 @@ def test_fingerprints_drift_apart_as_texts_do(spark):
     original = prose(random, 600)
     texts = [reworded(random, original, edits) for edits in (0, 2, 100, 600)]
 
-    first, *others = [row.fingerprint for row in fingerprint_texts(documents(spark, numbered(texts))).sort("doc_id").collect()]
+    prints = fingerprint_texts(documents(spark, numbered(texts))).orderBy("doc_id")
 
+    first, *others = [row.fingerprint for row in prints.collect()]
     slightly, partly, wholly = (distance(first, other) for other in others)
     assert slightly <= 4 < partly < 22 < wholly
 
@@ -48,7 +49,8 @@ def test_the_tables_find_exactly_the_fingerprints_within_the_radius(spark, monke
     centres = [0, 2**64 - 1, random.getrandbits(64)]
     flips = [sum(1 << bit for bit in random.sample(range(64), random.randrange(5))) for _ in range(240)]
     rows = [(number, signed(random.choice(centres) ^ flipped)) for number, flipped in enumerate(flips)]
-    prints = with_clashing_columns(spark.createDataFrame([*rows, (-1, None)], "doc_id long, fingerprint long"), "n_near")
+    prints = spark.createDataFrame([*rows, (-1, None)], "doc_id long, fingerprint long")
+    prints = with_clashing_columns(prints, "n_near")
     monkeypatch.setattr(simhash, "_TILE_FINGERPRINTS", 7)
 
     near = {doc_id: [other_id for other_id, other in rows if distance(own, other) <= radius] for doc_id, own in rows}
