@@ -23,13 +23,13 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vacansift.llm.support.arrays import small_batches
+from vacansift.llm.support.arrays import SMALL_ARROW_BATCHES, small_batches
 from vacansift.llm.support.circulant import CirculantMinHash, shingle_hashes, shingles
 from vacansift.llm.support.rows import ROW_KEY, Carried, attach, with_row_key
 from vacansift.operators.components import connected_components
 from vacansift.operators.joins import lookup, salted_join
 from vacansift.operators.relational import aggregate, derive, latest_by_key, top_per_group
-from vacansift.session import rows_per_task
+from vacansift.session import configured, rows_per_task
 from vacansift.sources.scratch import scratch_table
 
 # Any order of the shingles gives the same links. Putting so many of the commonest last saves the most work.
@@ -89,8 +89,9 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 def _row_facts(keyed: DataFrame, similarity: Similarity) -> DataFrame:
     """Per `ROW_KEY`: its `n_shingles` and `component_id`, and how many `_repeats` have it."""
     texts = keyed.selectExpr(*ROW_KEY, "bigint(doc_id) AS doc_id", "text")
-    sketches = scratch_table(texts.mapInArrow(partial(_sketch, similarity), _SKETCHES))
-    components = _components(texts, sketches.where("n_shingles > 0 AND doc_id IS NOT NULL"), similarity)
+    with configured(keyed.sparkSession, SMALL_ARROW_BATCHES):
+        sketches = scratch_table(texts.mapInArrow(partial(_sketch, similarity), _SKETCHES))
+        components = _components(texts, sketches.where("n_shingles > 0 AND doc_id IS NOT NULL"), similarity)
     rows = aggregate(derive(sketches, node="doc_id"), [*ROW_KEY, "node", "n_shingles"], _repeats="count(*)")
     facts = derive(lookup(rows, components, ["node"], "left"), component_id="coalesce(component, node)")
     return scratch_table(facts.drop("node", "component"))

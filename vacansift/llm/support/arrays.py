@@ -16,7 +16,9 @@ SPANS = "array<struct<start: bigint, stop: bigint>>"
 # The odd number nearest to 2^64 divided by the golden ratio.
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
-_BATCH_BYTES = 4 << 20
+_BATCH_BYTES = 1 << 20
+# Spark's default would hand a Python worker 64 MB of texts at a time, and hold as much again in the JVM.
+SMALL_ARROW_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": str(2 * _BATCH_BYTES)}
 
 
 class Words(NamedTuple):
@@ -29,7 +31,7 @@ class Words(NamedTuple):
 
 
 def small_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Cut batches so that each holds a few megabytes of `text` before its last row."""
+    """Cut batches so that each holds at most a megabyte of `text` before its last row."""
     for batch in batches:
         starts = text_bytes(batch["text"])[1][:-1]
         cuts = np.flatnonzero(run_starts(starts // _BATCH_BYTES))
