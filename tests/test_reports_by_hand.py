@@ -13,9 +13,12 @@ from vacansift.operators.cards import accepted_cards, check_cards
 
 def values(result, *columns) -> list[tuple]:
     """The sorted rows, with links cut to their last part."""
-    rows = (tuple(row.values()) for row in rows_of(result.select(*columns or "*")))
-    short = (tuple(value.removeprefix(f"{BASE_URL}/p/") if type(value) is str else value for value in row) for row in rows)
-    return sorted(short, key=lambda row: [(value is not None, value) for value in row])
+
+    def short(value):
+        return value.removeprefix(f"{BASE_URL}/p/") if isinstance(value, str) else value
+
+    rows = (tuple(map(short, row.values())) for row in rows_of(result.select(*columns or "*")))
+    return sorted(rows, key=lambda row: [(value is not None, value) for value in row])
 
 
 def run(crawl_id: int, day: float = 0, **values) -> dict:
@@ -113,11 +116,12 @@ def test_a_posting_is_gone_only_if_a_full_crawl_started_strictly_after_its_last_
 
     lifetimes = history.posting_lifetimes(accepted_cards(checked(rows + listing(7, "d"))), crawled)
 
-    assert values(lifetimes, "job_link", "crawls", "status") == [("a", 2, "gone"), ("b", 2, "unknown"), ("c", 2, "listed")]
+    expected = [("a", 2, "gone"), ("b", 2, "unknown"), ("c", 2, "listed")]
+    assert values(lifetimes, "job_link", "crawls", "status") == expected
 
 
 def test_survival_counts_whole_days_and_keeps_the_censored_at_risk(spark):
-    lives = [(at(hours=23), "gone"), (at(days=1), "listed"), (at(days=2, microseconds=-1), "gone"), (at(days=5), "gone")]
+    lives = [(at(hours=23), "gone"), (at(days=1), "listed"), (at(days=2, seconds=-1), "gone"), (at(days=5), "gone")]
     schema = "site_id bigint, first_seen timestamp, last_seen timestamp, status string"
     lifetimes = spark.createDataFrame([(1, at(), *life) for life in lives], schema)
     assert values(history.posting_survival(lifetimes).drop("site_id")) == [
@@ -161,7 +165,7 @@ def test_field_drift_alerts_from_fifty_cards_and_below_half_the_baseline(cards):
 def test_boilerplate_needs_five_titles_and_twenty_times_the_share_elsewhere(cards, other_titles, expected):
     own = [f"NEW t{n} NEW" for n in range(5)] + [f"HOT u{n}" for n in range(4)] + ["plain", " NEW  t0 NEW"]
     others = ["NEW v"] + [f"w{n}" for n in range(other_titles - 1)]
-    rows = [card(site, n, title=title, site_id=site) for site, titles in [(1, own), (2, others)] for n, title in enumerate(titles)]
+    rows = [card(n, title=title, site_id=1 if title in own else 2) for n, title in enumerate(own + others)]
     assert values(quality.discover_boilerplate(cards(rows))) == expected
 
 
@@ -253,7 +257,8 @@ def test_top_employers_break_ties_by_code_point_and_share_all_postings(stored):
 
 def test_title_trends_need_ten_postings_and_the_calendar_month_before(stored):
     postings = [("cook", 1)] * 2 + [("rare", 1)] * 6 + [("Cook", 2)] * 2 + [("rare", 2)] * 2 + [("rare", 3)]
-    documents = stored([{"title": title, "date": date(2024, month, 9)} for title, month in postings + [("cook", 5)] * 6])
+    postings += [("cook", 5)] * 6
+    documents = stored([{"title": title, "date": date(2024, month, 9)} for title, month in postings])
     assert values(market.title_demand_trends(documents)) == [
         ("cook", date(2024, 1, 1), 2, 0.25, None, None),
         ("cook", date(2024, 2, 1), 2, 0.5, 0.25, 2.0),

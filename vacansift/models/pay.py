@@ -9,7 +9,7 @@ that is moderately far from the usual pay of its own title. For rare titles, a f
 from datetime import date
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import HashingTF, VectorAssembler
+from pyspark.ml.feature import HashingTF
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 

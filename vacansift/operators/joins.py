@@ -11,6 +11,7 @@ from vacansift.session import broadcast_bytes, rows_per_task
 
 # Keys are hashed to so many slots, which bounds the table that tells how far each key is split.
 _KEY_SLOTS = 1 << 20
+_STREAM_WAYS = 16
 # A sieve has at most so many words of 64 bits. With ten million keys, it still stops six in seven other rows.
 _SIEVE_WORDS = 1 << 20
 _TWO_FILE_SPLITS = 8 << 20
@@ -38,8 +39,10 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     if size_in_bytes(table) <= broadcast_bytes(table.sparkSession):
         return rows.join(F.broadcast(table), list(keys), how)
     if rows.isStreaming:
-        # A stream cannot be counted ahead; its trigger limit bounds what one task can receive.
-        return rows.join(table, list(keys), how)
+        # A stream cannot be counted ahead, so all its keys are split, and its trigger limit bounds the rest.
+        left = derive(rows, _salt=f"int(pmod(xxhash64({', '.join(_scalar_columns(rows))}), {_STREAM_WAYS}))")
+        right = derive(table, _salt=f"explode(sequence(0, {_STREAM_WAYS - 1}))")
+        return left.join(right, [*keys, "_salt"], how).drop("_salt")
     return salted_join(rows, table, keys, rows_per_task(rows.sparkSession), how)
 
 
@@ -52,12 +55,12 @@ def salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], max_rows
     """
     key_hash = f"xxhash64({', '.join(keys)})"
     counts = aggregate(derive(rows, _key=key_hash), ["_key"], _rows="count(*)")
-    heavy = derive(counts.where(f"_rows > {max_rows:d}"), _slot=f"pmod(_key, {_KEY_SLOTS})")
-    ways = F.broadcast(aggregate(heavy, ["_slot"], _ways=f"int(ceil(max(_rows) / {max_rows:d}))"))
+    heavy = derive(counts.where(f"_rows > {max_rows:d}"), _key_slot=f"pmod(_key, {_KEY_SLOTS})")
+    ways = F.broadcast(aggregate(heavy, ["_key_slot"], _ways=f"int(ceil(max(_rows) / {max_rows:d}))"))
 
     def salted(side: DataFrame, salt: str) -> DataFrame:
-        slotted = derive(side, _slot=f"pmod({key_hash}, {_KEY_SLOTS})")
-        return derive(slotted.join(ways, "_slot", "left"), _salt=salt).drop("_slot", "_ways")
+        slotted = derive(side, _key_slot=f"pmod({key_hash}, {_KEY_SLOTS})")
+        return derive(slotted.join(ways, "_key_slot", "left"), _salt=salt).drop("_key_slot", "_ways")
 
     row_hash = f"xxhash64({', '.join(['spark_partition_id()', *_scalar_columns(rows)])})"
     left = salted(rows, f"IF(_ways IS NULL, 0, int(pmod({row_hash}, _ways)))")

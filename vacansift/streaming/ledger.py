@@ -30,6 +30,7 @@ _OUTCOMES = {
     "unreadable": "errors IN ('bad_page', 'bad_json')",
     "unprofiled": "stage = 'profile'",
 }
+_COUNTS = {outcome: f"count_if({condition})" for outcome, condition in _OUTCOMES.items()}
 _TOTALS = {outcome: f"coalesce(sum({outcome}), 0)" for outcome in _OUTCOMES}
 _CRAWL = ("delivery", "crawl_id")
 _RECORD = ("delivery", "record_id", "position")
@@ -72,7 +73,7 @@ def deliveries_to_store(
         ):
             unprofiled = without_profile(records, sites)
             verdicts = (part.select(*_CRAWL, "stage", "errors") for part in (checked_cards, checked_items, unprofiled))
-            counts = aggregate(union_all(*verdicts), _CRAWL, **{name: f"count_if({_OUTCOMES[name]})" for name in _TOTALS})
+            counts = aggregate(union_all(*verdicts), _CRAWL, **_COUNTS)
             summary = aggregate(counts, [], **_TOTALS).first().asDict()
             rejected.add(union_all(rejected_cards(checked_cards), rejected_items(checked_items), unprofiled), label)
             postings.upsert_combined(_latest_updates(checked_cards, checked_items), label, summary)

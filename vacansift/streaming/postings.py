@@ -77,7 +77,8 @@ def store_changes(
     def write_batch(batch: DataFrame, label: str) -> None:
         with temporary_table(latest_by_key(batch, ["job_link"], CARD_ORDER)) as seen:
             concerned, _ = sieve(dump, seen, ["job_link"])
-            stored = latest_by_key(concerned, ["job_link"], DOCUMENT_ORDER).withColumnRenamed("captured_at", "stored_at")
+            latest = latest_by_key(concerned, ["job_link"], DOCUMENT_ORDER)
+            stored = latest.selectExpr("job_link", "captured_at AS stored_at", "old")
             pairs = seen.join(stored, "job_link").where("captured_at >= stored_at")
             compared = pairs.selectExpr(
                 "job_link",
