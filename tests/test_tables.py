@@ -10,6 +10,7 @@ from tests.support.tables import BASE_URL, PROFILE, at, card, document, frame, r
 from vacansift.operators.cards import accepted_cards, check_cards
 from vacansift.operators.relational import aggregate, derive
 from vacansift.sources.files import Folder
+from vacansift.sources.repeats import unseen_records
 from vacansift.sources.scratch import scratch_folder, shared_folder, temporary_table
 from vacansift.sources.store import PostingStore
 from vacansift.sources.versioned import Table, batch_label
@@ -77,24 +78,43 @@ def test_a_keyed_table_compacts_itself(spark, tmp_path):
     assert table.has("batch-0")
 
 
-def test_opening_a_table_reads_only_the_commits_since_its_last_rewrite(spark, tmp_path, monkeypatch):
-    table, opened = Table(spark, str(tmp_path)), []
-    for batch in range(21):
-        write = table.replace if batch == 19 else table.append
-        write(spark.range(batch, batch + 1, numPartitions=1), batch_label("feed", batch))
+@pytest.fixture
+def opened(monkeypatch):
+    """The names of the commit files that have been read."""
+    names = []
 
     def recording(folder, name, read_text=Folder.read_text):
-        opened.append(name)
+        names.append(name)
         return read_text(folder, name)
 
     monkeypatch.setattr(Folder, "read_text", recording)
-    table = Table(spark, str(tmp_path))
+    return names
+
+
+def test_opening_a_table_reads_only_the_commits_since_its_last_rewrite(spark, tmp_path, opened):
+    writer, table = Table(spark, str(tmp_path)), Table(spark, str(tmp_path))
+    for batch in range(21):
+        write = writer.replace if batch == 19 else writer.append
+        write(spark.range(batch, batch + 1, numPartitions=1), batch_label("feed", batch))
 
     assert ids(table.read()) == [19, 20]
     assert [table.has(batch_label("feed", batch)) for batch in (0, 20, 21, 100)] == [True, True, False, False]
     assert (len(opened), len(table.last_commit().labels), table.has(batch_label("other", 0))) == (2, 1, False)
 
 
+def test_a_batch_looks_for_repeats_only_as_far_back_as_its_days_reach(spark, tmp_path, opened):
+    def deliver(*days):
+        seen = Table(spark, str(tmp_path), "page_id bigint, card_pos int")
+        cards = frame(spark, "raw_cards", [card(day, captured_at=at(days=day)) for day in days])
+        opened.clear()
+        fresh, notes = unseen_records(cards, seen)
+        seen.append(fresh, notes=notes)
+        return [row.page_id for row in fresh.collect()], len(opened)
+
+    assert [deliver(day) for day in (1, 3, 4, 5)] == [([1], 0), ([3], 1), ([4], 1), ([5], 1)]
+    assert [deliver(1, 2), deliver(5, 6)] == [([2], 4), ([6], 3)]
+
+
 def test_a_published_file_is_never_replaced(spark, tmp_path):
     folder = Folder(spark, str(tmp_path))
     folder.publish_text("note", "première")

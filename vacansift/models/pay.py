@@ -32,7 +32,7 @@ _PENALTY = 2.0
 # Most employers have a few postings, which say little. Counting a word or place so many times instead of
 # once weakens its penalty by the square of that.
 _WORK_TERM_COUNT = 5
-_MIN_HASH_BITS, _MAX_HASH_BITS = 15, 24
+_MIN_HASH_BITS, _MAX_HASH_BITS = 15, 20
 _STEPS = 30
 
 

@@ -25,9 +25,15 @@ def unseen_records(
 ) -> tuple[DataFrame, dict]:
     """The records of a distinct batch that earlier batches did not add to `seen`, and the batch's notes.
 
-    Pass the notes on when appending to `seen`. They list the batch's capture days. Copies of a record
-    share their capture time, so a later batch opens only the writes of its own days, not all history.
+    Pass the notes on when appending to `seen`. They list the batch's capture days, and the latest day
+    so far. Copies of a record share their capture time, so a later batch opens only the writes of its
+    own days, and looks no further back than to where these began.
     """
-    days = set(aggregate(batch, [], days=f"collect_set(string({utc_day('captured_at')}))").first().days)
-    earlier = seen.read(before=label, only=lambda commit: not days.isdisjoint(commit.notes.get("days", days)))
-    return without_known(batch, earlier, keys), {"days": sorted(days)}
+    days = set(aggregate(batch, [], days=f"collect_set(unix_date({utc_day('captured_at')}))").first().days)
+    earlier = seen.read(
+        before=label,
+        only=lambda commit: not days.isdisjoint(commit.notes["days"]),
+        back_to=lambda commit: all(commit.notes["latest_day"] < day for day in days),
+    )
+    latest_day = last.notes["latest_day"] if (last := seen.last_commit()) else 0
+    return without_known(batch, earlier, keys), {"days": sorted(days), "latest_day": max([latest_day, *days])}

@@ -9,6 +9,7 @@ import json
 from bisect import bisect_left
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass
+from itertools import takewhile
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -129,10 +130,11 @@ class Table:
         """Whether the write with this label has finished."""
         return any(_series(known) == _series(label) and known >= label for known in self._labels())
 
-    def _live(self, count: int | None = None) -> list[Commit]:
+    def _live(self, count: int | None = None, back_to: Callable[[Commit], bool] | None = None) -> list[Commit]:
         """The writes that make up the rows after the first `count`, by default all."""
         count = self._count() if count is None else count
-        return [self._commit(number) for number in range(self._commit(count - 1).base if count else 0, count)]
+        newest_first = map(self._commit, reversed(range(self._commit(count - 1).base if count else 0, count)))
+        return list(takewhile(lambda commit: not (back_to and back_to(commit)), newest_first))[::-1]
 
     def live_folders(self) -> list[str]:
         """The subfolders that hold the current rows: a single one after `replace` or `compact`."""
@@ -144,15 +146,22 @@ class Table:
         return [f"{self.path}/{self._commit(number).folder}" for number in range(last.base if last else 0)]
 
     def read(
-        self, before: str | None = None, only: Callable[[Commit], bool] | None = None, among: DataFrame | None = None
+        self,
+        before: str | None = None,
+        *,
+        only: Callable[[Commit], bool] | None = None,
+        back_to: Callable[[Commit], bool] | None = None,
+        among: DataFrame | None = None,
     ) -> DataFrame:
         """The current rows, or those just `before` the write with that label, if it has happened.
 
-        `only` skips the writes whose notes show that they hold nothing of interest. `among` asks for just
-        the keys of some other rows, and may bring a few more.
+        `only` skips the writes whose notes show that they hold nothing of interest, and `back_to` tells
+        the write whose notes show that for all earlier ones too. `among` asks for just the keys of some
+        other rows, and may bring a few more.
         """
         self._count_when_read = self._count()
-        return self._rows(list(filter(only, self._live(self._labels().get(before, self._count_when_read)))), among)
+        live = self._live(self._labels().get(before, self._count_when_read), back_to)
+        return self._rows(list(filter(only, live)), among)
 
     def then_and_now(self, label: str) -> tuple[DataFrame, DataFrame]:
         """The rows just after the write with this label, and the current ones. Keys untouched since may be left out."""
