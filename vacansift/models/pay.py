@@ -25,13 +25,15 @@ from vacansift.sources.scratch import materialize, scratch_table
 _LARGEST_FIGURE = 1e15
 # How far from the expected logarithmic pay a posting pulls at most.
 _TOLERANCE = 0.3
+# The same for a rare title in the first fit, of which nothing but the overall median can be expected.
+_FIRST_TOLERANCE = 2.5
 # From so many postings on, one wrong figure cannot move the median of a title.
 _POSTINGS_FOR_MEDIAN = 3
 # The ridge penalty is fixed in total, so it steadies rare terms and fades as the data grows.
-_PENALTY = 2.0
+_PENALTY = 8.0
 # Most employers have a few postings, which say little. Counting a word or place so many times instead of
 # once weakens its penalty by the square of that.
-_WORK_TERM_COUNT = 5
+_WORK_TERM_COUNT = 7
 _MIN_HASH_BITS, _MAX_HASH_BITS = 15, 20
 _STEPS = 30
 
@@ -50,10 +52,10 @@ def _pipeline(training_rows: int) -> Pipeline:
     return Pipeline(stages=[HashingTF(inputCol="terms", outputCol="features", numFeatures=slots), regression])
 
 
-def _tamed(training: DataFrame, expected: str) -> DataFrame:
-    """The postings with their label moved to within the tolerance of the `expected` one, where that is known."""
-    label = f"greatest(least(label, {expected} + {_TOLERANCE}D), {expected} - {_TOLERANCE}D)"
-    return training.selectExpr("terms", f"{label} AS label")
+def _tamed(training: DataFrame, expected: str, tolerance: float) -> DataFrame:
+    """Move each label near the `usual` one of its title or, if that is rare, within `tolerance` of `expected`."""
+    centre, reach = f"coalesce(usual, {expected})", f"IF(usual IS NULL, {tolerance}D, {_TOLERANCE}D)"
+    return training.selectExpr("terms", f"greatest(least(label, {centre} + {reach}), {centre} - {reach}) AS label")
 
 
 def predict(model: PipelineModel, postings: DataFrame) -> DataFrame:
@@ -76,13 +78,14 @@ def estimate_pay(documents: DataFrame, test_from: date, folder: str) -> Evaluate
         "terms", f"coalesce({fold('title')}, '') AS title", f"ln(least(stated, {_LARGEST_FIGURE}D)) AS label"
     )
     training = scratch_table(training)
-    if not (rows := training.count()):
+    rows, typical = aggregate(training, [], rows="count(*)", typical="percentile_approx(label, 0.5)").first()
+    if not rows:
         return Evaluated(postings.selectExpr("job_link", "role", "stated", "double(NULL) AS estimate"), {})
 
     titles = aggregate(training, ["title"], usual="percentile_approx(label, 0.5, 100)", postings="count(*)")
     compared = lookup(training, scratch_table(titles.where(f"postings >= {_POSTINGS_FOR_MEDIAN}")), ["title"], "left")
-    first_fit = _pipeline(rows).fit(_tamed(compared, "usual"))
-    model = fit_and_save(_pipeline(rows), _tamed(first_fit.transform(compared), "coalesce(usual, prediction)"), folder)
+    first_fit = _pipeline(rows).fit(_tamed(compared, f"{typical}D", _FIRST_TOLERANCE))
+    model = fit_and_save(_pipeline(rows), _tamed(first_fit.transform(compared), "prediction", _TOLERANCE), folder)
     estimates = predict(model, postings).select("job_link", "role", "stated", "estimate")
     metrics = report(
         estimates.where("role = 'test'"),
