@@ -24,7 +24,8 @@ def test_odd_rows(odd, odd_rows):
 
 
 @pytest.mark.parametrize("crowd", [2, 1000])
-def test_links_that_miss_the_earliest_member_of_their_buckets_are_found(spark, crowd):
+def test_links_that_miss_the_earliest_member_of_their_buckets_are_found(spark, monkeypatch, crowd):
+    monkeypatch.setattr(near_dedup, "_PATIENCE", 3)
     random = Random(4)
     base = prose(random, 100)
     cousins = [reworded(random, base, 9) for _ in range(40)]
@@ -41,18 +42,37 @@ def test_links_that_miss_the_earliest_member_of_their_buckets_are_found(spark, c
     assert_annotates(result, expected, clashing=False)
 
 
-def test_crowds_of_near_copies_and_of_boilerplate_cost_few_comparisons(spark, monkeypatch):
-    random, compared = Random(5), []
-    original, boilerplate = prose(random, 150), prose(random, 100)
-    texts = [reworded(random, original, 2) for _ in range(400)]
-    texts += [f"{boilerplate} {prose(random, 30, 'bb')}" for _ in range(400)]
+@pytest.fixture
+def compared(monkeypatch):
+    """The number of pairs in each verification."""
+    counts = []
 
     def counting(pairs, *arguments, verified=near_dedup._verified):
-        compared.append(pairs.count())
+        counts.append(pairs.count())
         return verified(pairs, *arguments)
 
     monkeypatch.setattr(near_dedup, "_verified", counting)
+    return counts
+
+
+def test_near_copies_hidden_behind_earlier_boilerplate_cost_few_comparisons(spark, compared):
+    random = Random(5)
+    boilerplate = prose(random, 100)
+    texts = [f"{boilerplate} {prose(random, 30, 'bb')}" for _ in range(500)]
+    texts += [reworded(random, boilerplate, 1) for _ in range(500)]
+
     kept = near_duplicate_groups(documents(spark, numbered(texts)), Similarity(2)).where("kept")
 
-    assert sorted(row.doc_id for row in kept.collect()) == [0, *range(400, 800)]
-    assert sum(compared) < 10 * len(texts)
+    assert sorted(row.doc_id for row in kept.collect()) == list(range(501))
+    assert sum(compared) < 15 * len(texts)
+
+
+def test_a_crowd_of_copies_just_below_the_threshold_costs_few_comparisons(spark, compared):
+    random = Random(6)
+    original = prose(random, 200)
+    rows = numbered(reworded(random, original, 4) for _ in range(500))
+
+    result = near_duplicate_groups(documents(spark, rows), Similarity(5))
+
+    assert_annotates(result, brute_force.near_duplicate_groups(rows, 5), clashing=False)
+    assert sum(compared) < 15 * len(rows)

@@ -4,10 +4,13 @@ Comparing all members of a band's bucket would cost the square of its size. But
 if it joins two components, so the work goes in steps, each of which leaves less for the next:
 
 1. Documents with the same shingle set are represented by the earliest.
-2. Every member of a bucket is compared with its earliest member, which unites most near copies.
+2. The earliest member of a bucket leads it. Every document is compared with the leader whom it follows
+   in most buckets, which unites most near copies.
 3. Only buckets that still span components are searched further, and only across components. A crowded
    one usually shares a boilerplate passage. Its members are regrouped by their rarest shingles, one of
-   which any two similar documents must share (Xiao et al., 2008).
+   which any two similar documents must share.
+4. Where even that leaves many pairs, a few central members are compared first, and the others only
+   with what those have not united.
 
 No step loses a link between documents that share a bucket.
 """
@@ -19,12 +22,12 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from vacansift.functions.syntax import struct_of
 from vacansift.llm.support.arrays import SMALL_ARROW_BATCHES, small_batches
 from vacansift.llm.support.circulant import CirculantMinHash, shingle_hashes, shingles
+from vacansift.llm.support.prefix_filter import PARITY, can_be_smaller, may_be_similar, prefix_entries
 from vacansift.llm.support.rows import ROW_KEY, Carried, attach, with_row_key
 from vacansift.operators.components import connected_components
 from vacansift.operators.joins import lookup, salted_join
@@ -32,10 +35,10 @@ from vacansift.operators.relational import aggregate, derive, latest_by_key, top
 from vacansift.session import configured, rows_per_task
 from vacansift.sources.scratch import scratch_table
 
-# Any order of the shingles gives the same links. Putting so many of the commonest last saves the most work.
-_RANKED_SHINGLES = 1 << 18
-# A row with a text in it counts as so many ordinary rows.
-_ROWS_PER_TEXT = 100
+# A bucket is searched at once if that costs at most so many times as much as trying some central members first.
+_PATIENCE = 128
+# A row that carries a text, or that meets many others, counts as so many ordinary rows.
+_COST_PER_ROW = 100
 _SKETCHES = "_id bigint, _variant bigint, doc_id bigint, n_shingles bigint, _set binary, _buckets array<bigint>"
 
 
@@ -106,20 +109,54 @@ def _components(texts: DataFrame, sketches: DataFrame, similarity: Similarity) -
     entries = distinct.selectExpr("doc_id AS node", "n_shingles AS size", "explode(_buckets) AS bucket")
     buckets = aggregate(entries, ["bucket"], leader="min(node)", members="count(*)").where("members > 1")
     members = scratch_table(lookup(entries, scratch_table(buckets), ["bucket"]))
-    involved = scratch_table(members.selectExpr("node AS doc_id").distinct())
-    texts = scratch_table(lookup(texts.select("doc_id", "text"), involved, ["doc_id"]).distinct())
+    involved = scratch_table(members.select("node").distinct())
+    texts = scratch_table(lookup(texts.selectExpr("doc_id AS node", "text"), involved, ["node"]).distinct())
 
-    stars = scratch_table(members.where("node != leader").selectExpr("leader AS a", "node AS b").distinct())
+    followed = aggregate(members.where("node != leader"), ["node"], leader="mode(leader, true)")
+    stars = scratch_table(followed.selectExpr("leader AS a", "node AS b"))
     united = connected_components(_verified(stars, texts, similarity))
-    labelled = lookup(members.where("members > 2").drop("leader"), united, ["node"], "left")
+    labelled = lookup(members.drop("leader"), united, ["node"], "left")
     undecided = scratch_table(_in_mixed_buckets(derive(labelled, component="coalesce(component, node)")))
-    small = derive(undecided.where(f"members <= {similarity.crowd:d}").drop("members"), rest="size")
-    crowded = undecided.where(f"members > {similarity.crowd:d}").selectExpr("node AS doc_id", "component").distinct()
-    regrouped = _in_mixed_buckets(_rare_shingle_buckets(lookup(texts, scratch_table(crowded), ["doc_id"]), similarity))
-    others = _pairs_across_components(small.unionByName(regrouped), similarity.percent).join(stars, ["a", "b"], "anti")
+    small = undecided.where(f"members <= {similarity.crowd:d}").drop("members")
+    crowded = scratch_table(undecided.where(f"members > {similarity.crowd:d}").select("node", "component").distinct())
+    regrouped = prefix_entries(lookup(texts, crowded, ["node"]), similarity.shingle_words, similarity.percent)
+    entries = derive(small, rest="size", **dict.fromkeys(PARITY, "0L"))
+    entries = entries.unionByName(_in_mixed_buckets(scratch_table(regrouped)))
 
-    links = united.selectExpr("component AS a", "node AS b").union(_verified(scratch_table(others), texts, similarity))
-    return connected_components(links.union(copies))
+    links = united.selectExpr("component AS a", "node AS b").union(copies)
+    return connected_components(links.union(_links_across_components(entries, texts, stars, similarity)))
+
+
+def _links_across_components(
+    entries: DataFrame, texts: DataFrame, compared: DataFrame, similarity: Similarity, tries: int = 1
+) -> DataFrame:
+    """Enough links to connect all similar documents that have an entry in the same bucket, beyond those `compared`.
+
+    In a bucket with too many pairs, only about `tries` members go first: the one that has least of its
+    own, and some at random. What they unite is not compared again.
+    """
+    entries = scratch_table(derive(entries, is_smaller=can_be_smaller(similarity.percent)))
+    loads = aggregate(
+        entries,
+        ["bucket"],
+        pairs="count_if(is_smaller AND NOT main) * count(*) + count_if(is_smaller AND main) * count_if(NOT main)",
+        members="count(*)",
+        central="max_by(node, struct(rest / size, xxhash64(node)))",
+    )
+    heavy = scratch_table(loads.where(f"pairs > {_PATIENCE * tries}L * members").drop("pairs"))
+    is_due = f"central IS NULL OR node = central OR (xxhash64(node) / pow(2, 64) + 0.5) * members < {tries}"
+    due = lookup(entries.where("is_smaller"), heavy, ["bucket"], "left").where(is_due)
+    pairs = scratch_table(_pairs_across_components(due, entries, similarity.percent).join(compared, ["a", "b"], "anti"))
+    links = _verified(pairs, texts, similarity)
+    if heavy.isEmpty():
+        return links
+
+    united = connected_components(links.union(entries.select("component", "node").distinct()))
+    waiting = lookup(entries, heavy.select("bucket"), ["bucket"]).drop("component", "main")
+    relabelled = derive(lookup(waiting, united, ["node"], "left"), component="coalesce(component, node)")
+    undecided = _in_mixed_buckets(relabelled)
+    further = _links_across_components(undecided, texts, compared.union(pairs), similarity, 16 * tries)
+    return united.selectExpr("component AS a", "node AS b").union(further)
 
 
 def _sketch(similarity: Similarity, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -152,9 +189,12 @@ def _verified(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> Dat
             yield batch.select(["a", "b"]).filter(pa.array([similar(a.as_py(), b.as_py()) for a, b in both], "bool"))
 
     # Similar texts compress so well that their size on disk is no bound for a broadcast.
-    first, second = (texts.selectExpr(f"doc_id AS {end}", f"binary(text) AS text_{end}").hint("merge") for end in "ab")
-    max_rows = max(rows_per_task(pairs.sparkSession) // _ROWS_PER_TEXT, 1)
-    return salted_join(pairs.join(second, "b"), first, ["a"], max_rows).mapInArrow(verify, "a bigint, b bigint")
+    first, second = (texts.selectExpr(f"node AS {end}", f"binary(text) AS text_{end}").hint("merge") for end in "ab")
+    return _costly_join(pairs.join(second, "b"), first, ["a"]).mapInArrow(verify, "a bigint, b bigint")
+
+
+def _costly_join(rows: DataFrame, table: DataFrame, keys: list[str]) -> DataFrame:
+    return salted_join(rows, table, keys, max(rows_per_task(rows.sparkSession) // _COST_PER_ROW, 1))
 
 
 def _in_mixed_buckets(entries: DataFrame) -> DataFrame:
@@ -165,57 +205,15 @@ def _in_mixed_buckets(entries: DataFrame) -> DataFrame:
     return derive(lookup(entries, mixed, ["bucket"]), main="component = main")
 
 
-def _rare_shingle_buckets(texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """File each text under so many of its rarest shingles that it shares one with every similar text.
+def _pairs_across_components(smaller: DataFrame, entries: DataFrame, percent: int) -> DataFrame:
+    """The pairs (`a`, `b`) of a `smaller` entry and one in another component that the bucket cannot rule out.
 
-    `rest` counts the text's shingles from that one on, which bounds the overlap of texts that share no rarer one.
+    Two members of a bucket's main component get different join keys, so they never even meet. A large
+    bucket is shared among tasks, and the pairs that it rules out never become rows.
     """
-    found = texts.select("text").mapInArrow(partial(_count_shingles, similarity), "shingle bigint, texts bigint")
-    common = aggregate(found, ["shingle"], texts="sum(texts)").where("texts > 1")
-    ranked = common.orderBy(F.desc("texts"), "shingle").limit(_RANKED_SHINGLES).toArrow().sort_by("shingle")
-    ranking = texts.sparkSession.sparkContext.broadcast((ranked["shingle"].to_numpy(), ranked["texts"].to_numpy()))
-    schema = "node bigint, component bigint, size bigint, rest bigint, bucket bigint"
-    return scratch_table(texts.mapInArrow(partial(_rarest_shingles, similarity, ranking), schema))
-
-
-def _count_shingles(similarity: Similarity, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in small_batches(batches):
-        hashes = np.concatenate(list(shingle_hashes(batch["text"], similarity.shingle_words)))
-        yield pa.record_batch(list(np.unique(hashes.view(np.int64), return_counts=True)), ["shingle", "texts"])
-
-
-def _rarest_shingles(
-    similarity: Similarity, ranking: Broadcast, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    ranked, counts = ranking.value
-    ranked, counts = np.append(ranked, np.iinfo(np.int64).max), np.append(counts, 0)
-    for batch in small_batches(batches):
-        owners, sizes, rests, buckets = [], [], [], []
-        for row, hashes in enumerate(shingle_hashes(batch["text"], similarity.shingle_words)):
-            hashes, size = hashes.view(np.int64), len(hashes)
-            places = np.searchsorted(ranked, hashes)
-            by_rarity = np.argsort(counts[places] * (ranked[places] == hashes), kind="stable")
-            rarest = hashes[by_rarity[: size * (100 - similarity.percent) // 100 + 1]]
-            owners.append(np.full(len(rarest), row))
-            sizes.append(np.full(len(rarest), size))
-            rests.append(size - np.arange(len(rarest)))
-            buckets.append(rarest)
-        rows = batch.select(["doc_id", "component"]).take(np.concatenate(owners))
-        columns = [*rows.columns, *map(np.concatenate, (sizes, rests, buckets))]
-        yield pa.record_batch(columns, ["node", "component", "size", "rest", "bucket"])
-
-
-def _pairs_across_components(entries: DataFrame, percent: int) -> DataFrame:
-    """The pairs (`a`, `b`) in one bucket and different components whose sizes leave room for a link.
-
-    Two members of a bucket's main component get different join keys, so they never even meet.
-    """
-    smaller = entries.where(f"rest * {100 + percent} >= 2 * {percent:d} * size")
-    larger = derive(entries, main="explode(IF(main, array(false), array(false, true)))")
-    x, y = (
-        side.selectExpr("bucket", "main", f"struct(size, node, component, rest) AS {name}")
-        for side, name in ((smaller, "x"), (larger, "y"))
-    )
-    room = f"least(x.rest, y.rest) * {100 + percent} >= {percent:d} * (x.size + y.size)"
-    met = x.join(y, ["bucket", "main"]).where(f"x < y AND x.component != y.component AND {room}")
+    entry = struct_of(["node", "component", "size", "rest", *PARITY])
+    x = smaller.selectExpr("bucket", "main", f"{entry} AS x")
+    y = derive(entries, main="explode(IF(main, array(false), array(false, true)))", y=entry)
+    plausible = f"x.component != y.component AND x.size <= y.size AND {may_be_similar('x', 'y', percent)}"
+    met = _costly_join(y.select("bucket", "main", "node", "y"), x, ["bucket", "main"]).where(plausible)
     return met.selectExpr("least(x.node, y.node) AS a", "greatest(x.node, y.node) AS b").distinct()
