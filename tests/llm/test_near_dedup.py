@@ -1,3 +1,4 @@
+from itertools import combinations
 from random import Random
 
 import numpy as np
@@ -8,6 +9,8 @@ from tests.llm.corpus import assert_annotates, documents, numbered, prose, rewor
 from vacansift.llm import near_dedup
 from vacansift.llm.near_dedup import Similarity, near_duplicate_groups
 from vacansift.llm.support.circulant import CirculantMinHash
+from vacansift.llm.support.prefix_filter import can_be_smaller, prefix_entries
+from vacansift.operators.relational import derive
 
 
 @pytest.mark.parametrize("shared", [0, 200, 800, 1000])
@@ -76,3 +79,20 @@ def test_a_crowd_of_copies_just_below_the_threshold_costs_few_comparisons(spark,
 
     assert_annotates(result, brute_force.near_duplicate_groups(rows, 5), clashing=False)
     assert sum(compared) < 15 * len(rows)
+
+
+@pytest.mark.parametrize("percent", [50, 80])
+def test_the_prefix_filter_loses_no_similar_pair(spark, percent):
+    random = Random(percent)
+    sets = [set(random.sample("abcdefghijkl", random.randint(1, 12))) for _ in range(150)]
+    rows = [(node, node, " ".join(words)) for node, words in enumerate(sets)]
+    entries = prefix_entries(spark.createDataFrame(rows, "node long, component long, text string"), 1, percent)
+    entries = derive(entries, main="false")
+
+    pairs = near_dedup._pairs_across_components(entries.where(can_be_smaller(percent)), entries, percent)
+
+    every = combinations(enumerate(sets), 2)
+    similar = {(a, b) for (a, one), (b, other) in every if 100 * len(one & other) >= percent * len(one | other)}
+    found = set(map(tuple, pairs.collect()))
+    assert similar <= found
+    assert len(found) < 1.5 * len(similar)

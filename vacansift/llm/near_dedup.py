@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame
 from vacansift.functions.syntax import struct_of
 from vacansift.llm.support.arrays import SMALL_ARROW_BATCHES, small_batches
 from vacansift.llm.support.circulant import CirculantMinHash, shingle_hashes, shingles
-from vacansift.llm.support.prefix_filter import PARITY, can_be_smaller, may_be_similar, prefix_entries
+from vacansift.llm.support.prefix_filter import ENTRY, as_entries, can_be_smaller, may_be_similar, prefix_entries
 from vacansift.llm.support.rows import ROW_KEY, Carried, attach, with_row_key
 from vacansift.operators.components import connected_components
 from vacansift.operators.joins import lookup, salted_join
@@ -36,7 +36,7 @@ from vacansift.session import configured, rows_per_task
 from vacansift.sources.scratch import scratch_table
 
 # A bucket is searched at once if that costs at most so many times as much as trying some central members first.
-_PATIENCE = 128
+_PATIENCE = 64
 # A row that carries a text, or that meets many others, counts as so many ordinary rows.
 _COST_PER_ROW = 100
 _SKETCHES = "_id bigint, _variant bigint, doc_id bigint, n_shingles bigint, _set binary, _buckets array<bigint>"
@@ -120,8 +120,7 @@ def _components(texts: DataFrame, sketches: DataFrame, similarity: Similarity) -
     small = undecided.where(f"members <= {similarity.crowd:d}").drop("members")
     crowded = scratch_table(undecided.where(f"members > {similarity.crowd:d}").select("node", "component").distinct())
     regrouped = prefix_entries(lookup(texts, crowded, ["node"]), similarity.shingle_words, similarity.percent)
-    entries = derive(small, rest="size", **dict.fromkeys(PARITY, "0L"))
-    entries = entries.unionByName(_in_mixed_buckets(scratch_table(regrouped)))
+    entries = as_entries(small).unionByName(_in_mixed_buckets(scratch_table(regrouped)))
 
     links = united.selectExpr("component AS a", "node AS b").union(copies)
     return connected_components(links.union(_links_across_components(entries, texts, stars, similarity)))
@@ -211,7 +210,7 @@ def _pairs_across_components(smaller: DataFrame, entries: DataFrame, percent: in
     Two members of a bucket's main component get different join keys, so they never even meet. A large
     bucket is shared among tasks, and the pairs that it rules out never become rows.
     """
-    entry = struct_of(["node", "component", "size", "rest", *PARITY])
+    entry = struct_of(ENTRY)
     x = smaller.selectExpr("bucket", "main", f"{entry} AS x")
     y = derive(entries, main="explode(IF(main, array(false), array(false, true)))", y=entry)
     plausible = f"x.component != y.component AND x.size <= y.size AND {may_be_similar('x', 'y', percent)}"

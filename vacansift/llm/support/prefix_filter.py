@@ -1,8 +1,8 @@
 """Rule out pairs of shingle sets without comparing them, and without losing a similar one (Xiao et al., 2008).
 
 With all shingles in one order from rare to common, two similar sets share one of the first few of
-each. An *entry* files a set under such a shingle, its `bucket`, and describes the set from that
-shingle on: `rest` counts those shingles, and each of them flips one bit of the `PARITY` words.
+each. An *entry* files a set under such a shingle, its `bucket`, beside the `previous` one. It describes
+the set from that shingle on: `rest` counts those shingles, and each flips one bit of the parity words.
 """
 
 from collections.abc import Iterator
@@ -16,11 +16,11 @@ from pyspark.sql import functions as F
 
 from vacansift.llm.support.arrays import small_batches
 from vacansift.llm.support.circulant import shingle_hashes
-from vacansift.operators.relational import aggregate
+from vacansift.operators.relational import aggregate, derive
 
-PARITY = tuple(f"parity_{word}" for word in range(4))
+_PARITY = tuple(f"parity_{word}" for word in range(4))
+ENTRY = ("node", "component", "bucket", "previous", "size", "rest", *_PARITY)
 
-_ENTRY = ("node", "component", "bucket", "size", "rest", *PARITY)
 # Any order of the shingles gives the same links. Putting so many of the commonest last saves the most work.
 _RANKED_SHINGLES = 1 << 18
 
@@ -31,10 +31,15 @@ def prefix_entries(texts: DataFrame, shingle_words: int, percent: int) -> DataFr
     common = aggregate(found, ["shingle"], texts="sum(texts)").where("texts > 1")
     ranked = common.orderBy(F.desc("texts"), "shingle").limit(_RANKED_SHINGLES).toArrow().sort_by("shingle")
     ranking = texts.sparkSession.sparkContext.broadcast((ranked["shingle"].to_numpy(), ranked["texts"].to_numpy()))
-    schema = ", ".join(f"{name} bigint" for name in _ENTRY)
+    schema = ", ".join(f"{name} bigint" for name in ENTRY)
     return texts.mapInArrow(partial(_entries, shingle_words, percent, ranking), schema)
 
 
+def as_entries(members: DataFrame) -> DataFrame:
+    """Members of any other kind of bucket, of which only the `size` is known, as entries."""
+    return derive(members, previous="0L", rest="size", **dict.fromkeys(_PARITY, "0L"))
+
+
 def can_be_smaller(percent: int) -> str:
     """SQL: whether an entry can be the first that its set shares with a similar one that is at least as large."""
     return f"rest * {100 + percent} >= 2 * {percent:d} * size"
@@ -44,11 +49,13 @@ def may_be_similar(one: str, other: str, percent: int) -> str:
     """SQL over two structs of entries: whether their sets can be similar if they share no rarer shingle.
 
     The shingles before the entries then all differ, and of the rests at least as many as their parities show.
+    Entries with the same previous shingle are left to that one, so near copies meet once, not under each shingle.
     """
-    flipped = " + ".join(f"bit_count({one}.{word} ^ {other}.{word})" for word in PARITY)
+    flipped = " + ".join(f"bit_count({one}.{word} ^ {other}.{word})" for word in _PARITY)
     sizes = f"({one}.size + {other}.size)"
     differing = f"{sizes} - {one}.rest - {other}.rest + greatest(abs({one}.rest - {other}.rest), {flipped})"
-    return f"({differing}) * {100 + percent} <= {100 - percent} * {sizes}"
+    is_first = f"({one}.rest = {one}.size OR {other}.rest = {other}.size OR {one}.previous != {other}.previous)"
+    return f"{is_first} AND ({differing}) * {100 + percent} <= {100 - percent} * {sizes}"
 
 
 def _count_shingles(shingle_words: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -66,13 +73,13 @@ def _entries(
     def of_set(hashes: np.ndarray) -> np.ndarray:
         size, places = len(hashes), np.searchsorted(ranked, hashes)
         hashes = hashes[np.argsort(counts[places] * (ranked[places] == hashes), kind="stable")]
-        bits = np.where((hashes >> 6) % len(PARITY) == np.arange(len(PARITY))[:, None], 1 << (hashes & 63), 0)
+        bits = np.where((hashes >> 6) % len(_PARITY) == np.arange(len(_PARITY))[:, None], 1 << (hashes & 63), 0)
         parities = np.bitwise_xor.accumulate(bits[:, ::-1], axis=1)[:, ::-1]
-        entries = np.vstack([hashes, np.full(size, size), size - np.arange(size), parities])
+        entries = np.vstack([hashes, np.roll(hashes, 1), np.full(size, size), size - np.arange(size), parities])
         return entries[:, : size * (100 - percent) // 100 + 1]
 
     for batch in small_batches(batches):
         entries = [of_set(hashes.view(np.int64)) for hashes in shingle_hashes(batch["text"], shingle_words)]
         owners = np.repeat(np.arange(len(batch)), [own.shape[1] for own in entries])
         columns = [*batch.select(["node", "component"]).take(owners).columns, *np.hstack(entries)]
-        yield pa.record_batch(columns, names=_ENTRY)
+        yield pa.record_batch(columns, names=ENTRY)
