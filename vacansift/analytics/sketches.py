@@ -60,5 +60,5 @@ def check_known_links(sightings: DataFrame, path: str) -> DataFrame:
     """Ask the written filter about each sighted link. If `maybe_stored` is false, the link is new."""
     summary = Table(sightings.sparkSession, path)
     links = aggregate(sightings.select(*CARD_KEY, "job_link").distinct(), ["job_link"], sightings="count(*)")
-    answered = probe_filter(links, "job_link", summary.read(), summary.commits()[-1].notes["blocks"], "maybe_stored")
+    answered = probe_filter(links, "job_link", summary.read(), summary.last_commit().notes["blocks"], "maybe_stored")
     return answered.select("job_link", "maybe_stored", "sightings")
