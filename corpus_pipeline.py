@@ -16,17 +16,25 @@ from vacansift.llm.mixing import mix_sources
 from vacansift.llm.near_dedup import Similarity, drop_near_duplicates
 from vacansift.llm.queries import RECIPE, SHARD_WEIGHTS
 from vacansift.llm.sharding import assign_shards, write_shards
+from vacansift.llm.support.arrays import SMALL_ARROW_BATCHES
 from vacansift.llm.support.rows import Carried
 from vacansift.llm.tables import read_benchmark, read_documents
 from vacansift.session import build_session
 from vacansift.sources.scratch import scratch_table
 
 
+def _limit_python_batches(spark: SparkSession) -> None:
+    """Python workers outlive their stage, and keep the memory of the largest batch that they ever got."""
+    for setting, value in SMALL_ARROW_BATCHES.items():
+        spark.conf.set(setting, value)
+
+
 def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages from the labelled rows; drop null texts, those without letters and ambiguous ones.
 
     A row with a null `lang` is judged like any other. With fewer than two languages nothing is ambiguous.
     """
+    _limit_python_batches(spark)
     return keep_identified(docs, fit_language_model(docs))
 
 
@@ -43,6 +51,7 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
     Only the text counts, so repeated rows go or stay together, and null texts stay.
     """
+    _limit_python_batches(spark)
     return drop_contaminated(docs, read_benchmark(spark, sf_dir), window=10)
 
 
