@@ -11,6 +11,7 @@ AS_IF_LARGE = {
     ROWS_PER_TASK: "150",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.files.minPartitionNum": "8",
 }
 
 
