@@ -8,6 +8,7 @@ from tests.llm.brute_force import words
 from tests.llm.corpus import assert_annotates, documents, tally
 from tests.support.tables import rows_of
 from vacansift.llm.mixing import Recipe, mix_sources, plan_mix, source_targets, split_quotas
+from vacansift.session import ROWS_PER_TASK, configured
 
 
 def reshared_targets(sizes: dict, weights: dict, budget: float = 1.0, epochs: int = 3) -> dict:
@@ -75,6 +76,21 @@ def test_the_tree_splits_quotas_exactly_and_hypergeometrically(spark):
     assert spread == pytest.approx(50 * 0.6 * 0.4, rel=0.3)
 
 
+def test_urns_that_are_shared_among_tasks_give_the_same_draws(spark):
+    quotas = spark.createDataFrame([(0, 700), (1, 299), (2, 2), (3, 0)], "source_no int, blocks long")
+    whole = sorted(split_quotas(quotas, 7).collect())
+    with configured(spark, {ROWS_PER_TASK: "300"}):
+        assert sorted(split_quotas(quotas, 7).collect()) == whole
+
+
+def test_a_flood_of_repeated_rows_is_mixed_as_if_one_task_had_them_all(spark):
+    rows = [{"doc_id": n, "text": "w " * (1 + n % 7), "source": "ab"[n % 2]} for n in range(200)]
+    docs, recipe = documents(spark, rows + rows[:1] * 400), Recipe((5, 2), min_shards=2, blocks_per_shard=16)
+    whole = sorted(mix_sources(docs, recipe).drop("lang").collect())
+    with configured(spark, {ROWS_PER_TASK: "50"}):
+        assert sorted(mix_sources(docs, recipe).drop("lang").collect()) == whole
+
+
 def test_every_shard_is_a_shuffled_share_of_the_mix(spark):
     random = Random(11)
     rows = [{"doc_id": n, "text": "w " * random.randint(5, 15), "source": "ab"[n % 5 == 0]} for n in range(4000)]

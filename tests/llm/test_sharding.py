@@ -53,6 +53,18 @@ def test_odd_rows_get_gapless_slots_in_any_row_order(odd, odd_rows):
     assert tally(assign_shards(odd().repartition(5), [1, 1, 2]), *columns) == tally(result, *columns)
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_a_flood_of_repeated_rows_gets_adjacent_slots_from_many_tasks(spark):
+    docs = spark.range(0, 9000, 1, 3).selectExpr("IF(id < 6000, NULL, id) AS doc_id", "string(NULL) AS text")
+
+    rows = rows_of(assign_shards(docs, [1]).selectExpr("*", "spark_partition_id() AS task"))
+
+    flood = [row for row in rows if row["doc_id"] is None]
+    assert sorted(row["slot"] for row in rows) == list(range(9000))
+    assert max(row["slot"] for row in flood) - min(row["slot"] for row in flood) == 5999
+    assert max(Counter(row["task"] for row in flood).values()) < 2000
+
+
 def test_written_shards_hold_their_rows_in_slot_order(odd, odd_rows, tmp_path):
     write_shards(assign_shards(odd().select("doc_id", "text"), [1, 1]), f"{tmp_path}/shards")
 

@@ -14,11 +14,12 @@ from math import ceil, isfinite
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vacansift.llm.support.ranking import running_totals
+from vacansift.llm.support.ranking import running_totals, with_turn
 from vacansift.llm.support.rows import ROW_KEY, Carried, with_row_key
 from vacansift.llm.support.text import word_count
-from vacansift.operators.joins import lookup
+from vacansift.operators.joins import lookup, salted_join
 from vacansift.operators.relational import aggregate, derive, top_per_group
+from vacansift.session import rows_per_task
 from vacansift.sources.scratch import scratch_table
 
 _CONTENT = ("doc_id", "text", "source")
@@ -71,9 +72,13 @@ def mix_sources(docs: DataFrame, recipe: Recipe) -> DataFrame:
     text and source, one stands in for all.
     """
     carried = Carried(docs, _CONTENT)
-    draws = _plan(carried.frame, recipe).selectExpr(*ROW_KEY, "inline(draws)")
+    draws = scratch_table(_plan(carried.frame, recipe).selectExpr(*ROW_KEY, "inline(draws)"))
     originals = top_per_group(with_row_key(carried.frame, _CONTENT), ROW_KEY, "source", 1)
-    mixed = originals.join(draws, list(ROW_KEY)).repartition("shard").sortWithinPartitions("shard", "shuffle_key")
+    limit = rows_per_task(docs.sparkSession)
+    # Salting shuffles the texts once more, which only a flood of repeated rows is worth.
+    is_even = aggregate(draws, ROW_KEY, _draws="count(*)").where(f"_draws > {limit}").isEmpty()
+    drawn = draws.join(originals, list(ROW_KEY)) if is_even else salted_join(draws, originals, ROW_KEY, limit)
+    mixed = drawn.repartition("shard").sortWithinPartitions("shard", "shuffle_key")
     return carried.restore(mixed, "shard", "shuffle_key")
 
 
@@ -98,15 +103,17 @@ def split_quotas(quotas: DataFrame, shards: int, seed: int = 0) -> DataFrame:
 
     Returns `shard`, `source_no`, `first` and `blocks`: the shard draws that many of the source's
     permuted blocks, from `first` on. A node puts one ticket per block into an urn and draws the left
-    half's share, so the counts by source follow the multivariate hypergeometric distribution.
+    half's share, so the counts by source follow the multivariate hypergeometric distribution. The
+    large urns near the root are shared among tasks, which does not change what is drawn.
     """
+    per_shard = ceil(quotas.selectExpr("coalesce(sum(blocks), 0)").first()[0] / shards)
     nodes = quotas.selectExpr("0 AS shard", f"{shards:d} AS width", "source_no", "0L AS first", "blocks")
     for level in range((shards - 1).bit_length()):
-        tickets = derive(nodes.where("blocks > 0"), ticket="explode(sequence(first, first + blocks - 1))")
-        by_lot = f"xxhash64({seed:d}, {level}, source_no, ticket), source_no, ticket"
-        share = "count(*) OVER (PARTITION BY shard) * shiftright(width, 1) DIV width"
-        drawn = derive(tickets, goes_left=f"row_number() OVER (PARTITION BY shard ORDER BY {by_lot}) <= {share}")
-        counts = derive(aggregate(drawn, nodes.columns, drawn="count_if(goes_left)"), half="shiftright(width, 1)")
+        urn_size = per_shard * ceil(shards / 2**level)
+        halved = derive(nodes, half="shiftright(width, 1)")
+        urns = derive(halved, share="sum(blocks) OVER (PARTITION BY shard) * half DIV width")
+        tickets = _blocks_by_lot(urns, "shard", urn_size, f"{seed:d}, {level}")
+        counts = aggregate(tickets, halved.columns, drawn="count_if(_turn < share)")
         halves = "shard, half, first, drawn, shard + half, width - half, first + drawn, blocks - drawn"
         nodes = counts.selectExpr("source_no", f"stack(2, {halves}) AS (shard, width, first, blocks)")
     return nodes.where("blocks > 0").select("shard", "source_no", "first", "blocks")
@@ -135,7 +142,7 @@ def _plan(docs: DataFrame, recipe: Recipe) -> DataFrame:
     queue = running_totals(lots, "source_no", ["_lot", *ROW_KEY], largest, _place="1", _before="size")
     stream = scratch_table(_stream_offsets(scratch_table(queue.drop("_source", "_rows", "_lot"))))
     draws = derive(derive(stream, _offset="explode_outer(_offsets)"), _block=f"_offset DIV {block_words}")
-    quotas = aggregate(draws.where("_block IS NOT NULL"), ["source_no"], blocks="max(_block) + 1")
+    quotas = scratch_table(aggregate(draws.where("_block IS NOT NULL"), ["source_no"], blocks="max(_block) + 1"))
     placed = lookup(draws, _deal_blocks(quotas, shards, recipe.seed), ["source_no", "_block"], "left")
 
     draw = f"IF(shard IS NULL, NULL, struct(shard, xxhash64({recipe.seed:d}, source_no, _offset) AS shuffle_key))"
@@ -166,8 +173,20 @@ def _stream_offsets(queue: DataFrame) -> DataFrame:
 
 def _deal_blocks(quotas: DataFrame, shards: int, seed: int) -> DataFrame:
     """The `shard` of every `_block` of every `source_no`."""
-    blocks = quotas.selectExpr("source_no", "explode(sequence(0L, blocks - 1)) AS _block")
-    by_lot = f"xxhash64({seed:d}, source_no, _block), _block"
-    permuted = derive(blocks, _turn=f"row_number() OVER (PARTITION BY source_no ORDER BY {by_lot}) - 1L")
+    largest = quotas.selectExpr("coalesce(max(blocks), 0)").first()[0]
+    permuted = _blocks_by_lot(derive(quotas, first="0L"), "source_no", largest, f"{seed:d}")
     turns = derive(split_quotas(quotas, shards, seed), _turn="explode(sequence(first, first + blocks - 1))")
     return scratch_table(permuted.join(turns, ["source_no", "_turn"]).select("source_no", "_block", "shard"))
+
+
+def _blocks_by_lot(ranges: DataFrame, group: str, group_blocks: int, seeds: str) -> DataFrame:
+    """A row per `_block` of each range of `blocks` from `first` on, with its random `_turn` in the `group`."""
+    limit = rows_per_task(ranges.sparkSession)
+    pieces = derive(ranges.where("blocks > 0"), _piece=f"explode(sequence(first, first + blocks - 1, {limit}))")
+    if group_blocks > limit:
+        pieces = scratch_table(pieces)
+        tasks = ceil(pieces.selectExpr(f"sum(least({limit}, first + blocks - _piece))").first()[0] / limit)
+        pieces = pieces.repartition(tasks, "source_no", "_piece")
+    blocks = derive(pieces, _block=f"explode(sequence(_piece, least(_piece + {limit}, first + blocks) - 1))")
+    lots = derive(blocks.drop("_piece"), _lot=f"xxhash64({seeds}, source_no, _block)")
+    return with_turn(lots, group, ["_lot", "source_no", "_block"], group_blocks)

@@ -33,7 +33,8 @@ def assign_shards(
 
     There is one shard for each of the `weights`. Rows with the same key, null included, share a shard.
     The `content` columns spread them over its slots, and rows that agree in those too get adjacent
-    slots. No task numbers a whole shard. The key alone decides the shard, whatever the text is.
+    slots. No task numbers a whole shard, or all of a flood of repeated rows. The key alone decides the
+    shard, whether the text is null, empty or very long. An empty table gives no rows.
     """
     carried = Carried(docs, [key, *content])
     columns = [f"`{name}`" for name in (key, *content)]

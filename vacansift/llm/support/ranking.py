@@ -1,9 +1,10 @@
 """Positions and running totals within groups that are too large for one task."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
+from vacansift.operators.joins import lookup
 from vacansift.operators.relational import aggregate, derive
 from vacansift.session import rows_per_task
 from vacansift.sources.scratch import scratch_table
@@ -15,19 +16,47 @@ def running_totals(rows: DataFrame, group: str, order: Sequence[str], group_rows
     """Add, for each of the SQL `values`, its sum over the earlier rows of the same `group`.
 
     The group is never null, and the first column of the `order` is a 64-bit hash. Its leading bits
-    cut a group of up to `group_rows` rows into slices that fit a task. Only the totals of the
-    slices meet in one place.
+    cut a group of up to `group_rows` rows into slices that fit a task. Rows that flood a slice with
+    one hash are cut into parts, and come in any order. Only the totals of the parts meet in one place.
     """
-    bits = max((group_rows // rows_per_task(rows.sparkSession)).bit_length(), _MIN_SLICE_BITS)
-    sliced = derive(rows, _slice=f"shiftright({order[0]}, {64 - bits})")
-
-    def earlier(value: str, partition: str, by: str) -> str:
-        frame = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-        return f"coalesce(sum({value}) OVER (PARTITION BY {partition} ORDER BY {by} {frame}), 0)"
-
-    totals = aggregate(sliced, [group, "_slice"], **{name: f"sum({value})" for name, value in values.items()})
-    starts = scratch_table(derive(totals, **{name: earlier(name, group, "_slice") for name in values}))
-    local = {f"_local_{name}": earlier(value, f"{group}, _slice", ", ".join(order)) for name, value in values.items()}
-    # The window has partitioned the rows by slice, so the join does not move them again.
-    ranked = derive(sliced, **local).join(starts, [group, "_slice"])
+    limit = rows_per_task(rows.sparkSession)
+    bits = max((group_rows // limit).bit_length(), _MIN_SLICE_BITS)
+    sliced = derive(rows, _slice=f"{order[0]} & shiftleft(-1L, {64 - bits})", _part="0L")
+    starts = _starts(sliced, group, values)
+    if not (flooded := starts.where(f"_members > {2 * limit}")).isEmpty():
+        sliced = _cut_floods(sliced, flooded.select(group, "_slice"), order[0], limit)
+        starts = _starts(sliced, group, values)
+
+    part = [group, "_slice", "_part"]
+    local = {f"_local_{name}": _sum_of_earlier(value, part, order) for name, value in values.items()}
+    # The window has partitioned the rows by part, so the join does not move them again.
+    ranked = derive(sliced, **local).join(starts, part)
     return derive(ranked, **{name: f"{name} + _local_{name}" for name in values}).select(*rows.columns, *values)
+
+
+def with_turn(rows: DataFrame, group: str, order: Sequence[str], group_rows: int) -> DataFrame:
+    """Add each row's `_turn` in its group, from 0, as `running_totals` would. A group that fits a task is not cut."""
+    if group_rows <= rows_per_task(rows.sparkSession):
+        return derive(rows, _turn=_sum_of_earlier("1", [group], order))
+    return running_totals(rows, group, order, group_rows, _turn="1")
+
+
+def _sum_of_earlier(value: str, partition: Sequence[str], order: Sequence[str]) -> str:
+    window = f"PARTITION BY {', '.join(partition)} ORDER BY {', '.join(order)}"
+    return f"coalesce(sum({value}) OVER ({window} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0)"
+
+
+def _starts(sliced: DataFrame, group: str, values: Mapping[str, str]) -> DataFrame:
+    """Per part of a slice, its number of `_members` and the sums of the `values` before it."""
+    sums = {name: f"sum({value})" for name, value in values.items()}
+    totals = aggregate(sliced, [group, "_slice", "_part"], _members="count(*)", **sums)
+    before = {name: _sum_of_earlier(name, [group], ["_slice", "_part"]) for name in values}
+    return scratch_table(derive(totals, **before))
+
+
+def _cut_floods(sliced: DataFrame, flooded: DataFrame, hash_column: str, limit: int) -> DataFrame:
+    """Make every hash in the `flooded` slices a slice of its own, in parts of at most `limit` rows."""
+    marked = lookup(sliced, scratch_table(derive(flooded, _flooded="true")), flooded.columns, "left")
+    # Only their place in a task tells equal rows apart. It is written down, so that a retry cannot change it.
+    cut = derive(marked.where("_flooded"), _slice=hash_column, _part=f"monotonically_increasing_id() DIV {limit:d}")
+    return marked.where("_flooded IS NULL").unionByName(scratch_table(cut)).drop("_flooded")
