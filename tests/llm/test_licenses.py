@@ -1,16 +1,25 @@
 import textwrap
 from collections import defaultdict
+from pathlib import Path
 
 import pytest
 
 from tests.llm.corpus import assert_annotates, documents, numbered
+from vacansift.llm.license_digests import LONG_WORDINGS
 from vacansift.llm.license_texts import WORDINGS, license_texts
-from vacansift.llm.licenses import canonical_form, scan_licenses
+from vacansift.llm.licenses import canonical_form, describe, read_catalogue, scan_licenses
 
 # The holders of these copyrights are made up.
 NOTICE = "Copyright (c) 2019-2024 Example Works. All rights reserved."
 
 
+@pytest.fixture(scope="module")
+def published():
+    """The licence texts that Debian and its relatives install, by file name."""
+    texts = {path.name: path.read_text(encoding="utf-8") for path in Path("/usr/share/common-licenses").glob("*")}
+    return texts or pytest.skip("this system has no published licence texts")
+
+
 def commented(text: str, width: int) -> str:
     return "\n".join(f" * {line}" for paragraph in text.split("\n") for line in textwrap.wrap(paragraph, width))
 
@@ -48,6 +57,50 @@ def test_whole_texts_paragraphs_and_lines_match_but_mentions_do_not(spark):
     assert [(row.text, row.licenses, row.is_license_text) for row in result.collect()] == cases
 
 
+@pytest.mark.parametrize("width", [24, 47, 200])
+def test_a_wording_is_found_inside_a_longer_text_only_if_it_is_entire(spark, width):
+    wordings = {name: text for name, text in WORDINGS.items() if len(text) > 100}
+    cases = []
+    for name, text in wordings.items():
+        header = commented(text.replace("icense", "icence").replace("HOLDER", "OWNER"), width).replace("\n", "\n *\n")
+        cases.append((f"Copyright Example Works\n{header}\nint main;", [(1, 1 + header.count("\n"), name)]))
+        cases.append((f"{header} except on Sundays\nint main;", []))
+        cases.append((f"{header.rpartition(' ')[0]}\nint main;", []))
+    result = scan_licenses(documents(spark, numbered(text for text, _ in cases))).orderBy("doc_id")
+    # At one width, the first line of the Apache wording is a notice of its own, even if the rest is altered.
+    notice = " * Licenced under the Apache Licence, Version 2.0\n"
+    expected = [[(0, 0, "Apache-2.0")] if text.startswith(notice) else matches for text, matches in cases]
+    assert [row.license_matches for row in result.collect()] == expected
+
+
+def test_the_recorded_digests_are_those_of_the_published_texts(published):
+    for name in ("Apache-2.0", "CC0-1.0", "GPL-3", "LGPL-3", "MPL-2.0"):
+        terms, end, _ = published[name].partition("END OF TERMS AND CONDITIONS")
+        recorded = {tuple(facts) for identifier, *facts in LONG_WORDINGS if identifier.startswith(name)}
+        assert recorded == set(map(describe, [published[name], terms + end, terms]))
+
+
+def test_long_licences_match_alone_and_one_after_another(spark, published):
+    apache = published["Apache-2.0"].replace("Copyright [yyyy] [name of copyright owner]", NOTICE)
+    cases = [
+        (apache, ["Apache-2.0"], True),
+        (published["GPL-3"].upper().replace("LICENSE", "LICENCE").replace("\n", "\r\n# "), ["GPL-3.0"], True),
+        (f"Terms\n{apache}\n{published['MPL-2.0']}{WORDINGS['ISC']}", ["Apache-2.0", "ISC", "MPL-2.0"], False),
+        (published["LGPL-3"].replace("You may convey", "You may not convey"), [], False),
+    ]
+    result = scan_licenses(documents(spark, numbered(text for text, _, _ in cases))).orderBy("doc_id")
+    assert [(row.licenses, row.is_license_text) for row in result.collect()] == [case[1:] for case in cases]
+
+
+def test_a_folder_of_text_files_is_a_catalogue(spark, tmp_path):
+    (tmp_path / "Own-1.0.txt").write_text(WORDINGS["Zlib"].replace("software", "recipe"))
+    docs = documents(spark, numbered([f"Soup{WORDINGS['Zlib'].replace('software', 'recipe')}Enjoy!", WORDINGS["Zlib"]]))
+
+    result = scan_licenses(docs, read_catalogue(spark, str(tmp_path))).orderBy("doc_id")
+
+    assert [row.licenses for row in result.collect()] == [["Own-1.0"], []]
+
+
 @pytest.mark.usefixtures("as_if_large")
 def test_odd_rows_against_a_catalogue_of_ones_own(spark, odd, odd_rows):
     entries = [("Own", "Subscribe - now."), ("Own", "subscribe now"), ("Twin", "SUBSCRIBE NOW"), (None, "one")]

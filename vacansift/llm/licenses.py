@@ -2,19 +2,22 @@
 
 The canonical form ignores case, punctuation, white space, list numbers and copyright lines, and
 uses one of each set of equivalent spellings. Only an entire unit can match: a whole text, one of its
-paragraphs or one of its lines. So prose that merely mentions or denies a licence is left alone.
+paragraphs or lines, or a run of lines that is a licence's full wording, such as the header of a source
+file. So prose that merely mentions or denies a licence is left alone.
 """
 
 import re
 import unicodedata
-from collections.abc import Iterator
+from bisect import bisect_left
+from collections.abc import Iterator, Mapping, Sequence
 from functools import partial
-from itertools import groupby
+from itertools import accumulate, groupby
 
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 
+from vacansift.llm.license_digests import LONG_WORDINGS
 from vacansift.llm.license_texts import EQUIVALENT_SPELLINGS, license_texts
 from vacansift.llm.support.arrays import decoded
 from vacansift.llm.support.rows import ROW_KEY, Carried, attach, with_row_key
@@ -28,6 +31,10 @@ _LIST_NUMBER = re.compile(r"\W*(?:\d{1,2}|[a-z]|[ivx]{1,4})[.)]\s+(?=\S)")
 _NOT_ALPHANUMERIC = re.compile(r"[\W_]+")
 _ASCII_NOT_ALPHANUMERIC = bytes(byte for byte in range(128) if not chr(byte).isalnum())
 _RESERVATION = "allrightsreserved"
+# A text with so many letters is a wording rather than a notice, and is recognised by its first few.
+_WORDING_LETTERS, _OPENING_LETTERS = 100, 20
+_MAX_WORDINGS = 1_000_000
+_DIGESTS = "license string, length int, opening string, digest binary"
 _UNITS = "_id bigint, _variant bigint, first_line int, last_line int, whole boolean, digest binary"
 
 
@@ -36,30 +43,35 @@ def canonical_form(text: str) -> str:
     return _join([_canonical_line(line) for line in _lines(text)])
 
 
-def known_licenses(spark: SparkSession) -> DataFrame:
-    """The built-in catalogue: short licences in full and the usual notices, as `license` and `text`."""
-    return spark.createDataFrame(pa.table(list(zip(*license_texts(), strict=True)), ["license", "text"]))
+def describe(text: str) -> tuple[int, str, str]:
+    """All that a lookup needs of a licence text: the length, opening and hexadecimal digest of its canonical form."""
+    form = canonical_form(text)
+    return len(form), form[:_OPENING_LETTERS], xxhash.xxh3_128_hexdigest(form.encode())
+
+
+def read_catalogue(spark: SparkSession, folder: str) -> DataFrame:
+    """A catalogue from a folder of text files, each named for its licence, like `MIT` or `Apache-2.0.txt`."""
+    files = spark.read.text(folder, wholetext=True)
+    return files.selectExpr("regexp_replace(_metadata.file_name, '[.]txt$', '') AS license", "value AS text")
 
 
 def scan_licenses(docs: DataFrame, catalogue: DataFrame | None = None) -> DataFrame:
-    """Match the units of every text against a `catalogue` of `license` and `text`, by default `known_licenses`.
+    """Match the units of every text against a `catalogue` of `license` and `text`, by default the built-in one.
 
     Adds `licenses` (sorted and distinct), `license_matches` (`first_line`, `last_line`, counted from 0, and
     `license`) and `is_license_text` (the whole text matches). A match within a longer one is not reported, and
     a text that the catalogue lists under several licences gets them all. A null or empty text matches nothing,
     nor does a catalogue entry with a null or no words. Every row is judged by its own text, whatever its id.
     """
-    catalogue = known_licenses(docs.sparkSession) if catalogue is None else catalogue
-    entries = catalogue.where("license IS NOT NULL").selectExpr("license", "binary(text) AS text")
-    digests = entries.mapInArrow(_catalogue_digests, "license string, digest binary, length int")
-    known = scratch_table(digests.distinct())
+    known = scratch_table((_built_in(docs.sparkSession) if catalogue is None else _digests(catalogue)).distinct())
     # A unit of another length cannot match. There are fewer lengths than the longest entry has letters.
     lengths = frozenset(known.selectExpr("collect_set(length)").first()[0]) - {0}
 
     carried = Carried(docs)
     keyed = with_row_key(carried.frame)
-    units = keyed.selectExpr(*ROW_KEY, "binary(text) AS text").mapInArrow(partial(_unit_digests, lengths), _UNITS)
-    hits = lookup(scratch_table(units), known.drop("length"), ["digest"])
+    texts = keyed.selectExpr(*ROW_KEY, "binary(text) AS text")
+    units = texts.mapInArrow(partial(_unit_digests, lengths, _wordings(known)), _UNITS)
+    hits = lookup(scratch_table(units), known.select("digest", "license"), ["digest"])
     matches = "sort_array(collect_set(struct(first_line, last_line, license)))"
     found = aggregate(hits, ROW_KEY, _all=matches, is_license_text="bool_or(whole)")
     found = derive_once(found, _long="filter(_all, hit -> hit.first_line < hit.last_line)")
@@ -73,6 +85,25 @@ def scan_licenses(docs: DataFrame, catalogue: DataFrame | None = None) -> DataFr
     return carried.restore(named, "licenses", "license_matches", "is_license_text")
 
 
+def _digests(catalogue: DataFrame) -> DataFrame:
+    entries = catalogue.where("license IS NOT NULL").selectExpr("license", "binary(text) AS text")
+    return entries.mapInArrow(_catalogue_digests, _DIGESTS)
+
+
+def _built_in(spark: SparkSession) -> DataFrame:
+    """The digests of the short licences and the usual notices, and those recorded for the long licences."""
+    described = [(name, *describe(text)) for name, text in license_texts()]
+    return spark.createDataFrame(pa.table(_digest_batch([*described, *LONG_WORDINGS])))
+
+
+def _wordings(known: DataFrame) -> dict[str, list[int]]:
+    """The lengths of the wordings that start with each opening."""
+    shapes = known.where(f"length >= {_WORDING_LETTERS}").select("opening", "length").distinct()
+    if (found := shapes.count()) > _MAX_WORDINGS:
+        raise ValueError(f"{found} different wordings are too many for a catalogue of licences")
+    return dict(aggregate(shapes, ["opening"], lengths="collect_list(length)").collect())
+
+
 def _lines(text: str) -> list[str]:
     return unicodedata.normalize("NFKC", text).casefold().replace("&", "and").split("\n")
 
@@ -95,7 +126,26 @@ def _join(lines: list[str]) -> str:
     return joined
 
 
-def _units(text: str) -> Iterator[tuple[int, int, bool, str]]:
+def _runs(lines: list[str], wordings: Mapping[str, Sequence[int]]) -> Iterator[tuple[int, int]]:
+    """The first and last line of every run that opens like a wording and just reaches its length."""
+    numbers = [number for number, line in enumerate(lines) if line and line != _RESERVATION]
+    letters = "".join(lines[number] for number in numbers)
+    ends = list(accumulate(len(lines[number]) for number in numbers))
+
+    def canonical_length(start: int, end: int) -> int:
+        return len(_join([letters[start:end]]))
+
+    for first, start in enumerate([0, *ends][:-1]):
+        # No change of spelling halves a text, so twice the letters are enough to look at.
+        opening = _join([letters[start : start + 2 * _OPENING_LETTERS]])[:_OPENING_LETTERS]
+        for length in wordings.get(opening, ()):
+            reach = bisect_left(ends, start + 2 * length)
+            last = bisect_left(ends, length, first, reach, key=partial(canonical_length, start))
+            if last < reach:
+                yield numbers[first], numbers[last]
+
+
+def _units(text: str, wordings: Mapping[str, Sequence[int]]) -> Iterator[tuple[int, int, bool, str]]:
     """The first and last line of every unit, whether it is the whole text, and its canonical form."""
     raw = _lines(text)
     lines = [_canonical_line(line) for line in raw]
@@ -105,25 +155,31 @@ def _units(text: str) -> Iterator[tuple[int, int, bool, str]]:
     for _, paragraph in groupby(range(len(lines)), is_blank.__getitem__):
         if numbers := [number for number in paragraph if lines[number]]:
             spans.add((numbers[0], numbers[-1]))
-    for first, last in spans:
+    for first, last in spans.union(_runs(lines, wordings)):
         yield first, last, (first, last) == (filled[0], filled[-1]), _join(lines[first : last + 1])
 
 
+def _digest_batch(described: Sequence[tuple[str, int, str, str]]) -> pa.RecordBatch:
+    kinds = {"license": "string", "length": "int32", "opening": "string", "digest": "binary"}
+    rows = [(*facts, bytes.fromhex(digest)) for *facts, digest in described]
+    return pa.RecordBatch.from_struct_array(pa.array(rows, pa.struct(kinds)))
+
+
 def _catalogue_digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        forms = [canonical_form(text) for text in decoded(batch["text"])]
-        digests = pa.array([xxhash.xxh3_128_digest(form.encode()) for form in forms], pa.binary())
-        lengths = pa.array(map(len, forms), pa.int32())
-        yield pa.record_batch({"license": batch["license"], "digest": digests, "length": lengths})
+        entries = zip(batch["license"].to_pylist(), decoded(batch["text"]), strict=True)
+        yield _digest_batch([(name, *describe(text)) for name, text in entries])
 
 
-def _unit_digests(lengths: frozenset[int], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _unit_digests(
+    lengths: frozenset[int], wordings: Mapping[str, Sequence[int]], batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     kinds = {"row": "int32", "first_line": "int32", "last_line": "int32", "whole": "bool", "digest": "binary"}
     for batch in batches:
         found = [
             (row, first, last, whole, xxhash.xxh3_128_digest(form.encode()))
             for row, text in enumerate(decoded(batch["text"]))
-            for first, last, whole, form in _units(text)
+            for first, last, whole, form in _units(text, wordings)
             if len(form) in lengths
         ]
         rows, *columns = pa.array(found, pa.struct(kinds)).flatten()
