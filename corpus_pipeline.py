@@ -19,7 +19,7 @@ from vacansift.llm.sharding import assign_shards, write_shards
 from vacansift.llm.support.arrays import SMALL_ARROW_BATCHES
 from vacansift.llm.support.rows import Carried
 from vacansift.llm.tables import read_benchmark, read_documents
-from vacansift.session import build_session
+from vacansift.session import build_session, configured
 from vacansift.sources.scratch import scratch_table
 
 
@@ -79,10 +79,14 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the `STAGES` to the documents, writing each result as Parquet to the shared scratch folder."""
+    """Apply the `STAGES` to the documents, writing each result as Parquet to the shared scratch folder.
+
+    The session gets back its own batch size, which the stages lower.
+    """
     docs = read_documents(spark, sf_dir)
-    for _, stage in STAGES:
-        docs = scratch_table(stage(spark, docs, sf_dir))
+    with configured(spark, SMALL_ARROW_BATCHES):
+        for _, stage in STAGES:
+            docs = scratch_table(stage(spark, docs, sf_dir))
     return docs
 
 

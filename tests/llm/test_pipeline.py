@@ -8,6 +8,8 @@ import corpus_pipeline
 from tests.llm import brute_force
 from tests.llm.corpus import DOCUMENT, assert_annotates, odd_benchmark, tally
 from tests.support.tables import read_rows, rows_of
+from vacansift.llm.support.arrays import SMALL_ARROW_BATCHES
+from vacansift.session import configured
 
 
 @pytest.fixture
@@ -66,5 +68,8 @@ def test_the_whole_pipeline_leaves_no_copies_or_benchmark_passages(spark, small_
     assert len({(row["shard"], row["slot"]) for row in rows}) == len(rows) > len(distinct)
 
 
-def test_an_empty_corpus_passes_through(spark, empty_dir):
-    assert corpus_pipeline.run(spark, empty_dir).collect() == []
+def test_an_empty_corpus_passes_through_and_the_session_keeps_its_settings(spark, empty_dir):
+    own = dict.fromkeys(SMALL_ARROW_BATCHES, "12345678")
+    with configured(spark, own):
+        assert corpus_pipeline.run(spark, empty_dir).collect() == []
+        assert {setting: spark.conf.get(setting) for setting in own} == own
