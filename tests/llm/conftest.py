@@ -25,6 +25,12 @@ def odd_dir(tmp_path_factory, odd_rows):
     return _data_folder(tmp_path_factory, odd_rows, odd_benchmark())
 
 
+@pytest.fixture(scope="session")
+def uniquely_numbered_dir(tmp_path_factory, odd_rows):
+    rows = [row | {"doc_id": number} for number, row in enumerate(odd_rows)]
+    return _data_folder(tmp_path_factory, rows, odd_benchmark())
+
+
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory):
     return _data_folder(tmp_path_factory, [], [])
