@@ -126,10 +126,11 @@ def evaluate(spark, expression: str, **columns: list) -> list:
 
 
 def run_duckdb(data_dir: str, statement: str, **replaced: pa.Table) -> list[dict]:
-    """Run SQL over a data folder, with some tables `replaced` by others."""
+    """Run SQL over a data folder, with some tables `replaced` by others, or added."""
     with duckdb.connect() as connection:
-        for table in TABLES:
-            connection.register(table, replaced.get(table, pq.read_table(f"{data_dir}/{table}.parquet")))
+        stored = {table: pq.read_table(f"{data_dir}/{table}.parquet") for table in TABLES}
+        for table, rows in (stored | replaced).items():
+            connection.register(table, rows)
         return pa.table(connection.sql(statement)).to_pylist()
 
 
