@@ -20,8 +20,7 @@ from vacansift.sources.scratch import materialize, scratch_table
 
 
 def _contents(sightings: DataFrame) -> DataFrame:
-    # Finding even slices takes a pass of its own, which should not clean the cards again.
-    return scratch_table(sightings.selectExpr("job_link", *CARD_ORDER, *CONTENT_FIELDS))
+    return sightings.selectExpr("job_link", *CARD_ORDER, *CONTENT_FIELDS)
 
 
 def posting_versions(sightings: DataFrame) -> DataFrame:

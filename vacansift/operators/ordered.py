@@ -4,6 +4,7 @@ A plain window gives each group to one task, which stalls when one link or title
 share of the table. Here the rows are first cut into even slices along (keys, order). Windows run
 inside each slice. Only a group's first and last row of every slice, its edges, meet in one task,
 where the slices are stitched together. So all rows are shuffled twice, and after that only a few.
+The number of slices, and of the tasks of every step, follows the number of rows.
 """
 
 from collections.abc import Mapping, Sequence
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 
 from vacansift.functions.syntax import struct_of
 from vacansift.operators.relational import aggregate, derive
+from vacansift.session import tasks_for
 from vacansift.sources.scratch import scratch_table
 
 _NOTHING: Mapping[str, str] = MappingProxyType({})
@@ -22,15 +24,19 @@ _BEFORE = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 _WHOLE = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
 
 
-def _slice(frame: DataFrame, keys: Sequence[str], order: Sequence[str]) -> tuple[DataFrame, str, str]:
-    """The distinct rows with their `_slice`, the window inside a slice, and the window over a `_lane`.
+def _slice(frame: DataFrame, keys: Sequence[str], order: Sequence[str]) -> tuple[DataFrame, int, str, str]:
+    """The distinct rows with their `_slice`, the number of slices, and the windows in a slice and over a `_lane`.
 
     Repeated rows fall into the same slice, so dropping them takes no shuffle of its own.
     Callers put the edges in lane -1 and leave every other row in the lane of its slice.
     """
-    sliced = derive(frame.repartitionByRange(*keys, *order).distinct(), _slice="spark_partition_id()")
+    # Counting the rows and finding even slices take passes of their own, which should not compute them again.
+    rows = scratch_table(frame)
+    slices = tasks_for(rows.sparkSession, rows.count())
+    sliced = derive(rows.repartitionByRange(slices, *keys, *order).distinct(), _slice="spark_partition_id()")
     window = f"{', '.join(keys)} ORDER BY {', '.join(order)}"
-    return sliced, f"PARTITION BY _slice, {window}", f"PARTITION BY _lane, {window}"
+    in_slice, in_lane = f"PARTITION BY _slice, {window}", f"PARTITION BY _lane, {window}"
+    return sliced.repartitionById(slices, "_slice"), slices, in_slice, in_lane
 
 
 def scan_groups(
@@ -48,7 +54,7 @@ def scan_groups(
     Each mapping goes from a new column's name to an expression. The column holds that expression
     on the `previous` row, on the group's `first` row, its `running` sum, or its group `total`.
     """
-    sliced, in_slice, _ = _slice(frame, keys, order)
+    sliced, _, in_slice, _ = _slice(frame, keys, order)
     sums = {**running, **total}
 
     # Scan each slice as if it were the whole group. The row that closes a group there sums it up.
@@ -88,11 +94,12 @@ def scan_groups(
 
 def value_changes(frame: DataFrame, keys: Sequence[str], order: Sequence[str], values: Sequence[str]) -> DataFrame:
     """The rows whose `values` differ from those on the row before in their group, which are in the struct `before`."""
-    sliced, in_slice, in_lane = _slice(frame, keys, order)
+    sliced, slices, in_slice, in_lane = _slice(frame, keys, order)
     value = struct_of(values)
     pieces = derive(sliced, before=f"lag({value}) OVER ({in_slice})").where(f"before IS DISTINCT FROM {value}")
     laned = derive(pieces, _lane=f"IF(before IS NULL OR lead(true) OVER ({in_slice}) IS NULL, -1, _slice)")
-    stitched = derive(laned, before=f"coalesce(before, lag({value}) OVER ({in_lane}))")
+    lanes = laned.repartition(slices, "_lane", *keys)
+    stitched = derive(lanes, before=f"coalesce(before, lag({value}) OVER ({in_lane}))")
     return stitched.where(f"before != {value}").select(*frame.columns, "before")
 
 
@@ -102,7 +109,7 @@ def collapse_runs(frame: DataFrame, keys: Sequence[str], order: Sequence[str], v
     Beside keys and values, a run has `run_no` (from 1), `run_rows`, and `run_start` and `run_end`:
     the first `order` column of its own first row and of the next run's, which the last run lacks.
     """
-    sliced, in_slice, in_lane = _slice(frame, keys, order)
+    sliced, _, in_slice, in_lane = _slice(frame, keys, order)
     value, start = struct_of(values), order[0]
 
     # Reduce each slice to its pieces: the runs as they look from inside it.

@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from math import ceil
 
 from pyspark.sql import SparkSession
 
@@ -53,6 +54,15 @@ def rows_per_task(spark: SparkSession) -> int:
     return int(spark.conf.get(ROWS_PER_TASK, "500000"))
 
 
+def tasks_for(spark: SparkSession, rows: int) -> int:
+    """So many tasks, in whole waves over the cores, that an even share of the `rows` is within `rows_per_task`.
+
+    Spark's own number is fixed, or lowered by compressed size, so its tasks hold ever more as the input grows.
+    """
+    wave = min(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return wave * max(1, ceil(rows / (wave * rows_per_task(spark))))
+
+
 def output_dir(spark: SparkSession) -> str | None:
     """The folder in which a named query keeps the tables and models that it writes, if any."""
     return spark.conf.get(OUTPUT_DIR, None) or None
