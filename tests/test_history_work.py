@@ -23,3 +23,12 @@ def test_field_changes_are_found_in_tasks_of_bounded_size(spark, sightings):
     expected = [n for n in range(2, 20_000, 2) if n < 2000 or n % 10]
     assert sorted(row.page_id for row in changes) == expected
     assert 0 < work.most_rows_in_a_task < 1200
+
+
+def test_versions_are_numbered_in_tasks_of_bounded_size(spark, sightings):
+    with configured(spark, {ROWS_PER_TASK: "500"}), measured(spark) as work:
+        versions = history.posting_versions(sightings).collect()
+
+    assert [row.sightings for row in versions] == [2] * 10_000
+    assert all(row.version == int(row.title) % (1000 if row.job_link == "hot" else 5) + 1 for row in versions)
+    assert 0 < work.most_rows_in_a_task < 1200

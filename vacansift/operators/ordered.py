@@ -109,7 +109,7 @@ def collapse_runs(frame: DataFrame, keys: Sequence[str], order: Sequence[str], v
     Beside keys and values, a run has `run_no` (from 1), `run_rows`, and `run_start` and `run_end`:
     the first `order` column of its own first row and of the next run's, which the last run lacks.
     """
-    sliced, _, in_slice, in_lane = _slice(frame, keys, order)
+    sliced, slices, in_slice, in_lane = _slice(frame, keys, order)
     value, start = struct_of(values), order[0]
 
     # Reduce each slice to its pieces: the runs as they look from inside it.
@@ -130,7 +130,7 @@ def collapse_runs(frame: DataFrame, keys: Sequence[str], order: Sequence[str], v
     # Among the edges, number the runs and add up the pieces that continue one across slices. In the
     # other lanes every piece gets a number of its own, so nothing is merged there.
     linked = derive(
-        derive(pieces, _lane="IF(_piece = 1 OR _closes, -1, _slice)"),
+        derive(pieces, _lane="IF(_piece = 1 OR _closes, -1, _slice)").repartition(slices, "_lane", *keys),
         _continues=f"_piece = 1 AND {value} <=> lag({value}) OVER ({in_lane})",
         run_end=f"IF(_closes, lead({start}) OVER ({in_lane}), run_end)",
     )
@@ -140,7 +140,8 @@ def collapse_runs(frame: DataFrame, keys: Sequence[str], order: Sequence[str], v
     merged = derive(counted, run_rows=f"sum(run_rows) OVER ({in_run})", run_end=f"last(run_end) OVER ({in_run})")
 
     # Number the inner pieces from their slice's first, and keep each run's first piece.
-    runs = derive(merged, run_no=f"first(run_no) OVER ({in_slice} {_SO_FAR}) + _piece - 1")
+    returned = merged.repartitionById(slices, "_slice")
+    runs = derive(returned, run_no=f"first(run_no) OVER ({in_slice} {_SO_FAR}) + _piece - 1")
     return runs.where("NOT _continues").selectExpr(
         *keys, "run_no", *values, f"{start} AS run_start", "run_end", "run_rows"
     )
