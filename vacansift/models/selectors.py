@@ -6,37 +6,42 @@ The current layout competes on the same cards. A posting votes once per day, how
 shown. All votes count, unless the current layout's agreement has dropped: then all votes since that day do.
 """
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from vacansift.functions.dates import parse_lenient_date, utc_day
 from vacansift.functions.links import canonical_link, resolve_link
 from vacansift.functions.places import UNSPECIFIED
-from vacansift.functions.syntax import code_list
 from vacansift.functions.text import clean_title, collapse
 from vacansift.layouts import JOB_CARD, Layout
 from vacansift.operators.blocks import extract_blocks
 from vacansift.operators.cards import attach_profiles
 from vacansift.operators.extraction import extract_cards
-from vacansift.operators.joins import lookup
-from vacansift.operators.relational import aggregate, derive, latest_by_key
+from vacansift.operators.joins import lookup, sieve
+from vacansift.operators.relational import aggregate, derive, derive_once, latest_by_key
 from vacansift.operators.site_layouts import SELECTOR_COLUMNS, extract_site_cards
 from vacansift.schemas import DOCUMENT_ORDER
-from vacansift.sources.scratch import materialize, scratch_table
+from vacansift.session import tasks_for
+from vacansift.sources.scratch import scratch_table
 
-# For each text field: its stored value, and what a collapsed `text` of the page would be stored as.
+_TEXT = "reading.text"
+_CLEANED_TWICE = clean_title(clean_title(_TEXT, "phrase"), "phrase")
+# For each text field: its stored value, and what the collapsed text of a `reading` would be stored as.
 _TEXT_FIELDS = {
-    "title": ("known.title", clean_title(clean_title("text", "phrase"), "phrase")),
-    "date": ("known.date", f"IF(contains(text, string(year(known.date))), {parse_lenient_date('text')}, NULL)"),
-    "business": ("known.business", "text"),
-    "location_parts": ("known.location", "text"),
-    "salary": ("known.salary", "text"),
+    "title": ("known.title", f"IF(NOT contains({_TEXT}, phrase), {_TEXT}, {_CLEANED_TWICE})"),
+    "date": ("known.date", f"IF(contains({_TEXT}, string(year(known.date))), {parse_lenient_date(_TEXT)}, NULL)"),
+    "business": ("known.business", _TEXT),
+    "location_parts": ("known.location", _TEXT),
+    "salary": ("known.salary", _TEXT),
 }
 _VOTER = ("site_id", "day", "link")
 _CHOICE = ("field", "selector", "take")
 # A drop in agreement is believed if it is so many standard errors large.
 _SIGNIFICANCE = 3
+# With all its readings, a card takes the memory of about so many ordinary rows.
+_ROWS_PER_CARD = 4
 
 
 def _known_postings(documents: DataFrame) -> DataFrame:
@@ -63,14 +68,33 @@ def _readings(pages: DataFrame, cards: DataFrame) -> DataFrame:
         f"struct('{name}' AS selector, 'current' AS take, concat_ws(' ', {name}) AS text)" for name in _TEXT_FIELDS
     )
     current = cards.selectExpr("site_id", day, "href", f"array({fields}) AS readings")
-    return current.unionByName(discovered.drop("selector")).distinct()
+    return current.unionByName(discovered.drop("selector"))
+
+
+def _without_nearby_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each batch's distinct rows. Other copies cost less to judge again than a shuffle to find them would."""
+    for batch in batches:
+        yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
 
 
 def _recognize(cards: DataFrame, profiles: DataFrame, known: DataFrame) -> DataFrame:
-    """The `cards` whose `href` leads to a stored posting, with its values in `known`."""
+    """The `cards` whose `href` leads to a stored posting, with its values in `known` and their texts collapsed."""
+    stored = scratch_table(known)
     resolved = derive(attach_profiles(cards, profiles), link=resolve_link("href", "site.base"))
-    linked = derive(resolved, link=canonical_link("link"), phrase="site.unwanted_text").drop("site", "href")
-    return lookup(materialize(linked), known, ["link"])
+    candidates, _ = sieve(derive_once(resolved, link=canonical_link("link")), stored, ["link"])
+    # The readings travel as lines, which compress far better than nested rows. No part of one holds a line break.
+    parts = {
+        "selector": "readings.selector",
+        "take": "readings.take",
+        "text": f"transform(readings.text, text -> {collapse('text')})",
+    }
+    lines = (rf"array_join({values}, '\n') AS {name}" for name, values in parts.items())
+    flat = candidates.selectExpr(*_VOTER, "site.unwanted_text AS phrase", *lines)
+    packed = scratch_table(flat.mapInArrow(_without_nearby_copies, flat.schema))
+    tasks = tasks_for(packed.sparkSession, _ROWS_PER_CARD * packed.count() + stored.count())
+    recognized = lookup(packed, stored, ["link"], tasks=tasks)
+    unpacked = derive(recognized, **{name: rf"split({name}, '\n')" for name in parts})
+    return unpacked.selectExpr(*_VOTER, "known", "phrase", f"arrays_zip({', '.join(parts)}) AS readings")
 
 
 def _votes(cards: DataFrame) -> DataFrame:
@@ -79,16 +103,24 @@ def _votes(cards: DataFrame) -> DataFrame:
     An added reading with the `take` 'any' agrees wherever the field is known, and so counts the voters.
     """
     everyone = "struct('' AS selector, 'any' AS take, '' AS text)"
-    readings = cards.selectExpr(*_VOTER, "known", "phrase", f"inline(array_append(readings, {everyone}))")
     agrees = {
-        "container": "take IN ('any', 'current', 'element')",
-        "href": "take IN ('any', 'current', 'attribute')",
+        "container": "reading.take IN ('any', 'current', 'element')",
+        "href": "reading.take IN ('any', 'current', 'attribute')",
     }
     for name, (stored, read) in _TEXT_FIELDS.items():
-        agrees[name] = f"""CASE WHEN take = 'any' THEN {stored} IS NOT NULL
-            WHEN take != 'current' OR selector = '{name}' THEN {stored} = {read} END"""
-    agreed = derive(derive(readings, text=collapse("text")), field=f"explode(split({code_list(agrees)}, ','))")
-    return agreed.select(*_VOTER, *_CHOICE).distinct()
+        agrees[name] = f"""CASE WHEN reading.take = 'any' THEN {stored} IS NOT NULL
+            WHEN reading.take != 'current' OR reading.selector = '{name}' THEN {stored} = {read} END"""
+    choices = ", ".join(
+        rf"IF({agreement}, concat_ws('\t', '{name}', reading.selector, reading.take), NULL)"
+        for name, agreement in agrees.items()
+    )
+    # A card's votes stay the lines of one ballot until those of a voter have met, so few rows are shuffled.
+    ballot = rf"concat_ws('\n', flatten(transform(array_append(readings, {everyone}), reading -> array({choices}))))"
+    ballots = derive_once(cards, ballot=ballot).select(*_VOTER, "ballot")
+    voters = aggregate(ballots, _VOTER, ballot=r"concat_ws('\n', collect_set(ballot))")
+    votes = voters.selectExpr(*_VOTER, r"explode(array_distinct(split(ballot, '\n'))) AS vote")
+    choice = (f"vote[{position}] AS {name}" for position, name in enumerate(_CHOICE))
+    return derive(votes, vote=r"split(vote, '\t')").selectExpr(*_VOTER, *choice)
 
 
 def _votes_since_change(votes: DataFrame, min_drop: float) -> DataFrame:

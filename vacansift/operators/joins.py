@@ -30,11 +30,13 @@ def spread(frame: DataFrame, key: str) -> DataFrame:
     return frame.repartition(min(frame.sparkSession.sparkContext.defaultParallelism, _SPREAD_TASKS), key)
 
 
-def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+def lookup(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner", tasks: int | None = None
+) -> DataFrame:
     """Join `rows`, however unevenly they share their keys, to a `table` with few rows per key.
 
     `how` is 'inner' or 'left'. A table within the broadcast limit is broadcast. A larger one is
-    joined by shuffle, with the heavy keys of `rows` salted.
+    joined by shuffle, with the heavy keys of `rows` salted, in so many `tasks` if that is given.
     """
     if size_in_bytes(table) <= broadcast_bytes(table.sparkSession):
         return rows.join(F.broadcast(table), list(keys), how)
@@ -43,10 +45,12 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
         left = derive(rows, _salt=f"int(pmod(xxhash64({', '.join(_scalar_columns(rows))}), {_STREAM_WAYS}))")
         right = derive(table, _salt=f"explode(sequence(0, {_STREAM_WAYS - 1}))")
         return left.join(right, [*keys, "_salt"], how).drop("_salt")
-    return salted_join(rows, table, keys, rows_per_task(rows.sparkSession), how)
+    return salted_join(rows, table, keys, rows_per_task(rows.sparkSession), how, tasks)
 
 
-def salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], max_rows: int, how: str = "inner") -> DataFrame:
+def salted_join(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], max_rows: int, how: str = "inner", tasks: int | None = None
+) -> DataFrame:
     """Shuffle join that spreads every heavy key of `rows` over one task for every `max_rows` of its rows.
 
     Only the table rows of heavy keys, and of the few keys that share a slot with one, are replicated.
@@ -60,7 +64,8 @@ def salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], max_rows
 
     def salted(side: DataFrame, salt: str) -> DataFrame:
         slotted = derive(side, _key_slot=f"pmod({key_hash}, {_KEY_SLOTS})")
-        return derive(slotted.join(ways, "_key_slot", "left"), _salt=salt).drop("_key_slot", "_ways")
+        split = derive(slotted.join(ways, "_key_slot", "left"), _salt=salt).drop("_key_slot", "_ways")
+        return split.repartition(tasks, *keys, "_salt") if tasks else split
 
     row_hash = f"xxhash64({', '.join(['spark_partition_id()', *_scalar_columns(rows)])})"
     left = salted(rows, f"IF(_ways IS NULL, 0, int(pmod({row_hash}, _ways)))")
