@@ -1,7 +1,6 @@
 """How well the crawls themselves work: outcomes, completeness, overlap and coverage."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from vacansift.functions.dates import MICROS_PER_DAY, micros_between
 from vacansift.functions.links import canonical_link
@@ -11,6 +10,7 @@ from vacansift.operators.joins import lookup
 from vacansift.operators.ordered import scan_groups
 from vacansift.operators.relational import aggregate, derive
 from vacansift.schemas import CARD_KEY
+from vacansift.session import tasks_for
 from vacansift.sources.scratch import materialize, scratch_table
 
 SEARCH = ("site_id", "start_url")
@@ -28,17 +28,17 @@ def run_report(checked: DataFrame) -> DataFrame:
 
 def snapshot_overlap(cards: DataFrame) -> DataFrame:
     """Per step of a crawl, how many of its links are new and how many repeat earlier steps."""
-    distinct_cards = cards.select(*CARD_KEY, "crawl_id", "step_no", "href").distinct()
-    # One shuffle gives a row per link of each step, and a row per link of each crawl at its first step.
-    per_step, per_crawl = ["crawl_id", "href", "step_no"], ["crawl_id", "href"]
-    links = distinct_cards.groupingSets([per_step, per_crawl], *per_step).agg(
-        F.expr("grouping(step_no) = 1 AS is_first"), F.expr("min(step_no) AS step"), F.expr("count(*) AS cards")
-    )
+    tasks = tasks_for(cards.sparkSession, cards.count())
+    # Nearly every card is a group of its own, so grouping before the shuffle would only fill a task's memory.
+    per_step = ["crawl_id", "href", "step_no"]
+    distinct_cards = cards.select(*CARD_KEY, *per_step).repartition(tasks, *per_step).distinct()
+    links = aggregate(distinct_cards, per_step, cards="count(*)").repartition(tasks, "crawl_id", "href")
+    # The window sees one row per step that shows a link, however often it does.
     steps = aggregate(
-        derive(links, step_no="step"),
+        derive(links, is_first="step_no <=> min(step_no) OVER (PARTITION BY crawl_id, href)"),
         ["crawl_id", "step_no"],
-        cards="sum(IF(is_first, 0, cards))",
-        links="count_if(href IS NOT NULL AND NOT is_first)",
+        cards="sum(cards)",
+        links="count(href)",
         new_links="count_if(href IS NOT NULL AND is_first)",
     )
     summed = scan_groups(steps, ["crawl_id"], ["step_no"], running={"links_so_far": "new_links"})
