@@ -12,6 +12,7 @@ from vacansift.operators.components import star_edges
 from vacansift.operators.joins import lookup, salted_join, spread
 from vacansift.operators.prefixes import code_points, elements, head_hash, tail_hash
 from vacansift.operators.relational import aggregate, derive, derive_once
+from vacansift.session import rows_per_task, tasks_for
 from vacansift.sources.scratch import scratch_table
 
 _HASHES_PER_BAND = 8
@@ -110,13 +111,38 @@ def _match_by_rare_grams(members: DataFrame, texts: DataFrame, threshold: float,
     return salted_join(_side(keyed, "y"), _side(as_smaller, "x"), ["bucket"], max_rows=crowd)
 
 
-def _candidate_pairs(signed: DataFrame, threshold: float, crowd: int) -> DataFrame:
+def _in_buckets(parts: DataFrame) -> DataFrame:
+    banded = parts.selectExpr(*_SKETCH, "part", "posexplode(keys) AS (band, key)")
+    return banded.selectExpr(*_SKETCH, "part", "xxhash64(part, band, key) AS bucket")
+
+
+def _bucket_members(signed: DataFrame, bands: int) -> DataFrame:
+    """A row per text and band with its `bucket`, leaving out texts that have a bucket to themselves.
+
+    Most have. To find them without shuffling a row per band, a text travels with as many of its keys as
+    one task can take for the whole block. A block too large even for one key keeps all its rows.
+    """
+    spark = signed.sparkSession
+    limit = rows_per_task(spark)
+    placed = signed.where("block IS NOT NULL").select(*_SKETCH, "block", "keys")
+    large = scratch_table(aggregate(placed, ["block"], texts="count(*)").where(f"texts * {bands:d} > {limit:d}"))
+    sized = derive(lookup(placed, large, ["block"], "left"), step=f"coalesce(int({limit:d} DIV texts), {bands:d})")
+
+    cut = derive(sized.where("step > 0"), start=f"explode(sequence(1, {bands:d}, step))")
+    parts = cut.selectExpr(*_SKETCH, "xxhash64(block, start) AS part", "slice(keys, start, step) AS keys")
+    members = _in_buckets(parts.repartition(tasks_for(spark, signed.count() * bands), "part"))
+    shared = derive(members, members="count(*) OVER (PARTITION BY bucket, part)").where("members > 1")
+    unsifted = _in_buckets(derive(sized.where("step = 0"), part="xxhash64(block, 0)"))
+    return scratch_table(shared.drop("part", "members")).unionByName(unsifted.drop("part"))
+
+
+def _candidate_pairs(signed: DataFrame, bands: int, threshold: float, crowd: int) -> DataFrame:
     """The plausible pairs among the texts that agree in their block and in the key of some band."""
-    members = signed.selectExpr(*_SKETCH, "block", "posexplode(keys) AS (band, key)")
-    members = members.selectExpr(*_SKETCH, "xxhash64(block, band, key) AS bucket")
+    members = _bucket_members(signed, bands)
     crowded = scratch_table(aggregate(members, ["bucket"], members="count(*)").where(f"members > {crowd:d}"))
 
-    few = lookup(members, crowded, ["bucket"], "left").where("members IS NULL")
+    tasks = tasks_for(members.sparkSession, members.count())
+    few = lookup(members, crowded, ["bucket"], "left").where("members IS NULL").repartition(tasks, "bucket")
     # Spark's size estimate overlooks that every text became a row per band, so it must not broadcast.
     matches = _side(few, "x").hint("merge").join(_side(few, "y"), "bucket")
     if not crowded.isEmpty():
@@ -138,7 +164,7 @@ def similar_pairs(texts: DataFrame, threshold: float, miss_rate: float = 0.002,
     bands = ceil(log(miss_rate) / log(1 - threshold**_HASHES_PER_BAND))
     signed = scratch_table(_sign(texts, bands))
 
-    pairs = scratch_table(_candidate_pairs(signed, threshold, crowd))
+    pairs = scratch_table(_candidate_pairs(signed, bands, threshold, crowd))
     for side in ("left", "right"):
         details = signed.selectExpr(*(f"{column} AS {side}_{column}" for column in ("id", "block", "text", "grams")))
         pairs = lookup(pairs, details, [f"{side}_id"])
