@@ -192,7 +192,7 @@ def queue_items(
         Rejects(spark, rejects).add(rejected_cards(checked).where("stage != 'validate'"))
         built = checked.where("stage IS NULL OR stage = 'validate'")
         records = built.selectExpr(*CARD_KEY, "crawl_id", "site_id", "captured_at", "job_link", *VALUE_FIELDS)
-        fresh, notes = unseen_records(records.distinct(), table)
+        fresh, notes = unseen_records(records, table)
         table.append(fresh, notes=notes)
 
 

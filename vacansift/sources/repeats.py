@@ -8,11 +8,12 @@ from vacansift.functions.dates import utc_day
 from vacansift.operators.joins import sieve
 from vacansift.operators.relational import aggregate
 from vacansift.schemas import CARD_KEY
+from vacansift.session import tasks_for
 from vacansift.sources.versioned import Table
 
 
 def without_known(batch: DataFrame, known: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows of a `batch`, which has one row per key, whose keys are not in a far larger table.
+    """The rows of a `batch`, which has few rows per key, whose keys are not in a far larger table.
 
     The table is scanned, but only the rows that may have the batch's keys are shuffled.
     """
@@ -23,17 +24,25 @@ def without_known(batch: DataFrame, known: DataFrame, keys: Sequence[str]) -> Da
 def unseen_records(
     batch: DataFrame, seen: Table, label: str | None = None, keys: Sequence[str] = CARD_KEY
 ) -> tuple[DataFrame, dict]:
-    """The records of a distinct batch that earlier batches did not add to `seen`, and the batch's notes.
+    """The distinct records of a batch that earlier batches did not add to `seen`, and the batch's notes.
 
     Pass the notes on when appending to `seen`. They list the batch's capture days, and the latest day
     so far. Copies of a record share their capture time, so a later batch opens only the writes of its
     own days, and looks no further back than to where these began.
+
+    Only the records whose keys may repeat are shuffled whole. The batch is read several times.
     """
-    days = set(aggregate(batch, [], days=f"collect_set(unix_date({utc_day('captured_at')}))").first().days)
+    summary = aggregate(batch, [], days=f"collect_set(unix_date({utc_day('captured_at')}))", records="count(*)").first()
+    days = set(summary.days)
     earlier = seen.read(
         before=label,
         only=lambda commit: not days.isdisjoint(commit.notes["days"]),
         back_to=lambda commit: all(commit.notes["latest_day"] < day for day in days),
     )
     latest_day = last.notes["latest_day"] if (last := seen.last_commit()) else 0
-    return without_known(batch, earlier, keys), {"days": sorted(days), "latest_day": max([latest_day, *days])}
+
+    hits, _ = sieve(earlier.select(*keys), batch, keys)
+    ids = batch.select(*keys).union(hits).repartition(tasks_for(batch.sparkSession, summary.records), *keys)
+    suspects, singles = sieve(batch, aggregate(ids, keys, _copies="count(*)").where("_copies > 1"), keys)
+    fresh = without_known(suspects, earlier, keys).distinct().unionByName(singles)
+    return fresh, {"days": sorted(days), "latest_day": max([latest_day, *days])}

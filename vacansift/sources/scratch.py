@@ -4,13 +4,17 @@ import atexit
 import shutil
 import tempfile
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 
+from vacansift.session import configured, tasks_for
 from vacansift.sources.files import TemporaryFolder
 
+# A task reads whole row groups, and one of the usual 128 MB can hold millions of records.
+_SMALL_ROW_GROUPS = {"parquet.block.size": str(4 << 20)}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach. Only a local session may leave it unset."""
@@ -48,11 +52,17 @@ def temporary_table(frame: DataFrame) -> Iterator[DataFrame]:
     """A `scratch_table` that is removed after the block, as a long-running stream needs."""
     folder = TemporaryFolder(frame.sparkSession, shared_folder(frame.sparkSession), "batch")
     try:
-        yield _through_parquet(frame, folder.path)
+        yield _through_parquet(frame, folder.path, **_SMALL_ROW_GROUPS)
     finally:
         folder.remove()
 
 
-def _through_parquet(frame: DataFrame, folder: str, partition_by: str | None = None) -> DataFrame:
-    frame.write.parquet(f"{folder}/rows", partitionBy=partition_by)
+def read_in_shares(table: DataFrame) -> AbstractContextManager[None]:
+    """For the length of a block, read a `temporary_table` in as many tasks as its number of rows calls for."""
+    spark = table.sparkSession
+    return configured(spark, {"spark.sql.files.minPartitionNum": str(tasks_for(spark, table.count()))})
+
+
+def _through_parquet(frame: DataFrame, folder: str, partition_by: str | None = None, **options: str) -> DataFrame:
+    frame.write.options(**options).parquet(f"{folder}/rows", partitionBy=partition_by)
     return frame.sparkSession.read.schema(frame.schema).parquet(f"{folder}/rows")

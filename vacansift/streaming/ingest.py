@@ -90,7 +90,7 @@ def pages_to_cards(
     table = cards_table(spark, cards)
 
     def write_batch(batch: DataFrame, label: str) -> None:
-        with temporary_table(batch.distinct()) as arrived:
+        with temporary_table(batch) as arrived:
             fresh, notes = unseen_records(arrived, table, label)
             table.append(fresh, label, notes)
 

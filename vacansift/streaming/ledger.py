@@ -14,7 +14,7 @@ from vacansift.operators.relational import aggregate, cached, derive, latest_by_
 from vacansift.schemas import RAW_FIELDS
 from vacansift.sources.rejects import Rejects
 from vacansift.sources.repeats import unseen_records
-from vacansift.sources.scratch import temporary_table
+from vacansift.sources.scratch import read_in_shares, temporary_table
 from vacansift.sources.store import PostingStore
 from vacansift.sources.tables import read_input
 from vacansift.sources.versioned import Table
@@ -81,9 +81,9 @@ def deliveries_to_store(
         log.info("upserted deliveries into %s: %s", store, summary)
 
     def write_batch(batch: DataFrame, label: str) -> None:
-        with temporary_table(batch.distinct()) as arrived:
+        with temporary_table(batch) as arrived:
             unseen, notes = unseen_records(arrived, seen, label, _RECORD)
-            with cached(unseen) as fresh:
+            with temporary_table(unseen) as fresh, read_in_shares(fresh):
                 write_records(fresh.drop("record_id", "position"), label)
                 seen.append(fresh.select(*_RECORD), label, notes)
 
